@@ -1,0 +1,43 @@
+"""Replaying a stored table in time order, to backfill an incremental or streaming job from history."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetgauge.functions.times import EPOCH, time_literal
+from fleetgauge.workspace import new_folder
+
+INCREMENTS = 3
+
+
+def period_ends(table: DataFrame, time: str, count: int = INCREMENTS) -> list[datetime]:
+    """The inclusive ends of ``count`` equally long periods that cover a ``timestamp_ntz`` column."""
+    first, last = table.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return [EPOCH] * count
+    return [first + (last - first) * step // count for step in range(1, count + 1)]
+
+
+def split_by_time(table: DataFrame, time: str, count: int = INCREMENTS) -> list[DataFrame]:
+    """Cut ``table`` into consecutive periods. Equal times stay together, and rows without a time come first."""
+    column = F.col(time)
+    ends = [time_literal(end) for end in period_ends(table, time, count)]
+    later = [(column > start) & (column <= end) for start, end in zip(ends, ends[1:])]
+    return [table.where(period) for period in (column.isNull() | (column <= ends[0]), *later)]
+
+
+def replay(table: DataFrame, time: str, count: int = INCREMENTS) -> Iterator[DataFrame]:
+    """Yield one and the same stream ``count`` times, each time with the next period of ``table`` waiting in it.
+
+    Run the job until it has caught up before taking the next step. A period has many files, and a
+    job that saw only some of them would move its watermark past the others.
+    """
+    spark = table.sparkSession
+    inbox = new_folder(spark, "replay")
+    for period in split_by_time(table, time, count):
+        period.write.mode("append").parquet(inbox)
+        yield spark.readStream.schema(table.schema).parquet(inbox)
