@@ -42,6 +42,11 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: combines means by their counts. A null value must have no weight; null if nothing has any."""
+    return F.try_divide(F.sum(value * weight), F.sum(weight))
+
+
 def value_span(value: Column) -> Column:
     """Aggregate: the greatest value minus the least."""
     return F.max(value) - F.min(value)

@@ -33,6 +33,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def duration(span: timedelta) -> str:
+    """``span`` as the text that windows, watermarks and triggers take."""
+    return f"{span // MICROSECOND} microseconds"
+
+
 def to_seconds(span: Column) -> Column:
     """An interval in seconds, with microseconds as the fraction."""
     return _exact_seconds(span).cast("double")

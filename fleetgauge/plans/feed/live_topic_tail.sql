@@ -1,0 +1,2 @@
+SELECT reading_id, sensor_id, event_ts, temperature, humidity
+FROM ${valid_messages}

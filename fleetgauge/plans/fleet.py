@@ -33,6 +33,10 @@ class Fleet:
     def messages(self) -> DataFrame:
         return self.table("sensor_messages")
 
+    def arrivals(self, *columns: str) -> tuple[DataFrame, str]:
+        """``columns`` of the archive, ready to be replayed in the order of arrival."""
+        return self.readings.select(*columns, "received_ts"), "received_ts"
+
     def sensors(self, *columns: str) -> DataFrame:
         return self.table("sensors").select("sensor_id", *columns)
 

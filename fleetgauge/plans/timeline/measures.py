@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite
-from fleetgauge.functions.readings import ALLOWED_BAND, has_sensor_and_time
+from fleetgauge.functions.readings import ALLOWED_BAND, has_sensor, has_sensor_and_time, is_from_future
 from fleetgauge.operators import timeline
+from fleetgauge.operators.cleaning import last_per_key
 from fleetgauge.operators.series import total
 from fleetgauge.plans.fleet import TIME_ORDER, Fleet, sensor_series
 
@@ -29,6 +30,13 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return moving.select("reading_id", "sensor_id", "event_ts", "avg_last5", "min_last5", "max_last5", "n_3h", "avg_3h")
 
 
+def latest_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest reading of every sensor, ignoring clocks that run ahead."""
+    columns = ["sensor_id", "reading_id", "event_ts", "received_ts", "temperature", "humidity", "battery", "status"]
+    usable = Fleet(spark, data_dir).readings.where(has_sensor() & ~is_from_future())
+    return last_per_key(usable.select(*columns), ["sensor_id"], ["event_ts", "received_ts", "reading_id"])
+
+
 def running_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's cumulative rainfall at every reading, overall and since midnight UTC."""
     rainfall = F.col("rainfall")

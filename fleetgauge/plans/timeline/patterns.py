@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numbers import weighted_mean
 from fleetgauge.operators.correlation import autocorrelation
 from fleetgauge.operators.distributions import exact_quantiles
 from fleetgauge.operators.joins import lookup
@@ -38,7 +39,7 @@ def peer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each site's hourly temperature with itself 1 to 24 hours earlier, which reveals cycles."""
-    mean = F.sum(F.col("temperature") * F.col("n")) / F.sum("n")
+    mean = weighted_mean(F.col("temperature"), F.col("n"))
     hours = Fleet(spark, data_dir).hourly_means_by_site().groupBy("site_id", "hour").agg(mean.alias("temperature"))
     lags = autocorrelation(hours, ["site_id"], "hour", "temperature", max_lag=24, min_span=MIN_SPAN)
     return lags.where(F.col("n_pairs") >= MIN_HOURS).withColumnRenamed("lag", "lag_hours")
