@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.readings import has_real_temperature, has_sensor_and_time
-from fleetgauge.functions.times import hour_number, known_zone
+from fleetgauge.functions.times import hour_number, known_zone, time_literal
 from fleetgauge.operators.series import Series
 from fleetgauge.sources.files import read_table
 
@@ -58,9 +59,13 @@ class Fleet:
         usable = self.readings.where(has_sensor_and_time() & has_real_temperature())
         return usable.select("reading_id", "sensor_id", "event_ts", "temperature", *columns)
 
-    def hourly_means(self) -> DataFrame:
+    def hourly_means(self, known_before: datetime | None = None) -> DataFrame:
         """``temperature`` and ``n`` per sensor and ``hour`` since 1970. Here a busy sensor is no larger than others."""
-        hours = self.timed_temperatures().distinct().groupBy("sensor_id", hour_number(F.col("event_ts")).alias("hour"))
+        rows = self.timed_temperatures("received_ts")
+        if known_before is not None:
+            limit = time_literal(known_before)
+            rows = rows.where((F.col("event_ts") < limit) & (F.col("received_ts") < limit))
+        hours = rows.drop("received_ts").distinct().groupBy("sensor_id", hour_number(F.col("event_ts")).alias("hour"))
         return hours.agg(F.avg("temperature").alias("temperature"), F.count("*").alias("n"))
 
     def hourly_means_by_site(self) -> DataFrame:

@@ -42,6 +42,11 @@ def read_files(spark: SparkSession, path: str, schema: StructType | str, file_fo
     return _replace_in_text(rows, r"\A\\(\\+N)\z", "$1") if file_format == "csv" else rows
 
 
+def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that land anywhere under ``path``, as a stream."""
+    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
 def write_files(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> None:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
@@ -15,21 +17,21 @@ from pyspark.sql.streaming.listener import (
     QueryTerminatedEvent,
     StreamingQueryProgress,
 )
+from pyspark.sql.types import LongType, TimestampNTZType
 
 from fleetgauge.functions.times import EPOCH, as_utc
+from fleetgauge.sources import schemas
 
 log = logging.getLogger(__name__)
 
-_REPORT = pa.schema(
-    {
-        "increment": pa.int64(),
-        "n_input_rows": pa.int64(),
-        "horizon_ts": pa.timestamp("us"),
-        "n_state_rows": pa.int64(),
-        "state_bytes": pa.int64(),
-        "n_dropped_late": pa.int64(),
-        "duration_ms": pa.int64(),
-    }
+REPORT = schemas.record(
+    increment=LongType(),
+    n_input_rows=LongType(),
+    horizon_ts=TimestampNTZType(),
+    n_state_rows=LongType(),
+    state_bytes=LongType(),
+    n_dropped_late=LongType(),
+    duration_ms=LongType(),
 )
 
 
@@ -37,16 +39,25 @@ def progress_report(spark: SparkSession, runs: Iterable[StreamingQuery]) -> Data
     """One row for each increment that ``runs`` still remember (``spark.sql.streaming.numRecentProgressUpdates``).
 
     ``horizon_ts`` is the watermark that the increment ran under; null until there is one. Spark
-    counts ``n_dropped_late`` where rows meet the state, so for a windowed aggregate the unit is one
-    task's subtotal of a window, which may stand for several input rows.
+    counts ``n_dropped_late`` where rows meet the state, so for a windowed aggregate the unit is a
+    window's subtotal, which may stand for several input rows.
     """
-    figures = [_figures(progress) for run in runs for progress in run.recentProgress if "addBatch" in progress.durationMs]
-    return spark.createDataFrame(pa.Table.from_pylist(figures, _REPORT), _spark_schema())
+    increments = [progress for run in runs for progress in run.recentProgress if "addBatch" in progress.durationMs]
+    return spark.createDataFrame(pa.Table.from_pylist(list(map(_figures, increments)), to_arrow_schema(REPORT)), REPORT)
+
 
+@contextmanager
+def logged_progress(spark: SparkSession) -> Iterator[None]:
+    """Log the same figures as they come, for jobs that run longer than Spark remembers."""
+    listener = _ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)
 
-class ProgressLog(StreamingQueryListener):
-    """Logs the same figures as they come, for jobs that run longer than Spark remembers."""
 
+class _ProgressLog(StreamingQueryListener):
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         log.info("started %s", event.id)
 
@@ -57,10 +68,6 @@ class ProgressLog(StreamingQueryListener):
         log.info("stopped %s %s", event.id, event.exception or "")
 
 
-def _spark_schema() -> str:
-    return ", ".join(f"{name} {'timestamp_ntz' if name == 'horizon_ts' else 'bigint'}" for name in _REPORT.names)
-
-
 def _figures(progress: StreamingQueryProgress) -> dict[str, object]:
     watermark = as_utc(datetime.fromisoformat(progress.eventTime.get("watermark", EPOCH.isoformat())))
     return {

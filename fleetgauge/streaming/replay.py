@@ -14,6 +14,7 @@ from fleetgauge.filesystem import Folder
 from fleetgauge.functions.times import EPOCH, time_literal
 from fleetgauge.session import configured
 from fleetgauge.sinks.results import read_stored
+from fleetgauge.sources.files import stream_files
 from fleetgauge.streaming.runner import rows_path, start_appending, start_updating
 from fleetgauge.workspace import new_folder
 
@@ -93,7 +94,7 @@ class _Inbox:
         self._arrived.create()
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self._schema).parquet(self._arrived.path, recursiveFileLookup=True)
+        return stream_files(self.spark, self._arrived.path, self._schema)
 
     def deliver(self, period: int) -> None:
         rows = self._waiting / f"_period={period}"

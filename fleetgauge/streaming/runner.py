@@ -31,6 +31,14 @@ _LOCAL_DISK_SETTINGS = {
 }
 
 
+def checkpoint_path(output: str) -> str:
+    return f"{output}/checkpoint"
+
+
+def rows_path(output: str) -> str:
+    return f"{output}/rows"
+
+
 def start_appending(
     rows: DataFrame, output: str, every: timedelta | None = None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
@@ -39,10 +47,6 @@ def start_appending(
     return _start(rows.sparkSession, writer, output, every)
 
 
-def rows_path(output: str) -> str:
-    return f"{output}/rows"
-
-
 def start_per_increment(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: timedelta | None = None
 ) -> StreamingQuery:
@@ -80,7 +84,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: timedelta | None) -> StreamingQuery:
-    checkpoint = Folder(spark, output) / "checkpoint"
+    checkpoint = Folder(spark, checkpoint_path(output))
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
     with configured(spark, _SETTINGS | (_LOCAL_DISK_SETTINGS if checkpoint.is_local() else {})):
         return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()

@@ -36,6 +36,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the state of a loop, which is written as a table.
+
+    A checkpoint keeps the size estimate of its plan. Joins multiply those estimates, so after a dozen
+    steps Spark would spend its time on numbers with millions of digits.
+    """
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @functools.cache
 def _single_machine_folder() -> str:
     folder = tempfile.mkdtemp(prefix="fleetgauge-")
