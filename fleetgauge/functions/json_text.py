@@ -1,4 +1,9 @@
-"""Strict JSON reading on top of ``from_json``, which on its own forgives too much."""
+"""Strict JSON reading on top of ``from_json``, which on its own forgives too much.
+
+Names are case-sensitive, and a repeated name takes its last value. Where types are not known in
+advance, values are read as *tagged text*: their JSON as it stands, except that a string is unquoted
+and begins with a space. That tells ``"1"`` from ``1``, which Spark would both read as ``1``.
+"""
 
 from __future__ import annotations
 
@@ -6,76 +11,71 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StringType, StructField, StructType
 
-from fleetgauge.functions.evaluation import let
+from fleetgauge.functions.evaluation import all_of, let
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _END_MARK = "_end_of_document"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
-    """The declared fields of ``text``; null unless it is one complete object whose fields have those types.
-
-    Names are case-sensitive, other fields are ignored, and a repeated name takes its last value.
-    """
-    return _parse_whole(text, StructType([*schema.fields, StructField(_END_MARK, StringType())]))
-
+    """The declared numbers and strings of ``text``; null unless it is one complete object and they have those types."""
 
-def parse_untyped(text: Column, names: Iterable[str]) -> Column:
-    """Like :func:`parse_object`, with each field as a variant, so that a wrong type spoils nothing else."""
-    return parse_object(text, StructType([StructField(name, VariantType()) for name in names]))
+    def converted(tagged: Column) -> Column:
+        values = {field.name: as_type(tagged[field.name], field.dataType) for field in schema}
+        all_fit = all_of(tagged[name].isNull() | value.isNotNull() for name, value in values.items())
+        fields = F.struct(*(value.alias(name) for name, value in values.items()), tagged[_END_MARK].alias(_END_MARK))
+        return F.when(tagged.isNotNull() & all_fit, fields)
 
+    # Parsing straight to the types is much faster, but trips over a wrong value even if a later one overrides it.
+    direct = _parse_whole(text, StructType([*schema]).add(_END_MARK, StringType()))
+    return F.coalesce(direct, let(parse_tagged(text, schema.names), converted))
 
-def as_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
+def parse_tagged(text: Column, names: Iterable[str]) -> Column:
+    """The fields ``names`` of ``text`` as tagged text; null unless it is one complete object."""
+    return _parse_whole(_tag_strings(text), StructType([StructField(name, StringType()) for name in (*names, _END_MARK)]))
 
-def as_integer(value: Column) -> Column:
-    """A JSON integer of at most 64 bits; ``1.0`` and ``"1"`` give null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
+def tagged_fields(text: Column) -> Column:
+    """Like :func:`parse_tagged`, for whatever top-level fields there are, as ``array<struct<key, value>>``."""
 
-def as_string_array(value: Column) -> Column:
-    """An array that holds nothing but strings; it may be empty."""
-    items = value.try_cast("array<variant>")
-    return F.when(F.forall(items, lambda item: as_string(item).isNotNull()), value.try_cast("array<string>"))
+    def last_of_each_name(fields: Column) -> Column:
+        names, entries = F.map_keys(fields), F.map_entries(fields)
+        lasts = F.filter(entries, lambda field, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), field["key"]))
+        return F.when(F.size(F.array_distinct(names)) < F.size(names), lasts).otherwise(entries)
 
+    return let(_parse_whole(_tag_strings(text), MapType(StringType(), StringType())), last_of_each_name)
 
-def field_types(text: Column) -> Column:
-    """``array<struct<field_name, json_type>>`` for the top-level fields of an object, whatever their names."""
-    # Read as text, 1 and "1" look alike, so every string value is first given a leading space.
-    marked = F.regexp_replace(text, rf'("{_STRING_BODY}\s*+:)|(")({_STRING_BODY})', "$1$2 $3")
-    return let(_parse_whole(marked, MapType(StringType(), StringType())), _describe_fields)
 
+def json_type(tagged: Column) -> Column:
+    return (
+        F.when(tagged.isNull(), "null")
+        .when(tagged.startswith(" "), "string")
+        .when(tagged.startswith("["), "array")
+        .when(tagged.startswith("{"), "object")
+        .when(tagged.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
-def _describe_fields(fields: Column) -> Column:
-    names, entries = F.map_keys(fields), F.map_entries(fields)
-
-    def is_last_of_its_name(field: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), field["key"])
 
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.transform(
-        F.when(has_repeats, F.filter(entries, is_last_of_its_name)).otherwise(entries),
-        lambda field: F.struct(field["key"].alias("field_name"), _json_type(field["value"]).alias("json_type")),
-    )
+def as_type(tagged: Column, data_type: DataType) -> Column:
+    """A string, integer, number or array of those; null if the JSON is of another type. ``1.0`` is no integer."""
+    if isinstance(data_type, StringType):
+        return F.when(tagged.startswith(" "), F.substr(tagged, F.lit(2)))
+    if isinstance(data_type, ArrayType):
+        items = F.transform(F.from_json(tagged, "array<string>"), lambda item: as_type(item, data_type.elementType))
+        return F.when(tagged.startswith("["), let(items, lambda values: F.when(F.forall(values, F.isnotnull), values)))
+    if isinstance(data_type, IntegralType):
+        return F.when(tagged.rlike(r"\A-?\d+\z"), tagged.try_cast(data_type))
+    return F.when(~tagged.startswith(" "), tagged.try_cast(data_type))
 
 
-def _json_type(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(" "), "string")
-        .when(value.startswith("["), "array")
-        .when(value.startswith("{"), "object")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+def _tag_strings(text: Column) -> Column:
+    """Put a space at the start of every string value. A name gets it after its colon, where it means nothing."""
+    return F.regexp_replace(text, rf'("{_STRING_BODY}\s*+:)|(")({_STRING_BODY})', "$1$2 $3")
 
 
 def _parse_whole(text: Column, document_type: DataType) -> Column:
@@ -84,12 +84,16 @@ def _parse_whole(text: Column, document_type: DataType) -> Column:
     ``from_json`` stops reading after one value. Here the text is put in front of an end mark, which
     the parser reaches in second place only if the text was exactly one value.
     """
-    mark = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]}'))
     frame = StructType([StructField("items", ArrayType(document_type)), StructField("error", StringType())])
 
-    def document(parsed: Column) -> Column:
-        items = parsed["items"]
-        return F.when(parsed["error"].isNull() & (F.get(items, 1)[_END_MARK] == mark), F.get(items, 0))
+    def parse(value: Column) -> Column:
+        mark = F.xxhash64(value).cast("string")
+        framed = F.concat(F.lit('{"items":['), value, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]}'))
+
+        def document(parsed: Column) -> Column:
+            items = parsed["items"]
+            return F.when(parsed["error"].isNull() & (F.get(items, 1)[_END_MARK] == mark), F.get(items, 0))
+
+        return let(F.from_json(framed, frame, _OPTIONS), document)
 
-    return let(F.from_json(framed, frame, _OPTIONS), document)
+    return let(text, parse)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from fleetgauge.functions.evaluation import all_of, any_of, computed_once, let
-from fleetgauge.functions.json_text import field_types, parse_object
+from fleetgauge.functions.json_text import json_type, parse_object, parse_tagged
 from fleetgauge.functions.numbers import finite
 from fleetgauge.functions.times import parse_iso_time
 from fleetgauge.sources import schemas
@@ -82,17 +82,14 @@ def _is_valid(schema: StructType, required: Sequence[str]) -> Column:
 def _diagnosis(schema: StructType, required: Sequence[str]) -> Column:
     """Why a record is invalid. This parses it a second time, a cost that valid records don't pay."""
 
-    def first_fault(types: Column) -> Column:
-        def type_of(name: str) -> Column:
-            return F.coalesce(F.try_element_at(types, F.lit(name)), F.lit("null"))
-
-        time_is_no_text = any_of(~type_of(name).isin("string", "null") for name in _time_fields(schema))
+    def first_fault(fields: Column) -> Column:
+        time_is_no_text = any_of(~json_type(fields[name]).isin("string", "null") for name in _time_fields(schema))
         return (
             F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty")
-            .when(types.isNull(), "not_object")
-            .when(any_of(type_of(name) == "null" for name in required), "missing_field")
+            .when(fields.isNull(), "not_object")
+            .when(any_of(fields[name].isNull() for name in required), "missing_field")
             .when(F.col("_payload").isNull() | time_is_no_text, "bad_type")
             .otherwise("bad_time")
         )
 
-    return let(F.map_from_entries(field_types(payload_text())), first_fault)
+    return let(parse_tagged(payload_text(), schema.names), first_fault)

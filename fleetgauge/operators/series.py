@@ -147,6 +147,10 @@ class Series:
         return wanted.withColumn(_SLICE, F.explode("_wanted_by")).drop("_wanted_by")
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.struct(*keys))
+
+
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[str]]:
     """For the hash of each oversized key, the positions (as JSON) that cut it into slices of about equal size."""
     spark = rows.sparkSession
@@ -160,7 +164,7 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .sample(fraction=min(1.0, sample_size / n_rows), seed=0)
         .orderBy(*keys, *order)
         .limit(2 * sample_size)
-        .select(F.xxhash64(*keys), F.to_json(F.struct(*keys, *order), FORMAT_OPTIONS["json"]))
+        .select(_key_hash(keys), F.to_json(F.struct(*keys, *order), FORMAT_OPTIONS["json"]))
         .collect()
     )
     positions = defaultdict(list)
@@ -183,4 +187,4 @@ def _with_slices(
         return F.when(cut <= F.struct(*keys, *order), passed + stride).otherwise(passed)
 
     strides = F.lit([2**power for power in reversed(range(len(positions).bit_length()))])
-    return rows.withColumns({_SLICE: F.aggregate(strides, F.lit(0), advance), _IS_CUT: F.xxhash64(*keys).isin(*cuts)})
+    return rows.withColumns({_SLICE: F.aggregate(strides, F.lit(0), advance), _IS_CUT: _key_hash(keys).isin(*cuts)})

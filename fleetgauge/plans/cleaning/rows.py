@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType
 
-from fleetgauge.functions import json_text
 from fleetgauge.functions.evaluation import computed_once
+from fleetgauge.functions.json_text import as_type, parse_tagged
 from fleetgauge.functions.readings import (
     ALLOWED_BAND,
     REAL_HUMIDITY,
@@ -86,13 +87,12 @@ def band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_props(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free JSON properties of readings as typed columns; a broken document or field only gives nulls."""
     rows = Fleet(spark, data_dir).unique_readings("props", where=F.col("props").isNotNull())
-    parsed = json_text.parse_untyped(F.col("props"), ["fw", "retries", "tags", "note"])
     props = F.col("props")
-    return rows.withColumn("props", computed_once(parsed)).select(
+    return rows.withColumn("props", computed_once(parse_tagged(props, ["fw", "retries", "tags", "note"]))).select(
         "reading_id",
         props.isNotNull().alias("parsed"),
-        json_text.as_string(props["fw"]).alias("firmware"),
-        json_text.as_integer(props["retries"]).alias("retries"),
-        json_text.as_string_array(props["tags"]).alias("tags"),
-        F.length(json_text.as_string(props["note"])).alias("note_chars"),
+        as_type(props["fw"], StringType()).alias("firmware"),
+        as_type(props["retries"], LongType()).alias("retries"),
+        as_type(props["tags"], ArrayType(StringType())).alias("tags"),
+        F.length(as_type(props["note"], StringType())).alias("note_chars"),
     )

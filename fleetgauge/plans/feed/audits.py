@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.evaluation import any_of, computed_once
-from fleetgauge.functions.json_text import field_types
+from fleetgauge.functions.json_text import json_type, tagged_fields
 from fleetgauge.functions.numbers import finite
 from fleetgauge.functions.times import day_start
 from fleetgauge.operators.codec import payload_text, valid_messages
@@ -21,8 +21,8 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     producer = F.make_valid_utf8(F.try_element_at(producer_headers, F.lit(-1))["header_value"].cast("string"))
     records = spread(Fleet(spark, data_dir).messages).withColumn("producer", computed_once(producer))
     return (
-        records.select("producer", "msg_ts", F.inline(field_types(payload_text())))
-        .groupBy("producer", "field_name", "json_type")
+        records.select("producer", "msg_ts", F.inline(tagged_fields(payload_text())))
+        .groupBy("producer", F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("n_messages"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"))
     )
 

@@ -78,7 +78,7 @@ def live_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     The topic is a folder here. The ``capture --starting latest`` command does the same on a broker.
     """
     log = Fleet(spark, data_dir).messages
-    topic, output = FolderTopic(new_folder(spark, "topic")), new_folder(spark, "tail")
+    topic, output = FolderTopic.new(spark), new_folder(spark, "tail")
     consumer = start_capture(topic.stream(spark, starting="latest"), output, every=timedelta(0))
     try:
         wave = period_number(log, "msg_ts")

@@ -21,7 +21,7 @@ WAVES = 2
 def publish_consume_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive in waves, capture the topic after each, and analyze the captured readings by day and status."""
     readings = Fleet(spark, data_dir).readings
-    topic, output = FolderTopic(new_folder(spark, "topic")), new_folder(spark, "flow")
+    topic, output = FolderTopic.new(spark), new_folder(spark, "flow")
     wave = period_number(readings, "received_ts", WAVES)
     for number in range(WAVES):
         run_producer(readings.where(wave == number), topic)

@@ -24,7 +24,7 @@ from fleetgauge.workspace import materialize, new_folder
 
 HISTORY = """
     reading_id bigint, sensor_id bigint, event_ts timestamp_ntz, temperature double, humidity double,
-    origin string, arrival_date date
+    origin string, msg_ts timestamp_ntz, msg_partition int, msg_offset bigint, arrival_date date
 """
 DAILY_SUMMARY = """
     sensor_id bigint, event_date date, n bigint, n_temperature bigint,
@@ -42,21 +42,29 @@ def run_history_merge(archive: DataFrame, records: DataFrame, output: str) -> Da
     """Upsert ``records`` into ``<output>/history``, which the first run fills from ``archive``.
 
     The table is partitioned by the date on which a reading first arrived. No correction changes
-    that, so rows never move, and a merge rewrites only the few dates that it touches.
+    that, so rows never move, and a merge rewrites only the few dates that it touches. Each row
+    remembers the message that it came from, so an older one can't undo a correction.
     """
     history = UpsertTable(archive.sparkSession, f"{output}/history", HISTORY, partition="arrival_date")
     fields = schemas.PAYLOAD.names
     archived = archive.select(*fields, F.to_date("received_ts").alias("arrival_date")).distinct()
     history.change("archive", lambda _: archived.withColumn("origin", F.lit("archive")))
 
-    latest = last_per_key(valid_messages(spread(records)).select(*fields, *SENDING_ORDER), ["reading_id"], SENDING_ORDER)
-    changes = latest.join(history.read().select("reading_id", "origin", "arrival_date"), "reading_id", "left").select(
-        *fields,
-        F.when(F.col("origin").isin("archive", "updated"), "updated").otherwise("inserted").alias("origin"),
-        F.coalesce("arrival_date", F.to_date("msg_ts")).alias("arrival_date"),
+    sent = valid_messages(spread(records)).select(*fields, *SENDING_ORDER)
+    version = F.struct(*SENDING_ORDER)
+    stored = history.read().select("reading_id", "origin", "arrival_date", version.alias("stored_version"))
+    changes = (
+        last_per_key(sent, ["reading_id"], SENDING_ORDER)
+        .join(stored, "reading_id", "left")
+        .where(F.isnull("stored_version") | (version > F.col("stored_version")))
+        .select(
+            *sent.columns,
+            F.when(F.col("origin").isin("archive", "updated"), "updated").otherwise("inserted").alias("origin"),
+            F.coalesce("arrival_date", F.to_date("msg_ts")).alias("arrival_date"),
+        )
     )
     history.upsert(f"merge-{uuid.uuid4().hex}", materialize(changes), ["reading_id"])
-    return history.read().drop("arrival_date")
+    return history.read().select(*fields, "origin")
 
 
 def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,11 @@ from fleetgauge.plans.fleet import Fleet
 from fleetgauge.sources import schemas
 from fleetgauge.sources.files import spread
 from fleetgauge.sources.topics import FolderTopic, Topic
-from fleetgauge.workspace import new_folder
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every row of the archive as a JSON message keyed by its sensor, and return the messages as read back."""
-    topic = FolderTopic(new_folder(spark, "topic"))
+    topic = FolderTopic.new(spark)
     run_producer(Fleet(spark, data_dir).readings, topic)
     shown = schemas.subset(schemas.READINGS, "reading_id", "event_ts", "received_ts", "temperature", "status", "props")
     return valid_messages(topic.read(spark), shown, required=()).select(

@@ -50,7 +50,7 @@ ANOMALY_SPREADS = 4
 def stream_clean_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic and publish an alert for every believable temperature outside the allowed band."""
     fleet = Fleet(spark, data_dir)
-    alerts = FolderTopic(new_folder(spark, "topic"), ALERTS_TOPIC)
+    alerts = FolderTopic.new(spark, ALERTS_TOPIC)
     start = partial(start_band_alerts, fleet=fleet, alerts=alerts, output=new_folder(spark, "band-alerts"))
     replay(start, (fleet.messages, "msg_ts"))
     return valid_messages(alerts.read(spark).select("msg_value"), ALERT).select(*ALERT.names)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,12 +16,12 @@ SIDE_HOURS = 24
 MIN_SIDE_HOURS = 12
 
 # A change of level happens within a few hours, unlike one of weather, and stands out from the noise.
-STEP_HOURS = 3
+MAX_STEP_HOURS = 4
 MIN_STEP_DEGREES = 3.0
-MIN_STEP_NOISES = 4.0
+MIN_STEP_NOISES = 8.0
 
-# A change of noise needs this log-likelihood ratio. Noise below the floor counts as none.
-MIN_NOISE_EVIDENCE = 12.0
+# A change of noise is one by this factor. Noise below the floor counts as none.
+MIN_NOISE_FACTOR = 4.0
 NOISE_FLOOR_DEGREES = 0.02
 
 
@@ -31,10 +33,10 @@ def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hours = _with_signals(Fleet(spark, data_dir).hourly_means())
     scored = hours.withColumns({"level": _level_score(), "noise": _noise_score()})
-    has_both_sides = F.least(*(F.count("jitter").over(side) for side in _sides(SIDE_HOURS))) >= MIN_SIDE_HOURS
+    has_both_sides = F.least(*(F.count("jitter").over(side) for side in _sides())) >= MIN_SIDE_HOURS
     scored = scored.withColumn("score", F.when(has_both_sides, F.round(F.greatest("level", "noise"), 9)).otherwise(0.0))
 
-    score, (before, after) = F.col("score"), _sides(SIDE_HOURS)
+    score, (before, after) = F.col("score"), _sides()
     is_peak = (score >= 1) & (score > F.max(score).over(before)) & (score == F.max(score).over(after))
     cause = F.when(F.row_number().over(_in_order()) == 1, "start").when(
         is_peak, F.when(F.col("level") >= F.col("noise"), "level").otherwise("noise")
@@ -55,44 +57,49 @@ def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_signals(hours: DataFrame) -> DataFrame:
-    """Add each hour's ``departure`` from the sensor's daily cycle, and its ``jitter`` against its two neighbours."""
-
-    def with_neighbours(name: str) -> list[Column]:
-        return [F.lag(name).over(_in_order()), F.col(name), F.lead(name).over(_in_order())]
-
-    # The median of three removes single spikes and leaves a step as it is.
-    padded = [F.coalesce(value, "temperature") for value in with_neighbours("temperature")]
-    despiked = hours.withColumn("despiked", F.sort_array(F.array(*padded))[1])
-    earlier, own, later = with_neighbours("despiked")
+    """Add each hour's ``jitter`` against its two neighbours, and its ``departure`` from the sensor's daily cycle."""
+    own = F.col("temperature")
+    earlier, later = F.lag(own).over(_in_order()), F.lead(own).over(_in_order())
     usual = F.avg(own).over(Window.partitionBy("sensor_id", F.pmod("hour", F.lit(24))))
-    return despiked.withColumns({"jitter": F.abs(own - (earlier + later) / 2), "departure": own - usual})
+    between = (earlier + later) / 2
+    # A spike is far outside both its neighbours; the hours of a step are not.
+    is_spike = F.greatest(own - F.greatest(earlier, later), F.least(earlier, later) - own) > MIN_STEP_DEGREES
+    signals = {"despiked": F.when(is_spike, between).otherwise(own), "jitter": F.abs(own - between)}
+    return hours.withColumns(signals).withColumn("departure", own - usual)
 
 
 def _level_score() -> Column:
-    """The step that shows both within hours and over a whole day, as a multiple of the least that counts."""
+    """A step that is sudden and still shows over a whole day, as a multiple of the least that counts."""
 
-    def step(hours: int) -> Column:
-        before, after = (F.avg("departure").over(side) for side in _sides(hours))
-        return after - before
+    def change(name: str, last: int) -> Column:
+        return F.lead(name, last).over(_in_order()) - F.lead(name, last - 2).over(_in_order())
 
-    sudden, lasting = step(STEP_HOURS), step(SIDE_HOURS)
-    noise = F.greatest(*(F.avg("jitter").over(side) for side in _sides(SIDE_HOURS)))
-    least_step = F.greatest(F.lit(MIN_STEP_DEGREES), MIN_STEP_NOISES * noise)
-    return F.when(lasting * F.signum(sudden) >= least_step / 2, F.abs(sudden) / least_step).otherwise(0.0)
+    def slope(last: int) -> Column:
+        return change("despiked", last) / change("hour", last)
+
+    elapsed = change("hour", 0)
+    sudden = (slope(0) - (slope(-2) + slope(2)) / 2) * elapsed
+    before, after = (F.avg("departure").over(side) for side in _sides())
+    least_step = F.greatest(F.lit(MIN_STEP_DEGREES), MIN_STEP_NOISES * F.exp(F.greatest(*_log_noises())))
+    lasts = (after - before) * F.signum(sudden) >= least_step / 2
+    return F.when(lasts & (elapsed <= MAX_STEP_HOURS), F.abs(sudden) / least_step).otherwise(0.0)
 
 
 def _noise_score() -> Column:
-    """How much likelier the jitter is with one scale on each side than with one for both, as such a multiple."""
-    n_before, n_after = (F.count("jitter").over(side) for side in _sides(SIDE_HOURS))
-    before, after = (F.avg("jitter").over(side) + NOISE_FLOOR_DEGREES for side in _sides(SIDE_HOURS))
-    both = F.try_divide(n_before * before + n_after * after, n_before + n_after)
-    return (n_before * F.log(both / before) + n_after * F.log(both / after)) / MIN_NOISE_EVIDENCE
+    """The change of noise, likewise as a multiple of the least that counts."""
+    before, after = _log_noises()
+    return F.abs(after - before) / math.log(MIN_NOISE_FACTOR)
+
+
+def _log_noises() -> list[Column]:
+    """The noise on each side: a mean of logarithms, which one spike can't dominate."""
+    return [F.avg(F.log(F.col("jitter") + NOISE_FLOOR_DEGREES)).over(side) for side in _sides()]
 
 
 def _in_order() -> WindowSpec:
     return Window.partitionBy("sensor_id").orderBy("hour")
 
 
-def _sides(hours: int) -> tuple[WindowSpec, WindowSpec]:
+def _sides() -> tuple[WindowSpec, WindowSpec]:
     """The measured hours before this one, and as many from this one on."""
-    return _in_order().rowsBetween(-hours, -1), _in_order().rowsBetween(0, hours - 1)
+    return _in_order().rowsBetween(-SIDE_HOURS, -1), _in_order().rowsBetween(0, SIDE_HOURS - 1)

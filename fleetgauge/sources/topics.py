@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetgauge.filesystem import Folder
 from fleetgauge.functions.times import EPOCH, as_utc, from_instant, time_literal
 from fleetgauge.sources import schemas
+from fleetgauge.workspace import new_folder
 
 READINGS_TOPIC = "sensor_data"
 ALERTS_TOPIC = "sensor_alerts"
@@ -84,6 +85,13 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: int = 64
 
+    @classmethod
+    def new(cls, spark: SparkSession, name: str = READINGS_TOPIC) -> FolderTopic:
+        """An empty topic in the shared folder."""
+        folder = Folder(spark, new_folder(spark, name))
+        folder.create()
+        return cls(folder.path, name)
+
     def read(self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The records sent from ``start`` up to, but not including, ``end``."""
         records = spark.read.schema(schemas.MESSAGES).options(**self._read_options()).parquet(self.path)
