@@ -7,6 +7,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,37 +28,46 @@ def sigma_clip(rows: DataFrame, key: str, column: str, deviations: float = 3.0)
     ``least`` and ``greatest`` of the kept values. Equal values are counted first, which leaves even
     a very busy sensor with few rows.
     """
+    if deviations < 1:
+        raise ValueError("below one deviation, a pass could remove every value")
     values = rows.select(key, F.col(column).alias("value")).where(F.isnotnull(key) & is_finite(F.col("value")))
     counts = values.groupBy(key, "value").agg(F.count("*").alias("n"))
 
     def in_task(small: DataFrame) -> DataFrame:
+        groups = small.groupBy(key).agg(F.collect_list(F.struct("value", "n")).alias("counts"))
         schema = f"{key} {dict(small.dtypes)[key]}, {_RESULT}"
-        return small.groupBy(key).applyInArrow(lambda group: _clip_group(group, key, deviations), schema)
+        return groups.mapInArrow(lambda batches: (_clip_groups(batch, key, deviations) for batch in batches), schema)
 
     return fit_by_size(counts, key, in_task, lambda large: _clip_distributed(large, key, deviations))
 
 
-def _clip_group(group: pa.Table, key: str, deviations: float) -> pa.Table:
-    values, counts = group["value"].to_numpy(), group["n"].to_numpy()
-    n_total = counts.sum()
-    for passes in itertools.count():
-        n = counts.sum()
-        mean = values @ counts / n if len(values) > 1 else values[0]
-        sd = np.sqrt((values - mean) ** 2 @ counts / max(n - 1, 1))
-        outside = np.abs(values - mean) > deviations * sd + TOLERANCE
+def _clip_groups(groups: pa.RecordBatch, key: str, deviations: float) -> pa.RecordBatch:
+    """Clip a whole batch of groups at once."""
+    group = pc.list_parent_indices(groups["counts"]).to_numpy()
+    values, counts = (field.to_numpy() for field in pc.list_flatten(groups["counts"]).flatten())
+    n_total, passes = np.bincount(group, counts), np.zeros(len(groups), np.int32)
+    while True:
+        n = np.bincount(group, counts)
+        firsts = np.searchsorted(group, np.arange(len(groups)))
+        least, greatest = np.minimum.reduceat(values, firsts), np.maximum.reduceat(values, firsts)
+        mean = np.clip(np.bincount(group, counts * values) / n, least, greatest)
+        distance = np.abs(values - mean[group])
+        sd = np.sqrt(np.bincount(group, counts * distance**2) / np.maximum(n - 1, 1))
+        outside = distance > deviations * sd[group] + TOLERANCE
         if not outside.any():
             break
-        values, counts = values[~outside], counts[~outside]
-    return pa.table(
+        passes[np.unique(group[outside])] += 1
+        group, values, counts = group[~outside], values[~outside], counts[~outside]
+    return pa.record_batch(
         {
-            key: group[key][:1],
-            "n_kept": [n],
-            "n_removed": [n_total - n],
-            "passes": pa.array([passes], pa.int32()),
-            "mean": [mean],
-            "sd": pa.array([sd if n > 1 else None], pa.float64()),
-            "least": [values.min()],
-            "greatest": [values.max()],
+            key: groups[key],
+            "n_kept": n.astype(np.int64),
+            "n_removed": (n_total - n).astype(np.int64),
+            "passes": passes,
+            "mean": mean,
+            "sd": pa.array(sd, mask=n < 2),
+            "least": least,
+            "greatest": greatest,
         }
     )
 
@@ -66,7 +76,8 @@ def _clip_distributed(counts: DataFrame, key: str, deviations: float) -> DataFra
     """The same passes as Spark jobs. A group drops out as soon as a pass removes nothing from it."""
     value, mean, n_kept = F.col("value"), F.col("mean"), F.sum("n")
     reach = deviations * F.coalesce("sd", F.lit(0.0)) + TOLERANCE
-    has_outliers = (F.col("least") < F.col("greatest")) & (F.greatest(F.col("greatest") - mean, mean - F.col("least")) > reach)
+    least, greatest = F.col("least"), F.col("greatest")
+    has_outliers = (least < greatest) & (F.greatest(greatest - mean, mean - least) > reach)
     sd = F.when(value_span(value) > 0, F.sqrt(F.sum(F.col("n") * F.pow(value - mean, 2)) / (n_kept - 1)))
 
     finished, remaining = [], counts

@@ -2,14 +2,14 @@
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task, and one sensor can hold a third of
 the feed. A :class:`Series` cuts such keys into consecutive slices and runs the window per slice.
-What a slice needs from the others is small and is handed over separately: a few neighbouring rows
-for a bounded frame, and one subtotal for a running one. Results are exact wherever the cuts fall.
-Where no key is oversized there are no cuts, and the plan is that of a plain window.
+What a slice needs from the others is small: a narrow overlap for a bounded frame, and one subtotal
+for a running one. A sample places the cuts, but results are exact wherever they fall. Where no key
+is oversized there are no cuts, and the plan is that of a plain window.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -24,8 +24,8 @@ from fleetgauge.sources.files import FORMAT_OPTIONS
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
-# Slices are hashed to tasks, so there have to be more of them than tasks for an even load.
-SLICES_PER_TASK = 4
+# Slices are hashed to tasks, so there have to be many more of them than tasks for an even load.
+SLICES_PER_TASK = 16
 
 _SLICE = "_slice"
 _IS_CUT = "_is_cut"
@@ -33,19 +33,29 @@ _IS_CUT = "_is_cut"
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate that can be put together from its results over consecutive slices."""
+    """A window aggregate that can be put together from its results over consecutive slices."""
 
     value: Column
     aggregate: Callable[[Column], Column]
+    subtotal: Column
     combine: Callable[[Column, Column], Column]
 
 
 def total(value: Column) -> Fold:
-    return Fold(value, F.sum, lambda earlier, own: F.coalesce(earlier + own, own, earlier))
+    return Fold(value, F.sum, F.sum(value), lambda own, earlier: F.coalesce(earlier + own, own, earlier))
 
 
 def greatest(value: Column) -> Fold:
-    return Fold(value, F.max, F.greatest)
+    return Fold(value, F.max, F.max(value), F.greatest)
+
+
+@dataclass(frozen=True)
+class _Cut:
+    """A slice begins at ``sampled[index]``, among the ordered positions (as JSON) sampled from its key."""
+
+    key_hash: int
+    sampled: Sequence[str]
+    index: int
 
 
 @dataclass(frozen=True)
@@ -55,40 +65,47 @@ class Series:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_cuts: bool
+    cuts: Sequence[_Cut]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Series:
-        """Find the oversized keys of ``rows`` from a sample and cut them.
+        """Find the oversized keys of ``rows`` and cut them. ``order`` has to tell apart the rows of a key.
 
-        ``order`` has to tell apart the rows of a key. Sampling reads its input twice, so when
-        ``rows`` are costly, pass cheaper ones with about the same keys and order as ``like``.
+        Sampling reads its input twice. When ``rows`` are costly, pass as ``like`` cheaper rows with
+        the same keys and order values, such as those before a deduplication. Only :meth:`nearby`
+        depends on ``like`` having none that ``rows`` lack.
         """
-        keys, order = tuple(keys), tuple(order)
-        cuts = _sample_cuts(rows if like is None else like, keys, order)
-        return cls(_with_slices(rows, keys, order, cuts) if cuts else rows, keys, order, bool(cuts))
+        series = cls(rows, tuple(keys), tuple(order), _sample_cuts(rows if like is None else like, keys, order))
+        return series._with_slices() if series.cuts else series
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(_SLICE, _IS_CUT)
 
-    def where(self, condition: Column) -> Series:
-        return replace(self, rows=self.rows.where(condition))
-
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 
-    def latest(self, condition: Column, *columns: str) -> Fold:
-        """The last row that met ``condition``, as a struct of its order columns and ``columns``."""
-        return greatest(F.when(condition, F.struct(*self.order, *columns)))
+    def latest(self, value: Column) -> Fold:
+        """The last ``value`` that is not null."""
+        last_of_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        return Fold(value, lambda values: F.last(values, ignorenulls=True), last_of_slice, F.coalesce)
 
     def nearby(self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0) -> Series:
-        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead."""
-        added = dict(columns(self._per_slice().orderBy(*self.order)))
-        if not self.has_cuts:
-            return replace(self, rows=self.rows.withColumns(added))
-        own = self.rows.withColumn("_own", F.lit(True))
-        padded = own.unionByName(self._borrowed_rows(before, after).withColumn("_own", F.lit(False)))
-        return replace(self, rows=padded.withColumns(added).where("_own").drop("_own"))
+        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
+
+        Every sampled position is a row. So a slice sees enough if it borrows all rows up to that
+        many samples beyond its ends.
+        """
+        if max(before, after) > SAMPLES_PER_SLICE:
+            raise ValueError(f"a frame can reach at most {SAMPLES_PER_SLICE} rows")
+        added = columns(self._per_slice().orderBy(*self.order))
+        if not self.cuts:
+            return self.with_columns(added)
+
+        own, position = F.col(_SLICE), self._position()
+        first = F.when(position < F.get(self._positions(self.cuts, after), own - 1), own - 1).otherwise(own)
+        last = F.when(position >= F.get(self._positions(self.cuts, -before), own), own + 1).otherwise(own)
+        copies = self.rows.withColumn("_own", own).withColumn(_SLICE, F.explode(F.sequence(first, last)))
+        return replace(self, rows=copies.withColumns(dict(added)).where(own == F.col("_own")).drop("_own"))
 
     def running(self, folds: Mapping[str, Fold], restart: Sequence[str] = ()) -> Series:
         """Add each fold over the key's rows up to and including this one.
@@ -98,22 +115,42 @@ class Series:
         """
         so_far = self._per_slice(restart).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
         rows = self.rows.withColumns({name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()})
-        if self.has_cuts:
-            carried = {name: fold.combine(F.col("_carried")[name], F.col(name)) for name, fold in folds.items()}
+        if self.cuts:
+            carried = {name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()}
             rows = self._with_carried(rows, folds, restart, last_slice=-1).withColumns(carried).drop("_carried")
         return replace(self, rows=rows)
 
     def overall(self, folds: Mapping[str, Fold]) -> Series:
         """Add each fold over all rows of the key."""
-        whole = self._per_slice()
+        whole = self._per_slice().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         rows = self.rows.withColumns({name: fold.aggregate(fold.value).over(whole) for name, fold in folds.items()})
-        if self.has_cuts:
+        if self.cuts:
             carried = {name: F.coalesce(F.col("_carried")[name], name) for name in folds}
             rows = self._with_carried(rows, folds, (), Window.unboundedFollowing).withColumns(carried).drop("_carried")
         return replace(self, rows=rows)
 
     def _per_slice(self, restart: Sequence[str] = ()) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([_SLICE] if self.has_cuts else []), *restart)
+        return Window.partitionBy(*self.keys, *([_IS_CUT, _SLICE] if self.cuts else []), *restart)
+
+    def _position(self) -> Column:
+        """Where a row of a cut key stands in the whole order; null for all other rows."""
+        return F.when(F.col(_IS_CUT), F.struct(*self.keys, *self.order))
+
+    def _positions(self, cuts: Sequence[_Cut], shift: int = 0) -> Column:
+        """A constant array of the positions that lie ``shift`` samples from each of ``cuts``."""
+        array_type = ArrayType(self.rows.select(*self.keys, *self.order).schema)
+        positions = ",".join(cut.sampled[cut.index + shift] for cut in cuts)
+        return F.from_json(F.lit(f"[{positions}]"), array_type, FORMAT_OPTIONS["json"])
+
+    def _with_slices(self) -> Series:
+        """Number the rows of cut keys by the cuts at or before them, one bit for each step of a binary search."""
+        is_cut = _key_hash(self.keys).isin({cut.key_hash for cut in self.cuts})
+        rows = self.rows.withColumns({_IS_CUT: is_cut, _SLICE: F.lit(0)}).withColumn("_position", self._position())
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = self._positions(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            is_past = F.col("_position") >= F.get(middles, F.col(_SLICE))
+            rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(is_past, 1).otherwise(0))
+        return replace(self, rows=rows.drop("_position"))
 
     def _with_carried(
         self, rows: DataFrame, folds: Mapping[str, Fold], restart: Sequence[str], last_slice: int
@@ -121,11 +158,8 @@ class Series:
         """Add ``_carried``: the folds over the key's slices up to ``last_slice``, counted from the row's own."""
         group = [*self.keys, *restart]
         slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, last_slice)
-        subtotals = (
-            self.rows.where(_IS_CUT)
-            .groupBy(*group, _SLICE)
-            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        )
+        subtotals = self.rows.where(_IS_CUT).groupBy(*group, _SLICE)
+        subtotals = subtotals.agg(*(fold.subtotal.alias(name) for name, fold in folds.items()))
         folded = F.struct(*(fold.aggregate(F.col(name)).over(slices).alias(name) for name, fold in folds.items()))
         carried = subtotals.select(
             F.struct(*group, _SLICE).alias("_target"), F.when(F.count("*").over(slices) > 0, folded).alias("_carried")
@@ -133,58 +167,31 @@ class Series:
         # One row for each slice of a cut key, so no more than twice MAX_SLICES.
         return rows.join(F.broadcast(carried), F.struct(*group, _SLICE) == F.col("_target"), "left").drop("_target")
 
-    def _borrowed_rows(self, before: int, after: int) -> DataFrame:
-        """Copies of the rows at the ends of slices, each moved to another slice that looks at it."""
-        cut_rows = self.rows.where(_IS_CUT)
-
-        def end_rows(direction: Callable[[str], Column], count: int) -> DataFrame:
-            place = F.row_number().over(self._per_slice().orderBy(*map(direction, self.order)))
-            return cut_rows.withColumn("_place", place).where(F.col("_place") <= max(count, 1)).drop("_place")
-
-        ends = end_rows(F.asc, after).unionByName(end_rows(F.desc, before)).dropDuplicates([*self.keys, *self.order])
-        onlookers = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(-after, before)
-        wanted = ends.withColumn("_wanted_by", F.array_remove(F.collect_set(_SLICE).over(onlookers), F.col(_SLICE)))
-        return wanted.withColumn(_SLICE, F.explode("_wanted_by")).drop("_wanted_by")
-
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.struct(*keys))
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[str]]:
-    """For the hash of each oversized key, the positions (as JSON) that cut it into slices of about equal size."""
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Cut]:
+    """The cuts, in order, that divide every oversized key into slices of about equal size."""
     spark = rows.sparkSession
     n_rows = rows.count()
     n_slices = min(n_rows // slice_rows(spark), SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
     if n_slices < 2:
-        return {}
+        return []
     sample_size = SAMPLES_PER_SLICE * n_slices
+    key, position = (F.to_json(F.struct(*names), FORMAT_OPTIONS["json"]) for names in (keys, [*keys, *order]))
     sample = (
         rows.select(*keys, *order)
         .sample(fraction=min(1.0, sample_size / n_rows), seed=0)
         .orderBy(*keys, *order)
         .limit(2 * sample_size)
-        .select(_key_hash(keys), F.to_json(F.struct(*keys, *order), FORMAT_OPTIONS["json"]))
+        .select(_key_hash(keys), key, position)
         .collect()
     )
-    positions = defaultdict(list)
-    for key, position in sample:
-        positions[key].append(position)
-    step = len(sample) // n_slices + 1
-    return {key: found[step::step] for key, found in positions.items() if len(found) >= 2 * step}
-
-
-def _with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Mapping[int, Sequence[str]]
-) -> DataFrame:
-    """Number each row by the cuts at or before it, found by binary search, and note whether its key has any."""
-    positions = [position for found in cuts.values() for position in found]
-    position_type = rows.select(*keys, *order).schema
-    parsed = F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(position_type), FORMAT_OPTIONS["json"])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        cut = F.get(F.sort_array(parsed), passed + stride - 1)
-        return F.when(cut <= F.struct(*keys, *order), passed + stride).otherwise(passed)
-
-    strides = F.lit([2**power for power in reversed(range(len(positions).bit_length()))])
-    return rows.withColumns({_SLICE: F.aggregate(strides, F.lit(0), advance), _IS_CUT: _key_hash(keys).isin(*cuts)})
+    cuts = []
+    for (key_hash, _), found in itertools.groupby(sample, key=lambda row: row[:2]):
+        sampled = list(dict.fromkeys(row[2] for row in found))
+        starts = range(SAMPLES_PER_SLICE, len(sampled) - SAMPLES_PER_SLICE, SAMPLES_PER_SLICE)
+        cuts += [_Cut(key_hash, sampled, index) for index in starts]
+    return cuts

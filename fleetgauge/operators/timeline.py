@@ -8,18 +8,22 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import TOLERANCE
+from fleetgauge.functions.numbers import TOLERANCE, weighted_mean
 from fleetgauge.functions.times import DAY, HOUR, day_start, hour_start, seconds_between, to_seconds
 from fleetgauge.operators.series import Series, total
 
 # The three events of a row in a moving time window, in the order they take at equal times.
 _ENTERS, _IS_READ, _LEAVES = range(3)
 
+# Doubles add multiples of this without any rounding, up to sums of about 10^12.
+_EXACT_STEP = 2.0**-10
+
 
 def gaps(series: Series) -> DataFrame:
     """Add ``gap_seconds`` since the key's previous row; null for its first."""
     time = F.col(series.order[0])
-    return series.nearby(lambda window: {"gap_seconds": seconds_between(F.lag(time).over(window), time)}, before=1).to_frame()
+    rows = series.nearby(lambda window: {"_previous": F.lag(time).over(window)}, before=1).to_frame()
+    return rows.withColumn("gap_seconds", seconds_between(F.col("_previous"), time)).drop("_previous")
 
 
 def forward_fill(series: Series, column: str, limit: timedelta) -> DataFrame:
@@ -27,11 +31,12 @@ def forward_fill(series: Series, column: str, limit: timedelta) -> DataFrame:
 
     ``fill_kind`` tells whether a value is ``measured``, ``carried`` or still ``missing``.
     """
-    time, value, last = series.order[0], F.col(column), F.col("_last")
-    rows = series.running({"_last": series.latest(value.isNotNull(), column)}).to_frame()
-    filled = F.when(F.col(time) - last[time] <= F.lit(limit), last[column])
-    kind = F.when(value.isNotNull(), "measured").when(filled.isNotNull(), "carried").otherwise("missing")
-    return rows.withColumns({column: filled, "fill_kind": kind}).drop("_last")
+    time, value = F.col(series.order[0]), F.col(column)
+    last = {"_last": series.latest(value), "_last_time": series.latest(F.when(value.isNotNull(), time))}
+    carried = F.when(time - F.col("_last_time") <= F.lit(limit), F.col("_last"))
+    kind = F.when(value.isNotNull(), "measured").when(carried.isNotNull(), "carried").otherwise("missing")
+    filled = series.running(last).with_columns({column: F.coalesce(value, carried), "fill_kind": kind})
+    return filled.to_frame().drop(*last)
 
 
 def as_of_join(
@@ -52,16 +57,16 @@ def as_of_join(
     def placed(side: DataFrame, order: tuple[str, str], is_row: bool) -> DataFrame:
         return side.withColumns({"_time": F.col(order[0]), "_is_row": F.lit(is_row), "_id": F.col(order[1])})
 
-    order = ["_time", "_is_row", "_id"]
+    merged_order = ["_time", "_is_row", "_id"]
     starts = placed(versions, version_order, False).where(F.col("_time").isNotNull())
-    starts = starts.select(*keys, *order, F.struct(*attributes).alias("_version"))
+    starts = starts.select(*keys, *merged_order, F.struct(*attributes).alias("_version"))
 
     def merged(side: DataFrame) -> DataFrame:
         return placed(side, row_order, True).unionByName(starts, allowMissingColumns=True)
 
-    series = Series.of(merged(rows), keys, order, like=None if like is None else merged(like))
-    found = series.running({"_last": series.latest(~F.col("_is_row"), "_version")}).to_frame()
-    return found.where("_is_row").select(*rows.columns, "_last._version.*")
+    series = Series.of(merged(rows), keys, merged_order, like=None if like is None else merged(like))
+    found = series.running({"_in_force": series.latest(F.col("_version"))}).to_frame()
+    return found.where("_is_row").select(*rows.columns, "_in_force.*")
 
 
 def resample_hourly(series: Series, column: str, max_gap: timedelta) -> DataFrame:
@@ -88,14 +93,14 @@ def resample_hourly(series: Series, column: str, max_gap: timedelta) -> DataFram
     )
 
 
-def moving_by_rows(series: Series, column: str, count: int, suffix: str) -> Series:
+def moving_by_rows(series: Series, column: str, count: int, suffix: str) -> DataFrame:
     """Add ``avg_``, ``min_`` and ``max_<suffix>`` over each row and the ``count - 1`` before it."""
 
     def statistics(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(1 - count, 0)
         return {f"{name}_{suffix}": F.call_function(name, F.col(column)).over(frame) for name in ("avg", "min", "max")}
 
-    return series.nearby(statistics, before=count - 1)
+    return series.nearby(statistics, before=count - 1).to_frame()
 
 
 def moving_by_time(
@@ -106,28 +111,29 @@ def moving_by_time(
     span: timedelta,
     suffix: str,
     like: DataFrame | None = None,
-) -> Series:
-    """Add ``n_`` and ``avg_<suffix>`` over the key's rows from ``span`` earlier up to this row's time, inclusive.
+) -> DataFrame:
+    """Add ``n_`` and ``avg_<suffix>`` over the key's finite values from ``span`` earlier up to this time, inclusive.
 
     A range frame would add up the whole window again for every row. Here a value enters a running
     total at its time and leaves it ``span`` later, so the work doesn't depend on how dense a key is.
-    The total is a decimal with twelve places: what leaves it takes no rounding error along.
+    A value is split into a part that adds exactly and a tiny rest, which keeps rounding from piling up.
     """
     time, row_id = order
-    phase = F.col("_phase")
+    phase, value = F.col("_phase"), F.col(column)
 
     def events(source: DataFrame) -> DataFrame:
         phases = source.withColumn("_phase", F.explode(F.lit([_ENTERS, _IS_READ, _LEAVES])))
-        return phases.withColumn(time, F.when(phase == _LEAVES, F.col(time) + F.lit(span)).otherwise(F.col(time)))
-
-    def signed(amount: Column) -> Column:
-        return F.when(phase == _ENTERS, amount).when(phase == _LEAVES, -amount)
+        cargo = {name: F.when(phase == _IS_READ, F.col(name)) for name in source.drop(*keys, *order, column).columns}
+        moment = F.when(phase == _LEAVES, F.col(time) + F.lit(span)).otherwise(F.col(time))
+        return phases.withColumns({time: moment, **cargo})
 
+    sign = F.when(phase == _ENTERS, 1).when(phase == _LEAVES, -1)
+    coarse = F.rint(value / _EXACT_STEP) * _EXACT_STEP
+    sums = {"_n": total(sign), "_coarse": total(sign * coarse), "_rest": total(sign * (value - coarse))}
     series = Series.of(events(rows), keys, [time, "_phase", row_id], like=None if like is None else events(like))
-    amount = F.col(column).cast("decimal(24,12)")
-    totals = series.running({f"n_{suffix}": total(signed(F.lit(1))), "_sum": total(signed(amount))})
-    mean = F.col("_sum").cast("double") / F.col(f"n_{suffix}")
-    return totals.where(phase == _IS_READ).with_columns({f"avg_{suffix}": mean})
+    read = series.running(sums).to_frame().where(phase == _IS_READ)
+    mean = (F.col("_coarse") + F.col("_rest")) / F.col("_n")
+    return read.select(*rows.columns, F.col("_n").alias(f"n_{suffix}"), mean.alias(f"avg_{suffix}"))
 
 
 def time_weighted_daily_mean(series: Series, column: str, max_hold: timedelta) -> DataFrame:
@@ -137,8 +143,8 @@ def time_weighted_daily_mean(series: Series, column: str, max_hold: timedelta) -
     """
     if max_hold > DAY:
         raise ValueError("a value can't be held for more than a day")
-    time, until = F.col(series.order[0]), F.col("_until")
-    held = series.nearby(
+    time, until, held = F.col(series.order[0]), F.col("_until"), F.col("held")
+    rows = series.nearby(
         lambda window: {"_until": F.least(F.lead(time).over(window), time + F.lit(max_hold))}, after=1
     ).to_frame()
 
@@ -146,20 +152,25 @@ def time_weighted_daily_mean(series: Series, column: str, max_hold: timedelta) -
         return F.struct(start.cast("date").alias("event_date"), (end - start).alias("held"))
 
     midnight = day_start(time) + F.lit(DAY)
-    parts = held.select(*series.keys, column, F.inline(F.array(part(time, F.least(until, midnight)), part(midnight, until))))
-    covered = to_seconds(F.sum("held"))
     return (
-        parts.where(F.col("held") > F.lit(timedelta(0)))
+        rows.select(*series.keys, column, F.inline(F.array(part(time, F.least(until, midnight)), part(midnight, until))))
+        .where(held > F.lit(timedelta(0)))
         .groupBy(*series.keys, "event_date")
-        .agg(covered.alias("covered_seconds"), (F.sum(F.col(column) * to_seconds(F.col("held"))) / covered).alias("weighted_mean"))
+        .agg(
+            to_seconds(F.sum(held)).alias("covered_seconds"),
+            weighted_mean(F.col(column), to_seconds(held)).alias("weighted_mean"),
+        )
     )
 
 
-def runs(series: Series, column: str, aggregates: Sequence[Column] = (), max_gap: timedelta | None = None) -> DataFrame:
+def runs(
+    series: Series, column: str, aggregates: Sequence[Column] = (), max_gap: timedelta | None = None, min_rows: int = 1
+) -> DataFrame:
     """One row per longest stretch of consecutive rows with the same non-null value and no gap above ``max_gap``.
 
     Beside the keys, ``column`` and ``aggregates`` it has ``first_id`` (the last order column of its
-    first row), ``start_ts``, ``end_ts``, ``n`` and ``ongoing``, true if the key has no later row.
+    first row), ``start_ts``, ``end_ts``, ``n`` (at least ``min_rows``) and ``ongoing``, which is true
+    if the key has no later row.
     """
     time, row_id, value = F.col(series.order[0]), F.col(series.order[-1]), F.col(column)
 
@@ -167,21 +178,27 @@ def runs(series: Series, column: str, aggregates: Sequence[Column] = (), max_gap
         continues = value == F.lag(value).over(window)
         if max_gap is not None:
             continues &= time - F.lag(time).over(window) <= F.lit(max_gap)
-        return {"_starts": ~continues.eqNullSafe(True), "_is_last": F.lead(row_id).over(window).isNull()}
-
-    marked = series.nearby(edges, before=1, after=1).where(value.isNotNull())
-    numbered = marked.running({"_run": total(F.col("_starts").cast("int"))}).to_frame()
+        return {
+            "_continues": continues.eqNullSafe(True),
+            "_is_repeated": value == F.lead(value).over(window),
+            "_is_last": F.lead(row_id).over(window).isNull(),
+        }
+
+    marked = series.nearby(edges, before=1, after=1)
+    rows = marked.running({"first_id": marked.latest(F.when(~F.col("_continues"), row_id))}).to_frame()
+    if min_rows > 1:
+        rows = rows.where(F.col("_continues") | F.col("_is_repeated"))
     return (
-        numbered.groupBy(*series.keys, "_run", column)
+        rows.where(value.isNotNull())
+        .groupBy(*series.keys, "first_id", column)
         .agg(
-            F.max(F.when(F.col("_starts"), row_id)).alias("first_id"),
             F.min(time).alias("start_ts"),
             F.max(time).alias("end_ts"),
             F.count("*").alias("n"),
             F.bool_or("_is_last").alias("ongoing"),
             *aggregates,
         )
-        .drop("_run")
+        .where(F.col("n") >= min_rows)
     )
 
 
@@ -190,7 +207,7 @@ def despike(series: Series, column: str, reach: int, max_jump: float) -> DataFra
 
     Such rows get ``is_spike``. Medians use the original values, and rows without all neighbours stay.
     """
-    value = F.col(column)
+    value, median = F.col(column), F.col("_median")
 
     def local_median(window: WindowSpec) -> dict[str, Column]:
         values = [F.lag(value, offset).over(window) if offset else value for offset in range(-reach, reach + 1)]
@@ -198,5 +215,5 @@ def despike(series: Series, column: str, reach: int, max_jump: float) -> DataFra
         return {"_median": F.when(is_complete, F.sort_array(F.array(*values))[reach])}
 
     rows = series.nearby(local_median, before=reach, after=reach).to_frame()
-    is_spike = (F.abs(value - F.col("_median")) > max_jump + TOLERANCE).eqNullSafe(True)
-    return rows.withColumns({"is_spike": is_spike, column: F.when(is_spike, F.col("_median")).otherwise(value)}).drop("_median")
+    is_spike = (F.abs(value - median) > max_jump + TOLERANCE).eqNullSafe(True)
+    return rows.withColumns({"is_spike": is_spike, column: F.when(is_spike, median).otherwise(value)}).drop("_median")

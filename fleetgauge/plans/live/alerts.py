@@ -40,6 +40,7 @@ DEFAULT_INTERVAL_SECONDS = 3600
 
 HEAT_ALARM = Alarm("sensor_id", "event_ts", "reading_id", "temperature", on_above=35.0, off_below=32.0)
 
+BASELINE = "sensor_id bigint, slot bigint, expected double, spread double"
 TRAINING_END = datetime(2025, 4, 2)
 SLOT_HOURS = 3
 MIN_SLOT_READINGS = 5

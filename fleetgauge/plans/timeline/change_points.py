@@ -33,8 +33,10 @@ def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hours = _with_signals(Fleet(spark, data_dir).hourly_means())
     scored = hours.withColumns({"level": _level_score(), "noise": _noise_score()})
-    has_both_sides = F.least(*(F.count("jitter").over(side) for side in _sides())) >= MIN_SIDE_HOURS
-    scored = scored.withColumn("score", F.when(has_both_sides, F.round(F.greatest("level", "noise"), 9)).otherwise(0.0))
+    has_both_sides = F.least("n_before", "n_after") >= MIN_SIDE_HOURS
+    # In single precision, so that rounding in the means can't decide between equal scores.
+    strength = F.greatest("level", "noise").cast("float")
+    scored = scored.withColumn("score", F.when(has_both_sides, strength).otherwise(0.0))
 
     score, (before, after) = F.col("score"), _sides()
     is_peak = (score >= 1) & (score > F.max(score).over(before)) & (score == F.max(score).over(after))
@@ -57,15 +59,22 @@ def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_signals(hours: DataFrame) -> DataFrame:
-    """Add each hour's ``jitter`` against its two neighbours, and its ``departure`` from the sensor's daily cycle."""
+    """Add each hour's ``jitter`` against its two neighbours, and the level and noise of the day before and after it."""
     own = F.col("temperature")
-    earlier, later = F.lag(own).over(_in_order()), F.lead(own).over(_in_order())
     usual = F.avg(own).over(Window.partitionBy("sensor_id", F.pmod("hour", F.lit(24))))
-    between = (earlier + later) / 2
+    hours = hours.repartition("sensor_id").withColumn("departure", own - usual)
+    hours = hours.withColumns({"earlier": F.lag(own).over(_in_order()), "later": F.lead(own).over(_in_order())})
+
+    between = (F.col("earlier") + F.col("later")) / 2
     # A spike is far outside both its neighbours; the hours of a step are not.
-    is_spike = F.greatest(own - F.greatest(earlier, later), F.least(earlier, later) - own) > MIN_STEP_DEGREES
-    signals = {"despiked": F.when(is_spike, between).otherwise(own), "jitter": F.abs(own - between)}
-    return hours.withColumns(signals).withColumn("departure", own - usual)
+    is_spike = F.greatest(own - F.greatest("earlier", "later"), F.least("earlier", "later") - own) > MIN_STEP_DEGREES
+    hours = hours.withColumns({"despiked": F.when(is_spike, between).otherwise(own), "jitter": F.abs(own - between)})
+    # Noise is averaged in logarithms, which one spike can't dominate.
+    hours = hours.withColumn("log_jitter", F.log(F.col("jitter") + NOISE_FLOOR_DEGREES))
+
+    summaries = {"n": F.count("log_jitter"), "level": F.avg("departure"), "log_noise": F.avg("log_jitter")}
+    sides = dict(zip(("before", "after"), _sides()))
+    return hours.withColumns({f"{name}_{side}": summaries[name].over(sides[side]) for name in summaries for side in sides})
 
 
 def _level_score() -> Column:
@@ -79,21 +88,16 @@ def _level_score() -> Column:
 
     elapsed = change("hour", 0)
     sudden = (slope(0) - (slope(-2) + slope(2)) / 2) * elapsed
-    before, after = (F.avg("departure").over(side) for side in _sides())
-    least_step = F.greatest(F.lit(MIN_STEP_DEGREES), MIN_STEP_NOISES * F.exp(F.greatest(*_log_noises())))
-    lasts = (after - before) * F.signum(sudden) >= least_step / 2
-    return F.when(lasts & (elapsed <= MAX_STEP_HOURS), F.abs(sudden) / least_step).otherwise(0.0)
+    noise = F.exp(F.greatest("log_noise_before", "log_noise_after"))
+    least_step = F.greatest(F.lit(MIN_STEP_DEGREES), MIN_STEP_NOISES * noise)
+    lasting = F.col("level_after") - F.col("level_before")
+    counts = (F.abs(lasting) >= least_step / 2) & (elapsed <= MAX_STEP_HOURS)
+    return F.coalesce(F.when(counts, sudden * F.signum(lasting) / least_step), F.lit(0.0))
 
 
 def _noise_score() -> Column:
     """The change of noise, likewise as a multiple of the least that counts."""
-    before, after = _log_noises()
-    return F.abs(after - before) / math.log(MIN_NOISE_FACTOR)
-
-
-def _log_noises() -> list[Column]:
-    """The noise on each side: a mean of logarithms, which one spike can't dominate."""
-    return [F.avg(F.log(F.col("jitter") + NOISE_FLOOR_DEGREES)).over(side) for side in _sides()]
+    return F.abs(F.col("log_noise_after") - F.col("log_noise_before")) / math.log(MIN_NOISE_FACTOR)
 
 
 def _in_order() -> WindowSpec:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.readings import ALLOWED_BAND, has_sensor, has_sensor_and_time, is_from_future
+from fleetgauge.functions.times import HOUR
 from fleetgauge.operators import timeline
 from fleetgauge.operators.cleaning import last_per_key
 from fleetgauge.operators.series import total
@@ -23,11 +24,9 @@ FLATLINE_DURATION = timedelta(hours=1)
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving temperature statistics per sensor, over the last five readings and over the last three hours."""
     rows = Fleet(spark, data_dir).timed_temperatures()
-    series = timeline.moving_by_time(
-        rows.distinct(), ["sensor_id"], TIME_ORDER, "temperature", timedelta(hours=3), suffix="3h", like=rows
-    )
-    moving = timeline.moving_by_rows(series, "temperature", 5, suffix="last5").to_frame()
-    return moving.select("reading_id", "sensor_id", "event_ts", "avg_last5", "min_last5", "max_last5", "n_3h", "avg_3h")
+    moving = timeline.moving_by_rows(sensor_series(rows), "temperature", 5, "last5")
+    moving = timeline.moving_by_time(moving, ["sensor_id"], TIME_ORDER, "temperature", 3 * HOUR, "3h", like=rows)
+    return moving.drop("temperature")
 
 
 def latest_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +70,8 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stuck sensors: six or more consecutive readings with exactly one temperature, over an hour or longer."""
-    runs = timeline.runs(sensor_series(Fleet(spark, data_dir).timed_temperatures()), "temperature")
-    lasts_long = F.col("end_ts") - F.col("start_ts") >= F.lit(FLATLINE_DURATION)
-    return runs.where((F.col("n") >= FLATLINE_READINGS) & lasts_long).select(
+    series = sensor_series(Fleet(spark, data_dir).timed_temperatures())
+    runs = timeline.runs(series, "temperature", min_rows=FLATLINE_READINGS)
+    return runs.where(F.col("end_ts") - F.col("start_ts") >= F.lit(FLATLINE_DURATION)).select(
         F.col("first_id").alias("first_reading_id"), "sensor_id", "temperature", "start_ts", "end_ts", "n", "ongoing"
     )

@@ -13,10 +13,10 @@ from fleetgauge.workspace import new_folder, shared_folder
 
 
 @pytest.fixture
-def plan_of(spark, small_tables, capsys):
+def plan_of(spark, awkward_tables, capsys):
     def plan(name):
         with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            jobs()[name](spark, small_tables).explain()
+            jobs()[name](spark, awkward_tables).explain()
         return capsys.readouterr().out
 
     return plan

@@ -44,7 +44,7 @@ def test_a_hot_key_is_cut_even_within_one_time(rows, as_if_large):
 
 
 def test_small_inputs_get_a_plain_window(rows):
-    assert not Series.of(rows, ["key"], ["time", "id"]).has_cuts
+    assert not Series.of(rows, ["key"], ["time", "id"]).cuts
 
 
 def test_neighbours_are_found_across_cuts(rows, as_if_large):
@@ -52,17 +52,26 @@ def test_neighbours_are_found_across_cuts(rows, as_if_large):
     assert_same_rows(sliced.to_frame(), rows.withColumns(neighbours(in_order())))
 
 
-def test_neighbours_are_found_across_slices_that_a_filter_has_emptied(rows, as_if_large):
-    few = F.col("id") < 14
-    sliced = Series.of(rows, ["key"], ["time", "id"]).where(few).nearby(neighbours, before=3, after=2)
-    assert_same_rows(sliced.to_frame(), rows.where(few).withColumns(neighbours(in_order())))
+def test_neighbours_are_found_when_the_sample_comes_from_rows_with_many_copies(rows, as_if_large):
+    copies = F.when(F.col("id") < 3, 100).otherwise(2)
+    repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop("copy")
+    series = Series.of(rows, ["key"], ["time", "id"], like=repeated)
+    assert series.cuts
+    assert_same_rows(series.nearby(neighbours, before=3, after=2).to_frame(), rows.withColumns(neighbours(in_order())))
+
+
+def test_the_overlap_is_wide_enough_when_every_row_is_sampled(rows, as_if_large):
+    few = rows.where(F.col("id") < 300)
+    series = Series.of(few, ["key"], ["time", "id"])
+    assert len(series.cuts[0].sampled) == few.groupBy("key").count().agg(F.max("count")).first()[0]
+    assert_same_rows(series.nearby(neighbours, before=3, after=2).to_frame(), few.withColumns(neighbours(in_order())))
 
 
 def test_folds_are_carried_across_cuts(rows, as_if_large):
     rows, value = rows.withColumn("decade", F.floor(F.col("time") / 10)), F.col("value")
     series = Series.of(rows, ["key"], ["time", "id"])
     sliced = (
-        series.running({"sum": total(value), "max": greatest(value), "last": series.latest(value > 480, "value")})
+        series.running({"sum": total(value), "max": greatest(value), "last": series.latest(F.when(value > 480, value))})
         .running({"decade_sum": total(value)}, restart=["decade"])
         .overall({"all": total(value)})
     )
@@ -73,10 +82,10 @@ def test_folds_are_carried_across_cuts(rows, as_if_large):
         "decade_sum": F.sum(value).over(in_order("decade")),
         "all": F.sum(value).over(Window.partitionBy("key")),
     }
-    assert_same_rows(sliced.to_frame().withColumn("last", F.col("last.value")), rows.withColumns(plain))
+    assert_same_rows(sliced.to_frame(), rows.withColumns(plain))
 
 
 def test_a_whole_table_can_be_one_series(rows, as_if_large):
     series = Series.of(rows, [], ["id"]).running({"n": total(F.lit(1))})
-    assert series.has_cuts
+    assert series.cuts
     assert_same_rows(series.to_frame().select("id", "n"), [(number, number + 1) for number in range(800)])
