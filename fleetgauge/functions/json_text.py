@@ -36,7 +36,8 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
 def parse_tagged(text: Column, names: Iterable[str]) -> Column:
     """The fields ``names`` of ``text`` as tagged text; null unless it is one complete object."""
-    return _parse_whole(_tag_strings(text), StructType([StructField(name, StringType()) for name in (*names, _END_MARK)]))
+    fields = [StructField(name, StringType()) for name in (*names, _END_MARK)]
+    return _parse_whole(_tag_strings(text), StructType(fields))
 
 
 def tagged_fields(text: Column) -> Column:
@@ -44,8 +45,12 @@ def tagged_fields(text: Column) -> Column:
 
     def last_of_each_name(fields: Column) -> Column:
         names, entries = F.map_keys(fields), F.map_entries(fields)
-        lasts = F.filter(entries, lambda field, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), field["key"]))
-        return F.when(F.size(F.array_distinct(names)) < F.size(names), lasts).otherwise(entries)
+
+        def is_last(field: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), field["key"])
+
+        has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+        return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
 
     return let(_parse_whole(_tag_strings(text), MapType(StringType(), StringType())), last_of_each_name)
 

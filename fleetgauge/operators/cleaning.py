@@ -11,6 +11,8 @@ from fleetgauge.functions.evaluation import all_of, any_of
 from fleetgauge.functions.numbers import Bounds, finite, is_finite
 from fleetgauge.functions.times import hour_start
 
+Limit = Column | float | None
+
 
 def with_reason(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """Add ``reason``: the name of the first of ``faults`` that holds, or null for a good row."""
@@ -24,12 +26,14 @@ def quarantine(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def conform(rows: DataFrame, types: Mapping[str, str | Callable[[Column], Column]]) -> DataFrame:
     """Convert columns in place, each to a SQL type or by a parser. A value that doesn't fit becomes null."""
-    return rows.withColumns(
-        {name: target(F.col(name)) if callable(target) else F.col(name).try_cast(target) for name, target in types.items()}
-    )
+
+    def converted(value: Column, target: str | Callable[[Column], Column]) -> Column:
+        return target(value) if callable(target) else value.try_cast(target)
+
+    return rows.withColumns({name: converted(F.col(name), target) for name, target in types.items()})
 
 
-def valid_range(rows: DataFrame, limits: Mapping[str, tuple[Column | float | None, Column | float | None]]) -> DataFrame:
+def valid_range(rows: DataFrame, limits: Mapping[str, tuple[Limit, Limit]]) -> DataFrame:
     """Keep the rows whose columns are finite and within their inclusive limits. A null limit is no limit."""
 
     def inside(value: Column, low: Column, high: Column) -> Column:

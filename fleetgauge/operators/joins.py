@@ -33,7 +33,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
         salts = F.lit(STREAM_SALTS)
     else:
         hot_keys = F.broadcast(_hot_keys(facts, keys))
-        facts, dimension = (side.join(hot_keys, F.xxhash64(*keys) == F.col("_key"), "left") for side in (facts, dimension))
+        is_hot = F.xxhash64(*keys) == F.col("_key")
+        facts, dimension = facts.join(hot_keys, is_hot, "left"), dimension.join(hot_keys, is_hot, "left")
         salts = F.coalesce("_salts", F.lit(1))
     facts = facts.withColumn("_salt", F.pmod(row_hash, salts).cast("int")).drop("_key", "_salts")
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key", "_salts")

@@ -1,7 +1,7 @@
 """Values that lie far from the others of their group.
 
 The limits are aggregated per group and looked up again, so no group passes through one task. They
-come from ``population``, which lets a caller judge raw rows by the statistics of cleaned ones.
+come from ``population``, which lets a caller test raw rows against the statistics of cleaned ones.
 """
 
 from __future__ import annotations

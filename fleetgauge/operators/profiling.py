@@ -31,11 +31,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.sum(F.when(is_null, F.col("count"))).alias("n_null"),
         F.sum(F.when(~is_finite(F.col("fraction")), F.col("count"))).alias("n_nonfinite"),
         F.count_if(~is_null).alias("n_distinct"),
-        *(F.call_function(end, value).alias(f"{end}_{kind}") for kind, value in extremes.items() for end in ("min", "max")),
+        *(column for kind, value in extremes.items() for column in _extremes(value, kind)),
     )
     return with_empty_cells(profile, {"column_name": rows.columns}, ["n_rows", "n_null", "n_nonfinite", "n_distinct"])
 
 
+def missing_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of numeric ``columns`` that is ``missing`` together (null or not finite), and its ``n``."""
+    gaps = [F.isnull(finite(F.col(name))).alias(name) for name in columns]
+    names = F.concat_ws(",", *(F.when(F.col(name), name) for name in columns))
+    return rows.groupBy(*gaps).agg(F.count("*").alias("n")).select(names.alias("missing"), "n")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``place``.
 
@@ -83,9 +90,13 @@ def rule_failures(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return counted.withColumn("failed_fraction", F.try_divide("n_failed", "n_rows"))
 
 
+def _extremes(value: Column, kind: str) -> list[Column]:
+    return [F.min(value).alias(f"min_{kind}"), F.max(value).alias(f"max_{kind}")]
+
+
 def _cell(index: int, field: StructField) -> Column:
-    own = _slot_of(field)
-    slots = ((F.col(field.name) if slot == own else F.lit(None)).cast(kind).alias(slot) for slot, kind in _SLOTS.items())
+    values = {_slot_of(field): F.col(field.name)}
+    slots = (values.get(slot, F.lit(None)).cast(kind).alias(slot) for slot, kind in _SLOTS.items())
     return F.struct(F.lit(index).alias("index"), *slots)
 
 

@@ -152,8 +152,9 @@ def time_weighted_daily_mean(series: Series, column: str, max_hold: timedelta) -
         return F.struct(start.cast("date").alias("event_date"), (end - start).alias("held"))
 
     midnight = day_start(time) + F.lit(DAY)
+    parts = F.array(part(time, F.least(until, midnight)), part(midnight, until))
     return (
-        rows.select(*series.keys, column, F.inline(F.array(part(time, F.least(until, midnight)), part(midnight, until))))
+        rows.select(*series.keys, column, F.inline(parts))
         .where(held > F.lit(timedelta(0)))
         .groupBy(*series.keys, "event_date")
         .agg(

@@ -5,8 +5,8 @@ SELECT
     CASE WHEN regexp_full_match(fields[2], '(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}) \d\d:\d\d:\d\d')
         THEN try_strptime(fields[2], ['%Y-%m-%d %H:%M:%S', '%d/%m/%Y %H:%M:%S'])
     END AS event_ts,
-    CASE WHEN regexp_full_match(fields[3], '-?\d+([.,]\d+)?') THEN replace(fields[3], ',', '.')::DOUBLE END AS temperature,
-    CASE WHEN regexp_full_match(fields[4], '-?\d+([.,]\d+)?') THEN replace(fields[4], ',', '.')::DOUBLE END AS humidity,
+    nullif(replace(regexp_extract(fields[3], '^-?\d+([.,]\d+)?$'), ',', '.'), '')::DOUBLE AS temperature,
+    nullif(replace(regexp_extract(fields[4], '^-?\d+([.,]\d+)?$'), ',', '.'), '')::DOUBLE AS humidity,
     nullif(fields[5], '') AS note
 FROM ${logger_fields}
 WHERE len(fields) = 5

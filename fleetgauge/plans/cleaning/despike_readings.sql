@@ -6,5 +6,7 @@ WITH judged AS (
     FROM ${timed_temperatures}
     WINDOW five AS (PARTITION BY sensor_id ORDER BY event_ts, reading_id ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
 )
-SELECT reading_id, sensor_id, event_ts, is_spike, CASE WHEN is_spike THEN local_median ELSE temperature END AS temperature
+SELECT
+    reading_id, sensor_id, event_ts, is_spike,
+    CASE WHEN is_spike THEN local_median ELSE temperature END AS temperature
 FROM judged

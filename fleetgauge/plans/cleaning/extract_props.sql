@@ -7,7 +7,9 @@ SELECT
     reading_id,
     doc IS NOT NULL AS parsed,
     CASE WHEN json_type(doc, '$.fw') = 'VARCHAR' THEN doc ->> '$.fw' END AS firmware,
-    CASE WHEN json_type(doc, '$.retries') IN ('BIGINT', 'UBIGINT') THEN try_cast(doc ->> '$.retries' AS BIGINT) END AS retries,
+    CASE WHEN json_type(doc, '$.retries') IN ('BIGINT', 'UBIGINT')
+        THEN try_cast(doc ->> '$.retries' AS BIGINT)
+    END AS retries,
     CASE WHEN json_type(doc, '$.tags') = 'ARRAY' AND list_has_all(['VARCHAR'], json_type(doc, '$.tags[*]'))
         THEN json_extract_string(doc, '$.tags[*]')
     END AS tags,

@@ -7,7 +7,7 @@ WITH split AS (
 SELECT
     file_id,
     line_no,
-    CASE WHEN list_bool_and([NOT starts_with(trim(f, ' '), '"') OR regexp_full_match(f, ' *"([^"]|"")*" *') FOR f IN raw])
+    CASE WHEN list_bool_and([NOT regexp_matches(f, '^ *"') OR regexp_full_match(f, ' *"([^"]|"")*" *') FOR f IN raw])
         THEN [
             CASE WHEN starts_with(trim(f, ' '), '"')
                 THEN trim(replace(trim(f, ' ')[2:-2], '""', '"'), ' ')

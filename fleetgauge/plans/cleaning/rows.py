@@ -44,7 +44,8 @@ def within_model_limits(rows: DataFrame, fleet: Fleet, *measures: str) -> DataFr
             F.when(F.col("has_limits"), F.col(f"max_{measure}")).otherwise(high),
         )
 
-    kept = cleaning.valid_range(lookup(rows, registry, ["sensor_id"]), {measure: limits(measure) for measure in measures})
+    with_limits = lookup(rows, registry, ["sensor_id"])
+    kept = cleaning.valid_range(with_limits, {measure: limits(measure) for measure in measures})
     return kept.select(*rows.columns, "model")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import Bounds
 from fleetgauge.functions.readings import (
+    MEASURES,
     REAL_HUMIDITY,
     REAL_TEMPERATURE,
     STATUSES,
@@ -27,6 +28,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(Fleet(spark, data_dir).readings)
 
 
+def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures go missing together and how often, which tells absent instruments from single dropouts."""
+    return profiling.missing_patterns(Fleet(spark, data_dir).unique_readings(*MEASURES), MEASURES)
+
+
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values of each categorical or discrete column."""
     return profiling.top_values(Fleet(spark, data_dir).unique_readings(*DISCRETE_COLUMNS), DISCRETE_COLUMNS, k=10)

@@ -9,7 +9,9 @@ WITH counts AS (
         count(*) FILTER (temperature IS NULL OR isnan(temperature)) AS missing_temperature,
         count(*) FILTER (NOT isnan(temperature) AND temperature NOT BETWEEN -50 AND 80) AS temperature_range,
         count(*) FILTER (NOT isnan(humidity) AND humidity NOT BETWEEN 0 AND 100) AS humidity_range,
-        count(*) FILTER (coalesce(lower(trim(status, ' ')), '') NOT IN ('ok', 'warn', 'error', 'maintenance')) AS bad_status,
+        count(*) FILTER (
+            coalesce(lower(trim(status, ' ')), '') NOT IN ('ok', 'warn', 'error', 'maintenance')
+        ) AS bad_status,
         count(*) - count(DISTINCT reading_id) AS repeated_row
     FROM sensor_readings AS r
     LEFT JOIN sensors ON sensors.sensor_id = r.sensor_id

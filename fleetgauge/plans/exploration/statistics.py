@@ -61,9 +61,13 @@ def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every two measures, each pair over the readings where both are plausible."""
-    real_pressure = F.when(has_real_pressure(), F.col("pressure")).alias("pressure")
     rows = Fleet(spark, data_dir).unique_readings(
-        real_temperature().alias("temperature"), real_humidity().alias("humidity"), real_pressure, "rainfall", "battery", "rssi"
+        real_temperature().alias("temperature"),
+        real_humidity().alias("humidity"),
+        F.when(has_real_pressure(), F.col("pressure")).alias("pressure"),
+        "rainfall",
+        "battery",
+        "rssi",
     )
     return correlation.pearson_pairs(rows, MEASURES)
 

@@ -58,12 +58,29 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return continuity.join(load, "msg_partition")
 
 
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose messages can overtake each other, because they lack the right key or span partitions.
+
+    A topic keeps order only within a partition, and it is the key that sends a sensor to just one.
+    """
+    messages = valid_messages(spread(Fleet(spark, data_dir).messages))
+    own_key = F.col("sensor_id").cast("string").cast("binary")
+    sensors = messages.groupBy("sensor_id").agg(
+        F.count("*").alias("n_messages"),
+        F.count_distinct("msg_partition").alias("n_partitions"),
+        F.count_if(F.isnull("msg_key")).alias("n_null_keys"),
+        F.count_if(F.col("msg_key") != own_key).alias("n_wrong_keys"),
+    )
+    return sensors.where((F.col("n_partitions") > 1) | (F.col("n_null_keys") + F.col("n_wrong_keys") > 0))
+
+
 def reconcile_topic_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading since the log's first day, whether it was lost, repeated, changed or not yet archived."""
     fleet = Fleet(spark, data_dir)
     compared = ["sensor_id", "event_ts", "temperature"]
     first_day = fleet.messages.agg(day_start(F.min("msg_ts"))).scalar()
-    archived = fleet.readings.where(F.col("received_ts") >= first_day).withColumn("temperature", finite(F.col("temperature")))
+    archived = fleet.readings.where(F.col("received_ts") >= first_day)
+    archived = archived.withColumn("temperature", finite(F.col("temperature")))
     sent = valid_messages(spread(fleet.messages)).select("reading_id", *compared, F.lit(True).alias("is_message"))
     versions = sent.union(archived.select("reading_id", *compared, F.lit(False)))
     n_messages = F.count_if("is_message")

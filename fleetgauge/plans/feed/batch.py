@@ -7,8 +7,10 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.times import hour_number
 from fleetgauge.operators.cleaning import first_per_key, quarantine
 from fleetgauge.operators.distributions import describe
+from fleetgauge.operators.joins import lookup
 from fleetgauge.plans.cleaning.logger_lines import parse_logger_lines
 from fleetgauge.plans.fleet import Fleet
 from fleetgauge.sinks.results import store_result
@@ -24,18 +26,31 @@ def batch_clean_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_batch(lines: DataFrame, output: str) -> DataFrame:
-    """Replace ``quarantine``, ``readings``, ``line_counts`` and ``analysis`` under ``output``; return the last.
-
-    Files overlap, so of the lines that share a sensor and a time the first in file order is kept.
-    """
+    """Replace ``quarantine``, ``readings``, ``line_counts`` and ``analysis`` under ``output``; return the last."""
     good, bad = quarantine(materialize(parse_logger_lines(spread(lines), check_measures=True)))
     rejected = store_result(bad.select("file_id", "line_no", "line_text", "reason"), f"{output}/quarantine")
-    firsts = first_per_key(good.drop("line_text"), ["sensor_id", "event_ts"], ["file_id", "line_no"])
-    kept = store_result(firsts.withColumn("event_date", F.to_date("event_ts")), f"{output}/readings", ["event_date"])
+    dated = _first_lines(good.drop("line_text")).withColumn("event_date", F.to_date("event_ts"))
+    kept = store_result(dated, f"{output}/readings", partition_by=["event_date"])
     write_files(_line_counts(lines, rejected, kept), f"{output}/line_counts")
     return store_result(_daily_statistics(kept), f"{output}/analysis")
 
 
+def logger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean logger readings of the hours in which the archive has nothing from their sensor."""
+    fleet = Fleet(spark, data_dir)
+    good, _ = quarantine(parse_logger_lines(spread(fleet.table("logger_lines")), check_measures=True))
+    logged = _first_lines(good.select("sensor_id", "event_ts", *METRICS, "file_id", "line_no")).drop("n_dropped")
+    hour = hour_number(F.col("event_ts")).alias("hour")
+    covered = materialize(fleet.readings.select("sensor_id", hour, F.lit(True).alias("is_covered")).distinct())
+    matched = lookup(logged.select("*", hour), covered, ["sensor_id", "hour"])
+    return matched.where(F.isnull("is_covered")).select(*logged.columns)
+
+
+def _first_lines(good: DataFrame) -> DataFrame:
+    """Files overlap, so of the lines that share a sensor and a time the first in file order is kept."""
+    return first_per_key(good, ["sensor_id", "event_ts"], ["file_id", "line_no"])
+
+
 def _line_counts(lines: DataFrame, rejected: DataFrame, kept: DataFrame) -> DataFrame:
     """What became of the lines. The four outcomes add up to the input."""
     counts = [

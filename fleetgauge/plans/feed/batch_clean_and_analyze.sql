@@ -1,14 +1,5 @@
-WITH kept AS (
-    SELECT event_ts::DATE AS event_date, temperature::DOUBLE AS temperature, humidity::DOUBLE AS humidity
-    FROM ${loadable_lines} AS line
-    WHERE (line.temperature IS NULL
-            OR regexp_full_match(line.temperature, '-?\d+(\.\d+)?') AND try_cast(line.temperature AS DOUBLE) BETWEEN -50 AND 80)
-        AND (line.humidity IS NULL
-            OR regexp_full_match(line.humidity, '-?\d+(\.\d+)?') AND try_cast(line.humidity AS DOUBLE) BETWEEN 0 AND 100)
-    QUALIFY row_number() OVER (PARTITION BY sensor_id, event_ts ORDER BY file_id, line_no) = 1
-)
 SELECT
-    event_date,
+    event_ts::DATE AS event_date,
     metric,
     count(value) AS n,
     count(*) - count(value) AS n_null,
@@ -17,5 +8,5 @@ SELECT
     min(value) AS min_value,
     median(value) AS median_value,
     max(value) AS max_value
-FROM kept UNPIVOT INCLUDE NULLS (value FOR metric IN (temperature, humidity))
+FROM ${kept_lines} UNPIVOT INCLUDE NULLS (value FOR metric IN (temperature, humidity))
 GROUP BY ALL

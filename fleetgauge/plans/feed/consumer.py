@@ -16,11 +16,11 @@ from fleetgauge.functions.readings import real_humidity, real_temperature
 from fleetgauge.functions.times import hour_start
 from fleetgauge.plans.feed.messages import POSITION, screen, split_screened
 from fleetgauge.plans.fleet import Fleet
-from fleetgauge.sinks.results import INCREMENT, append_increment, read_stored
-from fleetgauge.sinks.upsert import UpsertTable, in_partitions_of
+from fleetgauge.sinks.results import INCREMENT, append_increment, increment_path, partitions_of, read_stored
+from fleetgauge.sinks.upsert import UpsertTable
 from fleetgauge.sources import schemas
 from fleetgauge.sources.topics import FolderTopic
-from fleetgauge.streaming.replay import PERIODS, period_number, replay
+from fleetgauge.streaming.replay import replay
 from fleetgauge.streaming.runner import start_per_increment
 from fleetgauge.workspace import new_folder
 
@@ -51,7 +51,7 @@ def start_consumer(
 def capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every valid message of the topic exactly once in a dated table, across restarts."""
     output = new_folder(spark, "capture")
-    replay(partial(start_capture, output=output), (Fleet(spark, data_dir).messages, "msg_ts"))
+    replay(partial(start_capture, output=output), Fleet(spark, data_dir).sent_messages())
     return read_captured(spark, output)
 
 
@@ -77,13 +77,11 @@ def live_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The topic is a folder here. The ``capture --starting latest`` command does the same on a broker.
     """
-    log = Fleet(spark, data_dir).messages
     topic, output = FolderTopic.new(spark), new_folder(spark, "tail")
     consumer = start_capture(topic.stream(spark, starting="latest"), output, every=timedelta(0))
     try:
-        wave = period_number(log, "msg_ts")
-        for number in range(PERIODS):
-            topic.publish(log.where(wave == number))
+        for wave in Fleet(spark, data_dir).sent_messages().periods():
+            topic.publish(wave)
         consumer.processAllAvailable()
     finally:
         consumer.stop()
@@ -93,7 +91,7 @@ def live_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_and_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic and keep each sensor's hourly averages current. Retries count once, late messages too."""
     output = new_folder(spark, "hourly-averages")
-    replay(partial(start_hourly_averages, output=output), (Fleet(spark, data_dir).messages, "msg_ts"))
+    replay(partial(start_hourly_averages, output=output), Fleet(spark, data_dir).sent_messages())
     return hourly_averages(spark, output).read().drop("n_temperature", "n_humidity", "event_date")
 
 
@@ -107,11 +105,11 @@ def start_hourly_averages(records: DataFrame, output: str, every: timedelta | No
     def update(messages: DataFrame, increment: int) -> None:
         spark, counted = messages.sparkSession, f"{output}/counted"
         arrived = messages.select(*schemas.PAYLOAD.names, F.to_date("event_ts").alias("event_date"))
-        on_its_dates = in_partitions_of(arrived, "event_date")
-        earlier = read_stored(spark, counted, _COUNTED).where(on_its_dates & (F.col(INCREMENT) < increment))
+        dates = partitions_of(arrived, "event_date")
+        earlier = read_stored(spark, counted, _COUNTED, dates).where(F.col(INCREMENT) < increment)
         append_increment(arrived.subtract(earlier.drop(INCREMENT)), counted, increment, partition_by=["event_date"])
 
-        fresh = read_stored(spark, counted, _COUNTED).where(F.col(INCREMENT) == increment)
+        fresh = read_stored(spark, counted, _COUNTED, [increment_path(date, increment) for date in dates])
         hourly_averages(spark, output).merge(
             str(increment), _as_averages(fresh), ["sensor_id", "window_start"], _combined_averages()
         )

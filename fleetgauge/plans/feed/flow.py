@@ -12,19 +12,16 @@ from fleetgauge.plans.fleet import Fleet
 from fleetgauge.sinks.results import store_result
 from fleetgauge.sources import schemas
 from fleetgauge.sources.topics import FolderTopic
-from fleetgauge.streaming.replay import period_number
 from fleetgauge.workspace import new_folder
 
 WAVES = 2
 
 
 def publish_consume_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive in waves, capture the topic after each, and analyze the captured readings by day and status."""
-    readings = Fleet(spark, data_dir).readings
+    """Publish the archive in waves, capture the topic after each, and analyze what was captured by day and status."""
     topic, output = FolderTopic.new(spark), new_folder(spark, "flow")
-    wave = period_number(readings, "received_ts", WAVES)
-    for number in range(WAVES):
-        run_producer(readings.where(wave == number), topic)
+    for wave in Fleet(spark, data_dir).arrivals().periods(WAVES):
+        run_producer(wave, topic)
         start_capture(topic.stream(spark), output, payload=schemas.READINGS).awaitTermination()
     return run_status_analysis(read_captured(spark, output, schemas.READINGS), f"{output}/analysis")
 

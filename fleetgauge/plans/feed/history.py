@@ -19,7 +19,6 @@ from fleetgauge.plans.fleet import Fleet
 from fleetgauge.sinks.upsert import UpsertTable
 from fleetgauge.sources import schemas
 from fleetgauge.sources.files import spread
-from fleetgauge.streaming.replay import period_ends
 from fleetgauge.workspace import materialize, new_folder
 
 HISTORY = """
@@ -48,7 +47,7 @@ def run_history_merge(archive: DataFrame, records: DataFrame, output: str) -> Da
     history = UpsertTable(archive.sparkSession, f"{output}/history", HISTORY, partition="arrival_date")
     fields = schemas.PAYLOAD.names
     archived = archive.select(*fields, F.to_date("received_ts").alias("arrival_date")).distinct()
-    history.change("archive", lambda _: archived.withColumn("origin", F.lit("archive")))
+    history.change("archive", lambda: archived.withColumn("origin", F.lit("archive")))
 
     sent = valid_messages(spread(records)).select(*fields, *SENDING_ORDER)
     version = F.struct(*SENDING_ORDER)
@@ -69,8 +68,8 @@ def run_history_merge(archive: DataFrame, records: DataFrame, output: str) -> Da
 
 def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored daily summary per sensor current over several loads, late readings included."""
-    readings = Fleet(spark, data_dir).readings
-    return run_daily_summary(readings, period_ends(readings, "received_ts"), new_folder(spark, "daily-summary"))
+    arrivals = Fleet(spark, data_dir).arrivals()
+    return run_daily_summary(arrivals.table, arrivals.period_ends(), new_folder(spark, "daily-summary"))
 
 
 def run_daily_summary(readings: DataFrame, load_ends: Sequence[datetime], output: str) -> DataFrame:
@@ -80,20 +79,21 @@ def run_daily_summary(readings: DataFrame, load_ends: Sequence[datetime], output
     resumes with the first one that is not. Copies of a reading arrive at one time, hence in one load.
     """
     summary = UpsertTable(readings.sparkSession, f"{output}/summary", DAILY_SUMMARY, partition="event_date")
-    loaded_until = max(map(datetime.fromisoformat, summary.recover()), default=datetime.min)
-    received = F.col("received_ts")
+    loaded_until = max(map(datetime.fromisoformat, summary.applied_changes()), default=datetime.min)
+    received, keys = F.col("received_ts"), ["sensor_id", "event_date"]
+    combine = [*combined_totals(), F.max("last_received_ts").alias("last_received_ts")]
     for end in sorted(map(as_utc, load_ends)):
         if end > loaded_until:
             load = readings.where((received > time_literal(loaded_until)) & (received <= time_literal(end)))
-            combine = [*combined_totals(), F.max("last_received_ts").alias("last_received_ts")]
-            summary.merge(f"{end:%Y%m%dT%H%M%S.%f}", materialize(_daily_totals(load)), ["sensor_id", "event_date"], combine)
+            summary.merge(f"{end:%Y%m%dT%H%M%S.%f}", materialize(_daily_totals(load)), keys, combine)
             loaded_until = end
     return summary.read()
 
 
 def reading_totals() -> list[Column]:
     """Aggregates over readings that :func:`combined_totals` can merge later."""
-    return [F.count("*").alias("n"), F.count(real_temperature()).alias("n_temperature"), *temperature_stats("avg", "min", "max")]
+    counts = [F.count("*").alias("n"), F.count(real_temperature()).alias("n_temperature")]
+    return [*counts, *temperature_stats("avg", "min", "max")]
 
 
 def combined_totals() -> list[Column]:
@@ -107,6 +107,7 @@ def combined_totals() -> list[Column]:
 
 
 def _daily_totals(load: DataFrame) -> DataFrame:
-    readings = load.where(has_sensor_and_time()).select("reading_id", "sensor_id", "event_ts", "received_ts", "temperature")
+    timed = load.where(has_sensor_and_time())
+    readings = timed.select("reading_id", "sensor_id", "event_ts", "received_ts", "temperature")
     days = readings.distinct().groupBy("sensor_id", F.to_date("event_ts").alias("event_date"))
     return days.agg(*reading_totals(), F.max("received_ts").alias("last_received_ts"))

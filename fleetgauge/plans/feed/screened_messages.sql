@@ -8,7 +8,7 @@ WITH fields AS (
         ] AS kinds,
         try_cast(doc ->> '$.reading_id' AS BIGINT) AS reading_id,
         try_cast(doc ->> '$.sensor_id' AS BIGINT) AS sensor_id,
-        CASE WHEN regexp_full_match(doc ->> '$.event_ts', '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-][\d:]+)')
+        CASE WHEN (doc ->> '$.event_ts') SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-][\d:]+)'
             THEN timezone('UTC', try_cast(doc ->> '$.event_ts' AS TIMESTAMPTZ))
         END AS event_ts,
         try_cast(doc ->> '$.temperature' AS DOUBLE) AS temperature,

@@ -33,7 +33,7 @@ STORE = StructType([*schemas.READINGS, *HOURLY_TOTALS]).add("received_date", Dat
 
 
 def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the archive as Parquet, JSON and CSV, and count in what is read back the values that formats tend to lose."""
+    """Export the archive as Parquet, JSON and CSV, read each back, and count the values that formats tend to lose."""
     readings, output = Fleet(spark, data_dir).readings, new_folder(spark, "export")
     copies = (
         run_export(readings, f"{output}/{file_format}", file_format).withColumn("file_format", F.lit(file_format))
@@ -78,7 +78,8 @@ def run_retention(spark: SparkSession, store: str, raw_dates: int = RAW_DATES) -
     is_raw = F.col("n").isNull()
     keys = ["received_date", "sensor_id", "hour_start"]
 
-    def retained(stored: DataFrame) -> DataFrame:
+    def retained() -> DataFrame:
+        stored = table.read()
         dates = stored.groupBy("received_date").agg(F.bool_or(is_raw)).collect()
         is_recent = F.col("received_date").isin(sorted((date for date, _ in dates), reverse=True)[:raw_dates])
         touched = stored.where(F.col("received_date").isin([date for date, has_raw in dates if has_raw]))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.readings import has_real_temperature, has_sensor_and_time
 from fleetgauge.functions.times import hour_number, known_zone, time_literal
 from fleetgauge.operators.series import Series
-from fleetgauge.sources.files import read_table
+from fleetgauge.sources.files import read_table, spread
+from fleetgauge.streaming.replay import Recording
 
 # The order of a sensor's readings.
 TIME_ORDER = ("event_ts", "reading_id")
@@ -34,9 +35,13 @@ class Fleet:
     def messages(self) -> DataFrame:
         return self.table("sensor_messages")
 
-    def arrivals(self, *columns: str) -> tuple[DataFrame, str]:
-        """``columns`` of the archive, ready to be replayed in the order of arrival."""
-        return self.readings.select(*columns, "received_ts"), "received_ts"
+    def arrivals(self, *columns: str) -> Recording:
+        """The archive, or just ``columns`` and ``received_ts``, to be replayed in the order of arrival."""
+        return Recording(self.readings.select(*columns, "received_ts") if columns else self.readings, "received_ts")
+
+    def sent_messages(self) -> Recording:
+        """The retained log, to be replayed in the order of sending."""
+        return Recording(spread(self.messages), "msg_ts")
 
     def sensors(self, *columns: str) -> DataFrame:
         return self.table("sensors").select("sensor_id", *columns)

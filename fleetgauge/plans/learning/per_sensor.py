@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import value_span, weighted_mean
-from fleetgauge.functions.readings import REAL_HUMIDITY, has_real_humidity, has_real_temperature, has_sensor, real_humidity
+from fleetgauge.functions.readings import (
+    REAL_HUMIDITY,
+    has_real_humidity,
+    has_real_temperature,
+    has_sensor,
+    real_humidity,
+)
 from fleetgauge.functions.times import HOUR, from_epoch, hour_number, time_literal
 from fleetgauge.operators.clipping import sigma_clip
 from fleetgauge.operators.joins import lookup

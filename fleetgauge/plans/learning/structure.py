@@ -41,7 +41,7 @@ def correlated_sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's constant offset, fitted jointly with its site's hourly temperature over whatever hours it covers."""
+    """Each sensor's constant offset, fitted jointly with its site's hourly temperature over the hours it covers."""
     means = Fleet(spark, data_dir).hourly_means_by_site()
     return fit_offsets(means, "site_id", "sensor_id", "hour", "temperature", OFFSET_PRECISION_DEGREES).select(
         "sensor_id", "site_id", F.col("n").alias("n_hours"), F.col("offset").alias("sensor_offset")

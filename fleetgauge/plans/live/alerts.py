@@ -53,7 +53,7 @@ def stream_clean_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     alerts = FolderTopic.new(spark, ALERTS_TOPIC)
     start = partial(start_band_alerts, fleet=fleet, alerts=alerts, output=new_folder(spark, "band-alerts"))
-    replay(start, (fleet.messages, "msg_ts"))
+    replay(start, fleet.sent_messages())
     return valid_messages(alerts.read(spark).select("msg_value"), ALERT).select(*ALERT.names)
 
 
@@ -78,7 +78,8 @@ def believable_alerts(messages: DataFrame, fleet: Fleet) -> DataFrame:
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as a sensor has sent nothing for three of its own intervals."""
     fleet = Fleet(spark, data_dir)
-    return replay_appending(partial(silences, intervals=nominal_intervals(fleet)), fleet.arrivals("sensor_id", "event_ts"))
+    find = partial(silences, intervals=nominal_intervals(fleet))
+    return replay_appending(find, fleet.arrivals("sensor_id", "event_ts"))
 
 
 def silences(readings: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -107,11 +108,11 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each sensor's normal temperature by time of day from the archive, and score the live topic against it."""
     fleet = Fleet(spark, data_dir)
     baseline = run_baseline_training(fleet, TRAINING_END, new_folder(spark, "baseline"))
-    return replay_appending(partial(anomaly_scores, baseline=baseline), (fleet.messages, "msg_ts"))
+    return replay_appending(partial(anomaly_scores, baseline=baseline), fleet.sent_messages())
 
 
 def run_baseline_training(fleet: Fleet, until: datetime, output: str) -> DataFrame:
-    """Store what is ``expected`` of each sensor in each part of the day, from the readings received before ``until``."""
+    """Store what is ``expected`` of each sensor in each part of the day, from what was received before ``until``."""
     history = fleet.timed_temperatures("received_ts").where(F.col("received_ts") < time_literal(until))
     slots = (
         history.drop("received_ts")
@@ -127,7 +128,7 @@ def run_baseline_training(fleet: Fleet, until: datetime, output: str) -> DataFra
 
 
 def anomaly_scores(records: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Judge every valid message that has a temperature; ``is_anomaly`` is null where the baseline knows nothing."""
+    """Score every valid message that has a temperature; ``is_anomaly`` is null where the baseline knows nothing."""
     measured = valid_messages(records).where(F.col("temperature").isNotNull())
     slotted = measured.select(*POSITION, "sensor_id", "temperature", _slot().alias("slot"))
     is_anomaly = F.abs(F.col("temperature") - F.col("expected")) > ANOMALY_SPREADS * F.col("spread") + TOLERANCE

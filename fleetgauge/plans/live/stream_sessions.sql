@@ -1,5 +1,7 @@
 WITH counted AS (
-    SELECT *, event_ts > lag(event_ts) OVER (PARTITION BY sensor_id ORDER BY event_ts) + INTERVAL 90 MINUTE AS follows_pause
+    SELECT
+        *,
+        event_ts > lag(event_ts) OVER (PARTITION BY sensor_id ORDER BY event_ts) + INTERVAL 90 MINUTE AS follows_pause
     FROM ${on_time_rows}
     WHERE sensor_id IS NOT NULL
 ), numbered AS (

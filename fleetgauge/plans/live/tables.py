@@ -19,7 +19,7 @@ from fleetgauge.sinks.results import append_increment, read_stored
 from fleetgauge.sinks.upsert import UpsertTable
 from fleetgauge.sources import schemas
 from fleetgauge.streaming.joins import TimedStream, join_preceding
-from fleetgauge.streaming.replay import replay, replay_appending
+from fleetgauge.streaming.replay import Recording, replay, replay_appending
 from fleetgauge.streaming.runner import start_per_increment
 from fleetgauge.streaming.windows import deduplicate
 from fleetgauge.workspace import new_folder
@@ -50,12 +50,12 @@ def first_deliveries(readings: DataFrame) -> DataFrame:
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route late and wrongly timed readings to a side table, and report per hour how many there were."""
     output = new_folder(spark, "routing")
-    replay(partial(start_late_routing, output=output), (Fleet(spark, data_dir).readings, "received_ts"))
+    replay(partial(start_late_routing, output=output), Fleet(spark, data_dir).arrivals())
     return routing_report(spark, output)
 
 
 def start_late_routing(readings: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
-    """Append the readings that are on time to ``<output>/main``, and all others with their class to ``<output>/side``."""
+    """Append the readings on time to ``<output>/main``, and all others with their class to ``<output>/side``."""
 
     def route(batch: DataFrame, increment: int) -> None:
         on_time = F.col("punctuality") == "on_time"
@@ -78,7 +78,7 @@ def routing_report(spark: SparkSession, output: str) -> DataFrame:
 def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic byte for byte, and return a fingerprint of every stored record."""
     output = new_folder(spark, "raw-archive")
-    replay(partial(start_raw_archive, output=output), (Fleet(spark, data_dir).messages, "msg_ts"))
+    replay(partial(start_raw_archive, output=output), Fleet(spark, data_dir).sent_messages())
     return read_stored(spark, f"{output}/archive", schemas.MESSAGES).select(
         *POSITION,
         "msg_ts",
@@ -106,7 +106,7 @@ def start_raw_archive(records: DataFrame, output: str, every: timedelta | None =
 def stream_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table with the current reading of every sensor, upserted from the live topic."""
     output = new_folder(spark, "latest-state")
-    replay(partial(start_latest_state, output=output), (Fleet(spark, data_dir).messages, "msg_ts"))
+    replay(partial(start_latest_state, output=output), Fleet(spark, data_dir).sent_messages())
     return latest_state(spark, output).read().drop(*POSITION)
 
 
@@ -114,10 +114,8 @@ def start_latest_state(records: DataFrame, output: str, every: timedelta | None
     """A correction replaces its original; a late older reading and a clock that runs ahead replace nothing."""
 
     def upsert(messages: DataFrame, increment: int) -> None:
-        latest_state(messages.sparkSession, output).change(
-            str(increment),
-            lambda stored: last_per_key(stored.unionByName(messages), ["sensor_id"], ["event_ts", *SENDING_ORDER]),
-        )
+        table, order = latest_state(messages.sparkSession, output), ["event_ts", *SENDING_ORDER]
+        table.change(str(increment), lambda: last_per_key(table.read().unionByName(messages), ["sensor_id"], order))
 
     usable = valid_messages(records).where(F.col("event_ts") <= F.col("msg_ts"))
     return start_per_increment(usable.select(*schemas.PAYLOAD.names, *SENDING_ORDER), upsert, output, every)
@@ -131,7 +129,7 @@ def stream_inspection_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join two live streams: each technician's inspection with the sensor's readings of the two hours before."""
     fleet = Fleet(spark, data_dir)
     arrivals = fleet.arrivals("reading_id", "sensor_id", "event_ts", "temperature")
-    return replay_appending(inspected_readings, (fleet.table("inspections"), "inspected_ts"), arrivals)
+    return replay_appending(inspected_readings, Recording(fleet.table("inspections"), "inspected_ts"), arrivals)
 
 
 def inspected_readings(inspections: DataFrame, readings: DataFrame) -> DataFrame:

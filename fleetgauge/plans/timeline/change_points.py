@@ -74,7 +74,9 @@ def _with_signals(hours: DataFrame) -> DataFrame:
 
     summaries = {"n": F.count("log_jitter"), "level": F.avg("departure"), "log_noise": F.avg("log_jitter")}
     sides = dict(zip(("before", "after"), _sides()))
-    return hours.withColumns({f"{name}_{side}": summaries[name].over(sides[side]) for name in summaries for side in sides})
+    return hours.withColumns(
+        {f"{name}_{side}": summary.over(frame) for name, summary in summaries.items() for side, frame in sides.items()}
+    )
 
 
 def _level_score() -> Column:

@@ -12,12 +12,15 @@ from fleetgauge.functions.times import HOUR, from_epoch, hour_number, seconds_be
 from fleetgauge.operators import timeline
 from fleetgauge.operators.distributions import exact_quantiles
 from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.profiling import rule_failures
 from fleetgauge.operators.series import greatest
 from fleetgauge.plans.fleet import Fleet, sensor_series
 
 REPORT_START = datetime(2025, 3, 24)
 REPORT_LENGTH = timedelta(days=10)
 
+WAITS_MINUTES = (1, 5, 10, 30, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
+
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time since each sensor's previous reading, ``overdue`` where it exceeds twice the nominal interval."""
@@ -109,3 +112,17 @@ def arrival_disorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     delays = rows.distinct().withColumn("delay", seconds_between(event_ts, F.col("received_ts")))
     quantiles = {"median_delay_seconds": 0.5, "max_delay_seconds": 1.0}
     return disorder.join(exact_quantiles(delays, ["sensor_id"], "delay", quantiles).drop("n"), "sensor_id")
+
+
+def waiting_time_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For waiting times from a minute to a week, how many readings arrive later and could be lost to a watermark."""
+    rows = Fleet(spark, data_dir).unique_readings(
+        (F.col("received_ts") - F.col("event_ts")).alias("delay"), where=~is_from_future()
+    )
+    too_late = {str(wait): F.count_if(F.col("delay") > F.lit(timedelta(minutes=wait))) for wait in WAITS_MINUTES}
+    return rule_failures(rows, too_late).select(
+        F.col("rule_name").cast("int").alias("wait_minutes"),
+        F.col("n_failed").alias("n_later"),
+        F.col("n_rows").alias("n"),
+        F.col("failed_fraction").alias("later_fraction"),
+    )

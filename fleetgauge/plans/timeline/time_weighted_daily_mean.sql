@@ -1,12 +1,14 @@
 WITH held AS (
     SELECT
         sensor_id, temperature, event_ts,
-        least(lead(event_ts) OVER (PARTITION BY sensor_id ORDER BY event_ts, reading_id), event_ts + INTERVAL 2 HOUR) AS until_ts
+        least(lead(event_ts) OVER by_time, event_ts + INTERVAL 2 HOUR) AS until_ts
     FROM ${timed_temperatures}
+    WINDOW by_time AS (PARTITION BY sensor_id ORDER BY event_ts, reading_id)
 ), parts AS (
     SELECT
         sensor_id, temperature, event_date,
-        epoch_us(least(until_ts, event_date + INTERVAL 1 DAY)) - epoch_us(greatest(event_ts, event_date::TIMESTAMP)) AS micros
+        epoch_us(least(until_ts, event_date + INTERVAL 1 DAY))
+            - epoch_us(greatest(event_ts, event_date::TIMESTAMP)) AS micros
     FROM (SELECT *, unnest([event_ts::DATE, event_ts::DATE + 1]) AS event_date FROM held)
 )
 SELECT

@@ -9,29 +9,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.filesystem import Folder
-from fleetgauge.sources.files import read_files, write_files
+from fleetgauge.sources.files import write_files
 
 INCREMENT = "increment"
 
 
 def store_result(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``rows`` and return it as read back."""
-    write_files(_in_few_files(rows, partition_by), path, partition_by=partition_by)
+    write_files(in_few_files(rows, partition_by), path, partition_by=partition_by)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The columns of ``schema`` from a Parquet table, which is empty until something is written to it."""
+def read_stored(spark: SparkSession, path: str, schema: StructType | str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """The columns of ``schema`` from a Parquet table, which is empty until something is written to it.
+
+    With ``folders`` only those partitions are read, and the rest of a long history is not even listed.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if not Folder(spark, path).exists():
+    table = Folder(spark, path)
+    present = [folder.path for folder in (table / name for name in folders) if folder.exists()]
+    if not present:
         return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-    return read_files(spark, path, schema).select(*schema.names)
+    return spark.read.schema(schema).option("basePath", path).parquet(*present).select(*schema.names)
+
+
+def partitions_of(rows: DataFrame, column: str) -> list[str]:
+    """The folders that ``rows`` fall into in a table partitioned by a date or number that is never null."""
+    return [f"{column}={value}" for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall into and leave all others as they are."""
-    writer = _in_few_files(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def append_increment(rows: DataFrame, path: str, increment: int, partition_by: Sequence[str] = ()) -> None:
@@ -46,6 +55,6 @@ def increment_path(path: str, increment: int) -> str:
     return f"{path}/{INCREMENT}={increment}"
 
 
-def _in_few_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Unlike ``repartition``, rebalancing splits a partition value that is too large for one task."""
+def in_few_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together. Unlike ``repartition``, this splits one that is too large for a task."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows

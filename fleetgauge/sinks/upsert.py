@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.filesystem import Folder
-from fleetgauge.sinks.results import read_stored, replace_partitions
+from fleetgauge.sinks.results import in_few_files, partitions_of, read_stored, replace_partitions
 
 
 class UpsertTable:
@@ -32,53 +31,50 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return read_stored(self._spark, self._path, self._schema)
 
-    def recover(self) -> list[str]:
-        """Finish a change that was stopped during its copy, and return the sorted names of all changes so far."""
-        applied = set(self._applied.names())
-        for attempt in self._pending.names():
-            name = attempt.rpartition(".")[0]
-            if name not in applied and (self._pending / attempt / "_complete").exists():
-                self._install(name, self._pending / attempt)
-                applied.add(name)
-        return sorted(applied)
+    def applied_changes(self) -> list[str]:
+        """The sorted names of all changes so far. Like a change, this first finishes one that was stopped."""
+        self._finish_stopped_change()
+        return self._applied.names()
 
-    def change(self, name: str, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply a change once. ``rewrite`` gets the table and returns all rows of the partitions to replace."""
-        if name in self.recover():
+    def change(self, name: str, new_content: Callable[[], DataFrame]) -> None:
+        """Apply a change once. ``new_content`` may read the table, and gives all rows of the partitions to replace."""
+        self._finish_stopped_change()
+        if (self._applied / name).exists():
             return
         with self._pending.staging(name) as staged:
-            rewrite(self.read()).write.parquet(staged.path)
+            new_content().write.parquet(staged.path)
             (staged / "_complete").create()
             self._install(name, staged)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], combine: Sequence[Column]) -> None:
         """Fold ``rows`` into the stored rows with equal keys, by an aggregate in ``combine`` for each other column.
 
-        ``rows`` have the table's columns, and their keys determine their partition.
+        ``rows`` have the table's columns and are read twice. Their keys determine their partition.
         """
         group = dict.fromkeys([*keys, *self._partition_by])
-        self.change(name, lambda stored: self.touched_by(rows, stored).unionByName(rows).groupBy(*group).agg(*combine))
+        self.change(name, lambda: self._touched_by(rows).unionByName(rows).groupBy(*group).agg(*combine))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Like :meth:`merge`, but ``rows`` replace the stored rows with equal keys. Null equals null."""
 
-        def replaced(stored: DataFrame) -> DataFrame:
-            same_keys = [stored[key].eqNullSafe(rows[key]) for key in keys]
-            return self.touched_by(rows, stored).join(rows, same_keys, "left_anti").unionByName(rows)
+        def replaced() -> DataFrame:
+            stored = self._touched_by(rows)
+            return stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti").unionByName(rows)
 
         self.change(name, replaced)
 
-    def touched_by(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """The ``stored`` rows of the partitions that ``rows`` fall into."""
-        for partition in self._partition_by:
-            stored = stored.where(in_partitions_of(rows, partition))
-        return stored
+    def _touched_by(self, rows: DataFrame) -> DataFrame:
+        if not self._partition_by:
+            return self.read()
+        return read_stored(self._spark, self._path, self._schema, partitions_of(rows, *self._partition_by))
+
+    def _finish_stopped_change(self) -> None:
+        for attempt in self._pending.names():
+            name = attempt.rpartition(".")[0]
+            if (self._pending / attempt / "_complete").exists() and not (self._applied / name).exists():
+                self._install(name, self._pending / attempt)
 
     def _install(self, name: str, staged: Folder) -> None:
-        replace_partitions(read_stored(self._spark, staged.path, self._schema), self._path, self._partition_by)
+        rows = in_few_files(read_stored(self._spark, staged.path, self._schema), self._partition_by)
+        replace_partitions(rows, self._path, self._partition_by)
         (self._applied / name).create()
-
-
-def in_partitions_of(rows: DataFrame, partition: str) -> Column:
-    """A filter that prunes a table to the partitions of ``rows``: one constant for each folder, none null."""
-    return F.col(partition).isin([value for (value,) in rows.select(partition).distinct().collect()])

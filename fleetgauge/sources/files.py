@@ -61,7 +61,7 @@ def write_files(
 def spread(rows: DataFrame) -> DataFrame:
     """Share a scan of few file splits among all cores before costly per-row work. Larger scans are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores)
 

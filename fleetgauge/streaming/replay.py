@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,89 +13,97 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.filesystem import Folder
 from fleetgauge.functions.times import EPOCH, time_literal
-from fleetgauge.session import configured
 from fleetgauge.sinks.results import read_stored
 from fleetgauge.sources.files import stream_files
-from fleetgauge.streaming.runner import rows_path, start_appending, start_updating
-from fleetgauge.workspace import new_folder
+from fleetgauge.streaming.runner import rows_path, start_appending, start_updating, starting_with
+from fleetgauge.workspace import new_folder, shared_folder
 
 PERIODS = 3
 
 _CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
-def period_ends(table: DataFrame, time: str, count: int = PERIODS) -> list[datetime]:
-    """The inclusive ends of ``count`` equally long periods that cover a ``timestamp_ntz`` column."""
-    first, last = table.agg(F.min(time), F.max(time)).first()
-    if first is None:
-        return [EPOCH] * count
-    return [first + (last - first) * step // count for step in range(1, count + 1)]
+class Recording(NamedTuple):
+    """A stored table, and the ``timestamp_ntz`` column that gives the order in which its rows came."""
 
+    table: DataFrame
+    time: str
 
-def period_number(table: DataFrame, time: str, count: int = PERIODS) -> Column:
-    """The period of each row, from 0. Equal times stay together, and rows without a time come first."""
-    inner_ends = period_ends(table, time, count)[:-1]
-    return sum((F.when(F.col(time) > time_literal(end), 1).otherwise(0) for end in inner_ends), F.lit(0))
+    def period_ends(self, count: int = PERIODS) -> list[datetime]:
+        """The inclusive ends of ``count`` equally long periods that cover the table."""
+        first, last = self.table.agg(F.min(self.time), F.max(self.time)).first()
+        if first is None:
+            return [EPOCH] * count
+        return [first + (last - first) * step // count for step in range(1, count + 1)]
+
+    def period_number(self, count: int = PERIODS) -> Column:
+        """The period of each row, from 0. Equal times stay together, and rows without a time come first."""
+        inner_ends = self.period_ends(count)[:-1]
+        return sum((F.when(F.col(self.time) > time_literal(end), 1).otherwise(0) for end in inner_ends), F.lit(0))
+
+    def periods(self, count: int = PERIODS) -> list[DataFrame]:
+        number = self.period_number(count)
+        return [self.table.where(number == period) for period in range(count)]
 
 
 def replay(
-    start: Callable[..., StreamingQuery], *tables: tuple[DataFrame, str], periods: int = PERIODS
+    start: Callable[..., StreamingQuery], *recordings: Recording, periods: int = PERIODS
 ) -> list[StreamingQuery]:
-    """Run a streaming job over stored tables, each given with the column that orders it.
+    """Run a streaming job over ``recordings`` and return its finished runs.
 
     For every period, its rows are added to the streams, and ``start(*streams)`` runs until it has
     caught up and stops. So the job is resumed from its checkpoint each time, and it never sees just
-    some of a period's files, which would move its watermark past the others. Returns the finished runs.
+    some of a period's files, which would move its watermark past the others.
     """
-    inboxes = [_Inbox(table, time, periods) for table, time in tables]
-    return _run_by_period(partial(start, *(inbox.stream() for inbox in inboxes)), inboxes, periods)
+    spark = recordings[0].table.sparkSession
+    runs = []
+    with Folder(spark, shared_folder(spark)).staging("replay") as folder:
+        inboxes = [_Inbox(recording, periods, folder / str(number)) for number, recording in enumerate(recordings)]
+        for period in range(periods):
+            for inbox in inboxes:
+                inbox.deliver(period)
+            # What a period closes is emitted with the next one, so only the last needs an extra batch for that.
+            with starting_with(spark, {_CLOSING_BATCH: str(period == periods - 1)}):
+                runs.append(start(*(inbox.stream for inbox in inboxes)))
+            runs[-1].awaitTermination()
+    return runs
 
 
-def replay_appending(transform: Callable[..., DataFrame], *tables: tuple[DataFrame, str]) -> DataFrame:
-    """Replay ``tables`` through ``transform`` into a new table, and return all rows that it appended."""
-    return _replay_into_table(transform, start_appending, tables)
+def replay_appending(transform: Callable[..., DataFrame], *recordings: Recording) -> DataFrame:
+    """Replay through ``transform`` into a new table, and return all rows that it appended."""
+    return _replay_into_table(transform, start_appending, recordings)
 
 
-def replay_updating(transform: Callable[..., DataFrame], keys: Sequence[str], *tables: tuple[DataFrame, str]) -> DataFrame:
-    """Replay ``tables`` through the aggregate ``transform`` into a new table, and return its last row per key."""
-    return _replay_into_table(transform, partial(start_updating, keys=keys), tables)
+def replay_updating(transform: Callable[..., DataFrame], keys: Sequence[str], *recordings: Recording) -> DataFrame:
+    """Replay through the aggregate ``transform`` into a new table, and return its last row for each key."""
+    return _replay_into_table(transform, partial(start_updating, keys=keys), recordings)
 
 
 def _replay_into_table(
-    transform: Callable[..., DataFrame], sink: Callable[..., StreamingQuery], tables: Sequence[tuple[DataFrame, str]]
+    transform: Callable[..., DataFrame], sink: Callable[..., StreamingQuery], recordings: Sequence[Recording]
 ) -> DataFrame:
-    spark = tables[0][0].sparkSession
-    inboxes = [_Inbox(table, time, PERIODS) for table, time in tables]
-    rows, output = transform(*(inbox.stream() for inbox in inboxes)), new_folder(spark, "stream")
-    _run_by_period(lambda: sink(rows, output=output), inboxes, PERIODS)
-    return read_stored(spark, rows_path(output), rows.schema)
+    spark = recordings[0].table.sparkSession
+    output, rows = new_folder(spark, "stream"), None
 
+    def start(*streams: DataFrame) -> StreamingQuery:
+        nonlocal rows
+        rows = transform(*streams) if rows is None else rows
+        return sink(rows, output=output)
 
-def _run_by_period(start: Callable[[], StreamingQuery], inboxes: Sequence[_Inbox], periods: int) -> list[StreamingQuery]:
-    runs = []
-    for period in range(periods):
-        for inbox in inboxes:
-            inbox.deliver(period)
-        # What a period closes is emitted with the next one, so only the last needs an extra batch for that.
-        with configured(inboxes[0].spark, {_CLOSING_BATCH: str(period == periods - 1)}):
-            runs.append(start())
-        runs[-1].awaitTermination()
-    return runs
+    replay(start, *recordings)
+    return read_stored(spark, rows_path(output), rows.schema)
 
 
 class _Inbox:
     """A table written once, by period, and a streamed folder that its periods are moved into."""
 
-    def __init__(self, table: DataFrame, time: str, periods: int):
-        self.spark, self._schema = table.sparkSession, table.schema
-        folder = Folder(self.spark, new_folder(self.spark, "replay"))
+    def __init__(self, recording: Recording, periods: int, folder: Folder):
+        table = recording.table
         self._waiting, self._arrived = folder / "waiting", folder / "arrived"
-        numbered = table.withColumn("_period", period_number(table, time, periods))
+        numbered = table.withColumn("_period", recording.period_number(periods))
         numbered.write.partitionBy("_period").parquet(self._waiting.path)
         self._arrived.create()
-
-    def stream(self) -> DataFrame:
-        return stream_files(self.spark, self._arrived.path, self._schema)
+        self.stream = stream_files(table.sparkSession, self._arrived.path, table.schema)
 
     def deliver(self, period: int) -> None:
         rows = self._waiting / f"_period={period}"

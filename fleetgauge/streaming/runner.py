@@ -6,7 +6,8 @@ runs until it is stopped; without, it takes what has arrived and ends, which sui
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.filesystem import Folder
 from fleetgauge.functions.times import duration
-from fleetgauge.session import configured
+from fleetgauge.session import configured, is_single_machine
 from fleetgauge.sinks.upsert import UpsertTable
 
 # Each task merges a hot key's rows into sessions before they are shuffled.
@@ -30,6 +31,8 @@ _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_STARTING = threading.RLock()
+
 
 def checkpoint_path(output: str) -> str:
     return f"{output}/checkpoint"
@@ -62,7 +65,9 @@ def start_per_increment(
     return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle_cached), output, every)
 
 
-def start_updating(totals: DataFrame, keys: Sequence[str], output: str, every: timedelta | None = None) -> StreamingQuery:
+def start_updating(
+    totals: DataFrame, keys: Sequence[str], output: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep the Parquet table ``<output>/rows`` equal to a streaming aggregate, upserting it after each increment."""
 
     def publish(changed: DataFrame, increment: int) -> None:
@@ -83,8 +88,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give ``settings`` to the jobs started inside, and not to one that another thread starts meanwhile."""
+    with _STARTING, configured(spark, settings):
+        yield
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: timedelta | None) -> StreamingQuery:
     checkpoint = Folder(spark, checkpoint_path(output))
+    settings = _SETTINGS | (_LOCAL_DISK_SETTINGS if checkpoint.is_local() else {})
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and here more of them than cores would only add files.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
-    with configured(spark, _SETTINGS | (_LOCAL_DISK_SETTINGS if checkpoint.is_local() else {})):
+    with starting_with(spark, settings):
         return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()

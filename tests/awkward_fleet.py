@@ -69,11 +69,11 @@ def awkward_rows() -> dict[str, list]:
             ("open", -30.0, None, None, None),
         ],
         "calibrations": [
-            (number, random.choice([HOT_SENSOR, HOT_SENSOR, 2, 3, 404]), random.choice([None, *[_hour(random)] * 5]), *fit)
+            (number, random.choice([HOT_SENSOR, HOT_SENSOR, 2, 3, 404]), _hour_or_none(random, odds=5), *fit)
             for number, fit in enumerate([(1.01, 0.5), (0.98, -0.25), (None, 1.0), (1.0, math.nan), (1.1, 0.0)] * 24)
         ],
         "inspections": [
-            (number, random.choice([HOT_SENSOR, 2, 3, 4, 8, 404]), random.choice([None, *[_hour(random)] * 9]), verdict)
+            (number, random.choice([HOT_SENSOR, 2, 3, 4, 8, 404]), _hour_or_none(random, odds=9), verdict)
             for number, verdict in enumerate([0, 0, 1, None] * 15)
         ],
     }
@@ -83,12 +83,17 @@ def _hour(random: Random) -> datetime:
     return FIRST_DAY + 60 * MINUTE * random.randrange(24 * N_DAYS)
 
 
+def _hour_or_none(random: Random, odds: int) -> datetime | None:
+    return random.choice([None, *[_hour(random)] * odds])
+
+
 def _readings(random: Random) -> list[dict]:
     def sometimes(odd_values: tuple, usual: object) -> object:
         return random.choice(odd_values) if random.random() < 0.06 else usual
 
     moments = [(HOT_SENSOR, 10 * random.randrange(144 * N_DAYS)) for _ in range(900)]
-    moments += [(sensor, 30 * step) for sensor in STEADY_SENSORS for step in range(48 * N_DAYS) if random.random() < 0.55]
+    half_hours = range(0, 1440 * N_DAYS, 30)
+    moments += [(sensor, minute) for sensor in STEADY_SENSORS for minute in half_hours if random.random() < 0.55]
     ids = random.sample(range(2**62, 2**62 + 10**5), len(moments))
     rows = []
     for reading_id, (sensor, minute) in zip(ids, moments):
@@ -101,7 +106,7 @@ def _readings(random: Random) -> list[dict]:
             "event_ts": sometimes((None, datetime(2000, 1, 1), datetime(1969, 12, 31, 23, 30), measured), measured),
             "received_ts": measured + random.choice(DELAYS),
             "temperature": temperature if sensor in (2, 3) else sometimes(ODD_TEMPERATURES, temperature),
-            "humidity": None if sensor == 7 else sometimes(ODD_HUMIDITIES, round(90 - 2 * weather + random.gauss(0, 2), 1)),
+            "humidity": None if sensor == 7 else sometimes(ODD_HUMIDITIES, round(random.gauss(90 - 2 * weather, 2), 1)),
             "pressure": sometimes((None, 0.0, math.nan), round(random.gauss(900, 3), 1)),
             "rainfall": sometimes((None, -1.0, math.inf), random.choice([0.0, 0.0, 0.1, 2.3])),
             "battery": sometimes((None,), 50),
@@ -126,7 +131,7 @@ def _messages(random: Random, readings: list[dict]) -> list[dict]:
                 original,
                 {**original, "temperature": 36},
                 {**original, "reading_id": -row["reading_id"]},
-                {**original, "event_ts": f"{(row['event_ts'] + 330 * MINUTE).isoformat()}+05:30", "link": {"hops": [1]}},
+                {**original, "event_ts": f"{(row['event_ts'] + 330 * MINUTE).isoformat()}+05:30", "via": {"hops": [1]}},
                 {**original, "humidity": "50"},
                 {**original, "event_ts": "2025-02-30T00:00:00Z"},
                 {"sensor": row["sensor_id"], "epoch": random.choice([-1, 0, 1743552000, 4102444801]), "temp_f": 97.3},
@@ -137,7 +142,8 @@ def _messages(random: Random, readings: list[dict]) -> list[dict]:
                 None,
             )
             follow_ups = random.sample(variants, random.choice([0, 0, 1, 2]))
-            sent += [(row["received_ts"] + random.randrange(2) * 400 * MINUTE, value) for value in (original, *follow_ups)]
+            for value in (original, *follow_ups):
+                sent.append((row["received_ts"] + random.randrange(2) * 400 * MINUTE, value))
 
     def header(key: str, value: bytes | None) -> dict:
         return {"header_key": key, "header_value": value}

@@ -47,7 +47,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     actual, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_order) for rows in (actual, expected)
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_order)
+        for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         is_same = len(got) == len(wanted) and all(map(_same_value, got, wanted))

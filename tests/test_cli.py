@@ -21,7 +21,7 @@ COMMANDS = [
     ("clean --line-table --input {data}/logger_lines.parquet", "analysis", "batch_clean_and_analyze"),
     (f"consume {TOPIC}", "averages", "consume_and_process"),
     (f"capture {TOPIC} --option maxFilesPerTrigger=1", "readings", "capture_stream"),
-    (f"analyze-range {TOPIC} --start 2025-04-02T06:00 --end 2025-04-03T01:00-05:00", "analysis", "topic_range_analysis"),
+    (f"analyze-range {TOPIC} --start 2025-04-02T06 --end 2025-04-03T01:00-05:00", "analysis", "topic_range_analysis"),
     (f"quarantine {TOPIC}", "readings", "valid_messages"),
     (f"recover-trials {TOPIC}", "", "recover_trial_messages"),
     (f"merge-history {TOPIC} --data {{data}}", "history", "merge_topic_into_history"),
@@ -74,7 +74,11 @@ def test_a_command_stores_what_its_job_returns(spark, run, data, tmp_path, comma
     ("command", "table", "sql"),
     [
         (f"archive {TOPIC}", "archive", "SELECT msg_partition, msg_offset, msg_value FROM sensor_messages"),
-        ("route --input {data}/sensor_readings.parquet", "main", f"SELECT reading_id FROM ({statement('on_time_rows')})"),
+        (
+            "route --input {data}/sensor_readings.parquet",
+            "main",
+            f"SELECT reading_id FROM ({statement('on_time_rows')})",
+        ),
         (
             "estimates --input {data}/sensor_readings.parquet",
             "rows",
@@ -113,7 +117,8 @@ def test_an_export_can_be_retained(spark, run, data, tmp_path):
 
 def test_raw_csv_files_are_cleaned_and_ingested_like_the_table_of_their_lines(spark, run, data, tmp_path):
     (tmp_path / "files").mkdir()
-    for file_id, lines in run_sql(data, "SELECT file_id, list(line_text ORDER BY line_no) FROM logger_lines GROUP BY 1"):
+    files = run_sql(data, "SELECT file_id, list(line_text ORDER BY line_no) FROM logger_lines GROUP BY 1")
+    for file_id, lines in files:
         (tmp_path / "files" / f"{file_id}.csv").write_text("\n".join([*lines, ""]), encoding="utf-8")
     run("clean --input {tmp}/files --output {tmp}/batch")
     run("ingest --input {tmp}/files --output {tmp}/ingest")

@@ -71,7 +71,8 @@ def test_active_sensors_are_counted_once_per_week(spark, tables):
             count(DISTINCT sensor_id) OVER (PARTITION BY class ORDER BY day RANGE INTERVAL 6 DAY PRECEDING)
         FROM seen ORDER BY ALL
     """
-    for row, exact in zip(sorted(rows_of(sketches.active_sensor_sketches(spark, tables))), run_sql(tables, sql), strict=True):
+    rows = sorted(rows_of(sketches.active_sensor_sketches(spark, tables)))
+    for row, exact in zip(rows, run_sql(tables, sql), strict=True):
         assert row[:2] == exact[:2] and is_near(row[2], exact[2]) and is_near(row[3], exact[3])
 
 
@@ -112,7 +113,7 @@ def test_the_sample_covers_every_stratum_without_bias(spark, tables):
 
 def test_the_sample_does_not_depend_on_row_order(spark, awkward_tables, tmp_path):
     reversed_tables = write_tables(tmp_path, sensor_readings=stored_rows(awkward_tables, "sensor_readings")[::-1])
-    assert_same_rows(sketches.stratified_sample(spark, reversed_tables), sketches.stratified_sample(spark, awkward_tables))
+    assert_same_rows(*(sketches.stratified_sample(spark, tables) for tables in (reversed_tables, awkward_tables)))
 
 
 def test_duplicate_groups_have_distinct_hashes(spark, tables):
@@ -124,7 +125,8 @@ def test_duplicate_groups_have_distinct_hashes(spark, tables):
 def test_the_content_hash_depends_on_the_content_alone(spark, tmp_path):
     def hashes(name, first_id, temperatures):
         rows = [reading(first_id + number, 1, at(), temperature=value) for number, value in enumerate(temperatures * 2)]
-        return {row.content_hash for row in duplicate_report(spark, write_tables(tmp_path / name, sensor_readings=rows)).collect()}
+        report = duplicate_report(spark, write_tables(tmp_path / name, sensor_readings=rows))
+        return {row.content_hash for row in report.collect()}
 
     first = hashes("first", 0, [0.0, None, math.nan])
     assert len(first) == 3 and first == hashes("second", 100, [math.nan, -0.0, None])

@@ -12,7 +12,7 @@ from fleetgauge.plans.fleet import Fleet
 from fleetgauge.plans.statements import statement
 from fleetgauge.sources import schemas
 from fleetgauge.sources.files import write_files
-from tests.building import Feed, at, forget_last_commit, frame, message, payload, reading, stored_rows
+from tests.building import Feed, at, forget_last_commit, frame, message, payload, reading
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 HEADER = "sensor_id,event_ts,temperature,humidity,note\n"
@@ -32,7 +32,8 @@ def test_the_batch_job_accounts_for_every_line_and_a_rerun_replaces_its_outputs(
     counts = dict(spark.read.parquet(str(tmp_path / "line_counts")).collect())
     rejected = spark.read.parquet(str(tmp_path / "quarantine"))
     assert sum(counts.values()) == lines.count() and min(counts.values()) > 0
-    assert (counts["kept"], counts["quarantined"]) == (spark.read.parquet(str(tmp_path / "readings")).count(), rejected.count())
+    assert counts["kept"] == spark.read.parquet(str(tmp_path / "readings")).count()
+    assert counts["quarantined"] == rejected.count()
     reasons = {"blank_line", "field_count", "bad_sensor_id", "bad_time", "bad_temperature", "bad_humidity"}
     assert {row.reason for row in rejected.collect()} == reasons
     assert (tmp_path / "readings" / "event_date=2025-03-30").is_dir()
@@ -41,7 +42,7 @@ def test_the_batch_job_accounts_for_every_line_and_a_rerun_replaces_its_outputs(
 def test_good_and_quarantined_messages_are_the_whole_input_with_raw_bytes_kept(spark, fleet, tmp_path):
     bad = messages.run_quarantine(fleet.messages, str(tmp_path)).collect()
     good = spark.read.parquet(str(tmp_path / "readings")).collect()
-    sent = {row["msg_offset"]: (row["msg_key"], row["msg_value"]) for row in stored_rows(fleet.data_dir, "sensor_messages")}
+    sent = {row.msg_offset: (row.msg_key, row.msg_value) for row in fleet.messages.collect()}
     assert sorted(row.msg_offset for row in good + bad) == sorted(sent)
     assert all((row.msg_key, row.msg_value) == sent[row.msg_offset] for row in bad)
 
@@ -73,7 +74,8 @@ def test_retention_can_be_rerun_and_takes_in_readings_added_to_an_old_date(spark
     once = rows_of(storage.run_retention(spark, store))
     assert_same_rows(storage.run_retention(spark, store), once)
 
-    straggler = frame(spark, [reading(1, 1, at())], schemas.READINGS).withColumn("received_date", F.lit(date(2025, 3, 30)))
+    straggler = frame(spark, [reading(1, 1, at())], schemas.READINGS)
+    straggler = straggler.withColumn("received_date", F.to_date("received_ts"))
     write_files(straggler, store, partition_by=["received_date"], mode="append")
     dates = storage.describe_store(storage.run_retention(spark, store)).collect()
     assert sum(row.n_readings for row in dates) == fleet.readings.distinct().count() + 1

@@ -19,7 +19,8 @@ from fleetgauge.sources.logger_files import read_logger_files
 from tests.building import at, frame, reading
 from tests.comparing import assert_same_rows
 
-TEXTS = (None, "", " ", " padded ", '"', '""', 'a,"b"', "\\", "\\N", "\\\\N", "a\nb", "a\r\nb", "\r", "\n", "#", "\0", "温室🌧")
+LINE_BREAKS = ("a\nb", "a\r\nb", "\r", "\n")
+TEXTS = (None, "", " ", " padded ", '"', '""', 'a,"b"', "\\", "\\N", "\\\\N", "#", "\0", "温室🌧", *LINE_BREAKS)
 DOUBLES = (None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324, 1.7976931348623157e308)
 TIMES = (None, datetime(2025, 3, 30, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(1500, 1, 1))
 

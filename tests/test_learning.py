@@ -71,7 +71,7 @@ def test_an_oversized_group_is_clipped_like_a_small_one(spark, request):
 
 
 def test_links_are_found_and_chained_across_tiles(spark):
-    """Each wave resembles only its neighbours in phase. Series 50 does too, but spans next to nothing where it counts."""
+    """Each wave resembles only its neighbours in phase. Series 50 would too, but hardly varies over shared steps."""
     waves = [(1, key, step, math.sin(step * math.pi / 12 + key * 0.25)) for key in range(12) for step in range(48)]
     faint = [(1, 50, step, 30.0 if step >= 48 else 1e-7 * math.sin(step * math.pi / 12)) for step in range(60)]
     elsewhere = [(2, 60, step, math.sin(step * math.pi / 12)) for step in range(48)]
@@ -95,7 +95,7 @@ def test_principal_components_decompose_the_correlation_matrix(spark, tables):
 
 
 def test_a_constant_measure_gives_no_components(spark, tmp_path):
-    rows = [reading(number, 1, at(), temperature=1.0 * number, humidity=0.1, pressure=900.0 + number) for number in range(9)]
+    rows = [reading(step, 1, at(), temperature=1.0 * step, humidity=0.1, pressure=900.0 + step) for step in range(9)]
     assert structure.principal_components(spark, write_tables(tmp_path, sensor_readings=rows)).isEmpty()
 
 
@@ -132,7 +132,8 @@ def test_profile_clusters_are_tight_stored_and_repeatable(spark, medium_tables,
     stored = spark.read.parquet(str(tmp_path / "centres")).orderBy("cluster_id").collect()
     assert np.array([row.centre for row in stored]) == pytest.approx(centres)
 
-    reordered = write_tables(tmp_path / "reordered", sensor_readings=stored_rows(medium_tables, "sensor_readings")[::-1])
+    backwards = stored_rows(medium_tables, "sensor_readings")[::-1]
+    reordered = write_tables(tmp_path / "reordered", sensor_readings=backwards)
     assert_same_rows(structure.daily_profile_clusters(spark, reordered), found)
 
 
@@ -186,7 +187,8 @@ def test_the_forecast_beats_the_plain_mean_and_cannot_see_the_future(spark, tabl
         history[sensor].append(mean)
     rows = rows_of(per_sensor.temperature_forecast(spark, tables))
     sensors = [sensor for sensor, means in history.items() if len(means) >= 48]
-    assert sorted(row[:2] for row in rows) == sorted((key, datetime(2025, 4, 2, hour)) for key in sensors for hour in range(24))
+    next_day = [datetime(2025, 4, 2, hour) for hour in range(24)]
+    assert sorted(row[:2] for row in rows) == sorted(itertools.product(sensors, next_day))
 
     actual = hourly_means("true")
     judged = [(actual[sensor, hour], forecast, sensor) for sensor, hour, forecast in rows if (sensor, hour) in actual]

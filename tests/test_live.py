@@ -81,7 +81,7 @@ def test_repeats_are_dropped_across_increments_and_old_ids_forgotten(feed, outpu
 
 
 @pytest.mark.parametrize("readings_run_ahead", [True, False])
-def test_the_inspection_join_waits_for_the_slower_stream_and_then_forgets(spark, tmp_path, feed, output, readings_run_ahead):
+def test_the_inspection_join_waits_for_the_slower_stream_and_forgets(spark, tmp_path, feed, output, readings_run_ahead):
     visits = Feed(spark, tmp_path / "inspections", schemas.INSPECTIONS)
     pairs = tables.inspected_readings(visits.stream, feed.stream).select("inspection_id", "reading_id")
     times = [at(0, micros=-1), at(0), at(120), at(120, micros=1), at(9000)]
@@ -169,7 +169,7 @@ def test_the_latest_state_takes_corrections_but_not_older_or_future_readings(spa
 def test_a_redone_increment_publishes_no_alert_twice(spark, empty_tables, topic, output):
     published = FolderTopic.new(spark, "alerts")
     start = partial(alerts.start_band_alerts, topic.stream, Fleet(spark, empty_tables), published, str(output))
-    topic.add(*(message(number, payload(number, 7, at(), temperature=value)) for number, value in enumerate([35, 36, 85])))
+    topic.add(*(message(degrees, payload(degrees, 7, at(), temperature=degrees)) for degrees in (35, 36, 85)))
     start().awaitTermination()
     forget_last_commit(output)
     start().awaitTermination()
@@ -188,7 +188,7 @@ def test_the_alert_cleaning_gives_the_same_rows_on_a_table(spark, awkward_tables
     [("stream_sessions", statistics.closed_sessions), ("stream_hour_to_day", statistics.closed_days)],
 )
 def test_the_number_of_increments_does_not_matter(spark, awkward_tables, output, name, transform, periods):
-    arrivals = (Fleet(spark, awkward_tables).readings, "received_ts")
+    arrivals = Fleet(spark, awkward_tables).arrivals()
     replay(lambda readings: start_appending(transform(readings), str(output)), arrivals, periods=periods)
     assert_matches_sql(spark.read.parquet(rows_path(str(output))), awkward_tables, statement(name))
 

@@ -23,8 +23,8 @@ def rows(spark, request):
     random = Random(1)
     keys = [request.param] * 5 + ["a", "b", "", "é", "zz"]
     made = [
-        (random.choice(keys), random.choice([50, random.randrange(100)]), number, random.choice([None, None, number - 300]))
-        for number in range(800)
+        (random.choice(keys), random.choice([50, random.randrange(100)]), row, random.choice([None, None, row - 300]))
+        for row in range(800)
     ]
     return frame(spark, made, "key string, time int, id bigint, value bigint")
 

@@ -18,7 +18,7 @@ FIRST_ROWS = [(1, 10, 1), (None, 20, 1), (3, 30, 2)]
 @pytest.fixture
 def table(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path / "table"), SCHEMA, partition="day")
-    table.change("first", lambda _: frame(spark, FIRST_ROWS, SCHEMA))
+    table.change("first", lambda: frame(spark, FIRST_ROWS, SCHEMA))
     return table
 
 
@@ -45,7 +45,8 @@ def test_a_change_that_stopped_after_old_rows_were_gone_is_finished_by_the_next(
             path.unlink()
         raise InterruptedError
 
-    with patch("fleetgauge.sinks.upsert.replace_partitions", lose_a_partition_and_stop), pytest.raises(InterruptedError):
+    failing_copy = patch("fleetgauge.sinks.upsert.replace_partitions", lose_a_partition_and_stop)
+    with failing_copy, pytest.raises(InterruptedError):
         add(spark, table, "second", (1, 1, 1))
     add(spark, table, "third", (1, 100, 1))
     add(spark, table, "second", (1, 1, 1))
@@ -53,7 +54,8 @@ def test_a_change_that_stopped_after_old_rows_were_gone_is_finished_by_the_next(
 
 
 def test_a_change_that_failed_while_computing_leaves_no_trace(spark, table):
+    failure = F.raise_error("stopped on purpose").cast("bigint")
     with pytest.raises(Exception, match="stopped on purpose"):
-        table.change("second", lambda stored: stored.withColumn("n", F.raise_error("stopped on purpose").cast("bigint")))
-    assert table.recover() == ["first"]
+        table.change("second", lambda: table.read().withColumn("n", failure))
+    assert table.applied_changes() == ["first"]
     assert_same_rows(table.read(), FIRST_ROWS)
