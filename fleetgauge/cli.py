@@ -12,7 +12,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.filesystem import Folder
 from fleetgauge.plans import catalog
 from fleetgauge.plans.feed import batch, consumer, flow, history, landing, messages, producer, storage
 from fleetgauge.plans.fleet import Fleet
@@ -24,7 +23,7 @@ from fleetgauge.sources.files import FORMAT_OPTIONS, read_files, stream_files, w
 from fleetgauge.sources.logger_files import read_logger_files
 from fleetgauge.sources.topics import ALERTS_TOPIC, READINGS_TOPIC, Topic, open_topic
 from fleetgauge.streaming.progress import logged_progress
-from fleetgauge.streaming.runner import checkpoint_path, start_appending, start_updating
+from fleetgauge.streaming.runner import start_appending, start_updating
 
 Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
 
@@ -307,9 +306,7 @@ def _topic_range(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _topic_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    """A resumed job goes on from its checkpoint, and must not skip what was sent while it was down."""
-    is_resumed = Folder(spark, checkpoint_path(args.output)).exists()
-    return _topic(args.source, args.topic, args).stream(spark, "earliest" if is_resumed else args.starting)
+    return consumer.subscribe(spark, _topic(args.source, args.topic, args), args.output, args.starting)
 
 
 def _arriving(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -28,7 +28,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    row_hash = F.xxhash64(*facts.columns)
+    # The task's number parts exact copies of a row too. Unlike a random salt, it is the same in a retry.
+    row_hash = F.xxhash64(F.spark_partition_id(), *facts.columns)
     if facts.isStreaming:
         salts = F.lit(STREAM_SALTS)
     else:

@@ -27,7 +27,8 @@ DEFAULT_LIMITS = {"temperature": REAL_TEMPERATURE, "humidity": REAL_HUMIDITY}
 def valid_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose temperature and humidity lie within what their sensor's model can measure."""
     fleet = Fleet(spark, data_dir)
-    believable = within_model_limits(fleet.readings, fleet, "temperature", "humidity")
+    rows = fleet.readings.select("reading_id", "sensor_id", "event_ts", "temperature", "humidity")
+    believable = within_model_limits(rows, fleet, "temperature", "humidity")
     return believable.select("reading_id", "sensor_id", "event_ts", "model", "temperature", "humidity").distinct()
 
 

@@ -59,7 +59,8 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the raw archive fail each of ten data quality rules."""
     fleet = Fleet(spark, data_dir)
-    rows = lookup(fleet.readings, fleet.sensors().withColumn("is_registered", F.lit(True)), ["sensor_id"])
+    checked = fleet.readings.select("sensor_id", "event_ts", "received_ts", "temperature", "humidity", "status")
+    rows = lookup(checked, fleet.sensors().withColumn("is_registered", F.lit(True)), ["sensor_id"])
     faults = {
         "missing_sensor": ~has_sensor(),
         "unknown_sensor": has_sensor() & F.col("is_registered").isNull(),

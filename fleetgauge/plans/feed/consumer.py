@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructType
 
+from fleetgauge.filesystem import Folder
 from fleetgauge.functions.numbers import weighted_mean
 from fleetgauge.functions.readings import real_humidity, real_temperature
 from fleetgauge.functions.times import hour_start
@@ -19,9 +20,9 @@ from fleetgauge.plans.fleet import Fleet
 from fleetgauge.sinks.results import INCREMENT, append_increment, increment_path, partitions_of, read_stored
 from fleetgauge.sinks.upsert import UpsertTable
 from fleetgauge.sources import schemas
-from fleetgauge.sources.topics import FolderTopic
+from fleetgauge.sources.topics import Topic
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.runner import start_per_increment
+from fleetgauge.streaming.runner import checkpoint_path, start_per_increment
 from fleetgauge.workspace import new_folder
 
 HOURLY_AVERAGES = """
@@ -72,20 +73,15 @@ def read_captured(spark: SparkSession, output: str, payload: StructType = schema
     return read_stored(spark, f"{output}/readings", StructType([*envelope, *payload]))
 
 
-def live_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the capture at the topic's newest offsets, and keep it running while the retained log is sent again.
+def start_tail(spark: SparkSession, topic: Topic, output: str, every: timedelta = timedelta(0)) -> StreamingQuery:
+    """Attach the capture at the topic's newest offsets, and keep it running while producers send."""
+    return start_capture(subscribe(spark, topic, output, starting="latest"), output, every)
 
-    The topic is a folder here. The ``capture --starting latest`` command does the same on a broker.
-    """
-    topic, output = FolderTopic.new(spark), new_folder(spark, "tail")
-    consumer = start_capture(topic.stream(spark, starting="latest"), output, every=timedelta(0))
-    try:
-        for wave in Fleet(spark, data_dir).sent_messages().periods():
-            topic.publish(wave)
-        consumer.processAllAvailable()
-    finally:
-        consumer.stop()
-    return read_captured(spark, output).select(*schemas.PAYLOAD.names)
+
+def subscribe(spark: SparkSession, topic: Topic, output: str, starting: str = "earliest") -> DataFrame:
+    """The topic as a stream for the job at ``output``. A resumed job must not skip what was sent while it was down."""
+    is_resumed = Folder(spark, checkpoint_path(output)).exists()
+    return topic.stream(spark, "earliest" if is_resumed else starting)
 
 
 def consume_and_process(spark: SparkSession, data_dir: str) -> DataFrame:

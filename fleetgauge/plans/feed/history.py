@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetgauge.functions.numbers import weighted_mean
 from fleetgauge.functions.readings import has_sensor_and_time, real_temperature, temperature_stats
@@ -47,7 +48,7 @@ def run_history_merge(archive: DataFrame, records: DataFrame, output: str) -> Da
     history = UpsertTable(archive.sparkSession, f"{output}/history", HISTORY, partition="arrival_date")
     fields = schemas.PAYLOAD.names
     archived = archive.select(*fields, F.to_date("received_ts").alias("arrival_date")).distinct()
-    history.change("archive", lambda: archived.withColumn("origin", F.lit("archive")))
+    history.initialize(archived.withColumn("origin", F.lit("archive")).to(StructType.fromDDL(HISTORY)))
 
     sent = valid_messages(spread(records)).select(*fields, *SENDING_ORDER)
     version = F.struct(*SENDING_ORDER)

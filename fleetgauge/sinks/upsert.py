@@ -36,6 +36,12 @@ class UpsertTable:
         self._finish_stopped_change()
         return self._applied.names()
 
+    def initialize(self, rows: DataFrame) -> None:
+        """Fill the table unless that has been done. There is nothing to lose yet, so the rows skip the journal."""
+        if not self._applied.exists():
+            replace_partitions(in_few_files(rows, self._partition_by), self._path, self._partition_by)
+            self._applied.create()
+
     def change(self, name: str, new_content: Callable[[], DataFrame]) -> None:
         """Apply a change once. ``new_content`` may read the table, and gives all rows of the partitions to replace."""
         self._finish_stopped_change()

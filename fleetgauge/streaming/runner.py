@@ -79,6 +79,16 @@ def start_updating(
     return _start(totals.sparkSession, totals.writeStream.outputMode("update").foreachBatch(publish), output, every)
 
 
+def stop_when_caught_up(job: StreamingQuery) -> None:
+    """Stop a running job once it has processed everything that arrived before this call."""
+    try:
+        # The first wait can be ended by a look at the source that began before the last rows were there.
+        job.processAllAvailable()
+        job.processAllAvailable()
+    finally:
+        job.stop()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block. What an executor loses is recomputed."""

@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetgauge.session import SLICE_ROWS_SETTING
 from fleetgauge.sources import schemas
 from fleetgauge.sources.files import stream_files
 
 START = datetime(2025, 3, 30)
 
+# Makes a few dozen rows count as a hot key, and every table as too large to broadcast.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 Rows = Iterable[Mapping[str, object] | Sequence[object]]
 
 

@@ -6,16 +6,17 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetgauge.session import SLICE_ROWS_SETTING, build_session, configured
+from fleetgauge.session import build_session, configured
 from tests.awkward_fleet import awkward_rows
-from tests.building import write_tables
+from tests.building import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        "spark.master": "local[2]",
+        "spark.master": "local[*]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "2",
@@ -28,8 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes a few dozen rows count as a hot key, and every table as too large to broadcast."""
-    with configured(spark, {SLICE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

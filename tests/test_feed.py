@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.plans.feed import batch, consumer, history, landing, messages, storage
+from fleetgauge.plans.feed.producer import run_producer
 from fleetgauge.plans.fleet import Fleet
 from fleetgauge.plans.statements import statement
 from fleetgauge.sources import schemas
 from fleetgauge.sources.files import write_files
+from fleetgauge.sources.topics import FolderTopic
+from fleetgauge.streaming.runner import stop_when_caught_up
 from tests.building import Feed, at, forget_last_commit, frame, message, payload, reading
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -101,6 +104,20 @@ def test_capture_stores_each_message_once_across_restarts_and_redone_increments(
     assert_same_rows(rejected, [(1, b"made-up garbage", "not_object"), (4, None, "empty")])
 
 
+def test_a_tail_skips_the_backlog_but_not_what_was_sent_while_it_was_down(spark, tmp_path):
+    topic = FolderTopic.new(spark)
+
+    def send(reading_id):
+        run_producer(frame(spark, [reading(reading_id, 1, at())], schemas.READINGS), topic)
+
+    for while_down, while_running in ((1, 2), (3, 4)):
+        send(while_down)
+        tail = consumer.start_tail(spark, topic, str(tmp_path))
+        send(while_running)
+        stop_when_caught_up(tail)
+    assert_same_rows(consumer.read_captured(spark, str(tmp_path)).select("reading_id"), [(2,), (3,), (4,)])
+
+
 def test_hourly_averages_count_a_late_correction_but_no_retry(spark, tmp_path):
     feed, output = Feed(spark, tmp_path / "topic", schemas.MESSAGES), tmp_path / "output"
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.operators.components import connected_components
 from fleetgauge.operators.joins import fits_broadcast, lookup
 from fleetgauge.session import configured
+from fleetgauge.workspace import materialize
 from tests.building import frame
 from tests.comparing import assert_same_rows
 
@@ -35,6 +36,13 @@ def test_hot_keys_are_spread_over_tasks_null_included(spark, facts, names, as_if
     assert min(tasks[1], tasks[None]) >= 6
 
 
+def test_exact_copies_of_a_row_are_spread_too(spark, names, as_if_large):
+    copies = spark.range(800, numPartitions=16).select(F.lit(1).cast("bigint").alias("key"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(materialize(copies), names, ["key"]).select("name", F.spark_partition_id().alias("task"))
+        assert joined.distinct().count() >= 4
+
+
 def test_long_text_counts_towards_the_broadcast_limit(spark):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
         assert fits_broadcast(frame(spark, [(1, "short")], "key bigint, name string"))

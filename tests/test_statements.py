@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetgauge.plans.catalog import jobs
 from fleetgauge.plans.statements import has_statement, statement
+from tests.building import AS_IF_LARGE
 from tests.comparing import assert_matches_sql, run_sql
 
 JOBS = jobs()
@@ -14,34 +17,51 @@ STATED = sorted(filter(has_statement, JOBS))
 # The jobs that take another path when a key is hot or a table is too large to broadcast.
 ADAPTIVE = """
     alert_episodes apply_calibration arrival_disorder_report describe_numeric despike_readings distribution_drift
-    flatline_runs forward_fill humidity_imputation iqr_outliers peer_drift rank_correlation reading_gaps
-    resample_interpolate rolling_stats running_rainfall site_daily_report site_quantiles stream_alarm_transitions
-    stream_silence_alerts time_weighted_daily_mean topic_partition_audit valid_range_filter zscore_outliers
+    flatline_runs forward_fill humidity_imputation iqr_outliers logger_backfill peer_drift quality_report
+    rank_correlation reading_gaps resample_interpolate rolling_stats running_rainfall site_daily_report
+    site_quantiles stream_alarm_transitions stream_silence_alerts stream_sliding_stats time_weighted_daily_mean
+    topic_partition_audit valid_range_filter zscore_outliers
 """.split()
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_fleet_tables(spark, small_tables, name):
-    assert_matches_sql(JOBS[name](spark, small_tables), small_tables, statement(name))
+CASES = [
+    *(("small", name) for name in STATED),
+    *(("awkward", name) for name in STATED),
+    *(("hot_keys", name) for name in ADAPTIVE),
+    *(("empty", name) for name in sorted(JOBS)),
+]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_tables, name):
-    assert run_sql(awkward_tables, statement(name)), "the rows should give this job something to find"
-    assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, statement(name))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_tables, awkward_tables, empty_tables):
+    """Checks the selected cases a few at a time. On such small tables a job spends most of its time planning."""
+    large = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        large.conf.set(setting, value)
+    setups = {
+        "small": (spark, small_tables),
+        "awkward": (spark, awkward_tables),
+        "hot_keys": (large, awkward_tables),
+        "empty": (spark, empty_tables),
+    }
 
+    def check(setup, name):
+        session, tables = setups[setup]
+        result = JOBS[name](session, tables)
+        if setup == "awkward":
+            assert run_sql(tables, statement(name)), "the rows should give this job something to find"
+        if has_statement(name):
+            assert_matches_sql(result, tables, statement(name))
+        elif name == "approx_column_cardinality":
+            assert [(row.n_values, row.approx_distinct) for row in result.collect()] == [(0, 0)] * 12
+        else:
+            assert result.collect() == []
 
-@pytest.mark.parametrize("name", ADAPTIVE)
-def test_with_hot_keys_split(spark, awkward_tables, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, statement(name))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["setup"], case["name"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_empty_tables(spark, empty_tables, name):
-    result = JOBS[name](spark, empty_tables)
-    if has_statement(name):
-        assert_matches_sql(result, empty_tables, statement(name))
-    elif name == "approx_column_cardinality":
-        assert [(row.n_values, row.approx_distinct) for row in result.collect()] == [(0, 0)] * 12
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("setup", "name"), CASES)
+def test_job(outcomes, setup, name):
+    outcomes[setup, name].result()
