@@ -16,13 +16,12 @@ from fleetgauge.plans import catalog
 from fleetgauge.plans.feed import batch, consumer, flow, history, landing, messages, producer, storage
 from fleetgauge.plans.fleet import Fleet
 from fleetgauge.plans.live import alerts, statistics, tables
-from fleetgauge.plans.timeline.delivery import nominal_intervals
 from fleetgauge.session import build_session
 from fleetgauge.sources import schemas
 from fleetgauge.sources.files import FORMAT_OPTIONS, read_files, stream_files, write_files
 from fleetgauge.sources.logger_files import read_logger_files
 from fleetgauge.sources.topics import ALERTS_TOPIC, READINGS_TOPIC, Topic, open_topic
-from fleetgauge.streaming.progress import logged_progress
+from fleetgauge.streaming.progress import await_with_log
 from fleetgauge.streaming.runner import start_appending, start_updating
 
 Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
@@ -53,7 +52,7 @@ _ARGUMENTS = {
     "--until": {"type": datetime.fromisoformat, "required": True, "help": "how far the archive is complete"},
     "--inspections": {"required": True, "help": "folder in which Parquet files of inspections land"},
     "--baseline": {"required": True, "help": "output of 'train-baseline'"},
-    "--store": {"required": True, "help": "output of 'export' as Parquet"},
+    "--store": {"required": True, "help": "the folder 'parquet' in an output of 'export'"},
     "--raw-dates": {"type": int, "default": storage.RAW_DATES, "help": "how many of the latest dates stay raw"},
 }
 _TOPIC_RANGE = ("--source", "--topic", "--option", "--start", "--end", "--output")
@@ -71,11 +70,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
     spark = spark or build_session(f"fleetgauge {args.command}")
-    if "every" in args:
-        with logged_progress(spark):
-            args.run(spark, args).awaitTermination()
-    else:
-        args.run(spark, args)
+    started = args.run(spark, args)
+    if started is not None:
+        await_with_log(started)
 
 
 def _command(*arguments: str) -> Callable[[Command], Command]:
@@ -88,11 +85,11 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
 
 @_command("job", "--data", "--output", "--format")
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run any listed job over the fleet's tables and store its result."""
+    """Run any listed job over the fleet's tables and store its result under the job's name."""
     job = catalog.jobs().get(args.job)
     if job is None:
         raise SystemExit(f"there is no job {args.job!r}; see 'fleetgauge list'")
-    write_files(job(spark, args.data), args.output, args.format)
+    write_files(job(spark, args.data), f"{args.output}/{args.job}", args.format)
 
 
 @_command("--input", "--line-table", "--output")
@@ -207,7 +204,7 @@ def train_baseline(spark: SparkSession, args: Namespace) -> None:
 @_command(*_TOPIC_STREAM, "--baseline")
 def score(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Score the topic against a trained baseline."""
-    baseline = read_files(spark, args.baseline, alerts.BASELINE)
+    baseline = alerts.read_baseline(spark, args.baseline)
     return start_appending(alerts.anomaly_scores(_topic_stream(spark, args), baseline), args.output, args.every)
 
 
@@ -238,7 +235,7 @@ def days(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command(*_READINGS_STREAM, "--data")
 def site_hours(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append each site's last hour every fifteen minutes."""
-    windows = statistics.sliding_site_hours(_arriving(spark, args), Fleet(spark, args.data).sensors("site_id"))
+    windows = statistics.sliding_site_hours(_arriving(spark, args), Fleet(spark, args.data))
     return start_appending(windows, args.output, args.every)
 
 
@@ -264,7 +261,7 @@ def estimates(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command(*_READINGS_STREAM, "--data")
 def silences(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append an alert whenever a sensor falls silent."""
-    found = alerts.silences(_arriving(spark, args), nominal_intervals(Fleet(spark, args.data)))
+    found = alerts.silences(_arriving(spark, args), Fleet(spark, args.data))
     return start_appending(found, args.output, args.every)
 
 

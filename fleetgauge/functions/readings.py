@@ -61,6 +61,11 @@ def plain_status() -> Column:
     return F.lower(F.trim("status"))
 
 
+def nominal_interval() -> Column:
+    """A sensor's ``interval_s`` where it is usable, else null."""
+    return F.when(F.col("interval_s") > 0, F.col("interval_s").cast("bigint"))
+
+
 def is_late() -> Column:
     return F.col("received_ts") - F.col("event_ts") > F.lit(ALLOWED_DELAY)
 

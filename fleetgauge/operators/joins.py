@@ -13,33 +13,37 @@ from fleetgauge.workspace import materialize
 # The keys beyond this many hold less than a ten-thousandth of the rows each and need no salt.
 MAX_SALTED_KEYS = 10_000
 
-# The hot keys of a stream are not known in advance, so each of its keys gets this many salts.
-STREAM_SALTS = 16
 
-
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", traffic: DataFrame | None = None
+) -> DataFrame:
     """A ``left`` or ``inner`` join in which no task has to take all the facts of one key.
 
     ``dimension`` is measured first, so it should be stored or materialized. Within Spark's broadcast
     threshold it is broadcast. Beyond it the join is a shuffle in which the facts of a hot key are
     dealt out over several salts, with a copy of their dimension rows for each. Adaptive execution
     alone would not do that when an aggregation on the same key comes before or after the join.
+
+    A stream can't be counted in advance. Its hot keys are taken from ``traffic``: the keys with
+    their ``count`` in the past.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
+    if traffic is None and facts.isStreaming:
+        return facts.join(dimension, keys, how)
+
+    hot_keys = F.broadcast(_hot_keys(facts.groupBy(*keys).count() if traffic is None else traffic, keys))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot_keys, F.xxhash64(*keys) == F.col("_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
     # The task's number parts exact copies of a row too. Unlike a random salt, it is the same in a retry.
-    row_hash = F.xxhash64(F.spark_partition_id(), *facts.columns)
-    if facts.isStreaming:
-        salts = F.lit(STREAM_SALTS)
-    else:
-        hot_keys = F.broadcast(_hot_keys(facts, keys))
-        is_hot = F.xxhash64(*keys) == F.col("_key")
-        facts, dimension = facts.join(hot_keys, is_hot, "left"), dimension.join(hot_keys, is_hot, "left")
-        salts = F.coalesce("_salts", F.lit(1))
-    facts = facts.withColumn("_salt", F.pmod(row_hash, salts).cast("int")).drop("_key", "_salts")
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key", "_salts")
-    return facts.join(copies, [*keys, "_salt"], how).drop("_salt")
+    dealt = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
+    copies = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -54,10 +58,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(traffic: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hash (``_key``) of each key with more than a slice of rows, and the ``_salts`` that it needs."""
-    spark = facts.sparkSession
-    salts = F.least(F.ceil(F.col("count") / slice_rows(spark)), F.lit(parallelism(spark)))
-    counts = facts.groupBy(F.xxhash64(*keys).alias("_key")).count().where(F.col("count") > slice_rows(spark))
-    hottest = counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    return materialize(hottest.select("_key", salts.cast("int").alias("_salts")))
+    spark, count = traffic.sparkSession, F.col("count")
+    hottest = traffic.where(count > slice_rows(spark)).orderBy(count.desc()).limit(MAX_SALTED_KEYS)
+    salts = F.least(F.ceil(F.sum(count) / slice_rows(spark)), F.lit(parallelism(spark))).cast("int")
+    return materialize(hottest.groupBy(F.xxhash64(*keys).alias("_key")).agg(salts.alias("_salts")))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.readings import STATUSES, has_sensor, plain_status
 from fleetgauge.functions.times import seconds_between
 from fleetgauge.operators import sketches
-from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.reshaping import long_form
 from fleetgauge.plans.fleet import Fleet
 from fleetgauge.sinks.results import store_result
@@ -29,7 +28,7 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     delay = seconds_between(F.col("event_ts"), F.col("received_ts"))
     rows = fleet.readings.select("sensor_id", "temperature", delay.alias("delay_seconds"))
-    values = long_form(lookup(rows, fleet.sensors("model"), ["sensor_id"]), ["temperature", "delay_seconds"], ["model"])
+    values = long_form(fleet.with_sensor(rows, "model"), ["temperature", "delay_seconds"], keep=["model"])
     return sketches.approximate_percentiles(values, ["model", "metric"], "value", PERCENTS)
 
 
@@ -39,14 +38,14 @@ def active_sensor_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_daily_sketches(readings: DataFrame, output: str) -> DataFrame:
-    """Store one mergeable sketch of the sending sensors per date of arrival and status."""
+    """Store in ``<output>/sketches`` one mergeable sketch of the sending sensors per date of arrival and status."""
     status_class = F.when(plain_status().isin(*STATUSES), plain_status()).otherwise("other")
     daily = (
         readings.where(has_sensor())
         .groupBy(F.to_date("received_ts").alias("received_date"), status_class.alias("status_class"))
         .agg(sketches.distinct_sketch(F.col("sensor_id")).alias("sketch"))
     )
-    return store_result(daily, output)
+    return store_result(daily, f"{output}/sketches")
 
 
 def active_sensors(daily_sketches: DataFrame) -> DataFrame:

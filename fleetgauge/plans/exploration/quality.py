@@ -17,7 +17,6 @@ from fleetgauge.functions.readings import (
     plain_status,
 )
 from fleetgauge.operators import profiling
-from fleetgauge.operators.joins import lookup
 from fleetgauge.plans.fleet import Fleet
 
 DISCRETE_COLUMNS = ("sensor_id", "status", "battery", "rssi")
@@ -60,7 +59,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the raw archive fail each of ten data quality rules."""
     fleet = Fleet(spark, data_dir)
     checked = fleet.readings.select("sensor_id", "event_ts", "received_ts", "temperature", "humidity", "status")
-    rows = lookup(checked, fleet.sensors().withColumn("is_registered", F.lit(True)), ["sensor_id"])
+    rows = fleet.with_sensor(checked, F.lit(True).alias("is_registered"))
     faults = {
         "missing_sensor": ~has_sensor(),
         "unknown_sensor": has_sensor() & F.col("is_registered").isNull(),

@@ -15,7 +15,6 @@ from fleetgauge.functions.readings import (
     real_temperature,
 )
 from fleetgauge.operators import correlation, distributions, outliers
-from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.reshaping import long_form, with_empty_cells
 from fleetgauge.plans.fleet import Fleet
 
@@ -33,7 +32,7 @@ def site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the real temperatures of each site; readings without a site form one group."""
     fleet = Fleet(spark, data_dir)
     rows = fleet.unique_readings("sensor_id", "temperature", where=has_real_temperature())
-    located = lookup(rows, fleet.sensors("site_id"), ["sensor_id"])
+    located = fleet.with_sensor(rows, "site_id")
     quantiles = {f"p{percent:02d}": percent / 100 for percent in SITE_PERCENTILES}
     return distributions.exact_quantiles(located, ["site_id"], "temperature", quantiles)
 
@@ -41,7 +40,7 @@ def site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def distribution_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skewness and excess kurtosis of the real temperatures and humidities of each sensor model."""
     fleet = Fleet(spark, data_dir)
-    rows = lookup(_real_climate(fleet, "sensor_id"), fleet.sensors("model"), ["sensor_id"])
+    rows = fleet.with_sensor(_real_climate(fleet, "sensor_id"), "model")
     values = long_form(rows, ["temperature", "humidity"], keep=["model"])
     return distributions.shape(values, ["model", "metric"], "value")
 
@@ -54,7 +53,7 @@ def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model's temperature distribution moves from one day to the next (Kolmogorov-Smirnov)."""
     fleet = Fleet(spark, data_dir)
-    rows = lookup(fleet.timed_temperatures().distinct(), fleet.sensors("model"), ["sensor_id"])
+    rows = fleet.with_sensor(fleet.timed_temperatures().distinct(), "model")
     dated = rows.withColumn("event_date", F.to_date("event_ts"))
     return distributions.day_to_day_distance(dated, ["model"], "event_date", "temperature")
 

@@ -98,7 +98,7 @@ def site_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_site_daily_report(fleet: Fleet, output: str) -> DataFrame:
-    """Replace the report at ``output``. Its mean is that of the sensors' own means, so busy ones weigh no more."""
+    """Replace ``<output>/report``. Its mean is that of the sensors' own means, so busy ones weigh no more."""
     raw = fleet.readings.select("reading_id", "sensor_id", "event_ts", "received_ts", "temperature")
     readings = first_received(raw).where(has_real_temperature()).drop("received_ts", "n_dropped")
     corrected = calibrate(readings, fleet.table("calibrations"), like=fleet.timed_temperatures())
@@ -119,7 +119,7 @@ def run_site_daily_report(fleet: Fleet, output: str) -> DataFrame:
     )
     named = site_days.join(fleet.table("sites").select("site_id", "site_name"), "site_id")
     report = named.select("site_id", "local_date", "site_name", *site_days.columns[2:])
-    return store_result(report, output, partition_by=["local_date"])
+    return store_result(report, f"{output}/report", partition_by=["local_date"])
 
 
 def _sensor_totals() -> list[Column]:

@@ -22,7 +22,7 @@ from fleetgauge.sinks.upsert import UpsertTable
 from fleetgauge.sources import schemas
 from fleetgauge.sources.topics import Topic
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.runner import checkpoint_path, start_per_increment
+from fleetgauge.streaming.runner import cached, checkpoint_path, start_per_increment
 from fleetgauge.workspace import new_folder
 
 HOURLY_AVERAGES = """
@@ -42,9 +42,10 @@ def start_consumer(
     """Hand each increment's valid messages to ``process``, and append the others to ``<output>/quarantine``."""
 
     def handle(screened: DataFrame, increment: int) -> None:
-        good, bad = split_screened(screened)
-        append_increment(bad, f"{output}/quarantine", increment)
-        process(good, increment)
+        with cached(screened):
+            good, bad = split_screened(screened)
+            append_increment(bad, f"{output}/quarantine", increment)
+            process(good, increment)
 
     return start_per_increment(screen(records, payload), handle, output, every)
 

@@ -23,11 +23,11 @@ def publish_consume_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     for wave in Fleet(spark, data_dir).arrivals().periods(WAVES):
         run_producer(wave, topic)
         start_capture(topic.stream(spark), output, payload=schemas.READINGS).awaitTermination()
-    return run_status_analysis(read_captured(spark, output, schemas.READINGS), f"{output}/analysis")
+    return run_status_analysis(read_captured(spark, output, schemas.READINGS), output)
 
 
 def run_status_analysis(captured: DataFrame, output: str) -> DataFrame:
-    """Replace the table at ``output`` by one row per date and status, in which each reading counts once."""
+    """Replace ``<output>/analysis`` by one row per date and status, in which each reading counts once."""
     readings = captured.select("reading_id", "sensor_id", "event_ts", "temperature", "status").distinct()
     analysis = readings.groupBy(F.to_date("event_ts").alias("event_date"), "status").agg(
         F.count("*").alias("n"),
@@ -36,4 +36,4 @@ def run_status_analysis(captured: DataFrame, output: str) -> DataFrame:
         F.max("event_ts").alias("last_ts"),
         *temperature_stats("avg"),
     )
-    return store_result(analysis, output)
+    return store_result(analysis, f"{output}/analysis")

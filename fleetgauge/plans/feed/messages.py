@@ -91,7 +91,7 @@ def recover_trial_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_trial_recovery(records: DataFrame, output: str) -> DataFrame:
-    """Add the trial messages that the table at ``output`` doesn't hold yet, and return the whole table."""
+    """Add the trial messages that ``<output>/readings`` doesn't hold yet, and return the whole table."""
     text, trial = F.col("msg_value").cast("string"), F.col("trial")
     # A payload can name the field only literally or through an escape, so few need to be parsed.
     candidates = records.where(text.contains("epoch") | text.contains("\\u"))
@@ -105,6 +105,7 @@ def run_trial_recovery(records: DataFrame, output: str) -> DataFrame:
             ((trial["temp_f"] - 32) * 5 / 9).alias("temperature"),
         )
     )
-    stored = read_stored(records.sparkSession, output, converted.schema)
-    write_files(converted.join(stored, list(POSITION), "left_anti"), output, mode="append")
-    return read_stored(records.sparkSession, output, converted.schema)
+    spark, table = records.sparkSession, f"{output}/readings"
+    missing = converted.join(read_stored(spark, table, converted.schema), list(POSITION), "left_anti")
+    write_files(missing, table, mode="append")
+    return read_stored(spark, table, converted.schema)

@@ -13,6 +13,7 @@ from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import hour_start
 from fleetgauge.plans.feed.history import combined_totals, reading_totals
 from fleetgauge.plans.fleet import Fleet
+from fleetgauge.sinks.results import in_few_files
 from fleetgauge.sinks.upsert import UpsertTable
 from fleetgauge.sources import schemas
 from fleetgauge.sources.files import FORMAT_OPTIONS, read_files, write_files
@@ -36,7 +37,7 @@ def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as Parquet, JSON and CSV, read each back, and count the values that formats tend to lose."""
     readings, output = Fleet(spark, data_dir).readings, new_folder(spark, "export")
     copies = (
-        run_export(readings, f"{output}/{file_format}", file_format).withColumn("file_format", F.lit(file_format))
+        run_export(readings, output, file_format).withColumn("file_format", F.lit(file_format))
         for file_format in FORMAT_OPTIONS
     )
     text_chars = F.length(F.concat_ws("", "status", "props"))
@@ -55,17 +56,17 @@ def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_export(readings: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
-    """Replace the folder ``output`` by all ``readings``, partitioned by their date of arrival, and read it back."""
-    dated = readings.withColumn("received_date", F.to_date("received_ts"))
-    write_files(dated.hint("rebalance", "received_date"), output, file_format, ["received_date"])
-    return read_files(readings.sparkSession, output, dated.schema, file_format)
+    """Replace ``<output>/<file_format>`` by all ``readings``, partitioned by date of arrival, and read it back."""
+    dated, path = readings.withColumn("received_date", F.to_date("received_ts")), f"{output}/{file_format}"
+    write_files(in_few_files(dated, ["received_date"]), path, file_format, ["received_date"])
+    return read_files(readings.sparkSession, path, dated.schema, file_format)
 
 
 def compact_and_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive by date, compact its three latest dates and replace the older by hourly totals."""
-    store = f"{new_folder(spark, 'retention')}/store"
-    run_export(Fleet(spark, data_dir).readings, store)
-    return describe_store(run_retention(spark, store))
+    output = new_folder(spark, "retention")
+    run_export(Fleet(spark, data_dir).readings, output, "parquet")
+    return describe_store(run_retention(spark, f"{output}/parquet"))
 
 
 def run_retention(spark: SparkSession, store: str, raw_dates: int = RAW_DATES) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.readings import has_real_temperature, has_sensor_and_time
 from fleetgauge.functions.times import hour_number, known_zone, time_literal
+from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.series import Series
 from fleetgauge.sources.files import read_table, spread
 from fleetgauge.streaming.replay import Recording
@@ -43,9 +44,14 @@ class Fleet:
         """The retained log, to be replayed in the order of sending."""
         return Recording(spread(self.messages), "msg_ts")
 
-    def sensors(self, *columns: str) -> DataFrame:
+    def sensors(self, *columns: str | Column) -> DataFrame:
         return self.table("sensors").select("sensor_id", *columns)
 
+    def with_sensor(self, rows: DataFrame, *columns: str | Column) -> DataFrame:
+        """Add ``columns`` of the registry to a table or stream of readings; null for unknown sensors."""
+        traffic = self.readings.groupBy("sensor_id").count() if rows.isStreaming else None
+        return lookup(rows, self.sensors(*columns), ["sensor_id"], traffic=traffic)
+
     def sensor_sites(self, *columns: str, how: str = "left") -> DataFrame:
         """Each registered sensor with ``columns`` of its site. A ``time_zone`` that is no IANA name is null."""
         sites = self.table("sites").withColumn("time_zone", known_zone(self.spark, F.col("time_zone")))

@@ -31,16 +31,16 @@ def fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_fault_classifier(fleet: Fleet, training_end: datetime, output: str) -> DataFrame:
-    """Store at ``output`` a model of the verdicts before ``training_end``, and score the inspections from then on."""
+    """Fit ``<output>/model`` to the verdicts before ``training_end``, and score the inspections from then on."""
     examples = materialize(with_features(fleet.table("inspections").where(F.isnotnull("inspected_ts")), fleet))
     is_earlier = F.col("inspected_ts") < time_literal(training_end)
     labelled = examples.where(is_earlier & F.col("faulty").isin(0, 1)).select("faulty", "features")
     # One verdict of each kind without any evidence is a weak prior, with which a model exists before any visit.
     prior = fleet.spark.range(2, numPartitions=1).select("id", array_to_vector(_no_evidence()))
     learner = LogisticRegression(labelCol="faulty", regParam=0.01, tol=1e-4)
-    learner.fit(labelled.union(prior)).write().overwrite().save(output)
+    learner.fit(labelled.union(prior)).write().overwrite().save(f"{output}/model")
 
-    scored = LogisticRegressionModel.load(output).transform(examples.where(~is_earlier))
+    scored = LogisticRegressionModel.load(f"{output}/model").transform(examples.where(~is_earlier))
     return scored.select("inspection_id", "sensor_id", vector_to_array(F.col("probability"))[1].alias("score"))
 
 

@@ -62,7 +62,7 @@ def humidity_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_humidity_fit(training: DataFrame, output: str) -> DataFrame:
-    """Store a least-squares line for each sensor that has enough readings, and the fleet's under a null sensor."""
+    """Store in ``<output>/lines`` a line for each sensor with enough readings, and the fleet's under a null sensor."""
     lines = training.rollup("sensor_id").agg(
         F.count("*").alias("n"),
         value_span(F.col("temperature")).alias("temperature_span"),
@@ -70,7 +70,7 @@ def run_humidity_fit(training: DataFrame, output: str) -> DataFrame:
         F.regr_intercept("humidity", "temperature").alias("intercept"),
     )
     is_sound = (F.col("temperature_span") > 0) & (~has_sensor() | (F.col("n") >= MIN_READINGS))
-    return store_result(lines.where(is_sound), output)
+    return store_result(lines.where(is_sound), f"{output}/lines")
 
 
 def impute_humidity(readings: DataFrame, lines: DataFrame) -> DataFrame:

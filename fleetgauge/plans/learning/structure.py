@@ -54,7 +54,7 @@ def daily_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_profile_clustering(fleet: Fleet, output: str) -> DataFrame:
-    """Store each cluster's mean profile at ``output``, and return the days with their cluster.
+    """Store each cluster's mean profile in ``<output>/centres``, and return the days with their cluster.
 
     A profile is a day's six four-hour means less their own mean. Days with an empty block have none.
     """
@@ -70,7 +70,8 @@ def run_profile_clustering(fleet: Fleet, output: str) -> DataFrame:
     day_mean = sum(map(F.col, blocks)) / len(blocks)
     clustered = kmeans(days.withColumns({name: F.col(name) - day_mean for name in blocks}), keys, blocks, N_CLUSTERS)
 
-    centres = store_result(clustered.groupBy("cluster_id").agg(F.array(*map(F.avg, blocks)).alias("centre")), output)
+    means = clustered.groupBy("cluster_id").agg(F.array(*map(F.avg, blocks)).alias("centre"))
+    centres = store_result(means, f"{output}/centres")
     distance = F.sqrt(sum(F.pow(F.col(name) - F.col("centre")[number], 2) for number, name in enumerate(blocks)))
     # There are at most N_CLUSTERS centres.
     return clustered.join(F.broadcast(centres), "cluster_id").select(*keys, "cluster_id", distance.alias("distance"))

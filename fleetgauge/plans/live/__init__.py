@@ -1 +1 @@
-"""Streaming jobs. Each ``start_`` function takes any stream; the job of the same purpose replays a table through it."""
+"""Streaming jobs. Each has a function that takes any stream, and one that replays a stored table through that."""

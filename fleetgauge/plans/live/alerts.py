@@ -12,7 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
 from fleetgauge.functions.numbers import TOLERANCE
-from fleetgauge.functions.readings import ALLOWED_BAND, ALLOWED_DELAY, has_real_temperature, has_sensor, is_on_time
+from fleetgauge.functions.readings import (
+    ALLOWED_BAND,
+    ALLOWED_DELAY,
+    has_real_temperature,
+    has_sensor,
+    is_on_time,
+    nominal_interval,
+)
 from fleetgauge.functions.times import MICROSECOND, time_literal
 from fleetgauge.operators.cleaning import band_alerts
 from fleetgauge.operators.codec import encode_rows, valid_messages
@@ -21,13 +28,13 @@ from fleetgauge.plans.cleaning.rows import within_model_limits
 from fleetgauge.plans.feed.consumer import start_consumer
 from fleetgauge.plans.feed.messages import POSITION
 from fleetgauge.plans.fleet import Fleet
-from fleetgauge.plans.timeline.delivery import nominal_intervals
 from fleetgauge.sinks.results import read_stored, store_result
 from fleetgauge.sources import schemas
+from fleetgauge.sources.files import read_files
 from fleetgauge.sources.topics import ALERTS_TOPIC, FolderTopic, Topic
 from fleetgauge.streaming.alarms import Alarm
 from fleetgauge.streaming.replay import replay, replay_appending
-from fleetgauge.streaming.runner import rows_path, start_per_increment
+from fleetgauge.streaming.runner import rows_path
 from fleetgauge.streaming.windows import sessions
 from fleetgauge.workspace import new_folder
 
@@ -40,7 +47,7 @@ DEFAULT_INTERVAL_SECONDS = 3600
 
 HEAT_ALARM = Alarm("sensor_id", "event_ts", "reading_id", "temperature", on_above=35.0, off_below=32.0)
 
-BASELINE = "sensor_id bigint, slot bigint, expected double, spread double"
+BASELINE = "sensor_id bigint, slot bigint, n bigint, expected double, spread double"
 TRAINING_END = datetime(2025, 4, 2)
 SLOT_HOURS = 3
 MIN_SLOT_READINGS = 5
@@ -78,14 +85,13 @@ def believable_alerts(messages: DataFrame, fleet: Fleet) -> DataFrame:
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as a sensor has sent nothing for three of its own intervals."""
     fleet = Fleet(spark, data_dir)
-    find = partial(silences, intervals=nominal_intervals(fleet))
-    return replay_appending(find, fleet.arrivals("sensor_id", "event_ts"))
+    return replay_appending(partial(silences, fleet=fleet), fleet.arrivals("sensor_id", "event_ts"))
 
 
-def silences(readings: DataFrame, intervals: DataFrame) -> DataFrame:
+def silences(readings: DataFrame, fleet: Fleet) -> DataFrame:
     """A silence is the end of a session whose gap is the sensor's patience, so it needs no timer of its own."""
-    counted = lookup(readings.where(has_sensor() & is_on_time()), intervals, ["sensor_id"])
-    patience = F.coalesce("interval_s", F.lit(DEFAULT_INTERVAL_SECONDS)).cast("bigint") * PATIENCE_INTERVALS
+    counted = fleet.with_sensor(readings.where(has_sensor() & is_on_time()), "interval_s")
+    patience = F.coalesce(nominal_interval(), F.lit(DEFAULT_INTERVAL_SECONDS)) * PATIENCE_INTERVALS
     # A reading exactly at the horizon may still come and break the silence.
     delay = ALLOWED_DELAY + MICROSECOND
     ended = sessions(counted, ["sensor_id"], "event_ts", [F.max("event_ts").alias("last_seen_ts")], patience, delay)
@@ -101,7 +107,7 @@ def stream_alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_heat_alarms(readings: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
     counted = readings.where(has_sensor() & has_real_temperature() & is_on_time()).select(*_TEMPERATURE_READING.names)
-    return start_per_increment(counted, partial(HEAT_ALARM.advance, delay=ALLOWED_DELAY, output=output), output, every)
+    return HEAT_ALARM.start(counted, ALLOWED_DELAY, output, every)
 
 
 def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +130,11 @@ def run_baseline_training(fleet: Fleet, until: datetime, output: str) -> DataFra
             F.greatest(F.stddev_samp("temperature"), F.lit(MIN_SPREAD)).alias("spread"),
         )
     )
-    return store_result(slots.where(F.col("n") >= MIN_SLOT_READINGS).drop("n"), output)
+    return store_result(slots.where(F.col("n") >= MIN_SLOT_READINGS), f"{output}/baseline")
+
+
+def read_baseline(spark: SparkSession, output: str) -> DataFrame:
+    return read_files(spark, f"{output}/baseline", BASELINE)
 
 
 def anomaly_scores(records: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -132,7 +142,7 @@ def anomaly_scores(records: DataFrame, baseline: DataFrame) -> DataFrame:
     measured = valid_messages(records).where(F.col("temperature").isNotNull())
     slotted = measured.select(*POSITION, "sensor_id", "temperature", _slot().alias("slot"))
     is_anomaly = F.abs(F.col("temperature") - F.col("expected")) > ANOMALY_SPREADS * F.col("spread") + TOLERANCE
-    return lookup(slotted, baseline, ["sensor_id", "slot"]).select(
+    return lookup(slotted, baseline, ["sensor_id", "slot"], traffic=baseline.withColumnRenamed("n", "count")).select(
         *POSITION, "sensor_id", "temperature", "expected", "spread", is_anomaly.alias("is_anomaly")
     )
 

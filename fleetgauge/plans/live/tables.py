@@ -15,12 +15,12 @@ from fleetgauge.operators.cleaning import last_per_key
 from fleetgauge.operators.codec import valid_messages
 from fleetgauge.plans.feed.messages import POSITION, SENDING_ORDER
 from fleetgauge.plans.fleet import Fleet
-from fleetgauge.sinks.results import append_increment, read_stored
+from fleetgauge.sinks.results import append_increment, increment_path, read_stored
 from fleetgauge.sinks.upsert import UpsertTable
 from fleetgauge.sources import schemas
 from fleetgauge.streaming.joins import TimedStream, join_preceding
 from fleetgauge.streaming.replay import Recording, replay, replay_appending
-from fleetgauge.streaming.runner import start_per_increment
+from fleetgauge.streaming.runner import rows_path, start_per_increment
 from fleetgauge.streaming.windows import deduplicate
 from fleetgauge.workspace import new_folder
 
@@ -55,19 +55,18 @@ def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_late_routing(readings: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
-    """Append the readings on time to ``<output>/main``, and all others with their class to ``<output>/side``."""
+    """Append each reading, with its ``punctuality``, to ``route=main`` or ``route=side`` under ``<output>/rows``."""
+    route = F.when(is_on_time(), "main").otherwise("side")
+    routed = readings.withColumns({"punctuality": punctuality(), "route": route})
 
-    def route(batch: DataFrame, increment: int) -> None:
-        on_time = F.col("punctuality") == "on_time"
-        append_increment(batch.where(on_time).drop("punctuality"), f"{output}/main", increment)
-        append_increment(batch.where(~on_time), f"{output}/side", increment)
+    def store(batch: DataFrame, increment: int) -> None:
+        append_increment(batch, rows_path(output), increment, partition_by=["route"])
 
-    return start_per_increment(readings.withColumn("punctuality", punctuality()), route, output, every)
+    return start_per_increment(routed, store, output, every)
 
 
 def routing_report(spark: SparkSession, output: str) -> DataFrame:
-    main = read_stored(spark, f"{output}/main", schemas.READINGS).withColumn("punctuality", F.lit("on_time"))
-    routed = main.unionByName(read_stored(spark, f"{output}/side", main.schema))
+    routed = read_stored(spark, rows_path(output), f"{schemas.READINGS.toDDL()}, punctuality string")
     kind, delay = F.col("punctuality"), seconds_between(F.col("event_ts"), F.col("received_ts"))
     return routed.groupBy(hour_start(F.col("received_ts")).alias("received_hour")).agg(
         *(F.count_if(kind == name).alias(f"n_{name}") for name in ("on_time", "late", "future", "no_time")),
@@ -93,7 +92,8 @@ def start_raw_archive(records: DataFrame, output: str, every: timedelta | None =
 
     def archive(batch: DataFrame, increment: int) -> None:
         append_increment(batch, f"{output}/archive", increment)
-        ranges = batch.groupBy("msg_partition").agg(
+        stored = read_stored(batch.sparkSession, increment_path(f"{output}/archive", increment), schemas.MESSAGES)
+        ranges = stored.groupBy("msg_partition").agg(
             F.count("*").alias("n_records"),
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),

@@ -7,11 +7,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.readings import has_sensor, is_from_future, is_late, plain_status, real_temperature
+from fleetgauge.functions.readings import (
+    has_sensor,
+    is_from_future,
+    is_late,
+    nominal_interval,
+    plain_status,
+    real_temperature,
+)
 from fleetgauge.functions.times import HOUR, from_epoch, hour_number, seconds_between, time_literal
 from fleetgauge.operators import timeline
 from fleetgauge.operators.distributions import exact_quantiles
-from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.profiling import rule_failures
 from fleetgauge.operators.series import greatest
 from fleetgauge.plans.fleet import Fleet, sensor_series
@@ -26,13 +32,8 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time since each sensor's previous reading, ``overdue`` where it exceeds twice the nominal interval."""
     fleet = Fleet(spark, data_dir)
     gaps = timeline.gaps(sensor_series(fleet.readings.select("reading_id", "sensor_id", "event_ts").dropna()))
-    overdue = F.col("gap_seconds") > 2.0 * F.col("interval_s")
-    return lookup(gaps, nominal_intervals(fleet), ["sensor_id"]).select(*gaps.columns, overdue.alias("overdue"))
-
-
-def nominal_intervals(fleet: Fleet) -> DataFrame:
-    """The ``interval_s`` of the sensors that have a usable one."""
-    return fleet.sensors("interval_s").where(F.col("interval_s") > 0)
+    overdue = F.col("gap_seconds") > 2 * nominal_interval()
+    return fleet.with_sensor(gaps, "interval_s").select(*gaps.columns, overdue.alias("overdue"))
 
 
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +76,16 @@ def sensor_health_scorecard(
         where=has_sensor(),
     )
     per_sensor = (
-        lookup(rows, nominal_intervals(fleet), ["sensor_id"])
+        fleet.with_sensor(rows, "interval_s")
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("n"),
             F.max("received_ts").alias("last_received_ts"),
             *((F.count_if(name) / F.count("*")).alias(f"{name}_fraction") for name in faults),
-            F.count_distinct(F.floor(F.col("second") / F.col("interval_s"))).alias("filled_slots"),
+            F.count_distinct(F.floor(F.col("second") / nominal_interval())).alias("filled_slots"),
         )
     )
-    slots = F.when(F.col("interval_s") > 0, F.ceil(length.total_seconds() / F.col("interval_s")))
+    slots = F.ceil(length.total_seconds() / nominal_interval())
     return (
         fleet.sensors("interval_s")
         .join(per_sensor, "sensor_id", "left")

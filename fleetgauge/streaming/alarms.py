@@ -7,13 +7,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.times import time_literal
 from fleetgauge.operators.cleaning import last_per_key
 from fleetgauge.operators.series import Series
 from fleetgauge.sinks.results import increment_path, read_stored, store_result
 from fleetgauge.sources.files import write_files
-from fleetgauge.streaming.runner import rows_path
+from fleetgauge.streaming.runner import cached, rows_path, start_per_increment
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,17 @@ class Alarm:
         compared = series.nearby(lambda window: {"_was": F.lag("transition", default="cleared").over(window)}, before=1)
         return compared.to_frame().where(F.col("transition") != F.col("_was")).drop("_was")
 
-    def advance(self, batch: DataFrame, increment: int, delay: timedelta, output: str) -> None:
-        """Append the transitions that an increment of a stream settles: those before the horizon.
+    def start(self, rows: DataFrame, delay: timedelta, output: str, every: timedelta | None = None) -> StreamingQuery:
+        """Append each transition of a stream to ``<output>/rows`` once the newest time is over ``delay`` past it."""
+
+        def handle(batch: DataFrame, increment: int) -> None:
+            with cached(batch):
+                self._advance(batch, increment, delay, output)
+
+        return start_per_increment(rows, handle, output, every)
+
+    def _advance(self, batch: DataFrame, increment: int, delay: timedelta, output: str) -> None:
+        """Store the transitions that an increment settles. Rows from before the last horizon come too late.
 
         A state function would get all rows of a hot key in one task. Here the state is a table,
         which holds the unsettled rows and the row that raised each alarm that is on. Increments

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import MICROSECOND, epoch_micros
-from fleetgauge.operators.joins import STREAM_SALTS
 from fleetgauge.streaming.windows import with_horizon
 
+# The state of a running job is keyed by salt, so this can change only together with a new checkpoint.
+STREAM_SALTS = 16
+
 
 class TimedStream(NamedTuple):
     """A stream with the names of its id and time columns, and how far out of order its rows may come."""

@@ -3,24 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from datetime import datetime
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
-from pyspark.sql.streaming.listener import (
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-    StreamingQueryProgress,
-)
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from fleetgauge.functions.times import EPOCH, as_utc
 from fleetgauge.sources import schemas
+from fleetgauge.streaming.windows import reported_horizon
 
 log = logging.getLogger(__name__)
 
@@ -42,38 +35,32 @@ def progress_report(spark: SparkSession, runs: Iterable[StreamingQuery]) -> Data
     counts ``n_dropped_late`` where rows meet the state, so for a windowed aggregate the unit is a
     window's subtotal, which may stand for several input rows.
     """
-    increments = [progress for run in runs for progress in run.recentProgress if "addBatch" in progress.durationMs]
-    return spark.createDataFrame(pa.Table.from_pylist(list(map(_figures, increments)), to_arrow_schema(REPORT)), REPORT)
-
-
-@contextmanager
-def logged_progress(spark: SparkSession) -> Iterator[None]:
-    """Log the same figures as they come, for jobs that run longer than Spark remembers."""
-    listener = _ProgressLog()
-    spark.streams.addListener(listener)
-    try:
-        yield
-    finally:
-        spark.streams.removeListener(listener)
+    figures = [_figures(progress) for run in runs for progress in _increments(run)]
+    return spark.createDataFrame(pa.Table.from_pylist(figures, to_arrow_schema(REPORT)), REPORT)
 
 
-class _ProgressLog(StreamingQueryListener):
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        log.info("started %s", event.id)
+def await_with_log(job: StreamingQuery, poll_seconds: int = 10) -> None:
+    """Wait for a job to end, logging the same figures as they come; a long run outlasts what Spark remembers."""
+    last_logged, has_ended = -1, False
+    while not has_ended:
+        has_ended = job.awaitTermination(poll_seconds)
+        for progress in _increments(job):
+            if progress.batchId > last_logged:
+                log.info(" ".join(f"{name}={value}" for name, value in _figures(progress).items()))
+                last_logged = progress.batchId
 
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        log.info(" ".join(f"{name}={value}" for name, value in _figures(event.progress).items()))
 
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        log.info("stopped %s %s", event.id, event.exception or "")
+def _increments(run: StreamingQuery) -> list[StreamingQueryProgress]:
+    """The recent progress, without the reports of a job that found nothing to do."""
+    return [progress for progress in run.recentProgress if "addBatch" in progress.durationMs]
 
 
 def _figures(progress: StreamingQueryProgress) -> dict[str, object]:
-    watermark = as_utc(datetime.fromisoformat(progress.eventTime.get("watermark", EPOCH.isoformat())))
+    watermark = progress.eventTime.get("watermark")
     return {
         "increment": progress.batchId,
         "n_input_rows": progress.numInputRows,
-        "horizon_ts": None if watermark == EPOCH else watermark,
+        "horizon_ts": reported_horizon(watermark) if watermark else None,
         "n_state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),
         "state_bytes": sum(operator.memoryUsedBytes for operator in progress.stateOperators),
         "n_dropped_late": sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators),

@@ -42,27 +42,20 @@ def rows_path(output: str) -> str:
     return f"{output}/rows"
 
 
-def start_appending(
-    rows: DataFrame, output: str, every: timedelta | None = None, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
+def start_appending(rows: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
     """Append every row exactly once to the Parquet table ``<output>/rows``."""
-    writer = rows.writeStream.format("parquet").option("path", rows_path(output)).partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").option("path", rows_path(output))
     return _start(rows.sparkSession, writer, output, every)
 
 
 def start_per_increment(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Call ``handle`` with the cached rows and the id of each increment.
+    """Call ``handle`` with the rows and the id of each increment.
 
     After a failure the last increment comes again under the same id, so ``handle`` must be idempotent.
     """
-
-    def handle_cached(batch: DataFrame, increment: int) -> None:
-        with cached(batch):
-            handle(batch, increment)
-
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle_cached), output, every)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle), output, every)
 
 
 def start_updating(

@@ -17,13 +17,13 @@ TOPIC = "--source {data}/sensor_messages.parquet"
 
 # A command, the table under its output that holds its result, and the job that it must agree with.
 COMMANDS = [
-    ("report band_alerts --data {data}", "", "band_alerts"),
+    ("report band_alerts --data {data}", "band_alerts", "band_alerts"),
     ("clean --line-table --input {data}/logger_lines.parquet", "analysis", "batch_clean_and_analyze"),
     (f"consume {TOPIC}", "averages", "consume_and_process"),
     (f"capture {TOPIC} --option maxFilesPerTrigger=1", "readings", "capture_stream"),
     (f"analyze-range {TOPIC} --start 2025-04-02T06 --end 2025-04-03T01:00-05:00", "analysis", "topic_range_analysis"),
     (f"quarantine {TOPIC}", "readings", "valid_messages"),
-    (f"recover-trials {TOPIC}", "", "recover_trial_messages"),
+    (f"recover-trials {TOPIC}", "readings", "recover_trial_messages"),
     (f"merge-history {TOPIC} --data {{data}}", "history", "merge_topic_into_history"),
     (f"latest {TOPIC}", "latest", "stream_latest_state_upsert"),
     ("summarize --data {data} --until 2030-01-01", "summary", "incremental_daily_summary"),
@@ -76,7 +76,7 @@ def test_a_command_stores_what_its_job_returns(spark, run, data, tmp_path, comma
         (f"archive {TOPIC}", "archive", "SELECT msg_partition, msg_offset, msg_value FROM sensor_messages"),
         (
             "route --input {data}/sensor_readings.parquet",
-            "main",
+            "rows/route=main",
             f"SELECT reading_id FROM ({statement('on_time_rows')})",
         ),
         (
@@ -95,13 +95,22 @@ def test_a_command_keeps_its_table(spark, run, data, tmp_path, command, table, s
 def test_producer_consumer_and_analysis_start_alone(spark, run, data, tmp_path):
     publish = "publish --input {data}/sensor_readings.parquet --destination {tmp}/topic"
     capture = "capture --all-fields --starting latest --source {tmp}/topic --output {tmp}/captured"
-    for command in (publish, capture, publish, capture, "analyze --input {tmp}/captured --output {tmp}/analysis"):
+    for command in (publish, capture, publish, capture, "analyze --input {tmp}/captured --output {tmp}"):
         run(command)
     sent_once = "SELECT reading_id FROM sensor_readings WHERE sensor_id IS NOT NULL AND event_ts IS NOT NULL"
     assert_holds(spark.read.parquet(f"{tmp_path}/captured/readings"), data, sent_once)
     assert_holds(spark.read.parquet(f"{tmp_path}/analysis"), data, statement("publish_consume_analyze"))
 
 
+def test_a_streaming_command_logs_each_increment_with_its_real_horizon(run, data, caplog):
+    run("sessions --input {data}/sensor_readings.parquet --output {tmp}/out")
+    [(n_rows,)] = run_sql(data, "SELECT count(*) FROM sensor_readings")
+    counted = f"({statement('on_time_rows')}) WHERE sensor_id IS NOT NULL"
+    [(horizon,)] = run_sql(data, f"SELECT max(event_ts) - INTERVAL 10 MINUTE FROM {counted}")
+    assert f"increment=0 n_input_rows={n_rows} horizon_ts=None " in caplog.text
+    assert f"increment=1 n_input_rows=0 horizon_ts={horizon} " in caplog.text
+
+
 def test_scoring_uses_the_stored_baseline(spark, run, data, tmp_path):
     run("train-baseline --data {data} --until 2025-04-02 --output {tmp}/baseline")
     run(f"score {TOPIC} --baseline {{tmp}}/baseline --output {{tmp}}/scores")
@@ -109,9 +118,9 @@ def test_scoring_uses_the_stored_baseline(spark, run, data, tmp_path):
 
 
 def test_an_export_can_be_retained(spark, run, data, tmp_path):
-    run("export --data {data} --output {tmp}/store")
-    run("retain --store {tmp}/store")
-    stored = spark.read.schema(STORE).parquet(f"{tmp_path}/store")
+    run("export --data {data} --output {tmp}")
+    run("retain --store {tmp}/parquet")
+    stored = spark.read.schema(STORE).parquet(f"{tmp_path}/parquet")
     assert_holds(describe_store(stored), data, statement("compact_and_downsample"))
 
 

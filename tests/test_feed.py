@@ -72,8 +72,8 @@ def test_the_daily_summary_does_not_depend_on_its_loads_or_their_repetition(flee
 
 
 def test_retention_can_be_rerun_and_takes_in_readings_added_to_an_old_date(spark, fleet, tmp_path):
-    store = str(tmp_path / "store")
-    storage.run_export(fleet.readings, store)
+    store = str(tmp_path / "parquet")
+    storage.run_export(fleet.readings, str(tmp_path))
     once = rows_of(storage.run_retention(spark, store))
     assert_same_rows(storage.run_retention(spark, store), once)
 

@@ -7,16 +7,16 @@ from functools import partial
 import pytest
 
 from fleetgauge.operators.codec import valid_messages
-from fleetgauge.operators.joins import STREAM_SALTS
 from fleetgauge.plans.fleet import Fleet
 from fleetgauge.plans.live import alerts, statistics, tables
 from fleetgauge.plans.statements import statement
 from fleetgauge.sinks.results import read_stored
 from fleetgauge.sources import schemas
 from fleetgauge.sources.topics import FolderTopic
+from fleetgauge.streaming.joins import STREAM_SALTS
 from fleetgauge.streaming.replay import replay
 from fleetgauge.streaming.runner import rows_path, start_appending, start_updating
-from tests.building import Feed, at, forget_last_commit, frame, message, payload, reading
+from tests.building import Feed, at, forget_last_commit, message, payload, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -59,8 +59,9 @@ def test_a_session_bridges_exactly_its_gap_and_closes_to_the_microsecond(feed, o
     assert appended(sessions, output) == ([(1, at(0, micros=7), at(180, micros=7), 2)], 1)
 
 
-def test_a_silence_is_reported_once_the_horizon_is_past_it_and_survives_a_restart(spark, feed, output):
-    silences = alerts.silences(feed.stream, frame(spark, [(1, 60)], "sensor_id bigint, interval_s int"))
+def test_a_silence_is_reported_once_the_horizon_is_past_it_and_survives_a_restart(spark, tmp_path, feed, output):
+    fleet = Fleet(spark, write_tables(tmp_path / "tables", sensors=[{"sensor_id": 1, "interval_s": 60}]))
+    silences = alerts.silences(feed.stream, fleet)
     feed.add(reading(1, 1, at()), reading(2, 1, at(3)), reading(3, 2, at(16)))
     assert appended(silences, output)[0] == []
     feed.add(reading(4, 2, at(16, micros=1)))
@@ -139,8 +140,8 @@ def test_routing_stores_every_row_once(spark, feed, output):
     tables.start_late_routing(feed.stream, str(output)).awaitTermination()
     forget_last_commit(output)
     tables.start_late_routing(feed.stream, str(output)).awaitTermination()
-    assert_same_rows(spark.read.parquet(str(output / "main")).select("reading_id"), [(0,), (10,)])
-    side = spark.read.parquet(str(output / "side")).select("reading_id", "punctuality")
+    assert_same_rows(spark.read.parquet(str(output / "rows/route=main")).select("reading_id"), [(0,), (10,)])
+    side = spark.read.parquet(str(output / "rows/route=side")).select("reading_id", "punctuality")
     assert_same_rows(side, [(11, "late"), (-1, "future"), (99, "no_time")])
 
 

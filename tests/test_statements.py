@@ -19,8 +19,8 @@ ADAPTIVE = """
     alert_episodes apply_calibration arrival_disorder_report describe_numeric despike_readings distribution_drift
     flatline_runs forward_fill humidity_imputation iqr_outliers logger_backfill peer_drift quality_report
     rank_correlation reading_gaps resample_interpolate rolling_stats running_rainfall site_daily_report
-    site_quantiles stream_alarm_transitions stream_silence_alerts stream_sliding_stats time_weighted_daily_mean
-    topic_partition_audit valid_range_filter zscore_outliers
+    site_quantiles stream_alarm_transitions stream_anomaly_scoring stream_silence_alerts stream_sliding_stats
+    time_weighted_daily_mean topic_partition_audit valid_range_filter zscore_outliers
 """.split()
 
 CASES = [
