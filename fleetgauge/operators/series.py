@@ -9,26 +9,13 @@ is oversized there are no cuts, and the plan is that of a plain window.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from fleetgauge.session import parallelism, slice_rows
-from fleetgauge.sources.files import FORMAT_OPTIONS
-
-# These bound the sample that places the cuts, and with it everything that a Series broadcasts.
-MAX_SLICES = 20_000
-SAMPLES_PER_SLICE = 20
-
-# Slices are hashed to tasks, so there have to be many more of them than tasks for an even load.
-SLICES_PER_TASK = 16
-
-_SLICE = "_slice"
-_IS_CUT = "_is_cut"
+from fleetgauge.operators.slicing import IS_CUT, SLICE, Cuts
 
 
 @dataclass(frozen=True)
@@ -49,15 +36,6 @@ def greatest(value: Column) -> Fold:
     return Fold(value, F.max, F.max(value), F.greatest)
 
 
-@dataclass(frozen=True)
-class _Cut:
-    """A slice begins at ``sampled[index]``, among the ordered positions (as JSON) sampled from its key."""
-
-    key_hash: int
-    sampled: Sequence[str]
-    index: int
-
-
 @dataclass(frozen=True)
 class Series:
     """Rows with a total order within each key. Methods add columns; :meth:`to_frame` ends the chain."""
@@ -65,7 +43,7 @@ class Series:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Sequence[_Cut]
+    cuts: Cuts
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Series:
@@ -75,11 +53,11 @@ class Series:
         the same keys and order values, such as those before a deduplication. Only :meth:`nearby`
         depends on ``like`` having none that ``rows`` lack.
         """
-        series = cls(rows, tuple(keys), tuple(order), _sample_cuts(rows if like is None else like, keys, order))
-        return series._with_slices() if series.cuts else series
+        cuts = Cuts(rows if like is None else like, keys, order)
+        return cls(cuts.number(rows) if cuts else rows, tuple(keys), tuple(order), cuts)
 
     def to_frame(self) -> DataFrame:
-        return self.rows.drop(_SLICE, _IS_CUT)
+        return self.rows.drop(SLICE, IS_CUT)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
@@ -90,22 +68,13 @@ class Series:
         return Fold(value, lambda values: F.last(values, ignorenulls=True), last_of_slice, F.coalesce)
 
     def nearby(self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0) -> Series:
-        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
-
-        Every sampled position is a row. So a slice sees enough if it borrows all rows up to that
-        many samples beyond its ends.
-        """
-        if max(before, after) > SAMPLES_PER_SLICE:
-            raise ValueError(f"a frame can reach at most {SAMPLES_PER_SLICE} rows")
-        added = columns(self._per_slice().orderBy(*self.order))
+        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead."""
+        added = dict(columns(self._per_slice().orderBy(*self.order)))
         if not self.cuts:
             return self.with_columns(added)
-
-        own, position = F.col(_SLICE), self._position()
-        first = F.when(position < F.get(self._positions(self.cuts, after), own - 1), own - 1).otherwise(own)
-        last = F.when(position >= F.get(self._positions(self.cuts, -before), own), own + 1).otherwise(own)
-        copies = self.rows.withColumn("_own", own).withColumn(_SLICE, F.explode(F.sequence(first, last)))
-        return replace(self, rows=copies.withColumns(dict(added)).where(own == F.col("_own")).drop("_own"))
+        copies = self.rows.withColumn("_own", F.col(SLICE))
+        copies = copies.withColumn(SLICE, F.explode(self.cuts.slices_in_reach(before, after)))
+        return replace(self, rows=copies.withColumns(added).where(F.col(SLICE) == F.col("_own")).drop("_own"))
 
     def running(self, folds: Mapping[str, Fold], restart: Sequence[str] = ()) -> Series:
         """Add each fold over the key's rows up to and including this one.
@@ -130,68 +99,19 @@ class Series:
         return replace(self, rows=rows)
 
     def _per_slice(self, restart: Sequence[str] = ()) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([_IS_CUT, _SLICE] if self.cuts else []), *restart)
-
-    def _position(self) -> Column:
-        """Where a row of a cut key stands in the whole order; null for all other rows."""
-        return F.when(F.col(_IS_CUT), F.struct(*self.keys, *self.order))
-
-    def _positions(self, cuts: Sequence[_Cut], shift: int = 0) -> Column:
-        """A constant array of the positions that lie ``shift`` samples from each of ``cuts``."""
-        array_type = ArrayType(self.rows.select(*self.keys, *self.order).schema)
-        positions = ",".join(cut.sampled[cut.index + shift] for cut in cuts)
-        return F.from_json(F.lit(f"[{positions}]"), array_type, FORMAT_OPTIONS["json"])
-
-    def _with_slices(self) -> Series:
-        """Number the rows of cut keys by the cuts at or before them, one bit for each step of a binary search."""
-        is_cut = _key_hash(self.keys).isin({cut.key_hash for cut in self.cuts})
-        rows = self.rows.withColumns({_IS_CUT: is_cut, _SLICE: F.lit(0)}).withColumn("_position", self._position())
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            middles = self._positions(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            is_past = F.col("_position") >= F.get(middles, F.col(_SLICE))
-            rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(is_past, 1).otherwise(0))
-        return replace(self, rows=rows.drop("_position"))
+        return Window.partitionBy(*self.keys, *([IS_CUT, SLICE] if self.cuts else []), *restart)
 
     def _with_carried(
         self, rows: DataFrame, folds: Mapping[str, Fold], restart: Sequence[str], last_slice: int
     ) -> DataFrame:
         """Add ``_carried``: the folds over the key's slices up to ``last_slice``, counted from the row's own."""
         group = [*self.keys, *restart]
-        slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, last_slice)
-        subtotals = self.rows.where(_IS_CUT).groupBy(*group, _SLICE)
+        slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, last_slice)
+        subtotals = self.rows.where(IS_CUT).groupBy(*group, SLICE)
         subtotals = subtotals.agg(*(fold.subtotal.alias(name) for name, fold in folds.items()))
         folded = F.struct(*(fold.aggregate(F.col(name)).over(slices).alias(name) for name, fold in folds.items()))
         carried = subtotals.select(
-            F.struct(*group, _SLICE).alias("_target"), F.when(F.count("*").over(slices) > 0, folded).alias("_carried")
+            F.struct(*group, SLICE).alias("_target"), F.when(F.count("*").over(slices) > 0, folded).alias("_carried")
         ).where(F.col("_carried").isNotNull())
         # One row for each slice of a cut key, so no more than twice MAX_SLICES.
-        return rows.join(F.broadcast(carried), F.struct(*group, _SLICE) == F.col("_target"), "left").drop("_target")
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.struct(*keys))
-
-
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Cut]:
-    """The cuts, in order, that divide every oversized key into slices of about equal size."""
-    spark = rows.sparkSession
-    n_rows = rows.count()
-    n_slices = min(n_rows // slice_rows(spark), SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
-    if n_slices < 2:
-        return []
-    sample_size = SAMPLES_PER_SLICE * n_slices
-    key, position = (F.to_json(F.struct(*names), FORMAT_OPTIONS["json"]) for names in (keys, [*keys, *order]))
-    sample = (
-        rows.select(*keys, *order)
-        .sample(fraction=min(1.0, sample_size / n_rows), seed=0)
-        .orderBy(*keys, *order)
-        .limit(2 * sample_size)
-        .select(_key_hash(keys), key, position)
-        .collect()
-    )
-    cuts = []
-    for (key_hash, _), found in itertools.groupby(sample, key=lambda row: row[:2]):
-        sampled = list(dict.fromkeys(row[2] for row in found))
-        starts = range(SAMPLES_PER_SLICE, len(sampled) - SAMPLES_PER_SLICE, SAMPLES_PER_SLICE)
-        cuts += [_Cut(key_hash, sampled, index) for index in starts]
-    return cuts
+        return rows.join(F.broadcast(carried), F.struct(*group, SLICE) == F.col("_target"), "left").drop("_target")

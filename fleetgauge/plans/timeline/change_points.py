@@ -11,12 +11,14 @@ from fleetgauge.functions.numbers import weighted_mean
 from fleetgauge.functions.times import HOUR, from_epoch
 from fleetgauge.plans.fleet import Fleet
 
-# An hour is judged by a whole day on either side, which cancels the daily cycle.
+# An hour is seen against a whole day on either side, which cancels the daily cycle.
 SIDE_HOURS = 24
 MIN_SIDE_HOURS = 12
 
-# A change of level happens within a few hours, unlike one of weather, and stands out from the noise.
+# Across a longer gap, the daily cycle itself would look like a step or like noise.
 MAX_STEP_HOURS = 4
+
+# A change of level is sudden, unlike one of weather, and stands out from the noise.
 MIN_STEP_DEGREES = 3.0
 MIN_STEP_NOISES = 8.0
 
@@ -63,12 +65,12 @@ def _with_signals(hours: DataFrame) -> DataFrame:
     own = F.col("temperature")
     usual = F.avg(own).over(Window.partitionBy("sensor_id", F.pmod("hour", F.lit(24))))
     hours = hours.repartition("sensor_id").withColumn("departure", own - usual)
-    hours = hours.withColumns({"earlier": F.lag(own).over(_in_order()), "later": F.lead(own).over(_in_order())})
-
-    between = (F.col("earlier") + F.col("later")) / 2
+    earlier, later = F.lag(own).over(_in_order()), F.lead(own).over(_in_order())
+    since, until = _change("hour", -1, 0), _change("hour", 0, 1)
+    jitter = F.when((since == until) & (since + until <= MAX_STEP_HOURS), F.abs(own - (earlier + later) / 2))
     # A spike is far outside both its neighbours; the hours of a step are not.
-    is_spike = F.greatest(own - F.greatest("earlier", "later"), F.least("earlier", "later") - own) > MIN_STEP_DEGREES
-    hours = hours.withColumns({"despiked": F.when(is_spike, between).otherwise(own), "jitter": F.abs(own - between)})
+    is_spike = F.greatest(own - F.greatest(earlier, later), F.least(earlier, later) - own) > MIN_STEP_DEGREES
+    hours = hours.withColumns({"despiked": F.when(~is_spike, own), "jitter": jitter})
     # Noise is averaged in logarithms, which one spike can't dominate.
     hours = hours.withColumn("log_jitter", F.log(F.col("jitter") + NOISE_FLOOR_DEGREES))
 
@@ -82,19 +84,16 @@ def _with_signals(hours: DataFrame) -> DataFrame:
 def _level_score() -> Column:
     """A step that is sudden and still shows over a whole day, as a multiple of the least that counts."""
 
-    def change(name: str, last: int) -> Column:
-        return F.lead(name, last).over(_in_order()) - F.lead(name, last - 2).over(_in_order())
-
     def slope(last: int) -> Column:
-        return change("despiked", last) / change("hour", last)
+        elapsed = _change("hour", last - 2, last)
+        return F.when(elapsed <= MAX_STEP_HOURS, _change("despiked", last - 2, last) / elapsed)
 
-    elapsed = change("hour", 0)
-    sudden = (slope(0) - (slope(-2) + slope(2)) / 2) * elapsed
+    sudden = (slope(0) - (slope(-2) + slope(2)) / 2) * _change("hour", -2, 0)
     noise = F.exp(F.greatest("log_noise_before", "log_noise_after"))
     least_step = F.greatest(F.lit(MIN_STEP_DEGREES), MIN_STEP_NOISES * noise)
     lasting = F.col("level_after") - F.col("level_before")
-    counts = (F.abs(lasting) >= least_step / 2) & (elapsed <= MAX_STEP_HOURS)
-    return F.coalesce(F.when(counts, sudden * F.signum(lasting) / least_step), F.lit(0.0))
+    score = F.when(F.abs(lasting) >= least_step / 2, sudden * F.signum(lasting) / least_step)
+    return F.coalesce(score, F.lit(0.0))
 
 
 def _noise_score() -> Column:
@@ -102,6 +101,11 @@ def _noise_score() -> Column:
     return F.abs(F.col("log_noise_after") - F.col("log_noise_before")) / math.log(MIN_NOISE_FACTOR)
 
 
+def _change(column: str, first: int, last: int) -> Column:
+    """How much ``column`` grows between two measured hours, counted from this one."""
+    return F.lead(column, last).over(_in_order()) - F.lead(column, first).over(_in_order())
+
+
 def _in_order() -> WindowSpec:
     return Window.partitionBy("sensor_id").orderBy("hour")
 

@@ -199,7 +199,7 @@ def test_the_forecast_beats_the_plain_mean_and_cannot_see_the_future(spark, tabl
     assert_same_rows(per_sensor.temperature_forecast(spark, write_tables(tmp_path, sensor_readings=known)), rows)
 
 
-def test_planted_changes_are_found_and_weather_and_spikes_are_not(spark, tmp_path):
+def test_planted_changes_are_found_and_weather_spikes_and_gaps_are_not(spark, tmp_path):
     random, change = Random(5), 130
 
     def sound(hour):
@@ -216,10 +216,12 @@ def test_planted_changes_are_found_and_weather_and_spikes_are_not(spark, tmp_pat
         for sensor, behaviour in behaviours.items()
         for hour in range(240)
     ]
+    with_gaps = [hour for hour in range(240) if not (hour > change and math.sin(hour / 3) > 0.3)]
+    rows += [reading(9000 + hour, 9, at(60 * hour), temperature=sound(hour)) for hour in with_gaps]
     rows += [reading(1, 5, at()), reading(2, 5, None), reading(3, 6, at(), temperature=math.nan)]
     segments = change_point_segments(spark, write_tables(tmp_path, sensor_readings=rows)).collect()
 
     changes = sorted((row.sensor_id, row.cause, row.start_ts) for row in segments if row.segment_no > 1)
     assert [found[:2] for found in changes] == [(2, "level"), (3, "noise"), (4, "noise")]
     assert all(at(60 * (change - 4)) <= start <= at(60 * (change + 4)) for *_, start in changes)
-    assert sum(row.n for row in segments) == 4 * 240 + 1
+    assert sum(row.n for row in segments) == 4 * 240 + len(with_gaps) + 1

@@ -9,6 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.series import Series, greatest, total
+from fleetgauge.operators.slicing import IS_CUT, SAMPLES_PER_SLICE, SLICE
+from fleetgauge.session import configured
 from tests.building import frame
 from tests.comparing import assert_same_rows
 
@@ -19,11 +21,12 @@ def in_order(*restart):
 
 @pytest.fixture(params=["hot", None])
 def rows(spark, request):
-    """Half the rows share a key, half of those a single time, and many values are null."""
+    """Two keys hold most rows, half of all rows share a single time, and some times and many values are null."""
     random = Random(1)
-    keys = [request.param] * 5 + ["a", "b", "", "é", "zz"]
+    keys = [request.param] * 5 + ["a", "a", "a", "", "é"]
+    times = [*[50] * 100, *[None] * 20, *range(80)]
     made = [
-        (random.choice(keys), random.choice([50, random.randrange(100)]), row, random.choice([None, None, row - 300]))
+        (random.choice(keys), random.choice(times), row, random.choice([None, None, row - 300]))
         for row in range(800)
     ]
     return frame(spark, made, "key string, time int, id bigint, value bigint")
@@ -39,7 +42,7 @@ def neighbours(window):
 
 def test_a_hot_key_is_cut_even_within_one_time(rows, as_if_large):
     series = Series.of(rows, ["key"], ["time", "id"])
-    largest_slice = series.rows.groupBy("key", "_slice").count().agg(F.max("count")).first()[0]
+    largest_slice = series.rows.groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
     assert largest_slice < rows.count() / 4
 
 
@@ -63,7 +66,8 @@ def test_neighbours_are_found_when_the_sample_comes_from_rows_with_many_copies(r
 def test_the_overlap_is_wide_enough_when_every_row_is_sampled(rows, as_if_large):
     few = rows.where(F.col("id") < 300)
     series = Series.of(few, ["key"], ["time", "id"])
-    assert len(series.cuts[0].sampled) == few.groupBy("key").count().agg(F.max("count")).first()[0]
+    slice_sizes = [row["count"] for row in series.rows.where(IS_CUT).groupBy("key", SLICE).count().collect()]
+    assert min(slice_sizes) == SAMPLES_PER_SLICE
     assert_same_rows(series.nearby(neighbours, before=3, after=2).to_frame(), few.withColumns(neighbours(in_order())))
 
 
@@ -85,6 +89,16 @@ def test_folds_are_carried_across_cuts(rows, as_if_large):
     assert_same_rows(sliced.to_frame(), rows.withColumns(plain))
 
 
+def test_thousands_of_cuts_are_planned_and_found(spark, as_if_large):
+    rows = spark.range(60_000).select("id", F.lit(1).alias("key"), F.floor(F.col("id") / 1000).alias("time"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        series = Series.of(rows, ["key"], ["time", "id"])
+    assert len(series.cuts) > 2000
+    steps = series.nearby(lambda window: {"step": F.col("id") - F.lag("id", default=0).over(window)}, before=1)
+    walked = steps.running({"walked": total(F.col("step"))}).to_frame()
+    assert walked.where(F.col("walked") == F.col("id")).count() == 60_000
+
+
 def test_a_whole_table_can_be_one_series(rows, as_if_large):
     series = Series.of(rows, [], ["id"]).running({"n": total(F.lit(1))})
     assert series.cuts
