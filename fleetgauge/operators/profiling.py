@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FractionalType, IntegralType, StructField, TimestampNTZType
 
 from fleetgauge.functions.numbers import finite, is_finite
+from fleetgauge.operators.cleaning import time_features
 from fleetgauge.operators.reshaping import with_empty_cells
 from fleetgauge.sources.files import FORMAT_OPTIONS
 
@@ -74,6 +75,12 @@ def cross_tab(rows: DataFrame, row: str, column: str, values: Sequence[str], wei
     return rows.groupBy(row).agg(*cells, F.sum(size).alias("n_total"))
 
 
+def weekly_profile(rows: DataFrame, time: str, aggregates: Sequence[Column] = ()) -> DataFrame:
+    """``n`` and ``aggregates`` for each ``weekday`` (1 is Sunday) and ``event_hour``, empty ones included."""
+    cells = time_features(rows, time).groupBy("weekday", "event_hour").agg(F.count("*").alias("n"), *aggregates)
+    return with_empty_cells(cells, {"weekday": range(1, 8), "event_hour": range(24)}, ["n"])
+
+
 def duplicate_groups(rows: DataFrame, content: Sequence[str], row_id: str) -> DataFrame:
     """Each ``content`` that occurs more than once, with ``first_id``, ``copies``, ``n_ids`` and ``content_hash``."""
     groups = rows.groupBy(*content).agg(

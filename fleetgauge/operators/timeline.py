@@ -26,6 +26,19 @@ def gaps(series: Series) -> DataFrame:
     return rows.withColumn("gap_seconds", seconds_between(F.col("_previous"), time)).drop("_previous")
 
 
+def missing_steps(members: DataFrame, seen: DataFrame, calendar: DataFrame, key: str, step: str) -> DataFrame:
+    """Each row of ``members`` with every ``step`` of ``calendar`` at which ``seen`` has no row of its ``key``.
+
+    Each key's set of steps is taken from the calendar's. Time bounds both sets, however many rows
+    there are, and only the steps that are really missing ever become rows.
+    """
+    all_steps = calendar.agg(F.collect_set(step)).scalar()
+    own_steps = seen.select(key, step).dropna().distinct().groupBy(key).agg(F.collect_list(step).alias("_seen"))
+    missing = F.array_except(all_steps, F.coalesce("_seen", F.array()))
+    with_missing = members.join(own_steps, key, "left").withColumn("_missing", missing)
+    return with_missing.select(*members.columns, F.explode("_missing").alias(step))
+
+
 def forward_fill(series: Series, column: str, limit: timedelta) -> DataFrame:
     """Fill nulls with the last value measured at most ``limit`` earlier.
 

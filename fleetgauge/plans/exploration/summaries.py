@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import finite, sample_deviation
 from fleetgauge.functions.readings import has_real_temperature, real_humidity, real_temperature, temperature_stats
 from fleetgauge.functions.times import HOUR, hour_start, local_time
-from fleetgauge.operators.cleaning import time_features
 from fleetgauge.operators.joins import lookup
-from fleetgauge.operators.profiling import top_per_group
-from fleetgauge.operators.reshaping import with_empty_cells
+from fleetgauge.operators.profiling import top_per_group, weekly_profile
 from fleetgauge.plans.cleaning.repairs import calibrate
 from fleetgauge.plans.cleaning.rows import first_received
 from fleetgauge.plans.fleet import Fleet
@@ -56,12 +54,7 @@ def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly rhythm of the feed: readings and mean values for each of the 168 hours of the week."""
     rows = Fleet(spark, data_dir).unique_readings("event_ts", "temperature", "humidity")
-    cells = (
-        time_features(rows, "event_ts")
-        .groupBy("weekday", "event_hour")
-        .agg(F.count("*").alias("n"), *temperature_stats("avg"), F.avg(real_humidity()).alias("avg_humidity"))
-    )
-    return with_empty_cells(cells, {"weekday": range(1, 8), "event_hour": range(24)}, ["n"])
+    return weekly_profile(rows, "event_ts", [*temperature_stats("avg"), F.avg(real_humidity()).alias("avg_humidity")])
 
 
 def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

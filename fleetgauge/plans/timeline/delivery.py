@@ -37,23 +37,15 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which the feed was running and an installed sensor measured nothing.
-
-    Each sensor's set of hours is taken from the feed's. Both sets are bounded by the calendar, and
-    only the hours that are really missing ever become rows.
-    """
+    """The hours in which the feed was running and an installed sensor measured nothing."""
     fleet = Fleet(spark, data_dir)
-    running = fleet.readings.agg(F.collect_set(hour_number(F.col("received_ts")))).scalar()
-    sensor_hours = fleet.readings.select("sensor_id", hour_number(F.col("event_ts")).alias("hour")).dropna().distinct()
-    measured = sensor_hours.groupBy("sensor_id").agg(F.collect_list("hour").alias("measured"))
-    missing = F.array_except(running, F.coalesce("measured", F.array()))
+    running = fleet.readings.select(hour_number(F.col("received_ts")).alias("hour"))
+    measured = fleet.readings.select("sensor_id", hour_number(F.col("event_ts")).alias("hour"))
     return (
-        fleet.sensors("installed_on")
-        .join(measured, "sensor_id", "left")
-        .withColumn("missing", missing)
-        .withColumn("hour", F.explode("missing"))
-        .where(F.col("installed_on").isNull() | (F.col("hour") >= F.unix_date("installed_on").cast("bigint") * 24))
-        .select("sensor_id", from_epoch(F.col("hour"), HOUR).alias("hour_start"))
+        timeline.missing_steps(fleet.sensors("installed_on"), measured, running, "sensor_id", "hour")
+        .withColumn("hour_start", from_epoch(F.col("hour"), HOUR))
+        .where(F.isnull("installed_on") | (F.to_date("hour_start") >= F.col("installed_on")))
+        .select("sensor_id", "hour_start")
     )
 
 

@@ -133,12 +133,12 @@ class FolderTopic:
         return {"recursiveFileLookup": "true", **self.options}
 
     def _next_offset(self, spark: SparkSession, folder: Folder) -> int:
+        """An offset past all so far. Only the newest delivery is read, or all files where there is none."""
         if not folder.names():
             return 0
-        deliveries = self._deliveries(folder)
-        newest = folder / deliveries[-1] if deliveries else folder
-        first = int(deliveries[-1].partition("-")[0]) if deliveries else 0
-        last = FolderTopic(newest.path).read(spark).agg(F.max("msg_offset")).first()[0]
+        newest = max(self._deliveries(folder), default="")
+        first = int(newest.partition("-")[0] or 0)
+        last = FolderTopic((folder / newest).path).read(spark).agg(F.max("msg_offset")).first()[0]
         return (first if last is None else last) + 1
 
     @staticmethod

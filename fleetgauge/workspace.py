@@ -35,7 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    # Columns of its own let the result be joined back to the rows that it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize_step(rows: DataFrame) -> DataFrame:
