@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetgauge.filesystem import Folder
 from fleetgauge.plans import catalog
 from fleetgauge.plans.feed import batch, consumer, flow, history, landing, messages, producer, storage
 from fleetgauge.plans.fleet import Fleet
@@ -124,7 +125,8 @@ def capture(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("--input", "--output")
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Summarize by date and status what 'capture --all-fields' has stored."""
-    flow.run_status_analysis(consumer.read_captured(spark, args.input, schemas.READINGS), args.output)
+    captured = consumer.read_captured(spark, _existing(spark, args.input), schemas.READINGS)
+    flow.run_status_analysis(captured, args.output)
 
 
 @_command(*_TOPIC_RANGE)
@@ -166,7 +168,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 @_command("--store", "--raw-dates")
 def retain(spark: SparkSession, args: Namespace) -> None:
     """Compact a store's latest dates and replace its older readings by hourly totals."""
-    storage.run_retention(spark, args.store, args.raw_dates)
+    storage.run_retention(spark, _existing(spark, args.store), args.raw_dates)
 
 
 @_command("--input", "--output", "--every")
@@ -294,6 +296,12 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _existing(spark: SparkSession, path: str) -> str:
+    if not Folder(spark, path).exists():
+        raise SystemExit(f"{path} does not exist")
+    return path
+
+
 def _topic(location: str, name: str, args: Namespace) -> Topic:
     return open_topic(location, name, dict(option.split("=", 1) for option in args.option))
 

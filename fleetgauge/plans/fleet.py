@@ -12,7 +12,7 @@ from fleetgauge.functions.readings import has_real_temperature, has_sensor_and_t
 from fleetgauge.functions.times import hour_number, known_zone, time_literal
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.series import Series
-from fleetgauge.sources.files import read_table, spread
+from fleetgauge.sources.files import read_table
 from fleetgauge.streaming.replay import Recording
 
 # The order of a sensor's readings.
@@ -42,7 +42,7 @@ class Fleet:
 
     def sent_messages(self) -> Recording:
         """The retained log, to be replayed in the order of sending."""
-        return Recording(spread(self.messages), "msg_ts")
+        return Recording(self.messages, "msg_ts")
 
     def sensors(self, *columns: str | Column) -> DataFrame:
         return self.table("sensors").select("sensor_id", *columns)

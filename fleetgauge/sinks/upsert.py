@@ -37,8 +37,10 @@ class UpsertTable:
         return self._applied.names()
 
     def initialize(self, rows: DataFrame) -> None:
-        """Fill the table unless that has been done. There is nothing to lose yet, so the rows skip the journal."""
+        """Make the table ready to be read: finish a stopped change, or fill a new table with ``rows``."""
+        self._finish_stopped_change()
         if not self._applied.exists():
+            # There is nothing to lose yet, so these rows skip the journal.
             replace_partitions(in_few_files(rows, self._partition_by), self._path, self._partition_by)
             self._applied.create()
 

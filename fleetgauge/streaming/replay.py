@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge.filesystem import Folder
 from fleetgauge.functions.times import EPOCH, time_literal
 from fleetgauge.sinks.results import read_stored
-from fleetgauge.sources.files import stream_files
+from fleetgauge.sources.files import spread, stream_files
 from fleetgauge.streaming.runner import rows_path, start_appending, start_updating, starting_with
 from fleetgauge.workspace import new_folder, shared_folder
 
@@ -100,7 +100,7 @@ class _Inbox:
     def __init__(self, recording: Recording, periods: int, folder: Folder):
         table = recording.table
         self._waiting, self._arrived = folder / "waiting", folder / "arrived"
-        numbered = table.withColumn("_period", recording.period_number(periods))
+        numbered = spread(table).withColumn("_period", recording.period_number(periods))
         numbered.write.partitionBy("_period").parquet(self._waiting.path)
         self._arrived.create()
         self.stream = stream_files(table.sparkSession, self._arrived.path, table.schema)

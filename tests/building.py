@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetgauge.session import SLICE_ROWS_SETTING
+from fleetgauge.sinks.results import partitions_of
 from fleetgauge.sources import schemas
 from fleetgauge.sources.files import stream_files
 
@@ -85,3 +89,17 @@ def forget_last_commit(output: Path) -> None:
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
+
+
+@contextmanager
+def stopped_while_replacing() -> Iterator[None]:
+    """Stop an upsert at the worst moment: the old rows of its partitions are gone and the new not yet there."""
+
+    def lose_rows_and_stop(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+        for folder in partitions_of(rows, *partition_by):
+            for file in Path(path, folder).glob("*"):
+                file.unlink()
+        raise InterruptedError
+
+    with patch("fleetgauge.sinks.upsert.replace_partitions", lose_rows_and_stop), pytest.raises(InterruptedError):
+        yield

@@ -136,6 +136,12 @@ def test_raw_csv_files_are_cleaned_and_ingested_like_the_table_of_their_lines(sp
     assert_holds(spark.read.parquet(f"{tmp_path}/ingest/readings"), data, loadable)
 
 
+@pytest.mark.parametrize("command", ["analyze --input {tmp}/typo --output {tmp}/out", "retain --store {tmp}/typo"])
+def test_a_missing_input_is_not_taken_for_an_empty_table(run, command):
+    with pytest.raises(SystemExit, match="typo does not exist"):
+        run(command)
+
+
 def test_the_list_names_every_job_and_an_unknown_one_is_refused(run, capsys):
     run("list")
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())

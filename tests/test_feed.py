@@ -15,7 +15,7 @@ from fleetgauge.sources import schemas
 from fleetgauge.sources.files import write_files
 from fleetgauge.sources.topics import FolderTopic
 from fleetgauge.streaming.runner import stop_when_caught_up
-from tests.building import Feed, at, forget_last_commit, frame, message, payload, reading
+from tests.building import Feed, at, forget_last_commit, frame, message, payload, reading, stopped_while_replacing
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 HEADER = "sensor_id,event_ts,temperature,humidity,note\n"
@@ -64,8 +64,26 @@ def test_merging_the_same_or_older_messages_again_changes_nothing(fleet, tmp_pat
     assert_matches_sql(merged, fleet.data_dir, statement("merge_topic_into_history"))
 
 
-def test_the_daily_summary_does_not_depend_on_its_loads_or_their_repetition(fleet, tmp_path):
+def test_a_merge_that_stopped_midway_loses_nothing(fleet, tmp_path):
+    history.run_history_merge(fleet.readings, fleet.messages.limit(0), str(tmp_path))
+    with stopped_while_replacing():
+        history.run_history_merge(fleet.readings, fleet.messages, str(tmp_path))
+    merged = history.run_history_merge(fleet.readings, fleet.messages, str(tmp_path))
+    assert_matches_sql(merged, fleet.data_dir, statement("merge_topic_into_history"))
+
+
+def test_retention_that_stopped_midway_loses_nothing(spark, fleet, tmp_path):
+    storage.run_export(fleet.readings, str(tmp_path))
+    with stopped_while_replacing():
+        storage.run_retention(spark, str(tmp_path / "parquet"))
+    dates = storage.describe_store(storage.run_retention(spark, str(tmp_path / "parquet")))
+    assert_matches_sql(dates, fleet.data_dir, statement("compact_and_downsample"))
+
+
+def test_the_daily_summary_does_not_depend_on_how_loads_are_cut_repeated_or_stopped(fleet, tmp_path):
     history.run_daily_summary(fleet.readings, [datetime(2025, 3, 30, 5), datetime(2025, 3, 31)], str(tmp_path))
+    with stopped_while_replacing():
+        history.run_daily_summary(fleet.readings, [datetime(2025, 4, 1, 9)], str(tmp_path))
     other_ends = [datetime(2025, 3, 30, 17), datetime(2025, 3, 31), datetime(2030, 1, 1)]
     summary = history.run_daily_summary(fleet.readings, other_ends, str(tmp_path))
     assert_matches_sql(summary, fleet.data_dir, statement("incremental_daily_summary"))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from unittest.mock import patch
-
 import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.sinks.upsert import UpsertTable
-from tests.building import frame
+from tests.building import frame, stopped_while_replacing
 from tests.comparing import assert_same_rows
 
 SCHEMA = "key bigint, n bigint, day int"
@@ -39,14 +37,8 @@ def test_an_upsert_replaces_the_row_of_a_null_key(spark, table):
     assert_same_rows(table.read(), [(1, 10, 1), (None, None, 1), (3, 30, 2)])
 
 
-def test_a_change_that_stopped_after_old_rows_were_gone_is_finished_by_the_next(spark, tmp_path, table):
-    def lose_a_partition_and_stop(*_):
-        for path in (tmp_path / "table" / "day=1").iterdir():
-            path.unlink()
-        raise InterruptedError
-
-    failing_copy = patch("fleetgauge.sinks.upsert.replace_partitions", lose_a_partition_and_stop)
-    with failing_copy, pytest.raises(InterruptedError):
+def test_a_change_that_stopped_after_old_rows_were_gone_is_finished_by_the_next(spark, table):
+    with stopped_while_replacing():
         add(spark, table, "second", (1, 1, 1))
     add(spark, table, "third", (1, 100, 1))
     add(spark, table, "second", (1, 1, 1))
