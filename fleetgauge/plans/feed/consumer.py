@@ -44,7 +44,8 @@ def start_consumer(
     def handle(screened: DataFrame, increment: int) -> None:
         with cached(screened):
             good, bad = split_screened(screened)
-            append_increment(bad, f"{output}/quarantine", increment)
+            # Every task finds a few bad messages, and would otherwise write a tiny file of its own.
+            append_increment(bad.hint("rebalance"), f"{output}/quarantine", increment)
             process(good, increment)
 
     return start_per_increment(screen(records, payload), handle, output, every)

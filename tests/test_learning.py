@@ -122,7 +122,7 @@ def test_profile_clusters_are_tight_stored_and_repeatable(spark, medium_tables,
     """
     days = run_sql(medium_tables, sql)
     profiles = np.array([np.subtract(means, np.mean(means)) for *_, means in days])
-    found = sorted(rows_of(structure.run_profile_clustering(Fleet(spark, medium_tables), str(tmp_path / "centres"))))
+    found = sorted(rows_of(structure.run_profile_clustering(Fleet(spark, medium_tables), str(tmp_path))))
     assert [row[:2] for row in found] == [day[:2] for day in days]
 
     clusters, distances = np.array([row[2] for row in found]), np.array([row[3] for row in found])
