@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.curriculum import count_sources, mix_curriculum
 from fleetgauge.llm.decontamination import find_leaks
 from fleetgauge.llm.language import fit_languages, identify_languages
+from fleetgauge.llm.neighbours import build_index, search, tune_ratio
+from fleetgauge.llm.ngram_model import score_texts, train_ngram_model
+from fleetgauge.llm.secret_scan import PATTERNS, TAGGED, fit_secret_tagger, scan_secrets
+from fleetgauge.llm.sentence_spans import remove_repeated_spans
 from fleetgauge.llm.simhash import near_duplicate_groups
+from fleetgauge.llm.token_counts import count_tokens, read_pieces
 from fleetgauge.llm.token_files import read_token_files, write_token_files
 from fleetgauge.llm.tokenizing import tokenizer_file
 from fleetgauge.sources.files import spread
@@ -22,6 +27,7 @@ from fleetgauge.workspace import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
 # Weights at the start and the end of training, given to the sources in turn. Their means are 1, 2 and 3.
 SCHEDULES = ((1.5, 0.5), (2.0, 2.0), (1.5, 4.5))
 
@@ -34,6 +40,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20) -> DataFrame:
+    """For each embedding whose id is divisible by ``query_step``, the ``k`` others with the largest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    index, queries = build_index(vectors), vectors.where(F.col("vec_id") % query_step == 0)
+    return search(index, queries, k, tune_ratio(index, queries, k))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which of them it is closest to."""
     marked = find_leaks(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -48,6 +61,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a trigram model of the four fifths that are not held out."""
+    docs, held_out = read_documents(spark, data_dir), _fold(5) == 1
+    model = train_ngram_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the matches of each secret pattern, a digest of their spans, and all spans with the tagger's."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_documents(spark, data_dir)
+    digest = F.sha2(listed(F.filter("secrets", lambda span: span.kind != TAGGED)), 256).alias("base_sha256")
+    return scan_secrets(docs, fit_secret_tagger(docs)).select(
+        "doc_id", *map(count_of, PATTERNS), digest, listed(F.col("secrets")).alias("spans"), count_of(TAGGED)
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the three quarters that are not held out."""
     docs = read_documents(spark, data_dir).withColumn("held_out", _fold(4) == 2)
@@ -55,6 +94,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that came earlier in the corpus, and how many sentences went."""
+    return remove_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each document, and the tokens that a unigram tokenizer makes of them."""
+    counted = count_tokens(read_documents(spark, data_dir), read_pieces(tokenizer_file(COUNTING_VOCABULARY)))
+    return counted.select("doc_id", "n_words", "n_tokens", "log_probability")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the least id in its group of near copies."""
     groups = near_duplicate_groups(read_documents(spark, data_dir), shingle_words=3, max_distance=3)
