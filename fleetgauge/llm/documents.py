@@ -74,9 +74,9 @@ def add_columns(
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
         return pa.concat_arrays(parts)
 
+    computed = rows.withColumn("_computed", compute_columns(*inputs)).drop(*schema.names)
     # Behind a generator, the function is not run a second time for a filter on its results.
-    computed = rows.withColumn("_computed", F.array(compute_columns(*inputs)))
-    return computed.drop(*schema.names).select("*", F.inline("_computed")).drop("_computed")
+    return computed.select("*", F.inline(F.array("_computed"))).drop("_computed")
 
 
 def annotate(
