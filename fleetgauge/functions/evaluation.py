@@ -15,7 +15,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return functools.reduce(operator.or_, conditions, F.lit(False))
+    """A balanced tree, since a chain of thousands would overflow Spark's stack."""
+    conditions = list(conditions) or [F.lit(False)]
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -93,10 +93,10 @@ def day_to_day_distance(rows: DataFrame, keys: Sequence[str], date: str, column:
         .agg(F.count_if("is_own").alias("own"), F.count_if(~F.col("is_own")).alias("previous"))
     )
     own, previous = total(F.col("own")), total(F.col("previous"))
+    sizes = {"n": own.overall(), "n_previous": previous.overall()}
     steps = (
-        Series.of(materialize(counts), [*keys, date], [column])
-        .running({"own_through": own, "previous_through": previous})
-        .overall({"n": own, "n_previous": previous})
+        Series.of(materialize(counts), [*keys, date], [column], is_stored=True)
+        .running({"own_through": own, "previous_through": previous, **sizes})
         .to_frame()
         .where((F.col("n") > 0) & (F.col("n_previous") > 0))
     )
@@ -108,13 +108,9 @@ def _ranked_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFra
     """Each distinct finite ``value`` with how many are equal to it and at or below it, and the group's totals."""
     values = rows.select(*keys, F.col(column).cast("double").alias("value")).where(is_finite(F.col("value")))
     counts = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("n_equal")))
-    n_equal = F.col("n_equal")
-    return (
-        Series.of(counts, keys, ["value"])
-        .running({"n_through": total(n_equal)})
-        .overall({"n": total(n_equal), "value_sum": total(n_equal * F.col("value"))})
-        .to_frame()
-    )
+    n, value_sum = total(F.col("n_equal")), total(F.col("n_equal") * F.col("value"))
+    folds = {"n_through": n, "n": n.overall(), "value_sum": value_sum.overall()}
+    return Series.of(counts, keys, ["value"], is_stored=True).running(folds).to_frame()
 
 
 def _quantile(p: float) -> Column:

@@ -15,7 +15,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.evaluation import any_of
 from fleetgauge.operators.slicing import IS_CUT, SLICE, Cuts
+from fleetgauge.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,16 @@ class Fold:
     aggregate: Callable[[Column], Column]
     subtotal: Column
     combine: Callable[[Column, Column], Column]
+    restart: tuple[str, ...] = ()
+    is_overall: bool = False
+
+    def per(self, *columns: str) -> Fold:
+        """Begin anew whenever one of ``columns`` changes. Such a column, a date for example, must never decrease."""
+        return replace(self, restart=columns, is_overall=False)
+
+    def overall(self) -> Fold:
+        """Cover all rows of the key, the later ones too."""
+        return replace(self, restart=(), is_overall=True)
 
 
 def total(value: Column) -> Fold:
@@ -44,17 +56,25 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts
+    is_stored: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Series:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        is_stored: bool = False,
+    ) -> Series:
         """Find the oversized keys of ``rows`` and cut them. ``order`` has to tell apart the rows of a key.
 
         Sampling reads its input twice. When ``rows`` are costly, pass as ``like`` cheaper rows with
         the same keys and order values, such as those before a deduplication. Only :meth:`nearby`
-        depends on ``like`` having none that ``rows`` lack.
+        depends on ``like`` having none that ``rows`` lack. ``is_stored`` says that they are cheap to read again.
         """
         cuts = Cuts(rows if like is None else like, keys, order)
-        return cls(cuts.number(rows) if cuts else rows, tuple(keys), tuple(order), cuts)
+        return cls(cuts.number(rows) if cuts else rows, tuple(keys), tuple(order), cuts, is_stored)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(SLICE, IS_CUT)
@@ -74,44 +94,48 @@ class Series:
             return self.with_columns(added)
         copies = self.rows.withColumn("_own", F.col(SLICE))
         copies = copies.withColumn(SLICE, F.explode(self.cuts.slices_in_reach(before, after)))
-        return replace(self, rows=copies.withColumns(added).where(F.col(SLICE) == F.col("_own")).drop("_own"))
+        own = copies.withColumns(added).where(F.col(SLICE) == F.col("_own")).drop("_own")
+        return replace(self, rows=own, is_stored=False)
 
-    def running(self, folds: Mapping[str, Fold], restart: Sequence[str] = ()) -> Series:
-        """Add each fold over the key's rows up to and including this one.
+    def running(self, folds: Mapping[str, Fold]) -> Series:
+        """Add each fold over the key's rows up to and including this one, or over the span that the fold names.
 
-        The folds begin anew whenever a ``restart`` column changes. Such a column, a date for
-        example, must never decrease along the order.
+        With cuts, the windows and the subtotals both read the rows, so these are computed once and stored.
         """
-        so_far = self._per_slice(restart).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        rows = self.rows.withColumns({name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()})
-        if self.cuts:
-            carried = {name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()}
-            rows = self._with_carried(rows, folds, restart, last_slice=-1).withColumns(carried).drop("_carried")
-        return replace(self, rows=rows)
-
-    def overall(self, folds: Mapping[str, Fold]) -> Series:
-        """Add each fold over all rows of the key."""
-        whole = self._per_slice().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        rows = self.rows.withColumns({name: fold.aggregate(fold.value).over(whole) for name, fold in folds.items()})
-        if self.cuts:
-            carried = {name: F.coalesce(F.col("_carried")[name], name) for name in folds}
-            rows = self._with_carried(rows, folds, (), Window.unboundedFollowing).withColumns(carried).drop("_carried")
-        return replace(self, rows=rows)
+        source = materialize(self.rows) if self.cuts and not self.is_stored else self.rows
+        rows = source.withColumns({name: self._within_slice(fold) for name, fold in folds.items()})
+        for restart in dict.fromkeys(fold.restart for fold in folds.values()) if self.cuts else ():
+            alike = {name: fold for name, fold in folds.items() if fold.restart == restart}
+            rows = self._carry(rows, source, alike, [*self.keys, *restart])
+        return replace(self, rows=rows, is_stored=False)
 
     def _per_slice(self, restart: Sequence[str] = ()) -> WindowSpec:
         return Window.partitionBy(*self.keys, *([IS_CUT, SLICE] if self.cuts else []), *restart)
 
-    def _with_carried(
-        self, rows: DataFrame, folds: Mapping[str, Fold], restart: Sequence[str], last_slice: int
-    ) -> DataFrame:
-        """Add ``_carried``: the folds over the key's slices up to ``last_slice``, counted from the row's own."""
-        group = [*self.keys, *restart]
-        slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, last_slice)
-        subtotals = self.rows.where(IS_CUT).groupBy(*group, SLICE)
+    def _within_slice(self, fold: Fold) -> Column:
+        last = Window.unboundedFollowing if fold.is_overall else Window.currentRow
+        frame = self._per_slice(fold.restart).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last)
+        return fold.aggregate(fold.value).over(frame)
+
+    @staticmethod
+    def _carry(rows: DataFrame, source: DataFrame, folds: Mapping[str, Fold], group: Sequence[str]) -> DataFrame:
+        """Complete the folds of each slice by the subtotals of the group's other slices."""
+
+        def over_slices(name: str, fold: Fold) -> Column:
+            last = Window.unboundedFollowing if fold.is_overall else -1
+            frame = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, last)
+            return fold.aggregate(F.col(name)).over(frame).alias(name)
+
+        def completed(name: str, fold: Fold) -> Column:
+            own, others = F.col(name), F.col("_carried")[name]
+            return F.coalesce(others, own) if fold.is_overall else fold.combine(own, others)
+
+        subtotals = source.where(IS_CUT).groupBy(*group, SLICE)
         subtotals = subtotals.agg(*(fold.subtotal.alias(name) for name, fold in folds.items()))
-        folded = F.struct(*(fold.aggregate(F.col(name)).over(slices).alias(name) for name, fold in folds.items()))
-        carried = subtotals.select(
-            F.struct(*group, SLICE).alias("_target"), F.when(F.count("*").over(slices) > 0, folded).alias("_carried")
-        ).where(F.col("_carried").isNotNull())
+        folded = F.struct(*(over_slices(name, fold) for name, fold in folds.items()))
+        carried = subtotals.select(F.struct(*group, SLICE).alias("_target"), folded.alias("_carried"))
+        carried = carried.where(any_of(F.col("_carried")[name].isNotNull() for name in folds))
         # One row for each slice of a cut key, so no more than twice MAX_SLICES.
-        return rows.join(F.broadcast(carried), F.struct(*group, SLICE) == F.col("_target"), "left").drop("_target")
+        rows = rows.join(F.broadcast(carried), F.struct(*group, SLICE) == F.col("_target"), "left")
+        rows = rows.withColumns({name: completed(name, fold) for name, fold in folds.items()})
+        return rows.drop("_target", "_carried")

@@ -43,8 +43,7 @@ def running_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         sensor_series(usable.select("reading_id", "sensor_id", "event_ts", "rainfall"))
         .with_columns({"event_date": F.to_date("event_ts")})
-        .running({"running_total": total(rainfall)})
-        .running({"day_total": total(rainfall)}, restart=["event_date"])
+        .running({"running_total": total(rainfall), "day_total": total(rainfall).per("event_date")})
         .to_frame()
         .drop("rainfall", "event_date")
     )

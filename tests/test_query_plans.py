@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 
 from fleetgauge.plans.catalog import jobs
 from fleetgauge.session import configured
-from fleetgauge.workspace import new_folder, shared_folder
+from fleetgauge.workspace import materialize, new_folder, shared_folder
 
 
 @pytest.fixture
@@ -45,6 +45,26 @@ def test_rows_are_shuffled_no_more_than_needed(plan_of, name, n_shuffles):
     assert len(re.findall(r"\bExchange ", plan_of(name))) == n_shuffles
 
 
+@pytest.mark.parametrize(
+    ("name", "n_shuffles_before", "n_shuffles_after"),
+    [
+        ("alert_episodes", 2, 4),
+        ("apply_calibration", 1, 3),
+        ("flatline_runs", 2, 4),
+        ("forward_fill", 1, 3),
+        ("rolling_stats", 2, 3),
+        ("running_rainfall", 1, 5),
+    ],
+)
+def test_a_sliced_series_deduplicates_the_archive_once(plan_of, as_if_large, name, n_shuffles_before, n_shuffles_after):
+    """The stored rows are shuffled once more. The other shuffles after them move only subtotals or results."""
+    with patch("fleetgauge.operators.series.materialize", side_effect=materialize) as stored:
+        after = plan_of(name)
+    (before,) = (call.args[0]._jdf.queryExecution().executedPlan().toString() for call in stored.call_args_list)
+    assert len(re.findall(r"FileScan parquet \[reading_id", before)) == 1 and "FileScan" not in after
+    assert [len(re.findall(r"\bExchange ", plan)) for plan in (before, after)] == [n_shuffles_before, n_shuffles_after]
+
+
 @pytest.mark.parametrize("name", ["forward_fill", "apply_calibration", "running_rainfall", "site_quantiles"])
 def test_a_window_over_a_hot_key_runs_per_slice(plan_of, as_if_large, name):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(name))

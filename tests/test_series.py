@@ -76,8 +76,7 @@ def test_folds_are_carried_across_cuts(rows, as_if_large):
     series = Series.of(rows, ["key"], ["time", "id"])
     sliced = (
         series.running({"sum": total(value), "max": greatest(value), "last": series.latest(F.when(value > 480, value))})
-        .running({"decade_sum": total(value)}, restart=["decade"])
-        .overall({"all": total(value)})
+        .running({"decade_sum": total(value).per("decade"), "all": total(value).overall()})
     )
     plain = {
         "sum": F.sum(value).over(in_order()),
