@@ -21,9 +21,13 @@ ROWS_PER_PARTITION = 250_000
 # The last digits of a mean depend on the order of summing, and must not decide a cluster.
 DECIMALS = 9
 
+# A fit goes on until no centre moves further than this.
+SETTLED_DISTANCE = 0.01
+_NO_LIMIT = 2**31 - 1
+
 
 def kmeans(rows: DataFrame, keys: Sequence[str], features: Sequence[str], k: int, starts: int = 3) -> DataFrame:
-    """Add ``cluster_id``, from 0, by the best of several starts.
+    """Add ``cluster_id``, from 0, by the best of several starts, each run to convergence.
 
     No cluster is empty, and there are fewer than ``k`` only if there are fewer distinct points.
     """
@@ -36,7 +40,7 @@ def kmeans(rows: DataFrame, keys: Sequence[str], features: Sequence[str], k: int
     vectors = materialize(laid_out.select(array_to_vector(F.array(*point)).alias("features")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, tol=0.01).fit(vectors)
+        return KMeans(k=k, seed=seed, tol=SETTLED_DISTANCE, maxIter=_NO_LIMIT).fit(vectors)
 
     with ThreadPoolExecutor(starts) as pool:
         fits = [pool.submit(inheritable_thread_target(rows.sparkSession)(fit), seed) for seed in range(starts)]

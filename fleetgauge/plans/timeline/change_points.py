@@ -1,115 +1,135 @@
-"""Finding the moments at which a sensor starts to behave differently."""
+"""Finding the moments at which a sensor starts to behave differently.
+
+Every reading is compared with its neighbours, however densely or evenly the sensor sends. What the
+weather could have done in the time between them is allowed for, so a pause is neither a step nor noise.
+"""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import weighted_mean
-from fleetgauge.functions.times import HOUR, from_epoch
-from fleetgauge.plans.fleet import Fleet
-
-# An hour is seen against a whole day on either side, which cancels the daily cycle.
-SIDE_HOURS = 24
-MIN_SIDE_HOURS = 12
+from fleetgauge.functions.evaluation import let
+from fleetgauge.functions.numbers import Bounds
+from fleetgauge.functions.times import HOUR, MICROSECOND, epoch_micros
+from fleetgauge.operators.series import total
+from fleetgauge.plans.fleet import Fleet, sensor_series
 
-# Across a longer gap, the daily cycle itself would look like a step or like noise.
-MAX_STEP_HOURS = 4
+# What the weather can do: in degrees per hour, in degrees per hour squared away from a straight line, and in all.
+WEATHER_SLOPES = Bounds(-3.0, 3.0)
+WEATHER_BEND = 0.3
+WEATHER_SWING = 18.0
 
-# A change of level is sudden, unlike one of weather, and stands out from the noise.
+# A change of level is a sudden step of this size, which also stands out from the noise and is not taken back at once.
 MIN_STEP_DEGREES = 3.0
 MIN_STEP_NOISES = 8.0
+SPIKE_RETURN = 0.6
+
+# Noise is compared over this many readings on either side, without the few that a step or a spike disturbs.
+SIDE_READINGS = 20
+MIN_SIDE_READINGS = 8
+DISTURBED_READINGS = 3
 
-# A change of noise is one by this factor. Noise below the floor counts as none.
-MIN_NOISE_FACTOR = 4.0
+# A change of noise is one by this factor, or by more where a side is short. Noise below the floor counts as none.
+MIN_NOISE_FACTOR = 5.0
 NOISE_FLOOR_DEGREES = 0.02
 
 
 def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each sensor's temperatures into segments at the hours when their level or their noise changes.
+    """Cut each sensor's temperatures into segments at the readings where their level or their noise changes.
 
-    A segment runs from ``start_ts`` up to ``end_ts``, and its ``cause`` is ``start``, ``level`` or
-    ``noise``. The work is done on hourly means, so the calendar bounds a sensor however busy it is.
+    A segment runs from ``start_ts`` through ``end_ts``, and its ``cause`` is ``start``, ``level`` or ``noise``.
+    Its ``noise`` is the mean distance of a reading from the line between its neighbours. It takes two readings
+    on either side to tell a step from a spike, and eight to tell a change of noise from chance.
     """
-    hours = _with_signals(Fleet(spark, data_dir).hourly_means())
-    scored = hours.withColumns({"level": _level_score(), "noise": _noise_score()})
-    has_both_sides = F.least("n_before", "n_after") >= MIN_SIDE_HOURS
-    # In single precision, so that rounding in the means can't decide between equal scores.
-    strength = F.greatest("level", "noise").cast("float")
-    scored = scored.withColumn("score", F.when(has_both_sides, strength).otherwise(0.0))
-
-    score, (before, after) = F.col("score"), _sides()
-    is_peak = (score >= 1) & (score > F.max(score).over(before)) & (score == F.max(score).over(after))
-    cause = F.when(F.row_number().over(_in_order()) == 1, "start").when(
-        is_peak, F.when(F.col("level") >= F.col("noise"), "level").otherwise("noise")
-    )
     return (
-        scored.withColumn("cause", cause)
-        .withColumn("segment_no", F.count("cause").over(_in_order()).cast("int"))
-        .groupBy("sensor_id", "segment_no")
+        sensor_series(Fleet(spark, data_dir).timed_temperatures())
+        .with_columns({"hours": epoch_micros(F.col("event_ts")) / (HOUR // MICROSECOND)})
+        .nearby(_against_neighbours, before=3, after=2)
+        .nearby(_between_sides, before=SIDE_READINGS, after=SIDE_READINGS - 1)
+        .nearby(_cause, before=SIDE_READINGS, after=SIDE_READINGS)
+        .running({"segment_no": total(F.col("cause").isNotNull().cast("int"))})
+        .to_frame()
+        .groupBy("sensor_id", F.col("segment_no").cast("int").alias("segment_no"))
         .agg(
             F.max("cause").alias("cause"),
-            from_epoch(F.min("hour"), HOUR).alias("start_ts"),
-            from_epoch(F.max("hour") + 1, HOUR).alias("end_ts"),
-            F.sum("n").alias("n"),
-            weighted_mean(F.col("temperature"), F.col("n")).alias("avg_temperature"),
+            F.min("event_ts").alias("start_ts"),
+            F.max("event_ts").alias("end_ts"),
+            F.count("*").alias("n"),
+            F.avg("temperature").alias("avg_temperature"),
             F.avg("jitter").alias("noise"),
         )
     )
 
 
-def _with_signals(hours: DataFrame) -> DataFrame:
-    """Add each hour's ``jitter`` against its two neighbours, and the level and noise of the day before and after it."""
-    own = F.col("temperature")
-    usual = F.avg(own).over(Window.partitionBy("sensor_id", F.pmod("hour", F.lit(24))))
-    hours = hours.repartition("sensor_id").withColumn("departure", own - usual)
-    earlier, later = F.lag(own).over(_in_order()), F.lead(own).over(_in_order())
-    since, until = _change("hour", -1, 0), _change("hour", 0, 1)
-    jitter = F.when((since == until) & (since + until <= MAX_STEP_HOURS), F.abs(own - (earlier + later) / 2))
-    # A spike is far outside both its neighbours; the hours of a step are not.
-    is_spike = F.greatest(own - F.greatest(earlier, later), F.least(earlier, later) - own) > MIN_STEP_DEGREES
-    hours = hours.withColumns({"despiked": F.when(~is_spike, own), "jitter": jitter})
-    # Noise is averaged in logarithms, which one spike can't dominate.
-    hours = hours.withColumn("log_jitter", F.log(F.col("jitter") + NOISE_FLOOR_DEGREES))
-
-    summaries = {"n": F.count("log_jitter"), "level": F.avg("departure"), "log_noise": F.avg("log_jitter")}
-    sides = dict(zip(("before", "after"), _sides()))
-    return hours.withColumns(
-        {f"{name}_{side}": summary.over(frame) for name, summary in summaries.items() for side, frame in sides.items()}
-    )
-
-
-def _level_score() -> Column:
-    """A step that is sudden and still shows over a whole day, as a multiple of the least that counts."""
-
-    def slope(last: int) -> Column:
-        elapsed = _change("hour", last - 2, last)
-        return F.when(elapsed <= MAX_STEP_HOURS, _change("despiked", last - 2, last) / elapsed)
-
-    sudden = (slope(0) - (slope(-2) + slope(2)) / 2) * _change("hour", -2, 0)
-    noise = F.exp(F.greatest("log_noise_before", "log_noise_after"))
-    least_step = F.greatest(F.lit(MIN_STEP_DEGREES), MIN_STEP_NOISES * noise)
-    lasting = F.col("level_after") - F.col("level_before")
-    score = F.when(F.abs(lasting) >= least_step / 2, sudden * F.signum(lasting) / least_step)
-    return F.coalesce(score, F.lit(0.0))
-
-
-def _noise_score() -> Column:
-    """The change of noise, likewise as a multiple of the least that counts."""
-    return F.abs(F.col("log_noise_after") - F.col("log_noise_before")) / math.log(MIN_NOISE_FACTOR)
-
-
-def _change(column: str, first: int, last: int) -> Column:
-    """How much ``column`` grows between two measured hours, counted from this one."""
-    return F.lead(column, last).over(_in_order()) - F.lead(column, first).over(_in_order())
-
-
-def _in_order() -> WindowSpec:
-    return Window.partitionBy("sensor_id").orderBy("hour")
-
-
-def _sides() -> tuple[WindowSpec, WindowSpec]:
-    """The measured hours before this one, and as many from this one on."""
-    return _in_order().rowsBetween(-SIDE_HOURS, -1), _in_order().rowsBetween(0, SIDE_HOURS - 1)
+def _against_neighbours(window: WindowSpec) -> dict[str, Column]:
+    """Each reading's ``jitter``, how much of that the weather may have caused (``bend``), and the ``step`` up to it."""
+
+    def change(column: str, first: int, last: int) -> Column:
+        earlier, later = (F.lead(column, offset).over(window) if offset else F.col(column) for offset in (first, last))
+        return later - earlier
+
+    rise, hours = ({at: change(column, at - 1, at) for at in range(-2, 3)} for column in ("temperature", "hours"))
+    along = F.coalesce(F.try_divide(hours[0], hours[0] + hours[1]), F.lit(0.5))
+    trend = sum(WEATHER_SLOPES.clamp(F.coalesce(F.try_divide(rise[at], hours[at]), F.lit(0.0))) for at in (-1, 1)) / 2
+    sign = F.signum(rise[0])
+    off_trend = sign * (rise[0] - trend * hours[0])
+    bend = WEATHER_BEND * hours[0] * change("hours", -2, 1) / 2
+    weather = F.least(bend, WEATHER_SLOPES.high * hours[0], F.lit(WEATHER_SWING))
+    taken_back = F.greatest(*(-sign * rise[at] for at in (-2, -1, 1, 2)))
+    lasts = rise[-1].isNotNull() & rise[1].isNotNull() & (taken_back < SPIKE_RETURN * off_trend)
+    return {
+        "jitter": F.abs(rise[0] - along * (rise[0] + rise[1])),
+        "bend": Bounds(0.0, WEATHER_SWING).clamp(WEATHER_BEND * hours[0] * hours[1]),
+        "step": F.when(lasts, F.least(sign * rise[0], off_trend) - weather),
+    }
+
+
+def _between_sides(window: WindowSpec) -> dict[str, Column]:
+    """Whether a reading ``is_step``, whether the noise ``differs`` before it and from it on, and their ``contrast``."""
+    sides = _sides(window, SIDE_READINGS)
+    noises = [let(F.sort_array(F.collect_list("jitter").over(side)), _undisturbed_mean) for side in sides]
+    bends = [F.avg("bend").over(side) for side in sides]
+    shorter_side = F.least(*(F.count("jitter").over(side) for side in sides))
+
+    def factor(louder: int, quieter: int) -> Column:
+        # Wider spacing alone must not look like more noise.
+        own = noises[louder] - F.greatest(bends[louder] - bends[quieter], F.lit(0.0))
+        return (own + NOISE_FLOOR_DEGREES) / (noises[quieter] + NOISE_FLOOR_DEGREES)
+
+    least_factor = F.exp(math.log(MIN_NOISE_FACTOR) * F.sqrt(F.try_divide(F.lit(SIDE_READINGS), shorter_side)))
+    least_steps = (MIN_STEP_NOISES * (noise - bend) for noise, bend in zip(noises, bends))
+    return {
+        "is_step": F.col("step") >= F.greatest(F.lit(MIN_STEP_DEGREES), *least_steps),
+        "differs": (shorter_side >= MIN_SIDE_READINGS) & (F.greatest(factor(0, 1), factor(1, 0)) >= least_factor),
+        "contrast": F.when(shorter_side >= MIN_SIDE_READINGS, _contrast(window)).otherwise(0),
+    }
+
+
+def _contrast(window: WindowSpec) -> Column:
+    """Peaks where the noise changes. Logarithms, and more weight for the nearest readings, make the peak sharp."""
+    log_noise = F.avg(F.log(F.col("jitter") + NOISE_FLOOR_DEGREES))
+    scales = (_sides(window, readings) for readings in (DISTURBED_READINGS, MIN_SIDE_READINGS, SIDE_READINGS))
+    # In single precision, so that rounding can't decide between equal contrasts.
+    return F.abs(sum(log_noise.over(after) - log_noise.over(before) for before, after in scales)).cast("float")
+
+
+def _sides(window: WindowSpec, readings: int) -> tuple[WindowSpec, WindowSpec]:
+    """So many readings before this one, and as many from this one on."""
+    return window.rowsBetween(-readings, -1), window.rowsBetween(0, readings - 1)
+
+
+def _undisturbed_mean(rising: Column) -> Column:
+    kept = F.greatest(F.size(rising) - DISTURBED_READINGS, F.lit(0))
+    return F.try_divide(F.aggregate(F.slice(rising, 1, kept), F.lit(0.0), lambda so_far, value: so_far + value), kept)
+
+
+def _cause(window: WindowSpec) -> dict[str, Column]:
+    contrast, around = F.col("contrast"), window.rowsBetween(-DISTURBED_READINGS, DISTURBED_READINGS)
+    before, after = window.rowsBetween(-SIDE_READINGS, -1), window.rowsBetween(1, SIDE_READINGS)
+    is_sharpest = (contrast > F.max(contrast).over(before)) & (contrast >= F.max(contrast).over(after))
+    is_noise_change = is_sharpest & F.bool_or("differs").over(around) & (F.count_if("is_step").over(around) == 0)
+    cause = F.when(F.lag("reading_id").over(window).isNull(), "start").when(F.col("is_step"), "level")
+    return {"cause": cause.when(is_noise_change, "noise")}

@@ -10,15 +10,18 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.operators.clipping import sigma_clip
+from fleetgauge.operators.clustering import SETTLED_DISTANCE, kmeans
 from fleetgauge.operators.offsets import fit_offsets
 from fleetgauge.operators.similarity import LinkRule, linked_groups
 from fleetgauge.plans.fleet import Fleet
 from fleetgauge.plans.learning import faults, per_sensor, structure
 from fleetgauge.plans.statements import statement
 from fleetgauge.plans.timeline.change_points import change_point_segments
-from tests.building import at, frame, reading, stored_rows, write_tables
+from fleetgauge.session import configured
+from tests.building import AS_IF_LARGE, at, frame, reading, stored_rows, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
@@ -225,3 +228,45 @@ def test_planted_changes_are_found_and_weather_spikes_and_gaps_are_not(spark, tm
     assert [found[:2] for found in changes] == [(2, "level"), (3, "noise"), (4, "noise")]
     assert all(at(60 * (change - 4)) <= start <= at(60 * (change + 4)) for *_, start in changes)
     assert sum(row.n for row in segments) == 4 * 240 + len(with_gaps) + 1
+
+
+@pytest.mark.parametrize("unevenness", [0, 0.4])
+def test_changes_are_found_at_every_sampling_rate_and_near_each_other_or_the_end(spark, tmp_path, unevenness):
+    random, rows, times = Random(6), [], {}
+    # Per sensor: minutes between readings, their number, those 20 degrees too warm, and those that are noisy.
+    plans = {
+        1: (60, 240, range(120, 240), ()),
+        2: (180, 80, range(40, 80), ()),
+        3: (1, 1200, range(600, 1200), ()),
+        4: (60, 240, range(230, 240), ()),
+        5: (60, 240, range(100, 118), ()),
+        6: (1, 1200, (), range(700, 1200)),
+        7: (1, 6, range(3, 6), ()),
+        **{100 + minutes: (minutes, 300, (), ()) for minutes in (1, 15, 60, 180, 360, 720)},
+    }
+    for sensor, (minutes, count, warm, noisy) in plans.items():
+        for number in range(count):
+            minute = minutes * (number + random.uniform(-unevenness, unevenness))
+            weather = 15 + 8 * math.sin(minute * math.pi / 720)
+            temperature = weather + 20 * (number in warm) + random.gauss(0, 2 if number in noisy else 0.1)
+            rows.append(reading(len(rows), sensor, at(minute), temperature=temperature))
+            times[sensor, at(minute)] = number
+    tables = write_tables(tmp_path, sensor_readings=rows)
+    segments = change_point_segments(spark, tables).collect()
+
+    later = (row for row in segments if row.segment_no > 1)
+    changes = sorted((row.sensor_id, times[row.sensor_id, row.start_ts], row.cause) for row in later)
+    steps = [(*place, "level") for place in [(1, 120), (2, 40), (3, 600), (4, 230), (5, 100), (5, 118)]]
+    assert changes == [*steps, (6, pytest.approx(700, abs=2), "noise"), (7, 3, "level")]
+    with configured(spark, AS_IF_LARGE):
+        assert_same_rows(change_point_segments(spark, tables), segments)
+
+
+def test_k_means_runs_until_its_centres_have_settled(spark):
+    """Evenly spread points take Lloyd's algorithm many times the twenty rounds at which Spark ML would stop."""
+    points = spark.range(3000).select("id", (F.col("id") / 100).alias("x"))
+    values, clusters = np.array(rows_of(kmeans(points, ["id"], ["x"], k=12, starts=1).select("x", "cluster_id"))).T
+    centres = np.array([values[clusters == cluster].mean() for cluster in range(12)])
+    nearest = np.abs(values[:, None] - centres).argmin(axis=1)
+    moves = [values[nearest == cluster].mean() - centres[cluster] for cluster in range(12)]
+    assert np.abs(moves).max() <= 1.01 * SETTLED_DISTANCE
