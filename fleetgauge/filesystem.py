@@ -15,7 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -24,8 +24,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
-    def is_local(self) -> bool:
-        return self._system.getUri().getScheme() == "file"
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._system.makeQualified(self._location).depth()
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
@@ -33,6 +34,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._location))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file inside."""
+        stream = self._system.open((self / name)._location)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def create(self) -> None:
         if not self._system.mkdirs(self._location):
             raise OSError(f"cannot create {self.path}")
@@ -40,10 +49,30 @@ class Folder:
     def rename(self, target: Folder) -> None:
         if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+        self.path, self._location = target.path, target._location
+
+    def new_subfolder(self, label: str) -> OwnFolder:
+        """An unused path ``<label>.<random>`` inside."""
+        return OwnFolder(self._spark, f"{self.path}/{label}.{uuid.uuid4().hex}")
 
     @contextmanager
     def staging(self, label: str) -> Iterator[Folder]:
-        """A new subfolder ``<label>.<random>``, removed when the block succeeds and kept when it fails."""
-        staged = self / f"{label}.{uuid.uuid4().hex}"
+        """A new subfolder, which is removed when the block succeeds and kept when it fails."""
+        staged = self.new_subfolder(label)
         yield staged
-        self._system.delete(staged._location, True)
+        staged.remove()
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made. No other is ever removed."""
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[OwnFolder]:
+        try:
+            yield self
+        except Exception:
+            self.remove()
+            raise

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import TOLERANCE, is_finite, value_span, weighted_mean
 from fleetgauge.operators.groups import fit_by_size, send_with_tasks
 from fleetgauge.operators.joins import lookup
-from fleetgauge.workspace import materialize, materialize_step
+from fleetgauge.workspace import LoopState, materialize
 
 send_with_tasks(__name__)
 
@@ -80,7 +80,7 @@ def _clip_distributed(counts: DataFrame, key: str, deviations: float) -> DataFra
     has_outliers = (least < greatest) & (F.greatest(greatest - mean, mean - least) > reach)
     sd = F.when(value_span(value) > 0, F.sqrt(F.sum(F.col("n") * F.pow(value - mean, 2)) / (n_kept - 1)))
 
-    finished, remaining = [], counts
+    finished, remaining, loop = [], counts, LoopState()
     for passes in itertools.count():
         means = materialize(remaining.groupBy(key).agg(weighted_mean(value, F.col("n")).alias("mean")))
         statistics = materialize(
@@ -98,7 +98,7 @@ def _clip_distributed(counts: DataFrame, key: str, deviations: float) -> DataFra
         if unfinished.isEmpty():
             break
         inside = lookup(remaining, unfinished, [key], "inner").where(F.abs(value - mean) <= reach)
-        remaining = materialize_step(inside.select(*counts.columns))
+        remaining = loop.advance(inside.select(*counts.columns))
 
     totals = counts.groupBy(key).agg(F.sum("n").alias("n_total"))
     results = functools.reduce(DataFrame.unionByName, finished).join(totals, key)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import lookup
-from fleetgauge.workspace import materialize, materialize_step
+from fleetgauge.workspace import LoopState, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,8 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    loop = LoopState()
     while not _are_stars(links):
-        links = materialize_step(_small_star(materialize(_large_star(links))))
+        links = loop.advance(_small_star(materialize(_large_star(links))))
     return links
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.groups import fit_by_size, send_with_tasks
 from fleetgauge.operators.joins import lookup
-from fleetgauge.workspace import materialize, materialize_step
+from fleetgauge.workspace import LoopState, materialize
 
 send_with_tasks(__name__)
 
@@ -60,7 +60,7 @@ def _solve_distributed(points: DataFrame, precision: float) -> DataFrame:
     scaled = residual / (F.col("n") + 1)
     state = _departures(points).withColumnRenamed("departure", "residual")
     state = materialize(state.withColumns({"offset": F.lit(0.0), "direction": F.lit(0.0)}))
-    energy = 1.0
+    energy, loop = 1.0, LoopState()
     while True:
         worst, new_energy = state.agg(F.max(F.abs(residual)), F.sum(residual * scaled)).first()
         if worst <= precision:
@@ -68,7 +68,7 @@ def _solve_distributed(points: DataFrame, precision: float) -> DataFrame:
         state, energy = state.withColumn("direction", scaled + new_energy / energy * direction), new_energy
         moved = lookup(points.drop("value"), state.select("member", direction.alias("value")), ["member"], "inner")
         state = state.join(_departures(moved).select("member", "departure"), "member")
-        state = materialize_step(state.withColumn("image", direction + F.col("departure")).drop("departure"))
+        state = loop.advance(state.withColumn("image", direction + F.col("departure")).drop("departure"))
         length = energy / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns({"offset": offset + length * direction, "residual": residual - length * image})
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,7 @@ from fleetgauge.filesystem import Folder
 from fleetgauge.sources.files import write_files
 
 INCREMENT = "increment"
+MAX_FILTER_VALUES = 10_000
 
 
 def store_result(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -20,16 +21,22 @@ def store_result(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | str, folders: Sequence[str] = ("",)) -> DataFrame:
+def read_stored(
+    spark: SparkSession, path: str, schema: StructType | str, folders: Sequence[str] | None = None
+) -> DataFrame:
     """The columns of ``schema`` from a Parquet table, which is empty until something is written to it.
 
-    With ``folders`` only those partitions are read, and the rest of a long history is not even listed.
+    With ``folders`` only those partitions are read, and the files of the others are not even listed.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = Folder(spark, path)
-    present = [folder.path for folder in (table / name for name in folders) if folder.exists()]
+    if folders is None:
+        present = [table.path] if table.exists() else []
+    else:
+        present = [f"{table.path}/{name}" for name in sorted(set(folders).intersection(table.names()))]
     if not present:
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return spark.range(0).select(*nulls).limit(0)
     return spark.read.schema(schema).option("basePath", path).parquet(*present).select(*schema.names)
 
 
@@ -38,6 +45,16 @@ def partitions_of(rows: DataFrame, column: str) -> list[str]:
     return [f"{column}={value}" for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
+def among_values_of(rows: DataFrame, column: str) -> Column:
+    """A filter by which a scan skips the dates or numbers (never null) that ``rows`` lack, unless they have many."""
+    values = rows.select(column).distinct().select(F.col(column).cast("string")).limit(MAX_FILTER_VALUES + 1).collect()
+    if len(values) > MAX_FILTER_VALUES:
+        return F.lit(True)
+    kind = rows.schema[column].dataType.simpleString()
+    constants = ", ".join(f"CAST('{value}' AS {kind})" for (value,) in values)
+    return F.expr(f"{column} IN ({constants})") if values else F.lit(False)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall into and leave all others as they are."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)

@@ -49,10 +49,11 @@ class UpsertTable:
         self._finish_stopped_change()
         if (self._applied / name).exists():
             return
-        with self._pending.staging(name) as staged:
+        with self._pending.new_subfolder(name).removed_on_failure() as staged:
             new_content().write.parquet(staged.path)
             (staged / "_complete").create()
-            self._install(name, staged)
+        self._install(name, staged)
+        staged.remove()
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], combine: Sequence[Column]) -> None:
         """Fold ``rows`` into the stored rows with equal keys, by an aggregate in ``combine`` for each other column.

@@ -14,23 +14,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetgauge.filesystem import Folder
 from fleetgauge.functions.times import duration
-from fleetgauge.session import configured, is_single_machine
-from fleetgauge.sinks.upsert import UpsertTable
+from fleetgauge.session import configured
+from fleetgauge.sinks.changelog import ChangeLog, newest
 
 # Each task merges a hot key's rows into sessions before they are shuffled.
 _SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-# A local disk renames atomically and has Hadoop's own checksums. Spark's defaults would start
-# several shell processes for every checkpoint file there.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 _STARTING = threading.RLock()
 
 
@@ -61,17 +51,24 @@ def start_per_increment(
 def start_updating(
     totals: DataFrame, keys: Sequence[str], output: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the Parquet table ``<output>/rows`` equal to a streaming aggregate, upserting it after each increment."""
+    """Add the rows of a streaming aggregate that each increment changes to its :func:`updated_table`."""
+    table = updated_table(totals, keys, output)
 
     def publish(changed: DataFrame, increment: int) -> None:
-        with cached(changed):
-            # State advances only while the rows are computed, and the table skips an increment that it has seen.
-            changed.count()
-            UpsertTable(changed.sparkSession, rows_path(output), changed.schema).upsert(str(increment), changed, keys)
+        if table.has(increment):
+            # The state of a redone increment advances only while its rows are computed.
+            changed.write.format("noop").mode("overwrite").save()
+        else:
+            table.append(changed, increment)
 
     return _start(totals.sparkSession, totals.writeStream.outputMode("update").foreachBatch(publish), output, every)
 
 
+def updated_table(totals: DataFrame, keys: Sequence[str], output: str) -> ChangeLog:
+    """The table ``<output>/rows``, which holds the last row of ``totals`` for each key."""
+    return ChangeLog(totals.sparkSession, rows_path(output), totals.schema, newest(keys))
+
+
 def stop_when_caught_up(job: StreamingQuery) -> None:
     """Stop a running job once it has processed everything that arrived before this call."""
     try:
@@ -99,11 +96,6 @@ def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: timedelta | None) -> StreamingQuery:
-    checkpoint = Folder(spark, checkpoint_path(output))
-    settings = _SETTINGS | (_LOCAL_DISK_SETTINGS if checkpoint.is_local() else {})
-    if is_single_machine(spark):
-        # State partitions are never coalesced, and here more of them than cores would only add files.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
-    with starting_with(spark, settings):
-        return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+    with starting_with(spark, _SETTINGS):
+        return writer.option("checkpointLocation", checkpoint_path(output)).trigger(**trigger).start()

@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.filesystem import Folder, OwnFolder
 from fleetgauge.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -40,12 +41,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_step(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for the state of a loop, which is written as a table.
+    """Like :func:`materialize`, but as a Parquet table, whose columns can be read apart and whose size is known."""
+    return _store(rows, new_folder(rows.sparkSession, "step"))
 
-    A checkpoint keeps the size estimate of its plan. Joins multiply those estimates, so after a dozen
+
+class LoopState:
+    """Stores the state of a loop as a table at each step, and removes that of the step before.
+
+    A checkpoint would keep the size estimate of its plan. Joins multiply those estimates, so after a dozen
     steps Spark would spend its time on numbers with millions of digits.
     """
-    path = new_folder(rows.sparkSession, "step")
+
+    def __init__(self) -> None:
+        self._previous: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession)).new_subfolder("loop")
+        stored = _store(rows, folder.path)
+        if self._previous is not None:
+            self._previous.remove()
+        self._previous = folder
+        return stored
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

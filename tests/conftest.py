@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetgauge.session import build_session, configured
+from fleetgauge.session import LOCAL_DISK_SETTINGS, build_session, configured
 from tests.awkward_fleet import awkward_rows
 from tests.building import AS_IF_LARGE, write_tables
 
@@ -14,6 +14,7 @@ from tests.building import AS_IF_LARGE, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
+        **LOCAL_DISK_SETTINGS,
         "spark.master": "local[*]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.default.parallelism": "2",
@@ -43,6 +44,13 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(small_tables: str) -> str:
+    """The given tables with nulls and repeated rows, or the small ones where the folder has no such copy."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return folder if os.path.isdir(folder) else small_tables
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())

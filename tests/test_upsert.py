@@ -45,9 +45,10 @@ def test_a_change_that_stopped_after_old_rows_were_gone_is_finished_by_the_next(
     assert_same_rows(table.read(), [(1, 111, 1), (None, 20, 1), (3, 30, 2)])
 
 
-def test_a_change_that_failed_while_computing_leaves_no_trace(spark, table):
+def test_a_change_that_failed_while_computing_leaves_no_trace(spark, tmp_path, table):
     failure = F.raise_error("stopped on purpose").cast("bigint")
     with pytest.raises(Exception, match="stopped on purpose"):
         table.change("second", lambda: table.read().withColumn("n", failure))
     assert table.applied_changes() == ["first"]
+    assert not list((tmp_path / "table.journal" / "pending").iterdir())
     assert_same_rows(table.read(), FIRST_ROWS)
