@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, IntegralType, MapType, StringType, StructField, StructType
 
 from fleetgauge.functions.evaluation import all_of, let
 
@@ -67,9 +67,9 @@ def json_type(tagged: Column) -> Column:
 
 
 def as_type(tagged: Column, data_type: DataType) -> Column:
-    """A string, integer, number or array of those; null if the JSON is of another type. ``1.0`` is no integer."""
-    if isinstance(data_type, StringType):
-        return F.when(tagged.startswith(" "), F.substr(tagged, F.lit(2)))
+    """A string, date, integer, number or array of those; null for JSON of another type. ``1.0`` is no integer."""
+    if isinstance(data_type, StringType | DateType):
+        return F.when(tagged.startswith(" "), F.substr(tagged, F.lit(2)).try_cast(data_type))
     if isinstance(data_type, ArrayType):
         items = F.transform(F.from_json(tagged, "array<string>"), lambda item: as_type(item, data_type.elementType))
         return F.when(tagged.startswith("["), let(items, lambda values: F.when(F.forall(values, F.isnotnull), values)))

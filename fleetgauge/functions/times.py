@@ -17,7 +17,14 @@ SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-ISO_TIME_WITH_ZONE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+ISO_TIME_WITH_ZONE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# Rewrites of ISO 8601's other forms into that one: without separators, without seconds, with a decimal comma.
+_OTHER_ISO_FORMS = {
+    r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)": "$1-$2-$3T$4:$5:$6",
+    r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)([Z+-])": "$1-$2-$3T$4:$5:00$6",
+    r"\A(.{10}T\d\d:\d\d)([Z+-])": "$1:00$2",
+    r"\A(.{19}),": "$1.",
+}
 
 # IANA zone names that Spark understands although the JVM leaves them out of its list.
 UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
@@ -80,9 +87,11 @@ def hour_number(time: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """ISO 8601 text with ``Z`` or an offset, moved to UTC; null without a zone or for an impossible time."""
-    has_seconds = F.substring(text, 17, 1) == ":"
-    complete = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
-    return from_instant(F.when(text.rlike(ISO_TIME_WITH_ZONE), complete.try_cast("timestamp_ltz")))
+    rewritten = text
+    for form, usual in _OTHER_ISO_FORMS.items():
+        rewritten = F.regexp_replace(rewritten, form, usual)
+    usual = F.when(text.rlike(ISO_TIME_WITH_ZONE), text).otherwise(F.regexp_extract(rewritten, ISO_TIME_WITH_ZONE, 0))
+    return from_instant(usual.try_cast("timestamp_ltz"))
 
 
 def known_zone(spark: SparkSession, zone: Column) -> Column:

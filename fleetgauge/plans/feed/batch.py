@@ -27,7 +27,9 @@ def batch_clean_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_batch(lines: DataFrame, output: str) -> DataFrame:
     """Replace ``quarantine``, ``readings``, ``line_counts`` and ``analysis`` under ``output``; return the last."""
-    good, bad = quarantine(materialize(parse_logger_lines(spread(lines), check_measures=True)))
+    parsed = parse_logger_lines(spread(lines), check_measures=True)
+    text_if_bad = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    good, bad = quarantine(materialize(parsed.withColumn("line_text", text_if_bad)))
     rejected = store_result(bad.select("file_id", "line_no", "line_text", "reason"), f"{output}/quarantine")
     dated = _first_lines(good.drop("line_text")).withColumn("event_date", F.to_date("event_ts"))
     kept = store_result(dated, f"{output}/readings", partition_by=["event_date"])
@@ -53,13 +55,15 @@ def _first_lines(good: DataFrame) -> DataFrame:
 
 def _line_counts(lines: DataFrame, rejected: DataFrame, kept: DataFrame) -> DataFrame:
     """What became of the lines. The four outcomes add up to the input."""
-    counts = [
-        lines.where(F.col("line_no") == 1).agg(F.lit("header"), F.count("*")),
-        rejected.agg(F.lit("quarantined"), F.count("*")),
-        kept.agg(F.lit("duplicate"), F.coalesce(F.sum("n_dropped"), F.lit(0))),
-        kept.agg(F.lit("kept"), F.count("*")),
+    one = F.lit(1)
+    tallies = [
+        lines.where(F.col("line_no") == 1).select(one.alias("header")),
+        rejected.select(one.alias("quarantined")),
+        kept.select(F.col("n_dropped").alias("duplicate"), one.alias("kept")),
     ]
-    return functools.reduce(DataFrame.union, counts).toDF("outcome", "n_lines")
+    tallies = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    totals = tallies.agg(*(F.coalesce(F.sum(outcome), F.lit(0)).alias(outcome) for outcome in tallies.columns))
+    return totals.unpivot([], None, "outcome", "n_lines")
 
 
 def _daily_statistics(readings: DataFrame) -> DataFrame:

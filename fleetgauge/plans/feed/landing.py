@@ -17,7 +17,9 @@ from fleetgauge.streaming.runner import cached, start_per_increment
 MANIFEST = "file_id bigint, n_loaded bigint, n_rejected bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
 
 
-def start_file_ingest(spark: SparkSession, landing: str, output: str, every: timedelta | None = None) -> StreamingQuery:
+def start_file_ingest(
+    spark: SparkSession, landing: str, output: str, every: timedelta | None = None, per_increment: int | None = None
+) -> StreamingQuery:
     """Append the lines of new files to ``readings`` or ``quarantine`` under ``output``, and note them in ``manifest``.
 
     A line is loaded if it has five fields, a sensor and a time, whatever its measures.
@@ -31,7 +33,7 @@ def start_file_ingest(spark: SparkSession, landing: str, output: str, every: tim
             append_increment(bad.select(*lines.columns, "reason"), f"{output}/quarantine", increment)
             append_increment(_manifest(lines, parsed), f"{output}/manifest", increment)
 
-    return start_per_increment(stream_logger_files(spark, landing), load, output, every)
+    return start_per_increment(stream_logger_files(spark, landing, per_increment), load, output, every)
 
 
 def read_manifest(spark: SparkSession, output: str) -> DataFrame:

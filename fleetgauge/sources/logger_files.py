@@ -1,6 +1,7 @@
 """Raw CSV files out of the sensors' own memory, read as numbered lines (``schemas.LOGGER_LINES``).
 
-A file named ``<number>.csv`` has that number as its ``file_id``; any other has a hash of its path.
+A file ``<number>.csv`` directly in the folder that is read has that number as its ``file_id``. Any other has a
+hash of its path below that folder, so files of one name in different subfolders stay apart.
 A large file may also arrive in pieces, each in a folder ``piece=<file id>_<first line number>``.
 """
 
@@ -9,21 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.filesystem import Folder
 from fleetgauge.operators.joins import lookup
 from fleetgauge.workspace import materialize
 
 _TEXT_SCHEMA = "line_text string"
-_PIECE = r"/piece=(-?\d+)_(-?\d+)/[^/]+\z"
-_NUMBERED_FILE = r"/(\d+)\.csv\z"
+# By default Spark also ends a line at a lone carriage return, which may stand inside a quoted note.
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_PIECE = r"(?:\A|/)piece=(-?\d+)_(-?\d+)/[^/]+\z"
+_NUMBERED_FILE = r"\A(0|[1-9]\d*)\.csv\z"
 
 
 def read_logger_files(spark: SparkSession, path: str) -> DataFrame:
-    return number_lines(_with_origin(spark.read.schema(_TEXT_SCHEMA).text(path, recursiveFileLookup=True)))
+    return number_lines(_with_origin(spark.read.schema(_TEXT_SCHEMA).text(path, **_TEXT_OPTIONS), path))
 
 
-def stream_logger_files(spark: SparkSession, path: str) -> DataFrame:
+def stream_logger_files(spark: SparkSession, path: str, per_increment: int | None = None) -> DataFrame:
     """The lines of the files that land under ``path``. Pass each increment to :func:`number_lines`."""
-    return _with_origin(spark.readStream.schema(_TEXT_SCHEMA).text(path, recursiveFileLookup=True))
+    size = {"maxFilesPerTrigger": per_increment} if per_increment else {}
+    return _with_origin(spark.readStream.schema(_TEXT_SCHEMA).options(**size).text(path, **_TEXT_OPTIONS), path)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -52,9 +57,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, folder: str) -> DataFrame:
+    # The scheme, the host and the names of the folder; a file that is read by itself keeps its own.
+    above = rf"\A[^/]*(//[^/]*)?/([^/]+/){{0,{Folder(text.sparkSession, folder).depth()}}}"
     return text.select(
-        F.col("_metadata.file_path").alias("path"),
+        F.regexp_replace("_metadata.file_path", above, "").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        "line_text",
+        F.regexp_replace("line_text", r"\r\z", "").alias("line_text"),
     )

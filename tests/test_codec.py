@@ -27,6 +27,9 @@ REASONS = {
     None: [
         GOOD,
         f" \n{GOOD}\t",
+        with_field("event_ts", '"20250330T023000Z"'),
+        with_field("event_ts", '"20250330T0430+02"'),
+        with_field("event_ts", '"2025-03-30T02:30:00,0Z"'),
         with_field("temperature", "null"),
         with_field("temperature", "-1.5e1"),
         with_field("humidity", "1" + "0" * 30),
@@ -75,6 +78,9 @@ REASONS = {
             "",
             "now",
             "2025-03-30",
+            "20250330T023000",
+            "20250230T023000Z",
+            "2025-03-30T02:30:00,Z",
             "2025-03-30T02:30:00",
             "2025-03-30 02:30:00Z",
             "2025-02-29T00:00:00Z",

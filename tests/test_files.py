@@ -64,3 +64,15 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
         lines = read_logger_files(spark, str(tmp_path))
     expected = [(41, number, text) for number, text in enumerate(texts, start=1)]
     assert_same_rows(lines, [*expected, (42, 1, "only line"), (42, 2, "second"), (42, 3, "third")])
+
+
+def test_files_of_one_name_stay_apart_and_a_lone_carriage_return_ends_no_line(spark, tmp_path):
+    for name in ("7.csv", "a/7.csv", "b/7.csv"):
+        for landing in ("here", "moved here"):
+            (tmp_path / landing / name).parent.mkdir(exist_ok=True)
+            (tmp_path / landing / name).write_bytes(f'{name},"one\rnote"\r\n'.encode())
+    lines = read_logger_files(spark, str(tmp_path / "here"))
+    ids = {row.line_text: row.file_id for row in lines.collect()}
+    assert len(set(ids.values())) == len(ids) == 3 and ids['7.csv,"one\rnote"'] == 7
+    assert_same_rows(read_logger_files(spark, str(tmp_path / "moved here")), lines)
+    assert read_logger_files(spark, str(tmp_path / "here/a/7.csv")).first().file_id == 7
