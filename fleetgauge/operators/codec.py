@@ -23,15 +23,16 @@ _ISO_TIMES = {
 }
 
 
-def encode_rows(rows: DataFrame, key: str) -> DataFrame:
+def encode_rows(rows: DataFrame, key: str, keep_nulls: bool = False) -> DataFrame:
     """One message per row: ``key`` as text in ``msg_key``, and all columns as a JSON object in ``msg_value``.
 
-    JSON has no NaN or infinity, so these are left out like nulls.
+    JSON has no NaN or infinity, so these become nulls, which are left out unless ``keep_nulls`` is set.
     """
     fields = [finite(F.col(name)).alias(name) if kind in ("double", "float") else name for name, kind in rows.dtypes]
+    options = {**_ISO_TIMES, "ignoreNullFields": str(not keep_nulls)}
     return rows.select(
         F.col(key).cast("string").cast("binary").alias("msg_key"),
-        F.to_json(F.struct(*fields), _ISO_TIMES).cast("binary").alias("msg_value"),
+        F.to_json(F.struct(*fields), options).cast("binary").alias("msg_value"),
     )
 
 

@@ -13,6 +13,9 @@ from fleetgauge.workspace import materialize
 # The keys beyond this many hold less than a ten-thousandth of the rows each and need no salt.
 MAX_SALTED_KEYS = 10_000
 
+# The state of a running join is keyed by salt, so this can change only together with new checkpoints.
+STREAM_SALTS = 16
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", traffic: DataFrame | None = None
@@ -24,25 +27,23 @@ def lookup(
     dealt out over several salts, with a copy of their dimension rows for each. Adaptive execution
     alone would not do that when an aggregation on the same key comes before or after the join.
 
-    A stream can't be counted in advance. Its hot keys are taken from ``traffic``: the keys with
-    their ``count`` in the past.
+    Finding the hot keys evaluates ``facts`` once more, unless ``traffic`` has the keys with their ``count``. A
+    stream can't be counted in advance and any key may begin to flood it, so all its keys are salted.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    if traffic is None and facts.isStreaming:
-        return facts.join(dimension, keys, how)
-
-    hot_keys = F.broadcast(_hot_keys(facts.groupBy(*keys).count() if traffic is None else traffic, keys))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_keys, F.xxhash64(*keys) == F.col("_key"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+    if facts.isStreaming:
+        sides, salts = (facts, dimension), F.lit(min(STREAM_SALTS, parallelism(facts.sparkSession)))
+    else:
+        hot_keys = F.broadcast(_hot_keys(facts.groupBy(*keys).count() if traffic is None else traffic, keys))
+        sides = [side.join(hot_keys, F.xxhash64(*keys) == F.col("_key"), "left") for side in (facts, dimension)]
+        salts = F.coalesce("_salts", F.lit(1))
 
     # The task's number parts exact copies of a row too. Unlike a random salt, it is the same in a retry.
-    dealt = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
-    copies = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    dealt = sides[0].select(*facts.columns, salt.alias("_salt"))
+    copies = sides[1].select(*dimension.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -95,7 +95,8 @@ def run_site_daily_report(fleet: Fleet, output: str) -> DataFrame:
     raw = fleet.readings.select("reading_id", "sensor_id", "event_ts", "received_ts", "temperature")
     readings = first_received(raw).where(has_real_temperature()).drop("received_ts", "n_dropped")
     corrected = calibrate(readings, fleet.table("calibrations"), like=fleet.timed_temperatures())
-    located = lookup(corrected, fleet.sensor_sites("site_id", "time_zone", how="inner"), ["sensor_id"], "inner")
+    sites = fleet.sensor_sites("site_id", "time_zone", how="inner")
+    located = lookup(corrected, sites, ["sensor_id"], "inner", traffic=fleet.traffic)
     local_date = F.to_date(local_time(F.col("event_ts"), F.coalesce("time_zone", F.lit("UTC"))))
     sensor_days = located.groupBy("site_id", local_date.alias("local_date"), "sensor_id").agg(
         F.count("*").alias("n"),

@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructType
 
-from fleetgauge.filesystem import Folder
 from fleetgauge.functions.numbers import weighted_mean
 from fleetgauge.functions.readings import real_humidity, real_temperature
-from fleetgauge.functions.times import hour_start
+from fleetgauge.functions.times import hour_number, hour_start
+from fleetgauge.operators.codec import REQUIRED_FIELDS
 from fleetgauge.plans.feed.messages import POSITION, screen, split_screened
 from fleetgauge.plans.fleet import Fleet
-from fleetgauge.sinks.results import INCREMENT, append_increment, increment_path, partitions_of, read_stored
-from fleetgauge.sinks.upsert import UpsertTable
+from fleetgauge.sinks.changelog import ChangeLog
+from fleetgauge.sinks.results import INCREMENT, among_values_of, append_increment, read_stored
 from fleetgauge.sources import schemas
 from fleetgauge.sources.topics import Topic
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.runner import cached, checkpoint_path, start_per_increment
+from fleetgauge.streaming.runner import cached, start_per_increment
 from fleetgauge.workspace import new_folder
 
 HOURLY_AVERAGES = """
     sensor_id bigint, window_start timestamp_ntz, n bigint, avg_temperature double, avg_humidity double,
-    n_temperature bigint, n_humidity bigint, event_date date
+    n_temperature bigint, n_humidity bigint
 """
-_COUNTED = StructType([*schemas.PAYLOAD, *schemas.record(event_date=DateType(), increment=LongType())])
+_COUNTED = StructType([*schemas.PAYLOAD, *schemas.record(hour=LongType())])
 
 
 def start_consumer(
@@ -38,6 +38,8 @@ def start_consumer(
     output: str,
     every: timedelta | None = None,
     payload: StructType = schemas.PAYLOAD,
+    required: Sequence[str] = REQUIRED_FIELDS,
+    keep: Sequence[str] = (),
 ) -> StreamingQuery:
     """Hand each increment's valid messages to ``process``, and append the others to ``<output>/quarantine``."""
 
@@ -48,7 +50,7 @@ def start_consumer(
             append_increment(bad.hint("rebalance"), f"{output}/quarantine", increment)
             process(good, increment)
 
-    return start_per_increment(screen(records, payload), handle, output, every)
+    return start_per_increment(screen(records, payload, required, keep), handle, output, every)
 
 
 def capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,43 +82,40 @@ def start_tail(spark: SparkSession, topic: Topic, output: str, every: timedelta
     return start_capture(subscribe(spark, topic, output, starting="latest"), output, every)
 
 
-def subscribe(spark: SparkSession, topic: Topic, output: str, starting: str = "earliest") -> DataFrame:
-    """The topic as a stream for the job at ``output``. A resumed job must not skip what was sent while it was down."""
-    is_resumed = Folder(spark, checkpoint_path(output)).exists()
-    return topic.stream(spark, "earliest" if is_resumed else starting)
+def subscribe(
+    spark: SparkSession, topic: Topic, output: str, starting: str = "earliest", per_increment: int | None = None
+) -> DataFrame:
+    """The topic as a stream for the job at ``output``. Only its very first start decides where it begins."""
+    return topic.stream(spark, starting, per_increment, bookmark=f"{output}/attached")
 
 
 def consume_and_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic and keep each sensor's hourly averages current. Retries count once, late messages too."""
     output = new_folder(spark, "hourly-averages")
     replay(partial(start_hourly_averages, output=output), Fleet(spark, data_dir).sent_messages())
-    return hourly_averages(spark, output).read().drop("n_temperature", "n_humidity", "event_date")
+    return hourly_averages(spark, output).read().drop("n_temperature", "n_humidity")
 
 
 def start_hourly_averages(records: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
-    """Keep ``<output>/averages`` current.
+    """Keep ``<output>/averages`` current, by adding to it the subtotals of each increment's new readings.
 
     A retry may come any time later, so no watermark could bound the memory of what was counted. That
-    memory is the dated table ``<output>/counted``, of which an increment reads only its own dates.
+    memory is the table ``<output>/counted``. It is sorted by hour, and an increment reads only its own hours.
     """
+    spark = records.sparkSession
+    counted = ChangeLog(spark, f"{output}/counted", _COUNTED, clustered_by=["hour", "sensor_id"])
+    averages = hourly_averages(spark, output)
 
     def update(messages: DataFrame, increment: int) -> None:
-        spark, counted = messages.sparkSession, f"{output}/counted"
-        arrived = messages.select(*schemas.PAYLOAD.names, F.to_date("event_ts").alias("event_date"))
-        dates = partitions_of(arrived, "event_date")
-        earlier = read_stored(spark, counted, _COUNTED, dates).where(F.col(INCREMENT) < increment)
-        append_increment(arrived.subtract(earlier.drop(INCREMENT)), counted, increment, partition_by=["event_date"])
-
-        fresh = read_stored(spark, counted, _COUNTED, [increment_path(date, increment) for date in dates])
-        hourly_averages(spark, output).merge(
-            str(increment), _as_averages(fresh), ["sensor_id", "window_start"], _combined_averages()
-        )
+        arrived = messages.select(*schemas.PAYLOAD.names, hour_number(F.col("event_ts")).alias("hour"))
+        counted.append(arrived.distinct().subtract(counted.read().where(among_values_of(arrived, "hour"))), increment)
+        averages.append(_combine_averages(_as_averages(counted.changes(since=increment))), increment)
 
     return start_consumer(records, update, output, every)
 
 
-def hourly_averages(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output}/averages", HOURLY_AVERAGES, partition="event_date")
+def hourly_averages(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/averages", HOURLY_AVERAGES, _combine_averages)
 
 
 def _as_averages(readings: DataFrame) -> DataFrame:
@@ -125,17 +124,18 @@ def _as_averages(readings: DataFrame) -> DataFrame:
     return readings.select(
         "sensor_id",
         hour_start(F.col("event_ts")).alias("window_start"),
-        "event_date",
+        INCREMENT,
         F.lit(1).alias("n"),
         *(value.alias(f"avg_{name}") for name, value in measures.items()),
         *(value.isNotNull().cast("int").alias(f"n_{name}") for name, value in measures.items()),
     )
 
 
-def _combined_averages() -> list[Column]:
+def _combine_averages(subtotals: DataFrame) -> DataFrame:
     measures = ("temperature", "humidity")
-    return [
+    return subtotals.groupBy("sensor_id", "window_start").agg(
         F.sum("n").alias("n"),
         *(weighted_mean(F.col(f"avg_{name}"), F.col(f"n_{name}")).alias(f"avg_{name}") for name in measures),
         *(F.sum(f"n_{name}").alias(f"n_{name}") for name in measures),
-    ]
+        F.max(INCREMENT).alias(INCREMENT),
+    )

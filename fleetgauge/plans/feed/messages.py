@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from fleetgauge.functions.numbers import Bounds
 from fleetgauge.functions.readings import temperature_stats
 from fleetgauge.functions.times import SECOND, from_epoch
 from fleetgauge.operators.cleaning import last_per_key, quarantine
-from fleetgauge.operators.codec import decode_messages, payload_text
+from fleetgauge.operators.codec import REQUIRED_FIELDS, decode_messages, payload_text, valid_messages
 from fleetgauge.plans.fleet import Fleet
 from fleetgauge.sinks.results import read_stored, store_result
 from fleetgauge.sources import schemas
@@ -37,10 +38,19 @@ ANALYSIS_START = datetime(2025, 4, 2, 6)
 ANALYSIS_END = datetime(2025, 4, 3, 6)
 
 
-def screen(records: DataFrame, payload: StructType = schemas.PAYLOAD) -> DataFrame:
-    """Decode a table or stream of records. Only the invalid keep their raw bytes, so the result is cheap to cache."""
+def screen(
+    records: DataFrame,
+    payload: StructType = schemas.PAYLOAD,
+    required: Sequence[str] = REQUIRED_FIELDS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Decode a table or stream of records, beside their position and the columns in ``keep``.
+
+    Only the invalid keep their raw bytes, so the result is cheap to cache.
+    """
     raw = (F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in RAW_BYTES)
-    return decode_messages(records, payload).select(*POSITION, "msg_ts", *payload.names, *raw, "reason")
+    decoded = decode_messages(records, payload, required)
+    return decoded.select(*keep, *POSITION, "msg_ts", *payload.names, *raw, "reason")
 
 
 def split_screened(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,6 +59,12 @@ def split_screened(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good.drop(*RAW_BYTES), bad.select(*POSITION, "msg_ts", *RAW_BYTES, "reason")
 
 
+def sent_readings(records: DataFrame) -> DataFrame:
+    """The valid messages as rows of the archive. One without a ``received_ts`` gets the time when it was sent."""
+    readings = valid_messages(records, schemas.READINGS)
+    return readings.withColumn("received_ts", F.coalesce("received_ts", "msg_ts")).select(*schemas.READINGS.names)
+
+
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's good and unusable messages apart, and list why each unusable one failed."""
     stored = run_quarantine(Fleet(spark, data_dir).messages, new_folder(spark, "quarantine"))

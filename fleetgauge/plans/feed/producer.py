@@ -1,15 +1,20 @@
-"""The producer: a table goes to the topic, one keyed message per row."""
+"""The producer: a table or a stream goes to the topic, one keyed message per row."""
 
 from __future__ import annotations
 
+import uuid
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.operators.codec import encode_rows, valid_messages
 from fleetgauge.plans.fleet import Fleet
 from fleetgauge.sources import schemas
 from fleetgauge.sources.files import spread
 from fleetgauge.sources.topics import FolderTopic, Topic
+from fleetgauge.streaming.runner import start_per_increment
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +27,29 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_producer(rows: DataFrame, topic: Topic, key: str = "sensor_id", delivery: str | None = None) -> None:
-    """Every task encodes and sends its own rows. Messages with the same key share a partition."""
-    topic.publish(encode_rows(spread(rows), key), delivery)
+def run_producer(
+    rows: DataFrame, topic: Topic, key: str = "sensor_id", delivery: str | None = None, keep_nulls: bool = False
+) -> None:
+    """Every task encodes and sends its own rows, of any schema. Messages with the same key share a partition."""
+    topic.publish(encode_rows(spread(rows), key, keep_nulls), delivery)
+
+
+def start_producer(
+    rows: DataFrame,
+    topic: Topic,
+    output: str,
+    key: str = "sensor_id",
+    every: timedelta | None = None,
+    keep_nulls: bool = False,
+) -> StreamingQuery:
+    """Publish a stream increment by increment. ``output`` holds the checkpoint, from which a restart resumes."""
+
+    def send(batch: DataFrame, increment: int) -> None:
+        topic.publish(encode_rows(batch, key, keep_nulls), delivery_label(output, increment))
+
+    return start_per_increment(rows, send, output, every)
+
+
+def delivery_label(output: str, increment: int) -> str:
+    """The same for an increment that is redone, and different for every other of any job."""
+    return f"{uuid.uuid5(uuid.NAMESPACE_URL, output).hex}-{increment}"

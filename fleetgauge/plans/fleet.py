@@ -13,6 +13,7 @@ from fleetgauge.functions.times import hour_number, known_zone, time_literal
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.series import Series
 from fleetgauge.sources.files import read_table
+from fleetgauge.sources.topics import FolderTopic
 from fleetgauge.streaming.replay import Recording
 
 # The order of a sensor's readings.
@@ -36,6 +37,16 @@ class Fleet:
     def messages(self) -> DataFrame:
         return self.table("sensor_messages")
 
+    @property
+    def topic(self) -> FolderTopic:
+        """The retained log in place of the topic."""
+        return FolderTopic(f"{self.data_dir}/sensor_messages.parquet")
+
+    @property
+    def traffic(self) -> DataFrame:
+        """Each sensor's ``count`` of rows, from a scan of that one column."""
+        return self.readings.groupBy("sensor_id").count()
+
     def arrivals(self, *columns: str) -> Recording:
         """The archive, or just ``columns`` and ``received_ts``, to be replayed in the order of arrival."""
         return Recording(self.readings.select(*columns, "received_ts") if columns else self.readings, "received_ts")
@@ -49,8 +60,7 @@ class Fleet:
 
     def with_sensor(self, rows: DataFrame, *columns: str | Column) -> DataFrame:
         """Add ``columns`` of the registry to a table or stream of readings; null for unknown sensors."""
-        traffic = self.readings.groupBy("sensor_id").count() if rows.isStreaming else None
-        return lookup(rows, self.sensors(*columns), ["sensor_id"], traffic=traffic)
+        return lookup(rows, self.sensors(*columns), ["sensor_id"])
 
     def sensor_sites(self, *columns: str, how: str = "left") -> DataFrame:
         """Each registered sensor with ``columns`` of its site. A ``time_zone`` that is no IANA name is null."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -27,6 +26,7 @@ from fleetgauge.operators.joins import lookup
 from fleetgauge.plans.cleaning.rows import within_model_limits
 from fleetgauge.plans.feed.consumer import start_consumer
 from fleetgauge.plans.feed.messages import POSITION
+from fleetgauge.plans.feed.producer import delivery_label
 from fleetgauge.plans.fleet import Fleet
 from fleetgauge.sinks.results import read_stored, store_result
 from fleetgauge.sources import schemas
@@ -68,10 +68,9 @@ def start_band_alerts(
     records: DataFrame, fleet: Fleet, alerts: Topic, output: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Publish the alerts keyed by sensor. Each names its source message, so a reader can drop what a broker repeats."""
-    job = uuid.uuid5(uuid.NAMESPACE_URL, output).hex
 
     def publish(messages: DataFrame, increment: int) -> None:
-        alerts.publish(encode_rows(believable_alerts(messages, fleet), "sensor_id"), delivery=f"{job}-{increment}")
+        alerts.publish(encode_rows(believable_alerts(messages, fleet), "sensor_id"), delivery_label(output, increment))
 
     return start_consumer(records, publish, output, every)
 
@@ -142,7 +141,7 @@ def anomaly_scores(records: DataFrame, baseline: DataFrame) -> DataFrame:
     measured = valid_messages(records).where(F.col("temperature").isNotNull())
     slotted = measured.select(*POSITION, "sensor_id", "temperature", _slot().alias("slot"))
     is_anomaly = F.abs(F.col("temperature") - F.col("expected")) > ANOMALY_SPREADS * F.col("spread") + TOLERANCE
-    return lookup(slotted, baseline, ["sensor_id", "slot"], traffic=baseline.withColumnRenamed("n", "count")).select(
+    return lookup(slotted, baseline, ["sensor_id", "slot"]).select(
         *POSITION, "sensor_id", "temperature", "expected", "spread", is_anomaly.alias("is_anomaly")
     )
 

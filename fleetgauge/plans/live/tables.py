@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetgauge.functions.readings import ALLOWED_DELAY, is_on_time, punctuality
 from fleetgauge.functions.times import hour_start, seconds_between
@@ -15,36 +16,57 @@ from fleetgauge.operators.cleaning import last_per_key
 from fleetgauge.operators.codec import valid_messages
 from fleetgauge.plans.feed.messages import POSITION, SENDING_ORDER
 from fleetgauge.plans.fleet import Fleet
+from fleetgauge.sinks.changelog import ChangeLog, newest
 from fleetgauge.sinks.results import append_increment, increment_path, read_stored
-from fleetgauge.sinks.upsert import UpsertTable
 from fleetgauge.sources import schemas
 from fleetgauge.streaming.joins import TimedStream, join_preceding
-from fleetgauge.streaming.replay import Recording, replay, replay_appending
+from fleetgauge.streaming.replay import Recording, replay
 from fleetgauge.streaming.runner import rows_path, start_per_increment
+from fleetgauge.streaming.stragglers import start_with_stragglers
 from fleetgauge.streaming.windows import deduplicate
 from fleetgauge.workspace import new_folder
 
-# How far the order of arrival may be disturbed on the way, for example between collectors.
+# How far the order of arrival is expected to be disturbed on the way, for example between collectors.
 ARRIVAL_DISORDER = timedelta(hours=1)
 
 INSPECTION_LOOKBACK = timedelta(hours=2)
+INSPECTED_READING = """
+    inspection_id bigint, reading_id bigint, sensor_id bigint, inspected_ts timestamp_ntz, faulty int,
+    event_ts timestamp_ntz, temperature double
+"""
 
 LATEST_STATE = """
     sensor_id bigint, reading_id bigint, event_ts timestamp_ntz, msg_ts timestamp_ntz, temperature double,
     humidity double, msg_partition int, msg_offset bigint
 """
+_FRESHNESS = ("event_ts", *SENDING_ORDER)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeated deliveries from the live feed with bounded memory, losing no reading."""
-    arrivals = Fleet(spark, data_dir).arrivals(*schemas.PAYLOAD.names)
+    arrivals, output = Fleet(spark, data_dir).arrivals(*schemas.PAYLOAD.names), new_folder(spark, "deduplication")
+    replay(partial(start_deduplication, output=output), arrivals)
     columns = ["reading_id", "sensor_id", "event_ts", "received_ts", "temperature", "humidity"]
-    return replay_appending(first_deliveries, arrivals).select(*columns)
+    return read_deduplicated(spark, output, schemas.subset(schemas.READINGS, *columns))
+
 
+def start_deduplication(
+    readings: DataFrame, output: str, every: timedelta | None = None, disorder: timedelta = ARRIVAL_DISORDER
+) -> StreamingQuery:
+    """Append each reading once to ``<output>/rows``, or to ``stragglers`` if it is too late to tell from a repeat."""
+    watched = {"stragglers": (readings, "received_ts")}
+    return start_with_stragglers(first_deliveries(readings, disorder), watched, output, every)
 
-def first_deliveries(readings: DataFrame) -> DataFrame:
+
+def first_deliveries(readings: DataFrame, disorder: timedelta = ARRIVAL_DISORDER) -> DataFrame:
     """Ids are forgotten by time of arrival. By time of measurement, late readings would be lost."""
-    return deduplicate(readings, ["reading_id"], "received_ts", ARRIVAL_DISORDER)
+    return deduplicate(readings, ["reading_id"], "received_ts", disorder)
+
+
+def read_deduplicated(spark: SparkSession, output: str, schema: StructType = schemas.READINGS) -> DataFrame:
+    """Every reading that :func:`start_deduplication` has seen, once: its rows, and the stragglers not among them."""
+    rows, stragglers = (read_stored(spark, path, schema) for path in (rows_path(output), f"{output}/stragglers"))
+    return rows.unionByName(stragglers.dropDuplicates(["reading_id"]).join(rows, "reading_id", "left_anti"))
 
 
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,31 +134,50 @@ def stream_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_latest_state(records: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
     """A correction replaces its original; a late older reading and a clock that runs ahead replace nothing."""
+    table = latest_state(records.sparkSession, output)
 
     def upsert(messages: DataFrame, increment: int) -> None:
-        table, order = latest_state(messages.sparkSession, output), ["event_ts", *SENDING_ORDER]
-        table.change(str(increment), lambda: last_per_key(table.read().unionByName(messages), ["sensor_id"], order))
+        table.append(last_per_key(messages, ["sensor_id"], _FRESHNESS), increment)
 
     usable = valid_messages(records).where(F.col("event_ts") <= F.col("msg_ts"))
     return start_per_increment(usable.select(*schemas.PAYLOAD.names, *SENDING_ORDER), upsert, output, every)
 
 
-def latest_state(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output}/latest", LATEST_STATE)
+def latest_state(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/latest", LATEST_STATE, newest(["sensor_id"], _FRESHNESS))
 
 
 def stream_inspection_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join two live streams: each technician's inspection with the sensor's readings of the two hours before."""
-    fleet = Fleet(spark, data_dir)
+    fleet, output = Fleet(spark, data_dir), new_folder(spark, "inspection-join")
     arrivals = fleet.arrivals("reading_id", "sensor_id", "event_ts", "temperature")
-    return replay_appending(inspected_readings, Recording(fleet.table("inspections"), "inspected_ts"), arrivals)
-
-
-def inspected_readings(inspections: DataFrame, readings: DataFrame) -> DataFrame:
+    inspections = Recording(fleet.table("inspections"), "inspected_ts")
+    replay(partial(start_inspection_join, output=output), inspections, arrivals)
+    return read_stored(spark, rows_path(output), INSPECTED_READING)
+
+
+def start_inspection_join(
+    inspections: DataFrame,
+    readings: DataFrame,
+    output: str,
+    every: timedelta | None = None,
+    disorder: timedelta = ARRIVAL_DISORDER,
+) -> StreamingQuery:
+    """Append the pairs to ``<output>/rows``, and what comes over ``disorder`` out of order to tables of stragglers."""
+    watched = {
+        "straggling_inspections": (inspections, "inspected_ts"),
+        "straggling_readings": (readings.where(is_on_time()), "event_ts"),
+    }
+    return start_with_stragglers(inspected_readings(inspections, readings, disorder), watched, output, every)
+
+
+def inspected_readings(
+    inspections: DataFrame, readings: DataFrame, disorder: timedelta = ARRIVAL_DISORDER
+) -> DataFrame:
     on_time = readings.where(is_on_time()).select("reading_id", "sensor_id", "event_ts", "temperature")
     pairs = join_preceding(
-        TimedStream(inspections, "inspection_id", "inspected_ts", ARRIVAL_DISORDER),
-        TimedStream(on_time, "reading_id", "event_ts", ALLOWED_DELAY + ARRIVAL_DISORDER),
+        TimedStream(inspections, "inspection_id", "inspected_ts", disorder),
+        TimedStream(on_time, "reading_id", "event_ts", ALLOWED_DELAY + disorder),
         "sensor_id",
         INSPECTION_LOOKBACK,
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +42,17 @@ def read_files(spark: SparkSession, path: str, schema: StructType | str, file_fo
     return _replace_in_text(rows, r"\A\\(\\+N)\z", "$1") if file_format == "csv" else rows
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that land anywhere under ``path``, as a stream."""
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    per_increment: int | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The rows of the Parquet files that land anywhere under ``path``, at most ``per_increment`` files at a time."""
+    size = {"maxFilesPerTrigger": per_increment} if per_increment else {}
+    reader = spark.readStream.schema(schema).options(**size).options(**options or {})
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def write_files(

@@ -82,6 +82,16 @@ INSPECTIONS = record(
     inspection_id=LongType(), sensor_id=LongType(), inspected_ts=TimestampNTZType(), faulty=IntegerType()
 )
 
+COMMITS = record(
+    commit_id=LongType(),
+    consumer=StringType(),
+    increment_no=LongType(),
+    msg_partition=IntegerType(),
+    start_offset=LongType(),
+    end_offset=LongType(),
+    committed_ts=TimestampNTZType(),
+)
+
 TABLES = {
     "sensor_readings": READINGS,
     "sensor_messages": MESSAGES,
@@ -91,4 +101,5 @@ TABLES = {
     "sensor_models": SENSOR_MODELS,
     "calibrations": CALIBRATIONS,
     "inspections": INSPECTIONS,
+    "consumer_commits": COMMITS,
 }

@@ -5,17 +5,22 @@ Both give records with the columns of ``schemas.MESSAGES``, so no job needs to k
 
 from __future__ import annotations
 
+import itertools
+import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.filesystem import Folder
+from fleetgauge.functions.evaluation import any_of
 from fleetgauge.functions.times import EPOCH, as_utc, from_instant, time_literal
 from fleetgauge.sources import schemas
+from fleetgauge.sources.files import stream_files
 from fleetgauge.workspace import new_folder
 
 READINGS_TOPIC = "sensor_data"
@@ -23,6 +28,14 @@ ALERTS_TOPIC = "sensor_alerts"
 KAFKA_SCHEME = "kafka://"
 
 
+class OffsetRange(NamedTuple):
+    """The offsets of a partition from ``start`` up to, but not including, ``end``."""
+
+    partition: int
+    start: int
+    end: int
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a broker. The session needs Spark's ``spark-sql-kafka-0-10`` package.
@@ -49,9 +62,38 @@ class KafkaTopic:
         records = spark.read.format("kafka").options(**self._read_options(first)).load()
         return sent_between(from_kafka_records(records), start, end)
 
-    def stream(self, spark: SparkSession, starting: str = "earliest") -> DataFrame:
-        """The topic as a stream from its ``earliest`` or ``latest`` offsets."""
-        options = self._read_options({"startingOffsets": starting})
+    def read_offsets(self, spark: SparkSession, ranges: Iterable[OffsetRange]) -> DataFrame:
+        """The records in ``ranges``, each once. Offsets that the broker no longer or not yet has are passed over.
+
+        The connector takes one range per partition, so a partition's second range is in a second request.
+        """
+        records = spark.createDataFrame([], schemas.MESSAGES)
+        for request in itertools.zip_longest(*_merged_by_partition(ranges)):
+            wanted = list(filter(None, request))
+            options = {
+                "assign": [part.partition for part in wanted],
+                "startingOffsets": {part.partition: part.start for part in wanted},
+                "endingOffsets": {part.partition: part.end for part in wanted},
+            }
+            options = {name: json.dumps({self.name: value}) for name, value in options.items()}
+            options = self._read_options({**options, "failOnDataLoss": "false"})
+            del options["subscribe"]
+            records = records.union(from_kafka_records(spark.read.format("kafka").options(**options).load()))
+        return records
+
+    def stream(
+        self,
+        spark: SparkSession,
+        starting: str = "earliest",
+        per_increment: int | None = None,
+        bookmark: str | None = None,
+    ) -> DataFrame:
+        """The topic as a stream from its ``earliest`` or ``latest`` offsets, ``per_increment`` records at a time.
+
+        It needs no ``bookmark``, because the connector keeps the first offsets in the job's checkpoint.
+        """
+        size = {"maxOffsetsPerTrigger": str(per_increment)} if per_increment else {}
+        options = self._read_options({"startingOffsets": starting, **size})
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
@@ -97,14 +139,32 @@ class FolderTopic:
         records = spark.read.schema(schemas.MESSAGES).options(**self._read_options()).parquet(self.path)
         return sent_between(records, start, end)
 
-    def stream(self, spark: SparkSession, starting: str = "earliest") -> DataFrame:
-        """The topic as a stream from its ``earliest`` offsets, or from the ``latest`` at the time of this call."""
+    def read_offsets(self, spark: SparkSession, ranges: Iterable[OffsetRange]) -> DataFrame:
+        """The records in ``ranges``, each once."""
+        partition, offset = F.col("msg_partition"), F.col("msg_offset")
+        merged = itertools.chain.from_iterable(_merged_by_partition(ranges))
+        wanted = ((partition == part.partition) & (offset >= part.start) & (offset < part.end) for part in merged)
+        return self.read(spark).where(any_of(wanted))
+
+    def stream(
+        self,
+        spark: SparkSession,
+        starting: str = "earliest",
+        per_increment: int | None = None,
+        bookmark: str | None = None,
+    ) -> DataFrame:
+        """The topic as a stream from its ``earliest`` or ``latest`` offsets, at most ``per_increment`` files at a time.
+
+        The first call with a ``bookmark`` notes in that folder where the stream begins, and later ones keep to it.
+        """
         folder = Folder(spark, self.path)
         folder.create()
-        records = spark.readStream.schema(schemas.MESSAGES).options(**self._read_options()).parquet(self.path)
-        if starting == "earliest":
-            return records
-        return records.where(F.col("msg_offset") >= self._next_offset(spark, folder))
+        noted = Folder(spark, bookmark).names() if bookmark else []
+        first = noted[0] if noted else starting if starting == "earliest" else str(self._next_offset(spark, folder))
+        if bookmark and not noted:
+            Folder(spark, f"{bookmark}/{first}").create()
+        records = stream_files(spark, self.path, schemas.MESSAGES, per_increment, self.options)
+        return records if first == "earliest" else records.where(F.col("msg_offset") >= int(first))
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Append ``msg_key`` and ``msg_value``. A ``delivery`` label that is already there is not sent again."""
@@ -176,3 +236,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("value").alias("msg_value"),
         F.col("headers").cast(schemas.HEADERS).alias("headers"),
     )
+
+
+def _merged_by_partition(ranges: Iterable[OffsetRange]) -> list[list[OffsetRange]]:
+    """Each partition's ranges in order, without overlaps and without empty ones."""
+    merged: dict[int, list[OffsetRange]] = {}
+    for part in sorted(part for part in ranges if part.start < part.end):
+        own = merged.setdefault(part.partition, [])
+        if own and part.start <= own[-1].end:
+            own[-1] = own[-1]._replace(end=max(own[-1].end, part.end))
+        else:
+            own.append(part)
+    return list(merged.values())

@@ -1,24 +1,31 @@
-"""What a streaming job did in each increment."""
+"""Recording what a streaming job does in each increment, while it runs."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+import queue
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryProgress,
+)
 from pyspark.sql.types import LongType, TimestampNTZType
 
+from fleetgauge.sinks.changelog import ChangeLog
+from fleetgauge.sinks.results import INCREMENT
 from fleetgauge.sources import schemas
 from fleetgauge.streaming.windows import reported_horizon
 
 log = logging.getLogger(__name__)
 
-REPORT = schemas.record(
-    increment=LongType(),
+FIGURES = schemas.record(
     n_input_rows=LongType(),
     horizon_ts=TimestampNTZType(),
     n_state_rows=LongType(),
@@ -27,38 +34,76 @@ REPORT = schemas.record(
     duration_ms=LongType(),
 )
 
+# How long to wait for the last events of a job that has ended. An overloaded listener bus may lose them.
+_PATIENCE_SECONDS = 30
+
+
+def run_monitored(spark: SparkSession, start: Callable[[], StreamingQuery], output: str) -> StreamingQuery:
+    """Start a job and wait for its end. Each increment's figures go to the log and to ``<output>/progress`` at once."""
+    listener, table = _Listener(), _table(spark, output)
+    spark.streams.addListener(listener)
+    try:
+        job = start()
+        for progress in listener.increments_of(job):
+            figures = _figures(progress)
+            log.info(" ".join(f"{name}={value}" for name, value in {INCREMENT: progress.batchId, **figures}.items()))
+            row = pa.Table.from_pylist([figures], to_arrow_schema(FIGURES))
+            table.append(spark.createDataFrame(row, FIGURES), progress.batchId)
+    finally:
+        spark.streams.removeListener(listener)
+    job.awaitTermination()
+    return job
 
-def progress_report(spark: SparkSession, runs: Iterable[StreamingQuery]) -> DataFrame:
-    """One row for each increment that ``runs`` still remember (``spark.sql.streaming.numRecentProgressUpdates``).
+
+def progress_report(spark: SparkSession, output: str) -> DataFrame:
+    """One row for each increment that :func:`run_monitored` has seen, in any run.
 
     ``horizon_ts`` is the watermark that the increment ran under; null until there is one. Spark
     counts ``n_dropped_late`` where rows meet the state, so for a windowed aggregate the unit is a
     window's subtotal, which may stand for several input rows.
     """
-    figures = [_figures(progress) for run in runs for progress in _increments(run)]
-    return spark.createDataFrame(pa.Table.from_pylist(figures, to_arrow_schema(REPORT)), REPORT)
+    return _table(spark, output).changes().select(INCREMENT, *FIGURES.names)
+
+
+class _Listener(StreamingQueryListener):
+    """Passes events on to the waiting thread, so that storing them never holds up Spark's listener bus."""
+
+    def __init__(self) -> None:
+        self._events = queue.SimpleQueue()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """There is nothing to record yet."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        # A job that found nothing to do reports too.
+        if "addBatch" in event.progress.durationMs:
+            self._events.put((str(event.progress.runId), event.progress))
 
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        self._events.put((str(event.runId), None))
 
-def await_with_log(job: StreamingQuery, poll_seconds: int = 10) -> None:
-    """Wait for a job to end, logging the same figures as they come; a long run outlasts what Spark remembers."""
-    last_logged, has_ended = -1, False
-    while not has_ended:
-        has_ended = job.awaitTermination(poll_seconds)
-        for progress in _increments(job):
-            if progress.batchId > last_logged:
-                log.info(" ".join(f"{name}={value}" for name, value in _figures(progress).items()))
-                last_logged = progress.batchId
+    def increments_of(self, job: StreamingQuery) -> Iterator[StreamingQueryProgress]:
+        while True:
+            had_ended = not job.isActive
+            try:
+                run_id, progress = self._events.get(timeout=_PATIENCE_SECONDS)
+            except queue.Empty:
+                if had_ended:
+                    return
+                continue
+            if run_id == job.runId:
+                if progress is None:
+                    return
+                yield progress
 
 
-def _increments(run: StreamingQuery) -> list[StreamingQueryProgress]:
-    """The recent progress, without the reports of a job that found nothing to do."""
-    return [progress for progress in run.recentProgress if "addBatch" in progress.durationMs]
+def _table(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/progress", FIGURES)
 
 
 def _figures(progress: StreamingQueryProgress) -> dict[str, object]:
     watermark = progress.eventTime.get("watermark")
     return {
-        "increment": progress.batchId,
         "n_input_rows": progress.numInputRows,
         "horizon_ts": reported_horizon(watermark) if watermark else None,
         "n_state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.filesystem import Folder
 from fleetgauge.functions.times import EPOCH, time_literal
+from fleetgauge.session import parallelism
 from fleetgauge.sinks.results import read_stored
 from fleetgauge.sources.files import spread, stream_files
-from fleetgauge.streaming.runner import rows_path, start_appending, start_updating, starting_with
+from fleetgauge.streaming.runner import rows_path, start_appending, start_updating, starting_with, updated_table
 from fleetgauge.workspace import new_folder, shared_folder
 
-PERIODS = 3
+MIN_PERIODS = 3
+# An increment may be cached, so a large table is replayed in as many periods as keep them near this size.
+ROWS_PER_PERIOD_AND_TASK = 2_000_000
 
 _CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -29,78 +33,82 @@ class Recording(NamedTuple):
     table: DataFrame
     time: str
 
-    def period_ends(self, count: int = PERIODS) -> list[datetime]:
-        """The inclusive ends of ``count`` equally long periods that cover the table."""
-        first, last = self.table.agg(F.min(self.time), F.max(self.time)).first()
+    def period_ends(self, count: int | None = None) -> list[datetime]:
+        """The inclusive ends of equally long periods that cover the table: ``count``, or as many as its size needs."""
+        first, last, n_rows = self.table.agg(F.min(self.time), F.max(self.time), F.count("*")).first()
+        count = count or max(MIN_PERIODS, n_rows // (ROWS_PER_PERIOD_AND_TASK * parallelism(self.table.sparkSession)))
         if first is None:
             return [EPOCH] * count
         return [first + (last - first) * step // count for step in range(1, count + 1)]
 
-    def period_number(self, count: int = PERIODS) -> Column:
-        """The period of each row, from 0. Equal times stay together, and rows without a time come first."""
-        inner_ends = self.period_ends(count)[:-1]
-        return sum((F.when(F.col(self.time) > time_literal(end), 1).otherwise(0) for end in inner_ends), F.lit(0))
-
-    def periods(self, count: int = PERIODS) -> list[DataFrame]:
-        number = self.period_number(count)
-        return [self.table.where(number == period) for period in range(count)]
+    def periods(self, count: int | None = None) -> list[DataFrame]:
+        """The rows of each period, by filters that reach the scan. Rows without a time come first."""
+        time, ends = F.col(self.time), list(map(time_literal, self.period_ends(count)))
+        later = ((time > start) & (time <= end) for start, end in itertools.pairwise(ends))
+        return [self.table.where(condition) for condition in (time.isNull() | (time <= ends[0]), *later)]
 
 
 def replay(
-    start: Callable[..., StreamingQuery], *recordings: Recording, periods: int = PERIODS
-) -> list[StreamingQuery]:
-    """Run a streaming job over ``recordings`` and return its finished runs.
+    start: Callable[..., StreamingQuery],
+    *recordings: Recording,
+    periods: int | None = None,
+    start_last: Callable[..., StreamingQuery] | None = None,
+) -> None:
+    """Run a streaming job over ``recordings``, of which the last decides the number of periods.
 
     For every period, its rows are added to the streams, and ``start(*streams)`` runs until it has
     caught up and stops. So the job is resumed from its checkpoint each time, and it never sees just
-    some of a period's files, which would move its watermark past the others.
+    some of a period's files, which would move its watermark past the others. ``start_last`` takes the
+    place of ``start`` for a job that acts on knowing that no more rows will come.
     """
-    spark = recordings[0].table.sparkSession
-    runs = []
+    spark, last_ends = recordings[0].table.sparkSession, recordings[-1].period_ends(periods)
+    ends = [*(recording.period_ends(len(last_ends)) for recording in recordings[:-1]), last_ends]
     with Folder(spark, shared_folder(spark)).staging("replay") as folder:
-        inboxes = [_Inbox(recording, periods, folder / str(number)) for number, recording in enumerate(recordings)]
-        for period in range(periods):
+        inboxes = [_Inbox(recording, ends[number], folder / str(number)) for number, recording in enumerate(recordings)]
+        for period in range(len(last_ends)):
+            is_last = period == len(last_ends) - 1
             for inbox in inboxes:
                 inbox.deliver(period)
             # What a period closes is emitted with the next one, so only the last needs an extra batch for that.
-            with starting_with(spark, {_CLOSING_BATCH: str(period == periods - 1)}):
-                runs.append(start(*(inbox.stream for inbox in inboxes)))
-            runs[-1].awaitTermination()
-    return runs
-
-
-def replay_appending(transform: Callable[..., DataFrame], *recordings: Recording) -> DataFrame:
-    """Replay through ``transform`` into a new table, and return all rows that it appended."""
-    return _replay_into_table(transform, start_appending, recordings)
-
-
-def replay_updating(transform: Callable[..., DataFrame], keys: Sequence[str], *recordings: Recording) -> DataFrame:
-    """Replay through the aggregate ``transform`` into a new table, and return its last row for each key."""
-    return _replay_into_table(transform, partial(start_updating, keys=keys), recordings)
+            with starting_with(spark, {_CLOSING_BATCH: str(is_last)}):
+                run = (start_last if start_last and is_last else start)(*(inbox.stream for inbox in inboxes))
+            run.awaitTermination()
 
 
-def _replay_into_table(
-    transform: Callable[..., DataFrame], sink: Callable[..., StreamingQuery], recordings: Sequence[Recording]
+def replay_appending(
+    transform: Callable[..., DataFrame], *recordings: Recording, last: Callable[..., DataFrame] | None = None
 ) -> DataFrame:
+    """Replay through ``transform``, or ``last`` in the last period, into a new table, and return all its rows."""
     spark = recordings[0].table.sparkSession
-    output, rows = new_folder(spark, "stream"), None
+    output, streams = new_folder(spark, "stream"), {}
+
+    def start(through: Callable[..., DataFrame], *inputs: DataFrame) -> StreamingQuery:
+        if through not in streams:
+            streams[through] = through(*inputs)
+        return start_appending(streams[through], output)
 
-    def start(*streams: DataFrame) -> StreamingQuery:
-        nonlocal rows
-        rows = transform(*streams) if rows is None else rows
-        return sink(rows, output=output)
+    replay(partial(start, transform), *recordings, start_last=partial(start, last or transform))
+    return read_stored(spark, rows_path(output), streams[transform].schema)
 
-    replay(start, *recordings)
-    return read_stored(spark, rows_path(output), rows.schema)
+
+def replay_updating(transform: Callable[..., DataFrame], keys: Sequence[str], recording: Recording) -> DataFrame:
+    """Replay through the aggregate ``transform`` into a new table, and return its last row for each key."""
+    output = new_folder(recording.table.sparkSession, "stream")
+    replay(lambda rows: start_updating(transform(rows), keys, output), recording)
+    return updated_table(transform(recording.table), keys, output).read()
 
 
 class _Inbox:
     """A table written once, by period, and a streamed folder that its periods are moved into."""
 
-    def __init__(self, recording: Recording, periods: int, folder: Folder):
+    def __init__(self, recording: Recording, ends: Sequence[datetime], folder: Folder):
         table = recording.table
         self._waiting, self._arrived = folder / "waiting", folder / "arrived"
-        numbered = spread(table).withColumn("_period", recording.period_number(periods))
+        time = F.col(recording.time)
+        period = F.when(time.isNull(), 0)
+        for number, end in enumerate(ends):
+            period = period.when(time <= time_literal(end), number)
+        numbered = spread(table).withColumn("_period", period)
         numbered.write.partitionBy("_period").parquet(self._waiting.path)
         self._arrived.create()
         self.stream = stream_files(table.sparkSession, self._arrived.path, table.schema)

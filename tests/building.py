@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -80,7 +82,10 @@ class Feed:
         self.stream = stream_files(spark, str(folder), schema)
 
     def add(self, *rows: Mapping[str, object]) -> None:
-        pq.write_table(arrow_table(rows, self._schema), self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+        number = len(list(self._folder.iterdir()))
+        pq.write_table(arrow_table(rows, self._schema), self._folder / f"{number}.parquet")
+        # A stream takes files in the order of their times, which must not tie.
+        os.utime(self._folder / f"{number}.parquet", (time.time() + number,) * 2)
 
 
 def forget_last_commit(output: Path) -> None:

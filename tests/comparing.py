@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from fleetgauge.session import configured
 from fleetgauge.sources import schemas
 
 SPARK_TYPES = {
@@ -38,6 +39,16 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def rows_read_from_files(result: DataFrame) -> int:
+    """Compute ``result``, and return how many rows its scans have taken out of files."""
+    with configured(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = result.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    leaves = execution.executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.longMetric("numOutputRows").value() for scan in scans)
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Names, types and rows are those of the statement."""
     columns = [(name, SPARK_TYPES[kind]) for name, kind, *_ in run_sql(data_dir, f"DESCRIBE {sql}")]

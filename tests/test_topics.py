@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from datetime import UTC, datetime
 from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.plans.fleet import Fleet
 from fleetgauge.sources import schemas
-from fleetgauge.sources.topics import FolderTopic, KafkaTopic, open_topic
+from fleetgauge.sources.topics import FolderTopic, KafkaTopic, OffsetRange, open_topic
 from fleetgauge.streaming.runner import rows_path, start_appending
-from tests.building import frame
+from tests.building import frame, message, write_tables
 from tests.comparing import assert_same_rows
 
 # The columns of Spark's Kafka source.
@@ -19,6 +21,7 @@ KAFKA_RECORD = """
     key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int,
     headers array<struct<key: string, value: binary>>
 """
+RANGES = [OffsetRange(*part) for part in [(0, 8, 99), (0, 1, 3), (0, 2, 4), (1, 5, 6), (1, 7, 7)]]
 
 
 def messages(spark, *values):
@@ -58,6 +61,27 @@ def test_a_stream_from_the_latest_offsets_skips_what_was_there(spark, tmp_path):
     assert_same_rows(spark.read.parquet(rows_path(output)).select("msg_value"), [(b"new",)])
 
 
+def test_overlapping_offset_ranges_of_a_folder_give_each_record_once(spark, tmp_path):
+    records = [message(offset, None, msg_partition=partition) for partition in (0, 1) for offset in range(10)]
+    topic = Fleet(spark, write_tables(tmp_path, sensor_messages=records)).topic
+    elsewhere = [OffsetRange(partition, 0, 9) for partition in range(2, 600)]
+    found = topic.read_offsets(spark, [*RANGES, *elsewhere]).select("msg_partition", "msg_offset")
+    assert_same_rows(found, [(0, 1), (0, 2), (0, 3), (0, 8), (0, 9), (1, 5)])
+    assert topic.read_offsets(spark, []).isEmpty()
+
+
+def test_kafka_is_asked_for_just_the_offset_ranges(spark, kafka_records):
+    session = MagicMock(createDataFrame=spark.createDataFrame)
+    options = session.read.format.return_value.options
+    options.return_value.load.return_value = kafka_records
+    KafkaTopic("broker:9092", "t").read_offsets(session, RANGES)
+
+    names = ("assign", "startingOffsets", "endingOffsets")
+    requests = [[json.loads(call.kwargs[name])["t"] for name in names] for call in options.call_args_list]
+    assert requests == [[[0, 1], {"0": 1, "1": 5}, {"0": 4, "1": 6}], [[0], {"0": 8}, {"0": 99}]]
+    assert "subscribe" not in options.call_args.kwargs
+
+
 def test_the_location_chooses_between_broker_and_folder():
     assert open_topic("kafka://one:9092,two:9092", "t") == KafkaTopic("one:9092,two:9092", "t")
     assert open_topic("hdfs:///topics/t", "t") == FolderTopic("hdfs:///topics/t", "t")
@@ -67,11 +91,11 @@ def test_a_kafka_stream_has_the_columns_of_the_stored_log(kafka_records):
     session = MagicMock()
     options = session.readStream.format.return_value.options
     options.return_value.load.return_value = kafka_records
-    records = KafkaTopic("broker:9092", options={"maxOffsetsPerTrigger": "9"}).stream(session, "latest")
+    records = KafkaTopic("broker:9092", options={"minPartitions": "4"}).stream(session, "latest", per_increment=9)
 
     session.readStream.format.assert_called_once_with("kafka")
     wanted = {"kafka.bootstrap.servers": "broker:9092", "subscribe": "sensor_data", "startingOffsets": "latest"}
-    assert options.call_args.kwargs.items() >= {**wanted, "maxOffsetsPerTrigger": "9"}.items()
+    assert options.call_args.kwargs.items() >= {**wanted, "maxOffsetsPerTrigger": "9", "minPartitions": "4"}.items()
     assert records.schema.simpleString() == schemas.MESSAGES.simpleString()
     assert records.select(F.col("headers")[0]["header_key"]).first()[0] == "producer"
 
