@@ -61,7 +61,7 @@ def awkward_rows() -> dict[str, list]:
             (1, "Peña", "North", "Europe/Madrid", 10.0),
             (2, None, "north ", "+02:00", None),
             (3, "Peña", None, "Asia/Kolkata", 0.0),
-            (4, "Empty", "South", None, 0.0),
+            (4, "", "South", None, math.nan),
         ],
         "sensor_models": [
             ("wide", -50.0, 80.0, 0.0, 100.0),
@@ -72,6 +72,7 @@ def awkward_rows() -> dict[str, list]:
             (number, random.choice([HOT_SENSOR, HOT_SENSOR, 2, 3, 404]), _hour_or_none(random, odds=5), *fit)
             for number, fit in enumerate([(1.01, 0.5), (0.98, -0.25), (None, 1.0), (1.0, math.nan), (1.1, 0.0)] * 24)
         ],
+        "consumer_commits": _commits(Random(8)),
         "inspections": [
             (number, random.choice([HOT_SENSOR, 2, 3, 4, 8, 404]), _hour_or_none(random, odds=9), verdict)
             for number, verdict in enumerate([0, 0, 1, None] * 15)
@@ -120,6 +121,24 @@ def _readings(random: Random) -> list[dict]:
     return rows
 
 
+def _commits(random: Random) -> list[tuple]:
+    """Consumers that jump, rewind, stall and commit again, also far beyond the log and on a partition that it lacks."""
+    rows = []
+    for consumer, partition in itertools.product(("etl", "ETL", "réseau"), (0, 11, 5)):
+        position = 2**40 - 20
+        for increment in range(30):
+            start = position + random.choice([0, 0, 0, 0, 1, 2, 17, 300, -90])
+            position = start + random.choice([0, 1, 30, 60])
+            time = datetime(2025, 4, 2) + (increment - 1) * 60 * MINUTE
+            for _ in range(random.choice([1, 1, 1, 2])):
+                odd_ranges = [(start, position + 5), (None, position), (start, None)]
+                covered = random.choice([*[(start, position)] * 8, *odd_ranges])
+                committed = random.choice([*[time] * 8, time + MICRO, None])
+                rows.append((consumer, increment, partition, *covered, committed))
+        rows.append((consumer, 30, partition, 2**63 - 9, 2**63 - 1, datetime(2025, 4, 9)))
+    return [(commit_id, *row) for commit_id, row in zip(random.sample(range(-999, 999), len(rows)), rows)]
+
+
 def _messages(random: Random, readings: list[dict]) -> list[dict]:
     """The last day's readings, some unarchived ones, corrections, retries and payloads corrupted for the test."""
     sent = []
