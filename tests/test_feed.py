@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import json
+import math
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.plans.feed import batch, consumer, history, landing, messages, storage
-from fleetgauge.plans.feed.producer import run_producer
+from fleetgauge.plans.feed import batch, consumer, history, landing, messages, statuses, storage
+from fleetgauge.plans.feed.producer import run_producer, start_producer
 from fleetgauge.plans.fleet import Fleet
 from fleetgauge.plans.statements import statement
+from fleetgauge.session import configured
+from fleetgauge.sinks.changelog import ChangeLog
 from fleetgauge.sources import schemas
-from fleetgauge.sources.files import write_files
+from fleetgauge.sources.files import stream_files, write_files
 from fleetgauge.sources.topics import FolderTopic
 from fleetgauge.streaming.runner import stop_when_caught_up
 from tests.building import Feed, at, forget_last_commit, frame, message, payload, reading, stopped_while_replacing
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, rows_read_from_files
 
 HEADER = "sensor_id,event_ts,temperature,humidity,note\n"
 
@@ -136,6 +141,68 @@ def test_a_tail_skips_the_backlog_but_not_what_was_sent_while_it_was_down(spark,
     assert_same_rows(consumer.read_captured(spark, str(tmp_path)).select("reading_id"), [(2,), (3,), (4,)])
 
 
+def test_a_tail_whose_first_increment_is_redone_still_skips_the_backlog(spark, tmp_path):
+    topic = FolderTopic.new(spark)
+
+    def run():
+        records = consumer.subscribe(spark, topic, str(tmp_path), "latest")
+        consumer.start_capture(records, str(tmp_path)).awaitTermination()
+
+    run_producer(frame(spark, [reading(1, 1, at())], schemas.READINGS), topic)
+    run()
+    forget_last_commit(tmp_path)
+    run_producer(frame(spark, [reading(2, 1, at())], schemas.READINGS), topic)
+    run()
+    assert_same_rows(consumer.read_captured(spark, str(tmp_path)).select("reading_id"), [(2,)])
+
+
+def test_an_increment_of_hourly_averages_reads_no_more_as_the_day_goes_on(spark, tmp_path):
+    feed, output = Feed(spark, tmp_path / "topic", schemas.MESSAGES), str(tmp_path / "output")
+    per_hour, scanned = 100, []
+    append = ChangeLog.append
+
+    def measuring_append(table, rows, increment):
+        if "hour" in rows.columns:
+            scanned.append(rows_read_from_files(rows))
+        append(table, rows, increment)
+
+    # Parquet skips by the page, so the pages shrink with the data.
+    with configured(spark, {"parquet.page.row.count.limit": "50"}), patch.object(ChangeLog, "append", measuring_append):
+        one_by_one = stream_files(spark, str(tmp_path / "topic"), schemas.MESSAGES, per_increment=1)
+        for hour in [*range(24), 3]:
+            feed.add(*(message(sensor, payload(hour, sensor, at(60 * hour))) for sensor in range(per_hour)))
+        consumer.start_hourly_averages(one_by_one, output).awaitTermination()
+    assert len(scanned) == 25 and max(scanned[:-1]) == 0 and per_hour <= scanned[-1] <= 2 * per_hour
+    assert_same_rows(consumer.hourly_averages(spark, output).read().groupBy("n").count(), [(1, 24 * per_hour)])
+
+
+def test_the_status_history_does_not_depend_on_how_loads_are_cut_repeated_or_stopped(fleet, tmp_path):
+    append = ChangeLog.append
+
+    def stop_before_the_history(table, rows, increment):
+        if "event_date" not in rows.columns:
+            raise InterruptedError
+        append(table, rows, increment)
+
+    statuses.run_status_history(fleet.readings, [datetime(2025, 3, 30, 5)], str(tmp_path))
+    with patch.object(ChangeLog, "append", stop_before_the_history), pytest.raises(InterruptedError):
+        statuses.run_status_history(fleet.readings, [datetime(2025, 4, 1, 9)], str(tmp_path))
+    other_ends = [datetime(2025, 3, 30, 5), datetime(2025, 3, 31), datetime(2030, 1, 1)]
+    versions = statuses.run_status_history(fleet.readings, other_ends, str(tmp_path))
+    assert_matches_sql(versions, fleet.data_dir, statement("maintain_status_history"))
+
+
+def test_a_streaming_producer_sends_a_redone_increment_once(spark, tmp_path):
+    feed, topic, output = Feed(spark, tmp_path / "rows", schemas.SITES), FolderTopic.new(spark), tmp_path / "output"
+    for site_id in (1, 2):
+        feed.add((site_id, "", None, " é ", math.inf))
+        start_producer(feed.stream, topic, str(output), "site_id", keep_nulls=True).awaitTermination()
+        forget_last_commit(output)
+    sent = [(row.msg_key, json.loads(row.msg_value)) for row in topic.read(spark).orderBy("msg_offset").collect()]
+    fields = {"site_name": "", "district": None, "time_zone": " é ", "elevation": None}
+    assert sent == [(b"1", {"site_id": 1, **fields}), (b"2", {"site_id": 2, **fields})]
+
+
 def test_hourly_averages_count_a_late_correction_but_no_retry(spark, tmp_path):
     feed, output = Feed(spark, tmp_path / "topic", schemas.MESSAGES), tmp_path / "output"
 
