@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.operators.codec import valid_messages
+from fleetgauge.operators.joins import STREAM_SALTS
 from fleetgauge.plans.fleet import Fleet
-from fleetgauge.plans.live import alerts, statistics, tables
+from fleetgauge.plans.live import alerts, statistics, tables, topic_analytics
 from fleetgauge.plans.statements import statement
+from fleetgauge.session import configured
 from fleetgauge.sinks.results import read_stored
 from fleetgauge.sources import schemas
+from fleetgauge.sources.files import stream_files
 from fleetgauge.sources.topics import FolderTopic
-from fleetgauge.streaming.joins import STREAM_SALTS
+from fleetgauge.streaming.progress import progress_report, run_monitored
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.runner import rows_path, start_appending, start_updating
+from fleetgauge.streaming.runner import rows_path, start_appending, start_per_increment, start_updating, updated_table
 from tests.building import Feed, at, forget_last_commit, message, payload, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -52,13 +57,21 @@ def test_an_hour_is_emitted_and_forgotten_when_the_horizon_reaches_its_end(feed,
 
 
 def test_a_session_bridges_exactly_its_gap_and_closes_to_the_microsecond(feed, output):
-    sessions = statistics.closed_sessions(feed.stream).drop("avg_temperature")
+    sessions = statistics.closed_sessions(feed.stream, is_ending=True).drop("avg_temperature")
     feed.add(reading(1, 1, at(0, micros=7)), reading(2, 1, at(90, micros=7)), reading(3, 2, at(190, micros=6)))
     assert appended(sessions, output) == ([], 2)
     feed.add(reading(4, 2, at(190, micros=7)))
     assert appended(sessions, output) == ([(1, at(0, micros=7), at(180, micros=7), 2)], 1)
 
 
+def test_a_reading_exactly_at_the_horizon_still_prolongs_its_session(feed, output):
+    sessions = statistics.closed_sessions(feed.stream).select("sensor_id", "session_start", "n")
+    feed.add(reading(1, 1, at()), reading(2, 2, at(100)))
+    assert appended(sessions, output)[0] == []
+    feed.add(reading(3, 1, at(90), received_ts=at(100)), reading(4, 3, at(190, micros=1)))
+    assert appended(sessions, output)[0] == [(1, at(), 2)]
+
+
 def test_a_silence_is_reported_once_the_horizon_is_past_it_and_survives_a_restart(spark, tmp_path, feed, output):
     fleet = Fleet(spark, write_tables(tmp_path / "tables", sensors=[{"sensor_id": 1, "interval_s": 60}]))
     silences = alerts.silences(feed.stream, fleet)
@@ -81,6 +94,77 @@ def test_repeats_are_dropped_across_increments_and_old_ids_forgotten(feed, outpu
     assert (sorted(rows), n_state_rows) == ([(1,), (2,)], 1)
 
 
+def test_a_reading_delivered_hours_out_of_order_is_kept_once(spark, feed, output):
+    def run(*readings):
+        feed.add(*readings)
+        tables.start_deduplication(feed.stream, str(output), disorder=timedelta(minutes=30)).awaitTermination()
+
+    run(reading(1, 1, at()), reading(2, 1, at(300)))
+    run(reading(1, 1, at()), *[reading(3, 1, at(5))] * 2, reading(4, 1, at(270)), reading(5, 1, at(270, micros=1)))
+    forget_last_commit(output)
+    run()
+    assert_same_rows(spark.read.parquet(str(output / "stragglers")).select("reading_id"), [(1,), (3,), (3,), (4,)])
+    assert_same_rows(tables.read_deduplicated(spark, str(output)).select("reading_id"), [(1,), (2,), (3,), (4,), (5,)])
+
+
+def test_the_inspection_join_sets_aside_what_comes_too_late_to_match(spark, tmp_path, feed, output):
+    visits = Feed(spark, tmp_path / "inspections", schemas.INSPECTIONS)
+    for number, time in enumerate([at(900), at(5)]):
+        feed.add(reading(number, 1, time))
+        visits.add((number, 1, time, 0))
+        tables.start_inspection_join(visits.stream, feed.stream, str(output)).awaitTermination()
+    stored = {"rows": "reading_id", "straggling_readings": "reading_id", "straggling_inspections": "inspection_id"}
+    found = [rows_of(spark.read.parquet(str(output / table)).select(column)) for table, column in stored.items()]
+    assert found == [[(0,)], [(1,)], [(1,)]]
+
+
+def test_a_sensor_that_begins_to_flood_is_spread_over_tasks(spark, as_if_large, empty_tables, feed, output):
+    feed.add(*(reading(number, 1, at(number)) for number in range(200)))
+    with configured(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
+        located = Fleet(spark, empty_tables).with_sensor(feed.stream, "site_id")
+        start_appending(located.select(F.spark_partition_id().alias("task")), str(output)).awaitTermination()
+    assert spark.read.parquet(rows_path(str(output))).distinct().count() >= 4
+
+
+def test_a_job_keeps_the_shuffle_and_checkpoint_settings_of_its_session(spark, feed, output):
+    settings = {"spark.sql.shuffle.partitions": "5", "spark.sql.streaming.checkpoint.fileChecksum.enabled": "true"}
+    seen = []
+
+    def note_settings(rows, _increment):
+        seen.extend(map(rows.sparkSession.conf.get, settings))
+
+    feed.add(reading(1, 1, at()))
+    with configured(spark, settings):
+        job = start_per_increment(feed.stream, note_settings, str(output))
+    job.awaitTermination()
+    assert seen == list(settings.values())
+
+
+def test_the_topic_analytics_account_for_every_message_and_forget_closed_periods(spark, topic, output):
+    def sent(offset, sensor_id, time, delay=0, **fields):
+        return message(offset, payload(sensor_id, sensor_id, time, **fields), msg_ts=time + timedelta(minutes=delay))
+
+    def run(*records):
+        topic.add(*records)
+        job = topic_analytics.start_topic_analytics(topic.stream, str(output))
+        job.awaitTermination()
+        return rows_of(read_stored(spark, str(output / "periods"), topic_analytics.PERIOD)), job.lastProgress
+
+    first = [sent(offset, 1, at(30), 5 * offset, temperature=value) for offset, value in enumerate([0.0, -0.0, 3])]
+    assert run(*first, sent(3, 1, at(31), 11), message(4, "made-up garbage"), sent(5, 2, at(70)))[0] == []
+    assert run(sent(6, 2, at(70, micros=1)))[0] == [(1, "hour", at(), at(60), 2, 1.5)]
+    forget_last_commit(output)
+    periods, progress = run(sent(7, 1, at(5)), sent(8, 3, at(1500)))
+    assert_same_rows(
+        [row[1:5] for row in periods if row[0] == 1],
+        [("hour", at(), at(60), 2), ("session", at(30), at(120), 2), ("day", at(), at(1440), 2)],
+    )
+    assert sorted(operator.numRowsTotal for operator in progress.stateOperators) == [1, 3]
+    untimely = spark.read.parquet(str(output / "untimely")).select("msg_offset", "punctuality")
+    assert_same_rows(untimely, [(3, "late"), (7, "overtaken")])
+    assert_same_rows(spark.read.parquet(str(output / "quarantine")).select("msg_offset", "reason"), [(4, "not_object")])
+
+
 @pytest.mark.parametrize("readings_run_ahead", [True, False])
 def test_the_inspection_join_waits_for_the_slower_stream_and_forgets(spark, tmp_path, feed, output, readings_run_ahead):
     visits = Feed(spark, tmp_path / "inspections", schemas.INSPECTIONS)
@@ -101,14 +185,16 @@ def test_the_inspection_join_waits_for_the_slower_stream_and_forgets(spark, tmp_
 
 def test_running_totals_survive_a_restart_and_a_redone_increment(spark, feed, output):
     def run():
-        start_updating(statistics.running_totals(feed.stream), ["sensor_id"], str(output)).awaitTermination()
-        return spark.read.parquet(rows_path(str(output))).select("sensor_id", "n")
+        job = statistics.running_totals(feed.stream), ["sensor_id"], str(output)
+        start_updating(*job).awaitTermination()
+        return updated_table(*job).read().select("sensor_id", "n")
 
     feed.add(reading(1, 1, at()), reading(2, None, at()))
     assert_same_rows(run(), [(1, 1), (None, 1)])
     forget_last_commit(output)
     feed.add(reading(3, None, at()))
     assert_same_rows(run(), [(1, 1), (None, 2)])
+    assert spark.read.parquet(rows_path(str(output))).where("increment = 1").count() == 1
 
 
 def test_alarms_follow_event_time_across_restarts_and_redone_increments(spark, feed, output):
@@ -165,6 +251,9 @@ def test_the_latest_state_takes_corrections_but_not_older_or_future_readings(spa
     tables.start_latest_state(topic.stream, str(output)).awaitTermination()
     latest = tables.latest_state(spark, str(output)).read().select("sensor_id", "reading_id", "temperature")
     assert_same_rows(latest, [(1, 1, None), (2, 2, 2.0)])
+    topic.add(message(5, payload(5, 2, at())))
+    tables.start_latest_state(topic.stream, str(output)).awaitTermination()
+    assert tables.latest_state(spark, str(output)).changes(since=2).count() == 1
 
 
 def test_a_redone_increment_publishes_no_alert_twice(spark, empty_tables, topic, output):
@@ -202,3 +291,13 @@ def test_the_progress_report_accounts_for_all_rows_and_shows_late_drops(spark, a
     assert horizons[0] is None and horizons[1:] == sorted(set(horizons[1:]))
     assert sum(row.n_dropped_late for row in report) > 0
     assert report[-1].n_state_rows < report[0].n_state_rows
+
+
+def test_a_run_longer_than_sparks_memory_of_it_has_every_increment_stored(spark, tmp_path, feed, output):
+    for number in range(10):
+        feed.add(reading(number, 1, at()))
+    one_by_one = stream_files(spark, str(tmp_path / "readings"), schemas.READINGS, per_increment=1)
+    with configured(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        run_monitored(spark, partial(start_appending, one_by_one, str(output)), str(output))
+    report = progress_report(spark, str(output)).select("increment", "n_input_rows")
+    assert_same_rows(report, [(number, 1) for number in range(10)])
