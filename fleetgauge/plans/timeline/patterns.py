@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import weighted_mean
+from fleetgauge.functions.times import HOUR, from_epoch
 from fleetgauge.operators.correlation import autocorrelation
 from fleetgauge.operators.distributions import exact_quantiles
 from fleetgauge.operators.joins import lookup
@@ -39,7 +40,36 @@ def peer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each site's hourly temperature with itself 1 to 24 hours earlier, which reveals cycles."""
-    mean = weighted_mean(F.col("temperature"), F.col("n"))
-    hours = Fleet(spark, data_dir).hourly_means_by_site().groupBy("site_id", "hour").agg(mean.alias("temperature"))
+    hours = _site_hours(Fleet(spark, data_dir))
     lags = autocorrelation(hours, ["site_id"], "hour", "temperature", max_lag=24, min_span=MIN_SPAN)
     return lags.where(F.col("n_pairs") >= MIN_HOURS).withColumnRenamed("lag", "lag_hours")
+
+
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each site's hourly temperature into a trend, a daily cycle and a remainder.
+
+    The ``trend`` is the centred mean over a day, and needs all 25 hours that this touches. ``seasonal`` is the
+    site's mean departure from it at that hour of the day, centred on zero, and needs all 24 of those.
+    The windows run over hourly means, so the calendar bounds a site however busy it is.
+    """
+    observed, site, hour_of_day = F.col("temperature"), Window.partitionBy("site_id"), F.pmod("hour", F.lit(24))
+    inner, outer = (site.orderBy("hour").rangeBetween(-reach, reach) for reach in (11, 12))
+    # The two outermost hours are in only one of the sums, and so weigh half.
+    trend = F.when(F.count("*").over(outer) == 25, (F.sum(observed).over(inner) + F.sum(observed).over(outer)) / 48)
+    same_hour = Window.partitionBy("site_id", hour_of_day)
+    effect_once = F.when(F.col("hour") == F.col("first_hour"), F.col("effect"))
+    seasonal = F.when(F.count(effect_once).over(site) == 24, F.col("effect") - F.avg(effect_once).over(site))
+    return (
+        _site_hours(Fleet(spark, data_dir))
+        .withColumn("trend", trend)
+        .withColumn("effect", F.avg(observed - F.col("trend")).over(same_hour))
+        .withColumn("first_hour", F.min("hour").over(same_hour))
+        .select("site_id", from_epoch(F.col("hour"), HOUR), observed, "trend", seasonal)
+        .toDF("site_id", "hour_start", "observed", "trend", "seasonal")
+        .withColumn("remainder", F.col("observed") - F.col("trend") - F.col("seasonal"))
+    )
+
+
+def _site_hours(fleet: Fleet) -> DataFrame:
+    mean = weighted_mean(F.col("temperature"), F.col("n"))
+    return fleet.hourly_means_by_site().groupBy("site_id", "hour").agg(mean.alias("temperature"))
