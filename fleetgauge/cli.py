@@ -11,18 +11,31 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetgauge.filesystem import Folder
 from fleetgauge.plans import catalog
-from fleetgauge.plans.feed import batch, consumer, flow, history, landing, messages, producer, storage
+from fleetgauge.plans.feed import (
+    batch,
+    commits,
+    consumer,
+    flow,
+    history,
+    landing,
+    messages,
+    producer,
+    replication,
+    statuses,
+    storage,
+)
 from fleetgauge.plans.fleet import Fleet
-from fleetgauge.plans.live import alerts, statistics, tables
+from fleetgauge.plans.live import alerts, statistics, tables, topic_analytics
 from fleetgauge.session import build_session
 from fleetgauge.sources import schemas
 from fleetgauge.sources.files import FORMAT_OPTIONS, read_files, stream_files, write_files
 from fleetgauge.sources.logger_files import read_logger_files
-from fleetgauge.sources.topics import ALERTS_TOPIC, READINGS_TOPIC, Topic, open_topic
-from fleetgauge.streaming.progress import await_with_log
+from fleetgauge.sources.topics import ALERTS_TOPIC, READINGS_TOPIC, OffsetRange, Topic, open_topic, sent_between
+from fleetgauge.streaming.progress import run_monitored
 from fleetgauge.streaming.runner import start_appending, start_updating
 
 Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
@@ -47,6 +60,21 @@ _ARGUMENTS = {
         "metavar": "SECONDS",
         "help": "keep running at this pace; without it, take what has arrived and end",
     },
+    "--per-increment": {"type": int, "metavar": "N", "help": "at most N records of a broker, or files of a folder"},
+    "--disorder": {
+        "type": lambda minutes: timedelta(minutes=float(minutes)),
+        "metavar": "MINUTES",
+        "help": "how far out of order rows may come before they are set aside",
+    },
+    "--schema": {"default": "sensor_readings", "help": "a table of the fleet, or columns as in 'id int, name string'"},
+    "--key": {"default": "sensor_id", "help": "the column that keys the messages"},
+    "--commits": {"help": "Parquet table of the consumers' commits"},
+    "--offsets": {
+        "type": lambda text: OffsetRange(*map(int, text.split(":"))),
+        "nargs": "+",
+        "metavar": "PARTITION:START:END",
+        "help": "only these offsets, each range without its end",
+    },
     "--all-fields": {"action": "store_true", "help": "decode all twelve columns of a reading"},
     "--start": {"type": datetime.fromisoformat, "help": "first time of sending, inclusive; UTC unless it has a zone"},
     "--end": {"type": datetime.fromisoformat, "help": "last time of sending, exclusive"},
@@ -56,9 +84,12 @@ _ARGUMENTS = {
     "--store": {"required": True, "help": "the folder 'parquet' in an output of 'export'"},
     "--raw-dates": {"type": int, "default": storage.RAW_DATES, "help": "how many of the latest dates stay raw"},
 }
-_TOPIC_RANGE = ("--source", "--topic", "--option", "--start", "--end", "--output")
-_TOPIC_STREAM = ("--source", "--topic", "--option", "--starting", "--output", "--every")
-_READINGS_STREAM = ("--input", "--output", "--every")
+# Of names joined by a bar, exactly one must be given.
+_STREAM = ("--output", "--every", "--per-increment")
+_TOPIC_RANGE = ("--source", "--topic", "--option", "--start", "--end", "--offsets", "--output")
+_TOPIC_STREAM = ("--source", "--topic", "--option", "--starting", *_STREAM)
+_READINGS_STREAM = ("--input|--source", "--topic", "--option", "--starting", *_STREAM)
+_SENDING = ("--input", "--schema", "--key", "--destination", "--topic", "--option")
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -71,9 +102,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
     spark = spark or build_session(f"fleetgauge {args.command}")
-    started = args.run(spark, args)
-    if started is not None:
-        await_with_log(started)
+    if "--every" in _COMMANDS[args.run]:
+        run_monitored(spark, lambda: args.run(spark, args), args.output)
+    else:
+        args.run(spark, args)
 
 
 def _command(*arguments: str) -> Callable[[Command], Command]:
@@ -102,11 +134,32 @@ def clean(spark: SparkSession, args: Namespace) -> None:
         batch.run_batch(read_logger_files(spark, args.input), args.output)
 
 
-@_command("--input", "--format", "--destination", "--topic", "--option")
+@_command(*_SENDING, "--format")
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """The producer: send a table of readings to the topic, one message per row."""
-    readings = read_files(spark, args.input, schemas.READINGS, args.format)
-    producer.run_producer(readings, _topic(args.destination, args.topic, args))
+    """The producer: send a table to a topic, one message per row."""
+    rows = read_files(spark, args.input, _schema(args), args.format)
+    producer.run_producer(rows, _topic(args.destination, args.topic, args), args.key, keep_nulls=True)
+
+
+@_command(*_SENDING, *_STREAM)
+def publish_stream(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """The producer for a stream: send the rows of Parquet files as they land in a folder."""
+    rows = stream_files(spark, args.input, _schema(args), args.per_increment)
+    topic = _topic(args.destination, args.topic, args)
+    return producer.start_producer(rows, topic, args.output, args.key, args.every, keep_nulls=True)
+
+
+@_command(*_TOPIC_STREAM, "--schema")
+def replicate(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Rebuild a published table from its topic, and keep it current."""
+    return replication.start_replica(_topic_stream(spark, args), _schema(args), args.output, args.every)
+
+
+@_command(*_TOPIC_STREAM, "--disorder")
+def analyze_live(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Screen the topic and append each sensor's closed hours, days and sessions."""
+    records = _topic_stream(spark, args)
+    return topic_analytics.start_topic_analytics(records, args.output, args.every, **_disorder(args))
 
 
 @_command(*_TOPIC_STREAM)
@@ -147,6 +200,16 @@ def recover_trials(spark: SparkSession, args: Namespace) -> None:
     messages.run_trial_recovery(_topic_range(spark, args), args.output)
 
 
+@_command("--source", "--topic", "--option", "--commits|--offsets", "--output")
+def recover_offsets(spark: SparkSession, args: Namespace) -> None:
+    """Recover the readings in the offset ranges that consumers have skipped, or in given ones."""
+    if args.commits:
+        ranges = commits.skipped_ranges(read_files(spark, args.commits, schemas.COMMITS))
+    else:
+        ranges = spark.createDataFrame([(None, *part) for part in set(args.offsets)], commits.SKIPPED_RANGE)
+    commits.run_recovery(ranges, _topic(args.source, args.topic, args), args.output)
+
+
 @_command(*_TOPIC_RANGE, "--data")
 def merge_history(spark: SparkSession, args: Namespace) -> None:
     """Upsert the topic into a history table that starts from the archive."""
@@ -159,6 +222,12 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
     history.run_daily_summary(Fleet(spark, args.data).readings, [args.until], args.output)
 
 
+@_command("--data", "--until", "--output")
+def track_statuses(spark: SparkSession, args: Namespace) -> None:
+    """Correct the history of each sensor's status by the readings received since the last run."""
+    statuses.run_status_history(Fleet(spark, args.data).readings, [args.until], args.output)
+
+
 @_command("--data", "--output", "--format")
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the archive without loss, partitioned by date of arrival."""
@@ -171,10 +240,10 @@ def retain(spark: SparkSession, args: Namespace) -> None:
     storage.run_retention(spark, _existing(spark, args.store), args.raw_dates)
 
 
-@_command("--input", "--output", "--every")
+@_command("--input", *_STREAM)
 def ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Load logger files as they land in a folder, and keep a manifest."""
-    return landing.start_file_ingest(spark, args.input, args.output, args.every)
+    return landing.start_file_ingest(spark, args.input, args.output, args.every, args.per_increment)
 
 
 @_command(*_TOPIC_STREAM)
@@ -210,10 +279,10 @@ def score(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_appending(alerts.anomaly_scores(_topic_stream(spark, args), baseline), args.output, args.every)
 
 
-@_command(*_READINGS_STREAM)
+@_command(*_READINGS_STREAM, "--disorder")
 def deduplicate(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append each arriving reading once."""
-    return start_appending(tables.first_deliveries(_arriving(spark, args)), args.output, args.every)
+    return tables.start_deduplication(_arriving(spark, args), args.output, args.every, **_disorder(args))
 
 
 @_command(*_READINGS_STREAM)
@@ -273,11 +342,11 @@ def alarms(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return alerts.start_heat_alarms(_arriving(spark, args), args.output, args.every)
 
 
-@_command(*_READINGS_STREAM, "--inspections")
+@_command(*_READINGS_STREAM, "--inspections", "--disorder")
 def join_inspections(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append to each arriving inspection the sensor's readings of the two hours before."""
     visits = stream_files(spark, args.inspections, schemas.INSPECTIONS)
-    return start_appending(tables.inspected_readings(visits, _arriving(spark, args)), args.output, args.every)
+    return tables.start_inspection_join(visits, _arriving(spark, args), args.output, args.every, **_disorder(args))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -288,7 +357,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=_summary(run), description=_summary(run))
         command.set_defaults(run=run)
         for name in arguments:
-            command.add_argument(name, **_ARGUMENTS[name])
+            if "|" in name:
+                either = command.add_mutually_exclusive_group(required=True)
+                for choice in name.split("|"):
+                    either.add_argument(choice, **{**_ARGUMENTS[choice], "required": False})
+            else:
+                command.add_argument(name, **_ARGUMENTS[name])
     return parser
 
 
@@ -307,13 +381,28 @@ def _topic(location: str, name: str, args: Namespace) -> Topic:
 
 
 def _topic_range(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _topic(args.source, args.topic, args).read(spark, args.start, args.end)
+    topic = _topic(args.source, args.topic, args)
+    if args.offsets:
+        return sent_between(topic.read_offsets(spark, args.offsets), args.start, args.end)
+    return topic.read(spark, args.start, args.end)
 
 
 def _topic_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    return consumer.subscribe(spark, _topic(args.source, args.topic, args), args.output, args.starting)
+    topic = _topic(args.source, args.topic, args)
+    return consumer.subscribe(spark, topic, args.output, args.starting, args.per_increment)
 
 
 def _arriving(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The Parquet files of readings that land in the input folder."""
-    return stream_files(spark, args.input, schemas.READINGS)
+    """The readings on the topic, or those in the Parquet files that land in the input folder."""
+    if args.source:
+        return messages.sent_readings(_topic_stream(spark, args))
+    return stream_files(spark, args.input, schemas.READINGS, args.per_increment)
+
+
+def _schema(args: Namespace) -> StructType:
+    return schemas.TABLES.get(args.schema) or StructType.fromDDL(args.schema)
+
+
+def _disorder(args: Namespace) -> dict[str, timedelta]:
+    """Each job has a default of its own."""
+    return {} if args.disorder is None else {"disorder": args.disorder}

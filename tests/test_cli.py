@@ -5,9 +5,11 @@ from __future__ import annotations
 import shutil
 
 import pytest
+from pyspark.sql.types import StructType
 
 from fleetgauge.cli import main
 from fleetgauge.plans.catalog import jobs
+from fleetgauge.plans.feed.replication import read_replica
 from fleetgauge.plans.feed.storage import STORE, describe_store
 from fleetgauge.plans.statements import statement
 from fleetgauge.sources.schemas import TABLES
@@ -26,6 +28,9 @@ COMMANDS = [
     (f"recover-trials {TOPIC}", "readings", "recover_trial_messages"),
     (f"merge-history {TOPIC} --data {{data}}", "history", "merge_topic_into_history"),
     (f"latest {TOPIC}", "latest", "stream_latest_state_upsert"),
+    (f"analyze-live {TOPIC} --per-increment 1 --disorder 0", "periods", "topic_live_analytics"),
+    (f"recover-offsets {TOPIC} --commits {{data}}/consumer_commits.parquet", "ranges", "recover_skipped_offsets"),
+    ("track-statuses --data {data} --until 2030-01-01", "history", "maintain_status_history"),
     ("summarize --data {data} --until 2030-01-01", "summary", "incremental_daily_summary"),
     *(
         (f"{command} --input {{data}}/sensor_readings.parquet", "rows", job)
@@ -102,11 +107,35 @@ def test_producer_consumer_and_analysis_start_alone(spark, run, data, tmp_path):
     assert_holds(spark.read.parquet(f"{tmp_path}/analysis"), data, statement("publish_consume_analyze"))
 
 
+def test_a_live_command_takes_its_readings_from_the_topic(spark, run, data, tmp_path):
+    run("publish-stream --input {data}/sensor_readings.parquet --destination {tmp}/topic --output {tmp}/producer")
+    run("hours --source {tmp}/topic --output {tmp}/out")
+    assert_holds(spark.read.parquet(f"{tmp_path}/out/rows"), data, statement("stream_tumbling_stats"))
+
+
+def test_a_table_of_any_schema_is_rebuilt_from_its_topic_also_if_sent_twice(spark, run, data, tmp_path):
+    schema = "struct<model:string,max_humidity:double>"
+    for _ in range(2):
+        run(f"publish --input {{data}}/sensor_models.parquet --schema {schema} --key model --destination {{tmp}}/topic")
+        run(f"replicate --source {{tmp}}/topic --schema {schema} --output {{tmp}}/out")
+    replica = read_replica(spark, StructType.fromDDL(schema), f"{tmp_path}/out")
+    assert_holds(replica, data, "SELECT model AS msg_key, model, max_humidity FROM sensor_models")
+
+
+def test_given_offsets_are_recovered_once_however_often_that_is_run(spark, run, data, tmp_path):
+    [(partition, first)] = run_sql(data, "SELECT msg_partition, msg_offset FROM sensor_messages ORDER BY ALL LIMIT 1")
+    for _ in range(2):
+        run(f"recover-offsets {TOPIC} --offsets {partition}:{first + 1}:{first + 9} --output {{tmp}}")
+    wanted = f"msg_partition = {partition} AND msg_offset - {first} BETWEEN 1 AND 8"
+    recovered = spark.read.parquet(f"{tmp_path}/readings")
+    assert_holds(recovered, data, f"FROM ({statement('valid_messages')}) WHERE {wanted}")
+
+
 def test_a_streaming_command_logs_each_increment_with_its_real_horizon(run, data, caplog):
     run("sessions --input {data}/sensor_readings.parquet --output {tmp}/out")
     [(n_rows,)] = run_sql(data, "SELECT count(*) FROM sensor_readings")
     counted = f"({statement('on_time_rows')}) WHERE sensor_id IS NOT NULL"
-    [(horizon,)] = run_sql(data, f"SELECT max(event_ts) - INTERVAL 10 MINUTE FROM {counted}")
+    [(horizon,)] = run_sql(data, f"SELECT max(event_ts) - INTERVAL 10 MINUTE - INTERVAL 1 MICROSECOND FROM {counted}")
     assert f"increment=0 n_input_rows={n_rows} horizon_ts=None " in caplog.text
     assert f"increment=1 n_input_rows=0 horizon_ts={horizon} " in caplog.text
 
