@@ -21,10 +21,12 @@ ADAPTIVE = """
     rank_correlation reading_gaps resample_interpolate rolling_stats running_rainfall site_daily_report
     site_quantiles stream_alarm_transitions stream_anomaly_scoring stream_silence_alerts stream_sliding_stats
     time_weighted_daily_mean topic_partition_audit valid_range_filter zscore_outliers
+    consumer_lag_report maintain_status_history recover_skipped_offsets variance_by_factor
 """.split()
 
 CASES = [
     *(("small", name) for name in STATED),
+    *(("odd", name) for name in STATED),
     *(("awkward", name) for name in STATED),
     *(("hot_keys", name) for name in ADAPTIVE),
     *(("empty", name) for name in sorted(JOBS)),
@@ -32,13 +34,14 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, small_tables, awkward_tables, empty_tables):
+def outcomes(request, spark, small_tables, odd_tables, awkward_tables, empty_tables):
     """Checks the selected cases a few at a time. On such small tables a job spends most of its time planning."""
     large = spark.newSession()
     for setting, value in AS_IF_LARGE.items():
         large.conf.set(setting, value)
     setups = {
         "small": (spark, small_tables),
+        "odd": (spark, odd_tables),
         "awkward": (spark, awkward_tables),
         "hot_keys": (large, awkward_tables),
         "empty": (spark, empty_tables),
