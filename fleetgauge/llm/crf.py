@@ -54,7 +54,8 @@ class ChainCrf:
         order, reaching = longest_first(ends - starts)
         forward, backward = np.zeros((2, len(local), 3))
         forward[:, OUTSIDE] = backward[:, OUTSIDE] = 1
-        for sums, origins, way, matrix in ((forward, starts[order], 1, moves), (backward, ends[order] - 1, -1, moves.T)):
+        passes = ((forward, starts[order], 1, moves), (backward, ends[order] - 1, -1, moves.T))
+        for sums, origins, way, matrix in passes:
             for step, count in enumerate(reaching):
                 at = origins[:count] + way * step
                 paths = sums.take(at - way, axis=0) @ matrix * local.take(at, axis=0)

@@ -92,7 +92,7 @@ def mix_curriculum(
 
 
 def _in_stretches(docs: DataFrame, counts: Mapping[str | None, int], seed: int) -> DataFrame:
-    """Each ``document`` with its ``size``, its source's ``number``, and its ``lot`` and ``stretch`` in the shuffled order.
+    """Each ``document`` with its ``size``, its source's ``number``, and its ``lot`` and ``stretch`` in the shuffle.
 
     Running totals are taken stretch by stretch, so no task gets a whole source.
     """

@@ -142,7 +142,8 @@ def _byte_classes() -> np.ndarray:
 
 def _shape(classes: np.ndarray, lengths: np.ndarray, switches: np.ndarray) -> list[tuple[np.ndarray, int]]:
     """Which kinds of characters there are, how many, and how often the kind changes."""
-    return [(classes & _CLASSES - 1, _CLASSES), _graded(lengths, _LENGTH_STEPS), _graded(switches / lengths, _MIXING_STEPS)]
+    kinds = (classes % _CLASSES, _CLASSES)
+    return [kinds, _graded(lengths, _LENGTH_STEPS), _graded(switches / lengths, _MIXING_STEPS)]
 
 
 def _graded(values: np.ndarray, steps: Sequence[float]) -> tuple[np.ndarray, int]:

@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import as_binaries, as_lists, changes, from_binaries, from_lists, offsets_of, owners, row_sums
+from fleetgauge.llm.arrays import (
+    as_binaries,
+    as_lists,
+    changes,
+    from_binaries,
+    from_lists,
+    offsets_of,
+    owners,
+    row_sums,
+)
 from fleetgauge.llm.documents import IDENTITY, add_columns, annotate, text_column, with_identity
 from fleetgauge.llm.hashing import RangeHasher, xxh64
 from fleetgauge.llm.texts import Words, find_words
@@ -106,7 +115,8 @@ def _cut_out(texts: pa.Array, cuts: pa.Array) -> tuple[pa.Array, np.ndarray, np.
     words, (data, byte_offsets) = find_words(texts), from_binaries(texts)
     (bounds, offsets), (cuts, cut_offsets) = _sentences(words), from_lists(cuts)
     opened, closed = (offsets[owners(cut_offsets)] + places for places in np.divmod(cuts, 2**32))
-    removed = (np.bincount(opened, minlength=len(bounds)) - np.bincount(closed, minlength=len(bounds))).cumsum()[:-1] > 0
+    covering = (np.bincount(opened, minlength=len(bounds)) - np.bincount(closed, minlength=len(bounds))).cumsum()
+    removed = covering[:-1] > 0
 
     # The pieces are the sentences, and before each text's first one its leading white space.
     starts = words.starts[bounds[:-1]] - 2 * owners(offsets) - 1

@@ -118,7 +118,7 @@ class Segmenter:
         cuts = np.flatnonzero(is_cut)
         trie = build_trie(as_binaries(from_binaries(marked)[0], offsets_of(_utf8_bytes(points))[cuts], pa.string()))
         totals = row_sums(self._forward(trie)[trie.terminals], np.searchsorted(cuts, offsets))
-        return pa.record_batch({"tokens": totals.imag.astype(np.int64), "log_probability": -totals.real}).to_struct_array()
+        return pa.StructArray.from_arrays([totals.imag.astype(np.int64), -totals.real], ["tokens", "log_probability"])
 
     def _forward(self, trie: Trie) -> np.ndarray:
         """Each node's least cost and its tokens as one complex number, which NumPy compares in that order."""
@@ -132,7 +132,7 @@ class Segmenter:
         return best
 
     def _last_pieces(self, trie: Trie) -> tuple[np.ndarray, ...]:
-        """Every piece that a node's prefix ends with: the node, its ancestor before the piece, and what the piece adds."""
+        """Every piece that a node's prefix ends with: the node, its ancestor before the piece, and what it adds."""
         nodes = np.arange(1, len(trie.parents))
         states, origins = self._moves.get_indexer(trie.characters[nodes]) + 1, trie.parents[nodes]
         as_bytes = self._unknown_cost + 1j * _utf8_bytes(trie.characters[nodes])

@@ -70,6 +70,7 @@ def test_the_job_weighs_sources_in_turn_and_caps_them(spark, tmp_path):
     rows = by_id(jobs.source_mix(spark, str(tmp_path)))
     for source, target in {"B": 142.5, "a": 285, "é": 30, None: 142.5}.items():
         own = [rows[number] for number, name in enumerate(sources) if name == source]
-        assert {(row["size"], row["source_size"], round(row["target"], 6)) for row in own} == {(2, sizes[source], target)}
+        assert {(row["size"], row["source_size"]) for row in own} == {(2, sizes[source])}
+        assert all(row["target"] == pytest.approx(target) for row in own)
         assert sum(row["taken"] for row in own) == pytest.approx(target, abs=1.001)
         assert max(row["taken"] for row in own) <= 6

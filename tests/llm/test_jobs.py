@@ -33,7 +33,7 @@ CLASHING = "score rejected fingerprint leaks size position draws row count ids n
 
 def write_corpus(spark, folder, docs) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.range(1).select(F.col("id").alias("item_id"), F.lit(ITEM).alias("text")).write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(0, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -51,7 +51,8 @@ def test_texts_without_letters_are_undetermined(spark, model):
 def test_a_language_in_two_scripts_gets_centroids_for_both(spark):
     draw = random.Random(3)
     scripts = [("ru", "sr"), ("fi", "sr"), ("en", "en")] * 40
-    model = fit_languages(documents(spark, [(n, prose(draw, 60, script), lang) for n, (script, lang) in enumerate(scripts)]))
+    rows = [(number, prose(draw, 60, script), lang) for number, (script, lang) in enumerate(scripts)]
+    model = fit_languages(documents(spark, rows))
     languages, scores, *_ = model.classify(pa.array([prose(draw, 300, "ru"), prose(draw, 300, "fi")]))
     assert languages.to_pylist() == ["sr", "sr"] and scores.min() > 0.9
 

@@ -27,7 +27,8 @@ class ExactModel:
     def ngrams(self, text):
         """For each token, the n-grams that end with it."""
         tokens = (END, *lowered_words(text), END)
-        return [[tokens[end - n : end] for n in range(1, min(self.order, end) + 1)] for end in range(2, len(tokens) + 1)]
+        ends = range(2, len(tokens) + 1)
+        return [[tokens[end - n : end] for n in range(1, min(self.order, end) + 1)] for end in ends]
 
     def scores(self, text) -> tuple[float, float]:
         base = total = 0.0

@@ -46,7 +46,8 @@ def test_a_passage_stays_only_where_it_comes_first(spark):
     passage, long_start, end = prose(draw, 60), prose(draw, 80_000), prose(draw, 30)
     clean = [*ODD_TEXTS, "Yes. No. Maybe.", "Yes. No. Maybe.", *(prose(draw, 200) for _ in range(30))]
     rows = [(-1, f"  {passage}"), (-2, f"{passage}\nAgain:\n{passage}"), (900, f"{long_start} {passage} {end}")]
-    result = by_id(remove_repeated_spans(documents(spark, [*rows, *enumerate(clean), (None, passage.replace(" ", "\t"))])))
+    rows += [*enumerate(clean), (None, passage.replace(" ", "\t"))]
+    result = by_id(remove_repeated_spans(documents(spark, rows)))
     assert [result[doc_id]["text"] for doc_id in (-2, -1, None)] == [f"{passage}\nAgain:\n", "  ", ""]
     assert result[900]["text"] == f"{long_start} {end}"
     assert [result[number]["text"] for number in range(len(clean))] == clean

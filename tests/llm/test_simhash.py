@@ -29,14 +29,16 @@ def plain_roots(values: np.ndarray, budget: int) -> list[int]:
 
 def clustered_values(count: int) -> np.ndarray:
     draw = np.random.default_rng(count)
-    flips = np.bitwise_or.reduce(1 << draw.integers(0, 64, (3, count), np.uint64) % draw.choice([8, 64], count).astype("u8"))
+    places = draw.integers(0, 64, (3, count), np.uint64) % draw.choice([8, 64], count).astype(np.uint64)
+    flips = np.bitwise_or.reduce(1 << places)
     return np.unique(draw.choice(draw.integers(0, 2**64, 4, np.uint64), count) ^ flips)
 
 
 @pytest.mark.parametrize("budget", [0, 1, 3, 6])
 def test_the_trie_join_finds_each_close_pair_once(budget):
     values = clustered_values(2500)
-    found = [pair for a, b in BinaryTries(values, np.zeros(len(values))).self_join(budget) for pair in np.sort([a, b], 0).T.tolist()]
+    batches = BinaryTries(values, np.zeros(len(values))).self_join(budget)
+    found = [pair for batch in batches for pair in np.sort(batch, axis=0).T.tolist()]
     assert sorted(found) == np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= budget, 1)).tolist()
     assert least_linked(values, np.zeros(len(values)), budget).tolist() == plain_roots(values, budget)
 

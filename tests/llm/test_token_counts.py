@@ -31,7 +31,8 @@ def test_the_trie_has_one_node_for_each_distinct_prefix():
 )
 def test_the_most_probable_segmentation_counts_and_of_equal_ones_the_shortest(word, tokens, log_probability):
     pieces = {"▁a": -1.0, "▁ab": -4.0, "bc": -2.0, "c": -1.0, "cc": -2.0}
-    assert Segmenter(pieces)(pa.array([f" {word}"])).to_pylist() == [{"tokens": tokens, "log_probability": log_probability}]
+    (found,) = Segmenter(pieces)(pa.array([f" {word}"])).to_pylist()
+    assert found == {"tokens": tokens, "log_probability": log_probability}
 
 
 def test_counts_equal_those_of_a_unigram_tokenizer(spark):
