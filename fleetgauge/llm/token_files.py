@@ -12,17 +12,19 @@ A token folder holds three Parquet tables, so it can lie on any file system that
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.filesystem import Folder
 from fleetgauge.llm.arrays import as_binaries, as_lists, from_binaries, from_lists, offsets_of
 from fleetgauge.llm.documents import add_columns, annotate, slices
 from fleetgauge.llm.huffman import BlockCode, code_lengths
 from fleetgauge.llm.tokenizing import TextEncoder
-from fleetgauge.workspace import new_folder
+from fleetgauge.workspace import shared_folder
 
 _TOKENIZING_SLICE_BYTES = 1 << 22
 _DECODING_SLICE_BYTES = 1 << 20
@@ -57,17 +59,12 @@ def write_token_files(
 
     sort_key = F.struct(*order, F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
     keyed = docs.select(sort_key.alias("sort_key"), "doc_id", "text")
-    tokenized = _store(annotate(keyed, tokenize, "n_tokens long, ids binary", _TOKENIZING_SLICE_BYTES).drop("text"))
-    counts = _count_ids(tokenized, id_type, alphabet)
-    code = BlockCode(code_lengths(counts, max_code_bits), block_tokens)
-
-    def encode(ids: pa.Array) -> tuple[pa.Array, pa.Array]:
-        data, offsets = from_binaries(ids)
-        payloads, checkpoints = code.encode(data.view(id_type), offsets // id_type.itemsize)
-        return as_binaries(*payloads), as_lists(*checkpoints)
-
-    coded = add_columns(tokenized, encode, "payload binary, checkpoints array<long>", ["ids"]).drop("ids")
-    _write_in_order(coded, path, max(spark.sparkContext.defaultParallelism, int(counts.sum()) // part_tokens + 1))
+    tokenized = annotate(keyed, tokenize, "n_tokens long, ids binary", _TOKENIZING_SLICE_BYTES).drop("text")
+    with _stored(tokenized) as tokenized:
+        counts = _count_ids(tokenized, id_type, alphabet)
+        code = BlockCode(code_lengths(counts, max_code_bits), block_tokens)
+        parts = max(spark.sparkContext.defaultParallelism, int(counts.sum()) // part_tokens + 1)
+        _write_in_order(_encode(tokenized, id_type, code), path, parts)
     description = pa.table({"lengths": [code.lengths.tobytes()], "block_tokens": [block_tokens]})
     spark.createDataFrame(description).write.parquet(f"{path}/code")
 
@@ -94,11 +91,13 @@ def stored_order() -> list[Column]:
     return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
 
 
-def _store(tokenized: DataFrame) -> DataFrame:
-    """Keep the ids until they are counted. Unlike the default codec, Zstandard makes them much smaller."""
-    path = new_folder(tokenized.sparkSession, "token-ids")
-    tokenized.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
-    return tokenized.sparkSession.read.schema(tokenized.schema).parquet(path)
+@contextmanager
+def _stored(tokenized: DataFrame) -> Iterator[DataFrame]:
+    """Keep the ids until they are counted and coded. Unlike the default codec, Zstandard makes them much smaller."""
+    spark = tokenized.sparkSession
+    with Folder(spark, shared_folder(spark)).staging("token-ids") as folder:
+        tokenized.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path, compression="zstd")
+        yield spark.read.schema(tokenized.schema).parquet(folder.path)
 
 
 def _count_ids(tokenized: DataFrame, id_type: np.dtype, alphabet: int) -> np.ndarray:
@@ -116,6 +115,15 @@ def _count_ids(tokenized: DataFrame, id_type: np.dtype, alphabet: int) -> np.nda
     return counts
 
 
+def _encode(tokenized: DataFrame, id_type: np.dtype, code: BlockCode) -> DataFrame:
+    def encode(ids: pa.Array) -> tuple[pa.Array, pa.Array]:
+        data, offsets = from_binaries(ids)
+        payloads, checkpoints = code.encode(data.view(id_type), offsets // id_type.itemsize)
+        return as_binaries(*payloads), as_lists(*checkpoints)
+
+    return add_columns(tokenized, encode, "payload binary, checkpoints array<long>", ["ids"]).drop("ids")
+
+
 def _write_in_order(coded: DataFrame, path: str, parts: int) -> None:
     def add_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
