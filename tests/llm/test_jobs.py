@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetgauge.llm import jobs
+from fleetgauge.llm.__main__ import main
 from fleetgauge.workspace import materialize_step
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records
 
 ITEM = prose(random.Random(0), 40)
@@ -37,36 +40,61 @@ def write_corpus(spark, folder, docs) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="module", params=["odd", "empty"])
-def tables(request, spark, tmp_path_factory):
+def odd_rows() -> list[tuple]:
     texts = [*ODD_TEXTS, ITEM, prose(random.Random(1), 100_000)]
     rows = [(number, text, [None, "en"][number % 2], [None, "a", "b"][number % 3]) for number, text in enumerate(texts)]
-    rows += [rows[4], rows[5], (None, None, None, None), (None, "no id", "en", "a"), (4, "same id", "de", "a")]
-    docs = documents(spark, rows if request.param == "odd" else [])
-    clashing = [F.lit("clash").alias(name) for name in [*CLASHING.split(), "a.b"]]
-    return write_corpus(spark, tmp_path_factory.mktemp(request.param), docs.select("*", *clashing))
+    return [*rows, rows[4], rows[5], (None, None, None, None), (None, "no id", "en", "a"), (4, "same id", "de", "a")]
 
 
-@pytest.mark.parametrize("job", RESULTS, ids=lambda job: job.__name__)
-def test_a_job_gives_one_row_for_each_row(spark, tables, job):
+def gives_one_row_for_each_row(job, spark, tables):
     result = job(spark, tables)
     assert result.schema.simpleString() == f"struct<doc_id:bigint,{RESULTS[job]}>"
-    ids = (Counter(row["doc_id"] for row in records(rows)) for rows in (result, jobs.read_documents(spark, tables)))
-    assert next(ids) == next(ids)
+    assert_same_rows([(row["doc_id"],) for row in records(result)], jobs.read_documents(spark, tables).select("doc_id"))
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_a_stage_passes_rows_on_unchanged(spark, tables, name, stage):
+def passes_rows_on_unchanged(stage, spark, tables):
     docs = jobs.read_corpus_table(spark, tables, "documents")
-    given, result = records(docs), stage(spark, docs, tables)
-    if name == "token_output":
-        assert len(records(result)) == len(given)
+    result = stage(spark, docs, tables)
+    given, kept = records(docs), records(result)
+    if stage is corpus_pipeline.export_tokens:
+        assert len(kept) == len(given)
     else:
-        kept = records(result)
         assert result.dtypes == docs.dtypes
         assert all(row in given for row in kept) and bool(kept) == bool(given)
 
 
+CHECKS = {
+    **{job.__name__: partial(gives_one_row_for_each_row, job) for job in RESULTS},
+    **{name: partial(passes_rows_on_unchanged, stage) for name, stage in corpus_pipeline.STAGES},
+}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tmp_path_factory):
+    """Runs the selected checks a few at a time. On such small tables a job spends most of its time planning."""
+    clashing = [F.lit("clash").alias(name) for name in [*CLASHING.split(), "a.b"]]
+    folders = {
+        kind: write_corpus(spark, tmp_path_factory.mktemp(kind), documents(spark, rows).select("*", *clashing))
+        for kind, rows in (("odd", odd_rows()), ("empty", []))
+    }
+    items = (item for item in request.session.items if item.function is test_odd_and_empty_tables)
+    selected = [(item.callspec.params["kind"], item.callspec.params["name"]) for item in items]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {(kind, name): pool.submit(CHECKS[name], spark, folders[kind]) for kind, name in selected}
+
+
+@pytest.mark.parametrize("name", CHECKS)
+@pytest.mark.parametrize("kind", ["odd", "empty"])
+def test_odd_and_empty_tables(outcomes, kind, name):
+    outcomes[kind, name].result()
+
+
+def test_the_command_stores_the_result_of_a_job(spark, tmp_path):
+    tables = write_corpus(spark, tmp_path, documents(spark, [(1, "two words")]))
+    main(["unigram_token_counts", "--data", tables, "--output", f"{tmp_path}/out"], spark)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/unigram_token_counts").select("doc_id", "n_tokens"), [(1, 2)])
+
+
 def test_each_stage_takes_effect_and_tokens_come_in_training_order(spark, tmp_path):
     draw = random.Random(2)
     clean = [(n, prose(draw, 80, lang), lang, "ab"[n % 3 > 0]) for n, lang in enumerate(["en", "de"] * 30)]
