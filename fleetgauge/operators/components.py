@@ -6,39 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import lookup
-from fleetgauge.workspace import LoopState, materialize
+from fleetgauge.workspace import LoopState, gathered, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_nodes: int | None = None) -> DataFrame:
     """For edges given as two columns, each ``node`` with the least node of its component as ``root``.
 
     The roots themselves are left out. The number of steps grows only with the logarithm of the
-    longest chain, and edges that already point at their roots need none.
+    longest chain, and edges that already point at their roots need none. With a bound ``n_nodes``, the
+    steps of a small graph are stored in few files.
     """
     a, b = edges.columns
     links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    links = materialize(gathered(links.where(F.col("node") != F.col("root")).distinct(), n_nodes))
     loop = LoopState()
     while not _are_stars(links):
-        links = loop.advance(_small_star(materialize(_large_star(links))))
+        links = materialize(gathered(_large_star(links, n_nodes), n_nodes))
+        links = loop.advance(gathered(_small_star(links, n_nodes), n_nodes))
     return links
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, n_nodes: int | None) -> DataFrame:
     """Point the greater neighbours of each node at the least node around it."""
-    least = _least_neighbours(links).withColumnRenamed("node", "root")
+    least = _least_neighbours(links, n_nodes).withColumnRenamed("node", "root")
     return lookup(links, least, ["root"]).select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, n_nodes: int | None) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    pointed = lookup(links, _least_neighbours(links), ["node"], "inner")
+    pointed = lookup(links, _least_neighbours(links, n_nodes), ["node"], "inner")
     return pointed.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node").agg(F.min("root").alias("least")))
+def _least_neighbours(links: DataFrame, n_nodes: int | None) -> DataFrame:
+    return materialize(gathered(links.groupBy("node").agg(F.min("root").alias("least")), n_nodes))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -11,9 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.filesystem import Folder, OwnFolder
-from fleetgauge.session import is_single_machine
+from fleetgauge.session import is_single_machine, parallelism
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+NARROW_ROWS_PER_FILE = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +46,14 @@ def materialize_step(rows: DataFrame) -> DataFrame:
     return _store(rows, new_folder(rows.sparkSession, "step"))
 
 
+def gathered(rows: DataFrame, n_rows: int | None) -> DataFrame:
+    """Bring about ``n_rows`` narrow rows together if a shuffle has spread them so thin that files would be tiny."""
+    if n_rows is None:
+        return rows
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // NARROW_ROWS_PER_FILE)
+    return rows.repartition(files) if 10 * files < parallelism(rows.sparkSession) else rows
+
+
 class LoopState:
     """Stores the state of a loop as a table at each step, and removes that of the step before.
 
