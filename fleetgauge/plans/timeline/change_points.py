@@ -20,12 +20,15 @@ from fleetgauge.plans.fleet import Fleet, sensor_series
 # What the weather can do: in degrees per hour, in degrees per hour squared away from a straight line, and in all.
 WEATHER_SLOPES = Bounds(-3.0, 3.0)
 WEATHER_BEND = 0.3
-WEATHER_SWING = 18.0
+WEATHER_SWING = 30.0
+
+# A sound sensor's rise between two readings may be off by this much, so close readings tell little of the trend.
+RISE_ERROR_DEGREES = 0.5
 
 # A change of level is a sudden step of this size, which also stands out from the noise and is not taken back at once.
 MIN_STEP_DEGREES = 3.0
 MIN_STEP_NOISES = 8.0
-SPIKE_RETURN = 0.6
+SPIKE_RETURN = 0.5
 
 # Noise is compared over this many readings on either side, without the few that a step or a spike disturbs.
 SIDE_READINGS = 20
@@ -77,7 +80,8 @@ def _against_neighbours(window: WindowSpec) -> dict[str, Column]:
     sign = F.signum(rise[0])
     off_trend = sign * (rise[0] - trend * hours[0])
     bend = WEATHER_BEND * hours[0] * change("hours", -2, 1) / 2
-    weather = F.least(bend, WEATHER_SLOPES.high * hours[0], F.lit(WEATHER_SWING))
+    doubt = F.try_divide(RISE_ERROR_DEGREES * hours[0], F.least(hours[-1], hours[1]))
+    weather = F.least(bend + doubt, WEATHER_SLOPES.high * hours[0], F.lit(WEATHER_SWING))
     taken_back = F.greatest(*(-sign * rise[at] for at in (-2, -1, 1, 2)))
     lasts = rise[-1].isNotNull() & rise[1].isNotNull() & (taken_back < SPIKE_RETURN * off_trend)
     return {
