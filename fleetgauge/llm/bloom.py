@@ -15,6 +15,7 @@ from fleetgauge.llm.hashing import scramble
 
 # All the bits of a probe lie in one 64-bit word, so that it costs one memory access.
 _BITS_PER_PROBE = 5
+_BIT_PAIRS = np.array([1 << a | 1 << b for a in range(64) for b in range(64)], np.uint64)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -54,7 +55,7 @@ def _least_counts(base: float) -> np.ndarray:
 def _probe(keys: np.ndarray, level: int, words: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word and the bits in it that stand for each key at this level."""
     hashes = scramble(keys + level)
-    masks = np.zeros(len(keys), np.uint64)
-    for bit in range(_BITS_PER_PROBE):
-        masks |= 1 << (hashes >> 6 * bit & 63)
+    masks = 1 << (hashes & 63)
+    for bit in range(1, _BITS_PER_PROBE, 2):
+        masks |= _BIT_PAIRS.take(hashes.view(np.int64) >> 6 * bit & 4095)
     return ((hashes >> 32) * words >> 32).view(np.int64), masks

@@ -14,7 +14,7 @@ one ``s(h)``. Every shard of a table is built by the task that has added up its
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import as_lists, from_binaries, from_lists, offsets_of, ranges, row_sums
+from fleetgauge.llm.arrays import as_lists, from_binaries, from_lists, ranges, row_sums
 from fleetgauge.llm.bloom import build_shard, estimate_counts
 from fleetgauge.llm.documents import IDENTITY, add_columns, annotate, text_column, text_slices, with_identity
 from fleetgauge.llm.hashing import scramble, xxh64
@@ -38,8 +38,8 @@ _END = 1
 # The low bits of an n-gram's key come from its history alone, so its count can be charged to that history.
 _HISTORY_MASK = np.uint64((1 << 40) - 1)
 _SHARD_TEXT_BYTES = 1 << 23
-_SLICES_PER_SUBTOTAL = 28
-_SCORING_SLICE_BYTES = 1 << 21
+_SLICES_PER_SUBTOTAL = 12
+_SCORING_SLICE_BYTES = 1 << 20
 _SHARDS = "table int, shard int, data binary, keys long, total long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
@@ -69,11 +69,13 @@ def train_ngram_model(docs: DataFrame, order: int = 3, base: float = 1.5, bits_p
     counted_tables = [_WORDS, *range(1, 2 * order - 1, 2)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keyed = (_keys(part, order)[0][counted_tables] for part in text_slices(batches))
-        for parts in itertools.batched(keyed, _SLICES_PER_SUBTOTAL):
-            for table, rows in zip(counted_tables, zip(*parts)):
-                keys = np.concatenate([row[row > 0] for row in rows])
-                yield pack(table, *np.unique(keys, return_counts=True), shards)
+        for parts in itertools.batched(text_slices(batches), _SLICES_PER_SUBTOTAL):
+            found = {table: [] for table in counted_tables}
+            for keys, _ in (_keys(part, order) for part in parts):
+                for table in counted_tables:
+                    found[table].append(keys[table][keys[table] > 0])
+            for table in counted_tables:
+                yield pack(table, *np.unique(np.concatenate(found.pop(table)), return_counts=True), shards)
 
     def store_counts(rows: pa.Table) -> pa.Table:
         keys, counts = add_up(*unpack(rows))
@@ -144,27 +146,45 @@ def _shard_row(rows: pa.Table, data: np.ndarray, counts: np.ndarray) -> pa.Table
     return pa.table({**place, "data": [data.tobytes()], "keys": [len(counts)], "total": [int(counts.sum())]})
 
 
-def _read(table: int, data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, base: float) -> np.ndarray:
-    """The value of each key in a table, whose shards are the ragged array of ``data`` and ``offsets``."""
+def _load(table: int, shards: pa.ChunkedArray, numbers: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shards, of ``count`` in all, as the words' keys and counts or as a filter's words and offsets."""
+    data, offsets = from_binaries(shards)
+    data = data.view(np.uint64)
+    if table == _WORDS:
+        return data[::2].copy(), data[1::2].astype(np.min_scalar_type(data[1::2].max(initial=0)))
+    return data, offsets[np.searchsorted(numbers, np.arange(count + 1))] // 8
+
+
+def _read(table: int, loaded: tuple[np.ndarray, np.ndarray], keys: np.ndarray, base: float) -> np.ndarray:
     keys, places = np.unique(keys, return_inverse=True)
-    if table != _WORDS or not len(data):
-        return estimate_counts(data, offsets, keys, base)[places]
-    rows = data.reshape(-1, 2).take(np.searchsorted(data[::2], keys), axis=0, mode="clip")
-    return np.where(rows[:, 0] == keys, rows[:, 1], 0.0)[places]
+    if table != _WORDS:
+        return estimate_counts(*loaded, keys, base)[places]
+    known, counts = loaded
+    if not len(known):
+        return np.zeros(len(places))
+    rows = np.searchsorted(known[:-1], keys)
+    return np.where(known[rows] == keys, counts[rows], 0.0)[places]
 
 
-def _scores(values: np.ndarray, offsets: np.ndarray, tokens: int, vocabulary: int) -> tuple[np.ndarray, ...]:
-    """``_SCORES`` from the value of each token in each table."""
-    counts, places = values[_WORDS], _places(offsets)
+def _scores(
+    read: Callable[[int, np.ndarray], np.ndarray], offsets: np.ndarray, order: int, tokens: int, vocabulary: int
+) -> tuple[np.ndarray, ...]:
+    """``_SCORES``, given that ``read(table, places)`` has the values of the tokens at those places.
+
+    No n-gram is more frequent than its beginning or its end. That spares most probes and false positives.
+    """
+    places, counts = _places(offsets), read(_WORDS, np.arange(offsets[-1]))
     probabilities = (counts + 0.5) / (tokens + 0.5 * (vocabulary + 1))
     known, base_scores = row_sums(counts > 0, offsets, np.int64), row_sums(np.log10(probabilities), offsets)
-    for least_place, (repeats, successors) in enumerate(zip(values[1::2], values[2::2])):
-        histories = np.roll(counts, 1)
-        applies = (places >= least_place) & (histories > 1) & (successors > 0)
-        # No n-gram is more frequent than its beginning or its end, which takes back most false positives.
-        repeats = np.minimum(repeats, np.minimum(histories, counts) - 1).clip(0) * applies
-        totals = np.maximum(histories, repeats + successors)
-        np.divide(repeats + successors * probabilities, totals, out=probabilities, where=applies)
+    for n in range(2, order + 1):
+        histories, repeats = np.roll(counts, 1), np.zeros(len(counts))
+        at = np.flatnonzero((places >= n - 2) & (histories > 1))
+        successors = read(2 * n - 2, at)
+        at, successors = at[successors > 0], successors[successors > 0]
+        asked = at[counts[at] > 1]
+        repeats[asked] = np.minimum(read(2 * n - 3, asked), np.minimum(histories[asked], counts[asked]) - 1)
+        totals = np.maximum(histories[at], repeats[at] + successors)
+        probabilities[at] = (repeats[at] + successors * probabilities[at]) / totals
         counts = repeats + (repeats > 0)
     return np.diff(offsets), known, base_scores, row_sums(np.log10(probabilities), offsets)
 
@@ -175,18 +195,18 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     def score(texts: pa.Array) -> tuple[np.ndarray, ...]:
         keys, offsets = _keys(texts, order)
-        values = [_read(table, *shards.value, keys[table], base) for table, shards in enumerate(tables)]
-        return _scores(np.stack(values), offsets, tokens, vocabulary)
+
+        def read(table: int, at: np.ndarray) -> np.ndarray:
+            return _read(table, tables[table].value, keys[table][at], base)
+
+        return _scores(read, offsets, order, tokens, vocabulary)
 
     return annotate(docs, score, _SCORES, _SCORING_SLICE_BYTES)
 
 
 def _collect(model: NgramModel, table: int) -> tuple[np.ndarray, np.ndarray]:
     shards = model.shards.where(F.col("table") == table).select("shard", "data").toArrow().sort_by("shard")
-    data, offsets = from_binaries(shards["data"])
-    sizes = np.zeros(model.shards_per_table, np.int64)
-    sizes[shards["shard"].to_numpy()] = np.diff(offsets) // 8
-    return data.view(np.uint64), offsets_of(sizes)
+    return _load(table, shards["data"], shards["shard"].to_numpy(), model.shards_per_table)
 
 
 def _score_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -199,13 +219,13 @@ def _score_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
         return [as_lists(keys.T.ravel().view(np.int64), offsets * tables)]
 
     def answer(place: tuple, asked: pa.Table, shard: pa.Table) -> pa.Table:
-        data, keys = from_binaries(shard["data"])[0].view(np.uint64), asked["key"].to_numpy().view(np.uint64)
-        values = _read(place[0].as_py(), data, np.array([0, len(data)]), keys, base)
+        table, keys = place[0].as_py(), asked["key"].to_numpy().view(np.uint64)
+        values = _read(table, _load(table, shard["data"], np.zeros(len(shard)), 1), keys, base)
         return asked.select(["table", "key", "count"]).append_column("value", pa.array(values))
 
     def score(_texts: pa.Array, answers: pa.Array) -> tuple[np.ndarray, ...]:
         values, offsets = from_lists(answers)
-        return _scores(values.reshape(-1, tables).T, offsets // tables, tokens, vocabulary)
+        return _scores(lambda table, at: values[at * tables + table], offsets // tables, order, tokens, vocabulary)
 
     probes = annotate(rows.dropDuplicates(IDENTITY), list_keys, "keys array<long>")
     probes = probes.select(*IDENTITY, F.posexplode("keys").alias("place", "key"))

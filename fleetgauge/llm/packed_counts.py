@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from fleetgauge.llm.arrays import as_binaries, changes, from_binaries
 from fleetgauge.llm.bloom import shard_of
 
 PACKED_COUNTS = "table int, shard int, first long, gaps binary, counts binary"
-_GAP_BYTES = 6
+# A gap gets this many bits more than the mean one needs. A longer gap starts a new row.
+_SPARE_BITS = 3
 
 
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -27,24 +29,35 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def pack(table: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """Rows of ``PACKED_COUNTS`` for sorted unsigned keys and their signed counts."""
     gaps, shard = np.diff(keys, prepend=keys[:1]), shard_of(keys, shards)
-    firsts = np.flatnonzero(changes(shard) | (gaps >> 8 * _GAP_BYTES > 0))
+    width = min(8, (64 - len(keys).bit_length() + _SPARE_BITS) // 8 + 1)
+    firsts = np.flatnonzero(changes(shard) | (gaps >> 8 * width > 0))
     offsets = np.append(firsts, len(keys))
-    narrow_gaps = np.ndarray(len(gaps), f"V{_GAP_BYTES}", gaps.astype("<u8", copy=False), strides=8).copy()
     columns = {
         "table": np.full(len(firsts), table, np.int32),
         "shard": shard[firsts],
         "first": keys[firsts].view(np.int64),
-        "gaps": as_binaries(narrow_gaps.view(np.uint8), offsets * _GAP_BYTES),
+        "gaps": as_binaries(_low_bytes(gaps.astype("<u8", copy=False), width).copy().view(np.uint8), offsets * width),
         "counts": as_binaries(counts.astype("<i8", copy=False), offsets * 8),
     }
     return pa.record_batch(columns)
 
 
 def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of one or more rows, in any order."""
+    widths = pc.binary_length(rows["gaps"]).to_numpy() // (pc.binary_length(rows["counts"]).to_numpy() // 8)
+    parts = [_unpack_alike(rows.filter(widths == width), width) for width in np.unique(widths)]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _unpack_alike(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = from_binaries(rows["gaps"])
-    offsets = offsets // _GAP_BYTES
-    gaps = np.zeros(offsets[-1], "<u8")
-    np.ndarray(len(gaps), f"V{_GAP_BYTES}", gaps, strides=8)[:] = data.view(f"V{_GAP_BYTES}")
-    sums = gaps.cumsum()
-    keys = sums + np.repeat(rows["first"].to_numpy().view(np.uint64) - sums[offsets[:-1]], np.diff(offsets))
+    offsets = offsets // width
+    keys = np.zeros(offsets[-1], "<u8")
+    _low_bytes(keys, width)[:] = data.view(f"V{width}")
+    keys.cumsum(out=keys)
+    keys += np.repeat(rows["first"].to_numpy().view(np.uint64) - keys[offsets[:-1]], np.diff(offsets))
     return keys, from_binaries(rows["counts"])[0].view("<i8")
+
+
+def _low_bytes(values: np.ndarray, width: int) -> np.ndarray:
+    return np.ndarray(len(values), f"V{width}", values, strides=8)
