@@ -79,6 +79,7 @@ def mix_curriculum(
     so_far = Window.partitionBy("number", "stretch").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
     draws = F.ceil(F.try_divide(F.col("target") - F.col("middle"), F.col("source_size")))
     supplied = F.col("epoch") * F.col("source_size") + F.col("middle")
+    document = F.struct(*(F.col(carried).alias(name) for carried, name in _carried(docs).items())).alias("document")
     return (
         rows.join(stretches, ["number", "stretch"])
         .withColumn("middle", F.col("earlier_words") + F.sum("size").over(so_far) - F.col("size") / 2)
@@ -87,12 +88,12 @@ def mix_curriculum(
         .withColumn("epoch", F.explode_outer(F.when(F.col("draws") > 0, F.sequence(F.lit(0), F.col("draws") - 1))))
         .withColumn("position", _position(demand, targets, F.col("number"), F.try_divide(supplied, F.col("target"))))
         .orderBy(F.col("position").asc_nulls_last(), "number", "lot")
-        .select("document", "size", "source_size", "target", "draws", "epoch", "position")
+        .select(document, "size", "source_size", "target", "draws", "epoch", "position")
     )
 
 
 def _in_stretches(docs: DataFrame, counts: Mapping[str | None, int], seed: int) -> DataFrame:
-    """Each ``document`` with its ``size``, its source's ``number``, and its ``lot`` and ``stretch`` in the shuffle.
+    """Each row with its ``size``, its source's ``number``, and its ``lot`` and ``stretch`` in the shuffle.
 
     Running totals are taken stretch by stretch, so no task gets a whole source.
     """
@@ -100,11 +101,16 @@ def _in_stretches(docs: DataFrame, counts: Mapping[str | None, int], seed: int)
     sources = {"name": pa.array(list(counts), pa.string()), "number": np.arange(len(counts)), "stretches": stretches}
     sources = docs.sparkSession.createDataFrame(pa.table(sources))
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
-    rows = docs.select("text", "source", lot.alias("lot"), F.struct("*").alias("document"))
+    rows = docs.select("*", "text", "source", lot).toDF(*_carried(docs), "text", "source", "lot")
     rows = rows.join(F.broadcast(sources), F.col("source").cast("string").eqNullSafe(F.col("name")))
     rows = annotate(rows, lambda texts: [np.diff(find_words(texts).offsets)], "size long")
     stretch = F.floor(F.col("lot") / 2.0**63 * F.col("stretches"))
-    return rows.select("document", "size", "number", "lot", stretch.alias("stretch"))
+    return rows.select(*_carried(docs), "size", "number", "lot", stretch.alias("stretch"))
+
+
+def _carried(docs: DataFrame) -> dict[str, str]:
+    """Names under which the input's columns clash with nothing. Unlike in a struct, Spark can prune unused ones."""
+    return {f"_column_{place}": name for place, name in enumerate(docs.columns)}
 
 
 def _integrate(schedule: Sequence[float]) -> np.ndarray:
