@@ -94,6 +94,6 @@ class Fleet:
         return self.hourly_means().join(self.sensors("site_id").where(F.col("site_id").isNotNull()), "sensor_id")
 
 
-def sensor_series(rows: DataFrame, order: tuple[str, ...] = TIME_ORDER) -> Series:
+def sensor_series(rows: DataFrame) -> Series:
     """Each sensor's readings in order and without repeats. The cuts are sampled before that shuffle."""
-    return Series.of(rows.distinct(), ["sensor_id"], order, like=rows)
+    return Series.of(rows.distinct(), ["sensor_id"], TIME_ORDER, like=rows)

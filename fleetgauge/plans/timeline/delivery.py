@@ -19,8 +19,9 @@ from fleetgauge.functions.times import HOUR, from_epoch, hour_number, seconds_be
 from fleetgauge.operators import timeline
 from fleetgauge.operators.distributions import exact_quantiles
 from fleetgauge.operators.profiling import rule_failures
-from fleetgauge.operators.series import greatest
+from fleetgauge.operators.series import Series, greatest
 from fleetgauge.plans.fleet import Fleet, sensor_series
+from fleetgauge.workspace import materialize
 
 REPORT_START = datetime(2025, 3, 24)
 REPORT_LENGTH = timedelta(days=10)
@@ -90,11 +91,12 @@ def sensor_health_scorecard(
 def arrival_disorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's delays and out-of-order arrivals, which tell how long a stream should wait for late readings."""
     usable = Fleet(spark, data_dir).readings.where(has_sensor() & ~is_from_future())
-    rows = usable.select("reading_id", "sensor_id", "event_ts", "received_ts")
+    rows = materialize(usable.select("reading_id", "sensor_id", "event_ts", "received_ts").distinct())
     event_ts, newest = F.col("event_ts"), F.col("newest")
-    arrivals = sensor_series(rows, order=("received_ts", "reading_id")).running({"newest": greatest(event_ts)})
     disorder = (
-        arrivals.to_frame()
+        Series.of(rows, ["sensor_id"], ["received_ts", "reading_id"], is_stored=True)
+        .running({"newest": greatest(event_ts)})
+        .to_frame()
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("n"),
@@ -102,7 +104,7 @@ def arrival_disorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(seconds_between(event_ts, newest)).alias("max_behind_seconds"),
         )
     )
-    delays = rows.distinct().withColumn("delay", seconds_between(event_ts, F.col("received_ts")))
+    delays = rows.withColumn("delay", seconds_between(event_ts, F.col("received_ts")))
     quantiles = {"median_delay_seconds": 0.5, "max_delay_seconds": 1.0}
     return disorder.join(exact_quantiles(delays, ["sensor_id"], "delay", quantiles).drop("n"), "sensor_id")
 
