@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import as_lists, from_binaries, from_lists, ranges, row_sums
+from fleetgauge.llm.arrays import as_lists, changes, from_binaries, from_lists, offsets_of, ranges, row_sums
 from fleetgauge.llm.bloom import build_shard, estimate_counts
 from fleetgauge.llm.documents import IDENTITY, add_columns, annotate, text_column, text_slices, with_identity
 from fleetgauge.llm.hashing import scramble, xxh64
@@ -37,7 +37,8 @@ _WORDS = 0
 _END = 1
 # The low bits of an n-gram's key come from its history alone, so its count can be charged to that history.
 _HISTORY_MASK = np.uint64((1 << 40) - 1)
-_SHARD_TEXT_BYTES = 1 << 23
+_SHARD_TEXT_BYTES = 1 << 22
+_FETCH_BYTES = 1 << 23
 _SLICES_PER_SUBTOTAL = 12
 _SCORING_SLICE_BYTES = 1 << 20
 _SHARDS = "table int, shard int, data binary, keys long, total long"
@@ -146,13 +147,11 @@ def _shard_row(rows: pa.Table, data: np.ndarray, counts: np.ndarray) -> pa.Table
     return pa.table({**place, "data": [data.tobytes()], "keys": [len(counts)], "total": [int(counts.sum())]})
 
 
-def _load(table: int, shards: pa.ChunkedArray, numbers: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted shards, of ``count`` in all, as the words' keys and counts or as a filter's words and offsets."""
-    data, offsets = from_binaries(shards)
-    data = data.view(np.uint64)
+def _readable(table: int, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A table's shards, given as a ragged array, in the form that :func:`_read` takes."""
     if table == _WORDS:
         return data[::2].copy(), data[1::2].astype(np.min_scalar_type(data[1::2].max(initial=0)))
-    return data, offsets[np.searchsorted(numbers, np.arange(count + 1))] // 8
+    return data, offsets
 
 
 def _read(table: int, loaded: tuple[np.ndarray, np.ndarray], keys: np.ndarray, base: float) -> np.ndarray:
@@ -205,8 +204,16 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _collect(model: NgramModel, table: int) -> tuple[np.ndarray, np.ndarray]:
-    shards = model.shards.where(F.col("table") == table).select("shard", "data").toArrow().sort_by("shard")
-    return _load(table, shards["data"], shards["shard"].to_numpy(), model.shards_per_table)
+    """Fetch a table a few shards at a time, because Spark holds several copies of whatever is on its way."""
+    shards, sizes = model.shards.where(F.col("table") == table), np.zeros(model.shards_per_table, np.int64)
+    for shard, size in shards.select("shard", "size").collect():
+        sizes[shard] = size
+    offsets = offsets_of(sizes)
+    data, firsts = np.empty(offsets[-1], np.uint8), np.flatnonzero(changes(offsets[:-1] // _FETCH_BYTES)).tolist()
+    for first, end in itertools.pairwise([*firsts, len(sizes)]):
+        fetched = shards.where(F.col("shard").between(first, end - 1)).select("shard", "data").toArrow()
+        data[offsets[first] : offsets[end]] = from_binaries(fetched.sort_by("shard")["data"])[0]
+    return _readable(table, data.view(np.uint64), offsets // 8)
 
 
 def _score_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -220,7 +227,8 @@ def _score_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     def answer(place: tuple, asked: pa.Table, shard: pa.Table) -> pa.Table:
         table, keys = place[0].as_py(), asked["key"].to_numpy().view(np.uint64)
-        values = _read(table, _load(table, shard["data"], np.zeros(len(shard)), 1), keys, base)
+        data = from_binaries(shard["data"])[0].view(np.uint64)
+        values = _read(table, _readable(table, data, np.array([0, len(data)])), keys, base)
         return asked.select(["table", "key", "count"]).append_column("value", pa.array(values))
 
     def score(_texts: pa.Array, answers: pa.Array) -> tuple[np.ndarray, ...]:

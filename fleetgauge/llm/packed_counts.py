@@ -1,7 +1,7 @@
 """Counts of 64-bit keys, packed for a shuffle to their shards.
 
-A row holds a run of sorted keys as the first of them and the gaps to the others, which takes about a
-third of the space and a small part of the time of one row for each key.
+A row holds a run of sorted keys as the first of them and the gaps to the others. Gaps and counts are
+no wider than they need be. That takes a fraction of the space and time of one row for each key.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from fleetgauge.llm.arrays import as_binaries, changes, from_binaries
 from fleetgauge.llm.bloom import shard_of
 
-PACKED_COUNTS = "table int, shard int, first long, gaps binary, counts binary"
+PACKED_COUNTS = "table int, shard int, first long, size int, gaps binary, counts binary"
 # A gap gets this many bits more than the mean one needs. A longer gap starts a new row.
 _SPARE_BITS = 3
 
@@ -32,31 +32,35 @@ def pack(table: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Re
     width = min(8, (64 - len(keys).bit_length() + _SPARE_BITS) // 8 + 1)
     firsts = np.flatnonzero(changes(shard) | (gaps >> 8 * width > 0))
     offsets = np.append(firsts, len(keys))
+    counts = counts.astype(np.min_scalar_type(-1 - np.abs(counts).max(initial=0)))
     columns = {
         "table": np.full(len(firsts), table, np.int32),
         "shard": shard[firsts],
         "first": keys[firsts].view(np.int64),
+        "size": np.diff(offsets).astype(np.int32),
         "gaps": as_binaries(_low_bytes(gaps.astype("<u8", copy=False), width).copy().view(np.uint8), offsets * width),
-        "counts": as_binaries(counts.astype("<i8", copy=False), offsets * 8),
+        "counts": as_binaries(counts, offsets * counts.itemsize),
     }
     return pa.record_batch(columns)
 
 
 def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The keys and counts of one or more rows, in any order."""
-    widths = pc.binary_length(rows["gaps"]).to_numpy() // (pc.binary_length(rows["counts"]).to_numpy() // 8)
-    parts = [_unpack_alike(rows.filter(widths == width), width) for width in np.unique(widths)]
-    return tuple(map(np.concatenate, zip(*parts)))
+    sizes = rows["size"].to_numpy()
+    widths = np.column_stack([pc.binary_length(rows[name]).to_numpy() // sizes for name in ("gaps", "counts")])
+    parts = [_unpack_alike(rows.filter((widths == pair).all(axis=1)), *pair) for pair in np.unique(widths, axis=0)]
+    keys, counts = zip(*parts)
+    return np.concatenate(keys), np.concatenate(counts, dtype=np.int64)
 
 
-def _unpack_alike(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _unpack_alike(rows: pa.Table, gap_width: int, count_width: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = from_binaries(rows["gaps"])
-    offsets = offsets // width
+    offsets = offsets // gap_width
     keys = np.zeros(offsets[-1], "<u8")
-    _low_bytes(keys, width)[:] = data.view(f"V{width}")
+    _low_bytes(keys, gap_width)[:] = data.view(f"V{gap_width}")
     keys.cumsum(out=keys)
     keys += np.repeat(rows["first"].to_numpy().view(np.uint64) - keys[offsets[:-1]], np.diff(offsets))
-    return keys, from_binaries(rows["counts"])[0].view("<i8")
+    return keys, from_binaries(rows["counts"])[0].view(f"i{count_width}")
 
 
 def _low_bytes(values: np.ndarray, width: int) -> np.ndarray:
