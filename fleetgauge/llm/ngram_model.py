@@ -14,7 +14,7 @@ one ``s(h)``. Every shard of a table is built by the task that has added up its
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,7 @@ from fleetgauge.llm.bloom import build_shard, estimate_counts
 from fleetgauge.llm.documents import IDENTITY, add_columns, annotate, text_column, text_slices, with_identity
 from fleetgauge.llm.hashing import scramble, xxh64
 from fleetgauge.llm.packed_counts import PACKED_COUNTS, add_up, pack, unpack
+from fleetgauge.llm.shared_array import SharedArray
 from fleetgauge.llm.texts import find_words
 from fleetgauge.operators.joins import lookup
 from fleetgauge.session import parallelism
@@ -154,7 +155,7 @@ def _readable(table: int, data: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
     return data, offsets
 
 
-def _read(table: int, loaded: tuple[np.ndarray, np.ndarray], keys: np.ndarray, base: float) -> np.ndarray:
+def _read(table: int, loaded: Sequence[np.ndarray], keys: np.ndarray, base: float) -> np.ndarray:
     keys, places = np.unique(keys, return_inverse=True)
     if table != _WORDS:
         return estimate_counts(*loaded, keys, base)[places]
@@ -190,13 +191,14 @@ def _scores(
 
 def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
     order, base, tokens, vocabulary = model.order, model.base, model.tokens, model.vocabulary
-    tables = [docs.sparkSession.sparkContext.broadcast(_collect(model, table)) for table in range(2 * order - 1)]
+    spark = docs.sparkSession
+    tables = [[SharedArray(spark, part) for part in _collect(model, table)] for table in range(2 * order - 1)]
 
     def score(texts: pa.Array) -> tuple[np.ndarray, ...]:
         keys, offsets = _keys(texts, order)
 
         def read(table: int, at: np.ndarray) -> np.ndarray:
-            return _read(table, tables[table].value, keys[table][at], base)
+            return _read(table, [part.values for part in tables[table]], keys[table][at], base)
 
         return _scores(read, offsets, order, tokens, vocabulary)
 

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from fleetgauge.llm.documents import annotate, slices, sum_over_texts
 from fleetgauge.llm.hashing import RangeHasher, xxh64
 from fleetgauge.llm.packed_counts import add_up, pack, unpack
+from fleetgauge.llm.shared_array import SharedArray
 from fleetgauge.llm.texts import Memo, find_words, fold_characters, single_spaced
 from fleetgauge.session import configured
 from tests.llm.corpus import documents, records, words_of
@@ -84,6 +85,16 @@ def test_a_filter_on_an_added_column_does_not_compute_it_twice(spark):
         assert records(long_ones) == [{"doc_id": 1, "text": "abc", "source": None, "lang": 3}]
 
 
+def test_a_large_shared_array_reaches_the_workers_without_a_copy(spark):
+    arrays = [SharedArray(spark, np.arange(size)) for size in (0, 10, 100_000)]
+
+    def describe(_texts: pa.Array) -> list[list]:
+        return [[[int(array.values.sum()) for array in arrays]], [arrays[-1].values.flags.owndata]]
+
+    (row,) = records(annotate(documents(spark, [(1, "")]), describe, "sums array<long>, is_copy boolean"))
+    assert (row["sums"], row["is_copy"]) == ([0, 45, 4_999_950_000], False)
+
+
 def test_bytes_that_are_no_utf8_are_replaced(spark):
     def add(total: np.ndarray, values: pa.Array) -> None:
         total += pc.sum(pc.count_substring(values, "�")).as_py()
