@@ -24,7 +24,7 @@ _TERM_BITS = 15
 # One more term, which weighs nothing, fills up short passages.
 FILLER = 1 << _TERM_BITS
 _OVERSAMPLING = 8
-_SKETCH_SLICE_BYTES = 1 << 21
+_SKETCH_SLICE_BYTES = 1 << 20
 _ROWS_PER_SUBTOTAL = 32
 
 

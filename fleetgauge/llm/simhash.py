@@ -25,7 +25,7 @@ from fleetgauge.llm.hashing import xxh64
 from fleetgauge.llm.texts import find_words, single_spaced
 from fleetgauge.operators.components import connected_components
 from fleetgauge.operators.joins import lookup
-from fleetgauge.workspace import materialize_step
+from fleetgauge.workspace import gathered, materialize_step
 
 MAX_TRIE_LEAVES = 1 << 16
 _LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
@@ -51,9 +51,10 @@ def near_duplicate_groups(
     ``max_leaves`` bounds the subtries and does not change the result.
     """
     prints = _stored_fingerprints(docs, shingle_words)
-    members = _components(prints, max_distance, max_leaves)
-    least_ids = materialize_step(members.groupBy("root").agg(F.min("least_id").alias("component_id")))
-    named = materialize_step(lookup(members, least_ids, ["root"]).select("fingerprint", "component_id"))
+    n_docs = prints.count()
+    members = _components(prints, n_docs, max_distance, max_leaves)
+    least_ids = _store(members.groupBy("root").agg(F.min("least_id").alias("component_id")), n_docs)
+    named = _store(lookup(members, least_ids, ["root"]).select("fingerprint", "component_id"), n_docs)
     return lookup(prints, named, ["fingerprint"], traffic=members).select("doc_id", "fingerprint", "component_id")
 
 
@@ -61,7 +62,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, max_leaves: int = MAX_TRIE_LEAVES
 ) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`: that with the least id (null last), once if repeated."""
-    members = _components(_stored_fingerprints(docs, shingle_words), max_distance, max_leaves)
+    prints = _stored_fingerprints(docs, shingle_words)
+    members = _components(prints, prints.count(), max_distance, max_leaves)
     firsts = members.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     rows = with_identity(docs.select("doc_id", "text", F.struct("*").alias("row"))).select(*IDENTITY, "row")
     return rows.join(firsts, IDENTITY, "left_semi").dropDuplicates(IDENTITY).select("row.*")
@@ -92,12 +94,16 @@ def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize_step(prints.drop("text"))
 
 
-def _components(prints: DataFrame, max_distance: int, max_leaves: int) -> DataFrame:
+def _store(rows: DataFrame, n_docs: int) -> DataFrame:
+    return materialize_step(gathered(rows, n_docs))
+
+
+def _components(prints: DataFrame, n_docs: int, max_distance: int, max_leaves: int) -> DataFrame:
     """Per distinct fingerprint: its ``count``, ``least_id``, ``first`` identity, and the ``root`` of its component."""
     leaves = prints.groupBy("fingerprint").agg(
         F.count("*").alias("count"), F.min("doc_id").alias("least_id"), F.min(F.struct(*IDENTITY)).alias("first")
     )
-    leaves = materialize_step(leaves)
+    leaves = _store(leaves, n_docs)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for subtries, values in _whole_subtries(batches):
@@ -107,9 +113,9 @@ def _components(prints: DataFrame, max_distance: int, max_leaves: int) -> DataFr
 
     placed = functools.reduce(DataFrame.union, _cut_into_subtries(leaves, max_distance + 1, max_leaves))
     links = placed.repartition("subtrie").sortWithinPartitions("subtrie").mapInArrow(link, "node long, root long")
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    roots = connected_components(links, n_docs).withColumnRenamed("node", "fingerprint")
     members = leaves.join(roots, "fingerprint", "left")
-    return materialize_step(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    return _store(members.withColumn("root", F.coalesce("root", "fingerprint")), n_docs)
 
 
 def _cut_into_subtries(leaves: DataFrame, blocks: int, max_leaves: int) -> Iterator[DataFrame]:
