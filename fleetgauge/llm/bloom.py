@@ -33,19 +33,25 @@ def build_shard(keys: np.ndarray, counts: np.ndarray, base: float, bits_per_entr
     return words
 
 
-def estimate_counts(words: np.ndarray, offsets: np.ndarray, keys: np.ndarray, base: float) -> np.ndarray:
-    """The middle count of each key's level, or 0. ``words`` and ``offsets`` are the shards as a ragged array."""
-    least = _least_counts(base)
+def probe_levels(words: np.ndarray, offsets: np.ndarray, keys: np.ndarray, base: float) -> np.ndarray:
+    """Each key's level, or 0. ``words`` and ``offsets`` are the shards as a ragged array."""
+    highest = len(_least_counts(base)) - 1
     shards = shard_of(keys, len(offsets) - 1)
     starts, sizes = offsets[shards], np.diff(offsets).astype(np.uint64)[shards]
-    levels, climbing = np.zeros(len(keys), np.intp), np.flatnonzero(sizes)
-    for level in range(len(least) - 1):
+    levels, climbing = np.zeros(len(keys), np.min_scalar_type(highest)), np.flatnonzero(sizes)
+    for level in range(highest):
         places, masks = _probe(keys[climbing], level, sizes[climbing])
         climbing = climbing[words.take(starts[climbing] + places) & masks == masks]
         if not len(climbing):
             break
         levels[climbing] = level + 1
-    return np.append(0, np.sqrt(least[:-1] * (least[1:] - 1)))[levels]
+    return levels
+
+
+def level_counts(levels: np.ndarray, base: float) -> np.ndarray:
+    """The middle count of each level."""
+    least = _least_counts(base)
+    return np.append(0, np.sqrt(least[:-1] * (least[1:] - 1))).take(levels)
 
 
 def _least_counts(base: float) -> np.ndarray:

@@ -23,14 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import as_lists, changes, from_binaries, from_lists, offsets_of, ranges, row_sums
-from fleetgauge.llm.bloom import build_shard, estimate_counts
-from fleetgauge.llm.documents import IDENTITY, add_columns, annotate, text_column, text_slices, with_identity
+from fleetgauge.llm.arrays import as_binaries, changes, from_binaries, offsets_of, ranges, row_sums
+from fleetgauge.llm.bloom import build_shard, level_counts, probe_levels
+from fleetgauge.llm.documents import IDENTITY, ROW_BYTES, annotate, text_column, text_slices, with_identity
 from fleetgauge.llm.hashing import scramble, xxh64
-from fleetgauge.llm.packed_counts import PACKED_COUNTS, add_up, pack, unpack
+from fleetgauge.llm.packed_counts import PACKED_COUNTS, add_up, by_width, pack, unpack
 from fleetgauge.llm.shared_array import SharedArray
 from fleetgauge.llm.texts import find_words
-from fleetgauge.operators.joins import lookup
 from fleetgauge.session import parallelism
 from fleetgauge.workspace import materialize_step
 
@@ -44,6 +43,7 @@ _SLICES_PER_SUBTOTAL = 12
 _SCORING_SLICE_BYTES = 1 << 20
 _SHARDS = "table int, shard int, data binary, keys long, total long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
+_SCORE_NAMES = ("n_tokens", "n_known", "base_score", "score")
 
 
 @dataclass(frozen=True)
@@ -110,17 +110,20 @@ def train_ngram_model(docs: DataFrame, order: int = 3, base: float = 1.5, bits_p
     return NgramModel(stored, shards, order, base, *(total or 0 for total in totals))
 
 
-def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 1 << 28) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 1 << 28, block_bytes: int = _SHARD_TEXT_BYTES
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training) and two log10 probabilities.
 
     ``score`` is that of the whole text under the model, and ``base_score`` that under its unigrams alone. A model
     of up to ``max_broadcast_bytes`` is broadcast. A larger one stays where it is and the probes are shuffled
-    to its shards, with the same result. A null or empty text is its end token alone, and repeated rows
-    each get a result.
+    to its shards, for about ``block_bytes`` of text at a time, with the same result. A null or empty text is
+    its end token alone, and repeated rows each get a result.
     """
     docs = docs.select("doc_id", "text")
-    score = _score_by_broadcast if model.size <= max_broadcast_bytes else _score_by_shuffle
-    return score(docs, model).select("doc_id", "n_tokens", "n_known", "base_score", "score")
+    fits = model.size <= max_broadcast_bytes
+    scored = _score_by_broadcast(docs, model) if fits else _score_by_shuffle(docs, model, block_bytes)
+    return scored.select("doc_id", *_SCORE_NAMES)
 
 
 def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,14 +159,18 @@ def _readable(table: int, data: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
 
 
 def _read(table: int, loaded: Sequence[np.ndarray], keys: np.ndarray, base: float) -> np.ndarray:
-    keys, places = np.unique(keys, return_inverse=True)
+    """What a table holds for each key, as an unsigned integer: a word's count, or the level in a filter."""
     if table != _WORDS:
-        return estimate_counts(*loaded, keys, base)[places]
+        return probe_levels(*loaded, keys, base)
     known, counts = loaded
     if not len(known):
-        return np.zeros(len(places))
+        return np.zeros(len(keys), np.uint64)
     rows = np.searchsorted(known[:-1], keys)
-    return np.where(known[rows] == keys, counts[rows], 0.0)[places]
+    return np.where(known[rows] == keys, counts[rows], 0).astype(np.uint64)
+
+
+def _as_counts(table: int, held: np.ndarray, base: float) -> np.ndarray:
+    return held.astype(np.float64) if table == _WORDS else level_counts(held, base)
 
 
 def _scores(
@@ -198,7 +205,9 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
         keys, offsets = _keys(texts, order)
 
         def read(table: int, at: np.ndarray) -> np.ndarray:
-            return _read(table, [part.values for part in tables[table]], keys[table][at], base)
+            distinct, places = np.unique(keys[table][at], return_inverse=True)
+            held = _read(table, [part.values for part in tables[table]], distinct, base)
+            return _as_counts(table, held, base)[places]
 
         return _scores(read, offsets, order, tokens, vocabulary)
 
@@ -218,32 +227,52 @@ def _collect(model: NgramModel, table: int) -> tuple[np.ndarray, np.ndarray]:
     return _readable(table, data.view(np.uint64), offsets // 8)
 
 
-def _score_by_shuffle(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Ask the shards once for each distinct key, and bring the answers back to the texts."""
+def _score_by_shuffle(docs: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
+    """Each block of texts sends its distinct keys to their shards, packed, and gets the answers back in that order."""
     order, base, tokens, vocabulary = model.order, model.base, model.tokens, model.vocabulary
-    tables, rows = 2 * order - 1, with_identity(docs)
+    shards = model.shards_per_table
+
+    def keys_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return _keys(block["text"].cast(pa.string()).combine_chunks(), order)
+
+    def ask(block: pa.Table) -> pa.Table:
+        distinct = (keys[changes(keys)] for keys in np.sort(keys_of(block)[0]))
+        packed = [pack(table, keys, np.zeros(len(keys), np.int8), shards) for table, keys in enumerate(distinct)]
+        probes = pa.Table.from_batches(packed)
+        return probes.append_column("block", pa.repeat(block["block"][0], len(probes)))
+
+    def answer(probes: pa.Table, shard: pa.Table) -> pa.Table:
+        answers = pa.array([], pa.binary())
+        if len(probes):
+            table, data = probes["table"][0].as_py(), from_binaries(shard["data"])[0].view(np.uint64)
+            probes = by_width(probes)
+            held = _read(table, _readable(table, data, np.array([0, len(data)])), unpack(probes)[0], base)
+            answers = as_binaries(held, offsets_of(probes["size"].to_numpy()) * held.itemsize)
+        return probes.select(["block", "table", "first"]).append_column("held", answers)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, offsets = keys_of(block)
+        answers = answers.take(np.argsort(answers["first"].to_numpy().view(np.uint64)))
 
-    def list_keys(texts: pa.Array) -> list[pa.Array]:
-        keys, offsets = _keys(texts, order)
-        return [as_lists(keys.T.ravel().view(np.int64), offsets * tables)]
-
-    def answer(place: tuple, asked: pa.Table, shard: pa.Table) -> pa.Table:
-        table, keys = place[0].as_py(), asked["key"].to_numpy().view(np.uint64)
-        data = from_binaries(shard["data"])[0].view(np.uint64)
-        values = _read(table, _readable(table, data, np.array([0, len(data)])), keys, base)
-        return asked.select(["table", "key", "count"]).append_column("value", pa.array(values))
-
-    def score(_texts: pa.Array, answers: pa.Array) -> tuple[np.ndarray, ...]:
-        values, offsets = from_lists(answers)
-        return _scores(lambda table, at: values[at * tables + table], offsets // tables, order, tokens, vocabulary)
-
-    probes = annotate(rows.dropDuplicates(IDENTITY), list_keys, "keys array<long>")
-    probes = probes.select(*IDENTITY, F.posexplode("keys").alias("place", "key"))
-    probes = materialize_step(probes.withColumn("table", F.col("place") % tables))
-    shard = F.shiftright(F.shiftrightunsigned("key", 32) * model.shards_per_table, 32).cast("int")
-    asked = probes.groupBy("table", "key").count().withColumn("shard", shard).groupBy("table", "shard")
-    answers = asked.cogroup(model.shards.groupBy("table", "shard"))
-    answers = materialize_step(answers.applyInArrow(answer, "table int, key long, count long, value double"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("answers")
-    answered = lookup(probes, answers, ["table", "key"], "inner", traffic=answers).groupBy(*IDENTITY).agg(in_order)
-    return add_columns(rows.join(answered, IDENTITY), score, _SCORES, [text_column(), "answers"])
+        def read(table: int, at: np.ndarray) -> np.ndarray:
+            distinct, places = np.unique(keys[table], return_inverse=True)
+            held = from_binaries(answers.filter(pc.field("table") == table)["held"])[0]
+            return _as_counts(table, held.view(f"u{len(held) // len(distinct)}")[places[at]], base)
+
+        scores = dict(zip(_SCORE_NAMES, _scores(read, offsets, order, tokens, vocabulary)))
+        return pa.table({**{name: block[name] for name in IDENTITY}, **scores})
+
+    rows = with_identity(docs).withColumn("text", text_column())
+    n_blocks = (rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0) // block_bytes + 1
+    blocks = rows.select(*IDENTITY, "text").dropDuplicates(IDENTITY)
+    blocks = blocks.withColumn("block", F.pmod(F.xxhash64(*IDENTITY), F.lit(n_blocks))).groupBy("block")
+
+    # Where there is more text to score than was learned from, several copies of a shard share its probes.
+    copies = -(-n_blocks // shards)
+    probes = blocks.applyInArrow(ask, f"{PACKED_COUNTS}, block long").withColumn("copy", F.col("block") % copies)
+    copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("long"))).alias("copy")
+    copied = model.shards.select("table", "shard", "data", copy).groupBy("table", "shard", "copy")
+    answers = probes.groupBy("table", "shard", "copy").cogroup(copied)
+    answers = answers.applyInArrow(answer, "block long, table int, first long, held binary")
+    scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(score, f"_id long, _text_hash long, {_SCORES}")
+    return rows.drop("text").join(scores, IDENTITY)

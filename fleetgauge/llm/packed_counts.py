@@ -45,14 +45,22 @@ def pack(table: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Re
 
 
 def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of one or more rows, in any order."""
-    sizes = rows["size"].to_numpy()
-    widths = np.column_stack([pc.binary_length(rows[name]).to_numpy() // sizes for name in ("gaps", "counts")])
+    """The keys and counts of one or more rows, in the order that :func:`by_width` gives the rows."""
+    widths = _widths(rows)
     parts = [_unpack_alike(rows.filter((widths == pair).all(axis=1)), *pair) for pair in np.unique(widths, axis=0)]
     keys, counts = zip(*parts)
     return np.concatenate(keys), np.concatenate(counts, dtype=np.int64)
 
 
+def by_width(rows: pa.Table) -> pa.Table:
+    return rows.take(np.lexsort(_widths(rows).T[::-1]))
+
+
+def _widths(rows: pa.Table) -> np.ndarray:
+    sizes = rows["size"].to_numpy()
+    return np.column_stack([pc.binary_length(rows[name]).to_numpy() // sizes for name in ("gaps", "counts")])
+
+
 def _unpack_alike(rows: pa.Table, gap_width: int, count_width: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = from_binaries(rows["gaps"])
     offsets = offsets // gap_width

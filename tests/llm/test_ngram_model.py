@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fleetgauge.llm.bloom import build_shard, estimate_counts
+from fleetgauge.llm.bloom import build_shard, level_counts, probe_levels
 from fleetgauge.llm.ngram_model import score_texts, train_ngram_model
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered_words, prose, records
@@ -54,7 +54,8 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     draw = np.random.default_rng(0)
     (keys, absent), counts = draw.integers(0, 2**64, (2, 20_000), np.uint64), draw.zipf(1.6, 20_000)
     words = build_shard(keys, counts, 1.5, 16)
-    stored, others = (estimate_counts(words, np.array([0, len(words)]), asked, 1.5) for asked in (keys, absent))
+    levels = (probe_levels(words, np.array([0, len(words)]), asked, 1.5) for asked in (keys, absent))
+    stored, others = (level_counts(found, 1.5) for found in levels)
     assert (stored >= counts / math.sqrt(1.5)).all()
     assert np.mean(stored > counts * math.sqrt(1.5)) < 0.01 and np.mean(others > 0) < 0.01
 
@@ -86,6 +87,15 @@ def test_held_out_texts_beat_their_shuffled_words_and_probes_can_be_shuffled(spa
     assert_same_rows(score_texts(docs, model, max_broadcast_bytes=0), scores)
 
 
-def test_a_model_of_no_texts_gives_probability_one(spark):
-    (row,) = records(score_texts(documents(spark, [(1, "a b")]), train_ngram_model(documents(spark, []))))
+def test_many_blocks_and_copied_shards_give_the_scores_of_a_broadcast(spark, texts):
+    model = train_ngram_model(documents(spark, enumerate(texts[:40])))
+    docs = documents(spark, [*enumerate([*texts, *ODD_TEXTS, " ".join(texts)]), *[(7, texts[7])] * 60])
+    assert_same_rows(score_texts(docs, model, max_broadcast_bytes=0, block_bytes=2000), score_texts(docs, model))
+    assert records(score_texts(documents(spark, []), model, max_broadcast_bytes=0)) == []
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [-1, 0])
+def test_a_model_of_no_texts_gives_probability_one(spark, max_broadcast_bytes):
+    model = train_ngram_model(documents(spark, []))
+    (row,) = records(score_texts(documents(spark, [(1, "a b")]), model, max_broadcast_bytes))
     assert row == {"doc_id": 1, "n_tokens": 3, "n_known": 0, "base_score": 0.0, "score": 0.0}
