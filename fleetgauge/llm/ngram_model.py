@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import as_binaries, changes, from_binaries, offsets_of, ranges, row_sums
 from fleetgauge.llm.bloom import build_shard, level_counts, probe_levels
-from fleetgauge.llm.documents import IDENTITY, ROW_BYTES, annotate, text_column, text_slices, with_identity
+from fleetgauge.llm.documents import (
+    IDENTITY,
+    ROW_BYTES,
+    annotate,
+    text_column,
+    text_slices,
+    with_identity,
+)
 from fleetgauge.llm.hashing import scramble, xxh64
 from fleetgauge.llm.packed_counts import PACKED_COUNTS, add_up, by_width, pack, unpack
 from fleetgauge.llm.shared_array import SharedArray
@@ -198,8 +205,7 @@ def _scores(
 
 def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
     order, base, tokens, vocabulary = model.order, model.base, model.tokens, model.vocabulary
-    spark = docs.sparkSession
-    tables = [[SharedArray(spark, part) for part in _collect(model, table)] for table in range(2 * order - 1)]
+    tables = [_broadcast(model, table) for table in range(2 * order - 1)]
 
     def score(texts: pa.Array) -> tuple[np.ndarray, ...]:
         keys, offsets = _keys(texts, order)
@@ -214,17 +220,22 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
     return annotate(docs, score, _SCORES, _SCORING_SLICE_BYTES)
 
 
-def _collect(model: NgramModel, table: int) -> tuple[np.ndarray, np.ndarray]:
+def _broadcast(model: NgramModel, table: int) -> list[SharedArray]:
     """Fetch a table a few shards at a time, because Spark holds several copies of whatever is on its way."""
     shards, sizes = model.shards.where(F.col("table") == table), np.zeros(model.shards_per_table, np.int64)
     for shard, size in shards.select("shard", "size").collect():
         sizes[shard] = size
-    offsets = offsets_of(sizes)
-    data, firsts = np.empty(offsets[-1], np.uint8), np.flatnonzero(changes(offsets[:-1] // _FETCH_BYTES)).tolist()
-    for first, end in itertools.pairwise([*firsts, len(sizes)]):
+    spark, offsets = shards.sparkSession, offsets_of(sizes)
+
+    def fetch(first: int, end: int) -> np.ndarray:
         fetched = shards.where(F.col("shard").between(first, end - 1)).select("shard", "data").toArrow()
-        data[offsets[first] : offsets[end]] = from_binaries(fetched.sort_by("shard")["data"])[0]
-    return _readable(table, data.view(np.uint64), offsets // 8)
+        return from_binaries(fetched.sort_by("shard")["data"])[0].view(np.uint64)
+
+    firsts = np.flatnonzero(changes(offsets[:-1] // _FETCH_BYTES)).tolist()
+    parts = itertools.starmap(fetch, itertools.pairwise([*firsts, len(sizes)]))
+    if table == _WORDS:
+        return [SharedArray(spark, [column]) for column in _readable(table, np.concatenate([*parts]), offsets // 8)]
+    return [SharedArray(spark, parts), SharedArray(spark, [offsets // 8])]
 
 
 def _score_by_shuffle(docs: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:

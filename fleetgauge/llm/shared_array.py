@@ -4,24 +4,28 @@ from __future__ import annotations
 
 import functools
 import mmap
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-# Marks where the values begin. Behind the seven bytes with which a large pickle starts, it leaves them aligned.
-_MARK = b"array at:"
+# Marks where the values begin. Behind the eleven bytes with which a large pickle starts, it leaves them aligned.
+_MARK = b"array begins:"
 
 
 class SharedArray:
-    """A read-only, one-dimensional array in a broadcast variable.
+    """A read-only, one-dimensional array in a broadcast variable, joined from one or more ``parts`` as they come.
 
     An executor keeps a broadcast as a file, from which each of its Python workers would load a copy of its
     own. Here they map that file instead. Where there is none to map, as under I/O encryption, they load it.
     """
 
-    def __init__(self, spark: SparkSession, values: np.ndarray):
-        self._dtype, self._count = values.dtype, len(values)
-        self._broadcast = spark.sparkContext.broadcast(b"".join([_MARK, np.ascontiguousarray(values)]))
+    def __init__(self, spark: SparkSession, parts: Iterable[np.ndarray]):
+        content, self._count = bytearray(_MARK), 0
+        for part in parts:
+            content.extend(np.ascontiguousarray(part).view(np.uint8))
+            self._dtype, self._count = part.dtype, self._count + len(part)
+        self._broadcast = spark.sparkContext.broadcast(content)
 
     @functools.cached_property
     def values(self) -> np.ndarray:

@@ -86,7 +86,7 @@ def test_a_filter_on_an_added_column_does_not_compute_it_twice(spark):
 
 
 def test_a_large_shared_array_reaches_the_workers_without_a_copy(spark):
-    arrays = [SharedArray(spark, np.arange(size)) for size in (0, 10, 100_000)]
+    arrays = [SharedArray(spark, np.array_split(np.arange(size), 3)) for size in (0, 10, 100_000)]
 
     def describe(_texts: pa.Array) -> list[list]:
         return [[[int(array.values.sum()) for array in arrays]], [arrays[-1].values.flags.owndata]]
