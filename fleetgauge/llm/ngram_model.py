@@ -45,6 +45,7 @@ _END = 1
 # The low bits of an n-gram's key come from its history alone, so its count can be charged to that history.
 _HISTORY_MASK = np.uint64((1 << 40) - 1)
 _SHARD_TEXT_BYTES = 1 << 22
+_SHARDS_PER_FILE = 16
 _FETCH_BYTES = 1 << 23
 _SLICES_PER_SUBTOTAL = 12
 _SCORING_SLICE_BYTES = 1 << 20
@@ -111,6 +112,7 @@ def train_ngram_model(docs: DataFrame, order: int = 3, base: float = 1.5, bits_p
     counts = texts.mapInArrow(count, PACKED_COUNTS).groupBy("table", "shard")
     histories = counts.applyInArrow(charge_histories, PACKED_COUNTS).groupBy("table", "shard")
     stored = counts.applyInArrow(store_counts, _SHARDS).union(histories.applyInArrow(store_successors, _SHARDS))
+    stored = stored.repartitionById(-(-shards // _SHARDS_PER_FILE), (F.col("shard") / _SHARDS_PER_FILE).cast("int"))
     stored = materialize_step(stored.withColumn("size", F.octet_length("data")))
     of_words = (F.sum(F.when(F.col("table") == _WORDS, F.col(name))) for name in ("total", "keys"))
     totals = stored.agg(*of_words, F.sum("size")).first()
