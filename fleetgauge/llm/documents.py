@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from fleetgauge.llm.arrays import as_lists, changes, from_lists
+from fleetgauge.session import configured
 
 SLICE_BYTES = 1 << 19
 # A row counts as this many bytes more than its text, which also bounds the rows of a slice.
@@ -20,7 +22,8 @@ ROW_BYTES = 64
 IDENTITY = ["_id", "_text_hash"]
 _LAST_ID = 2**63 - 1
 _SPLITS_PER_SUMMING_TASK = 16
-_SUM_BLOCKS = 256
+_SUM_BLOCKS, _BLOCKS_PER_BATCH = 256, 16
+_BATCH_BYTES = 1 << 21
 
 
 def text_column() -> Column:
@@ -37,6 +40,14 @@ def with_identity(docs: DataFrame) -> DataFrame:
     return docs.withColumns(dict(zip(IDENTITY, identity)))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run inside this ``with`` block send rows to Python a few megabytes at a time.
+
+    Spark's default is 64 MB, of which every core holds several copies outside the heap.
+    """
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
+
+
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut strings or binaries into runs that hold at most ``slice_bytes`` and one more value. No value is cut."""
     ends = np.cumsum(pc.binary_length(values).to_numpy().astype(np.int64) + ROW_BYTES)
@@ -107,7 +118,8 @@ def sum_over_texts(
         for texts in text_slices(batches, slice_bytes):
             add(total, texts)
         if total.any():
-            yield pa.record_batch({"start": bounds[:-1], "sums": as_lists(total.ravel(), bounds)})
+            blocks = pa.table({"start": bounds[:-1], "sums": as_lists(total.ravel(), bounds)})
+            yield from blocks.to_batches(_BLOCKS_PER_BATCH)
 
     def add_up(block: pa.Table) -> pa.Table:
         sums = from_lists(block["sums"])[0].reshape(len(block), -1).sum(axis=0)
@@ -116,7 +128,8 @@ def sum_over_texts(
     texts = docs.select(text_column().alias("text"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     texts = texts.coalesce(max(cores, texts.rdd.getNumPartitions() // _SPLITS_PER_SUMMING_TASK))
-    blocks = texts.mapInArrow(subtotal, schema).groupBy("start").applyInArrow(add_up, schema).toArrow()
+    with small_batches(docs.sparkSession):
+        blocks = texts.mapInArrow(subtotal, schema).groupBy("start").applyInArrow(add_up, schema).toArrow()
     return from_lists(blocks.sort_by("start")["sums"])[0].reshape(shape) if len(blocks) else np.zeros(shape, dtype)
 
 

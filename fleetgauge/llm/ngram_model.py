@@ -29,6 +29,7 @@ from fleetgauge.llm.documents import (
     IDENTITY,
     ROW_BYTES,
     annotate,
+    small_batches,
     text_column,
     text_slices,
     with_identity,
@@ -113,7 +114,8 @@ def train_ngram_model(docs: DataFrame, order: int = 3, base: float = 1.5, bits_p
     histories = counts.applyInArrow(charge_histories, PACKED_COUNTS).groupBy("table", "shard")
     stored = counts.applyInArrow(store_counts, _SHARDS).union(histories.applyInArrow(store_successors, _SHARDS))
     stored = stored.repartitionById(-(-shards // _SHARDS_PER_FILE), (F.col("shard") / _SHARDS_PER_FILE).cast("int"))
-    stored = materialize_step(stored.withColumn("size", F.octet_length("data")))
+    with small_batches(docs.sparkSession):
+        stored = materialize_step(stored.withColumn("size", F.octet_length("data")))
     of_words = (F.sum(F.when(F.col("table") == _WORDS, F.col(name))) for name in ("total", "keys"))
     totals = stored.agg(*of_words, F.sum("size")).first()
     return NgramModel(stored, shards, order, base, *(total or 0 for total in totals))

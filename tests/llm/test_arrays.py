@@ -9,7 +9,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetgauge.llm.documents import annotate, slices, sum_over_texts
+from fleetgauge.llm.documents import annotate, slices, small_batches, sum_over_texts
 from fleetgauge.llm.hashing import RangeHasher, xxh64
 from fleetgauge.llm.packed_counts import add_up, pack, unpack
 from fleetgauge.llm.shared_array import SharedArray
@@ -101,3 +101,17 @@ def test_bytes_that_are_no_utf8_are_replaced(spark):
 
     # Deliberately corrupted text, made up for this test.
     assert sum_over_texts(spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text"), add, (1,)).tolist() == [1]
+
+
+def test_small_batches_bound_what_reaches_python_and_leave_the_session_as_it_was(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]})
+
+    settings = spark.conf.getAll
+    long_texts = spark.range(0, 200, 1, 1).selectExpr("repeat(CAST(id % 10 AS STRING), 100000) AS text")
+    with small_batches(spark):
+        batches = records(long_texts.mapInArrow(sizes, "rows long, bytes long"))
+    assert sum(batch["rows"] for batch in batches) == 200
+    assert max(batch["bytes"] for batch in batches) < 3_000_000
+    assert spark.conf.getAll == settings
