@@ -1,11 +1,13 @@
 """Removing passages that repeat anywhere in a corpus, by sliding spans of sentences.
 
 Every run of consecutive sentences is hashed by its words. A global join finds the document in which
-each span first occurs, and everywhere else the sentences that it covers are removed.
+each span first occurs, and everywhere else the sentences that it covers are removed. Where
+sentences are so long that a passage may hold no whole span, runs of words are compared in the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,7 @@ from fleetgauge.llm.arrays import (
     from_lists,
     offsets_of,
     owners,
+    ranges,
     row_sums,
 )
 from fleetgauge.llm.documents import IDENTITY, add_columns, annotate, text_column, with_identity
@@ -37,12 +40,14 @@ class SpanRule:
     """A span is ``sentences`` in a row, or as many more as it takes to hold ``min_words``.
 
     A few short sentences would repeat by chance. Long ones would not, so a span also ends as soon as it
-    holds ``enough_words``; a passage of one or two long sentences is then found as well.
+    holds ``enough_words``; a passage of one or two long sentences is then found as well. A run of
+    ``run_words`` that has no span inside it is a span itself, even if it begins or ends within a sentence.
     """
 
     sentences: int = 3
     min_words: int = 15
     enough_words: int = 20
+    run_words: int = 50
 
     def reach(self, bounds: np.ndarray) -> np.ndarray:
         """The end of the span from each sentence on, given the running number of words at their ``bounds``."""
@@ -57,19 +62,15 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     Spans are equal if their words are, whatever the white space. The first occurrence, by ``doc_id`` (null
     last) and then by place, stays; rows that tie in ``doc_id`` don't count against each other. A sentence goes
     with the white space after it. A null text stays null, and a wholly repeated text is left blank.
+    Of a sentence that a repeated run covers in part, only those words go, and it counts in ``n_removed``.
     """
     others = F.struct("*").dropFields("text").alias("others")
     rows, hasher = with_identity(docs.select("doc_id", "text", others)), RangeHasher()
-    columns = "spans array<struct<span: long, first: int, end: int, repeats_own: boolean>>"
-    spans = annotate(rows, lambda texts: [_spans(texts, rule, hasher)], columns)
-    spans = materialize_step(spans.select(*IDENTITY, F.inline("spans")))
-
-    # A text has only one row here for each span, and counting merges them before the shuffle.
-    offered = spans.where(~F.col("repeats_own"))
-    shared = offered.groupBy("span").agg(F.count("*").alias("count"), F.min("_id").alias("first_id"))
-    shared = materialize_step(shared.where(F.col("count") > 1))
-    later = lookup(offered, shared, ["span"], "inner", traffic=shared).where(F.col("_id") > F.col("first_id"))
-    repeats = later.select(*spans.columns).union(spans.where("repeats_own"))
+    spans = _shared_spans(rows, lambda texts: _spans(texts, rule, hasher))
+    # A run starts at every word, so runs are compared only among the texts that share a mark.
+    suspects = rows.join(spans.where("is_mark").select(*IDENTITY).distinct(), IDENTITY, "left_semi")
+    runs = _shared_spans(suspects, lambda texts: _runs(texts, rule, hasher))
+    repeats = spans.union(runs).where(F.col("is_later") & ~F.col("is_mark"))
     cuts = repeats.groupBy(*IDENTITY).agg(F.collect_set(F.col("first") * 2**32 + F.col("end")).alias("cuts"))
 
     columns = "kept string, n_sentences long, n_removed long"
@@ -80,6 +81,21 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return cut.select(*restored, *counts)
 
 
+def _shared_spans(rows: DataFrame, find: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """The spans that ``find`` gives for several texts or again in one, and whether each ``is_later`` than the first."""
+    columns = "spans array<struct<span: long, first: int, end: int, is_mark: boolean, repeats_own: boolean>>"
+    spans = annotate(rows, lambda texts: [find(texts)], columns)
+    spans = materialize_step(spans.select(*IDENTITY, F.inline("spans")))
+
+    # A text has only one row here for each span, and counting merges them before the shuffle.
+    offered = spans.where(~F.col("repeats_own"))
+    shared = offered.groupBy("span").agg(F.count("*").alias("count"), F.min("_id").alias("first_id"))
+    shared = materialize_step(shared.where(F.col("count") > 1))
+    found, kept = lookup(offered, shared, ["span"], "inner", traffic=shared), [*IDENTITY, "first", "end", "is_mark"]
+    found = found.select(*kept, (F.col("_id") > F.col("first_id")).alias("is_later"))
+    return materialize_step(found.union(spans.where("repeats_own").select(*kept, "repeats_own")))
+
+
 def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The number of words before each sentence and after the last, and the offsets of each text's sentences."""
     last, before_last = words.data[words.ends - 1], words.data[words.ends - 2]
@@ -92,7 +108,10 @@ def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _spans(texts: pa.Array, rule: SpanRule, hasher: RangeHasher) -> pa.Array:
-    """The span that starts with each sentence and the one that ends with it, as far as the text has room for them."""
+    """The span that starts with each sentence and the one that ends with it, as far as the text has room for them.
+
+    The marks of the text's runs are among them.
+    """
     words = find_words(texts)
     bounds, offsets = _sentences(words)
     numbers, text_of = np.arange(len(bounds) - 1), owners(offsets)
@@ -102,25 +121,62 @@ def _spans(texts: pa.Array, rule: SpanRule, hasher: RangeHasher) -> pa.Array:
     exists = np.column_stack([backwards, forwards])
     firsts, ends = np.column_stack([firsts, numbers])[exists], np.column_stack([numbers + 1, ends])[exists]
 
-    hashes, rows = hasher(xxh64(words.data, words.starts, words.ends), bounds[firsts], bounds[ends]), text_of[firsts]
-    order = np.lexsort((firsts, hashes))
+    hashes, mark_words = xxh64(words.data, words.starts, words.ends), -(-rule.run_words // 2)
+    marks = _marks(hashes, _run_starts(words, bounds, rule), rule.run_words, mark_words, hasher)
+    is_mark = np.arange(len(firsts) + len(marks)) >= len(firsts)
+    firsts, ends = np.append(bounds[firsts], marks), np.append(bounds[ends], marks + mark_words)
+    return _listed(words, hasher(hashes, firsts, ends) + is_mark, firsts, ends, is_mark)
+
+
+def _runs(texts: pa.Array, rule: SpanRule, hasher: RangeHasher) -> pa.Array:
+    words = find_words(texts)
+    firsts = _run_starts(words, _sentences(words)[0], rule)
+    hashes = hasher(xxh64(words.data, words.starts, words.ends), firsts, firsts + rule.run_words)
+    return _listed(words, hashes, firsts, firsts + rule.run_words, np.zeros(len(firsts), bool))
+
+
+def _run_starts(words: Words, bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The first word of each run that has no span of sentences between its first and last words."""
+    firsts = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - rule.run_words + 1, 0))
+    span_ends = bounds.take(np.append(rule.reach(bounds), len(bounds)), mode="clip")
+    return firsts[span_ends[owners(bounds)[firsts] + 1] >= firsts + rule.run_words]
+
+
+def _marks(hashes: np.ndarray, runs: np.ndarray, run_words: int, mark_words: int, hasher: RangeHasher) -> np.ndarray:
+    """Where the ``mark_words`` with the least hash start in each run. Equal runs agree, and so do most neighbours."""
+    places = np.arange(len(hashes) - mark_words + 1)
+    least = hasher(hashes, places, places + mark_words).view(np.int64) >> 32 << 32 | places
+    for _ in range(run_words - mark_words):
+        least = np.minimum(least[:-1], least[1:])
+    chosen = least[runs] & 0xFFFFFFFF
+    return chosen[changes(chosen)]
+
+
+def _listed(words: Words, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, is_mark: np.ndarray) -> pa.Array:
+    """These ranges of words as a list for each text, counted from its own first word."""
+    by_place = np.argsort(firsts, kind="stable")
+    hashes, firsts, ends, is_mark = (values[by_place] for values in (hashes, firsts, ends, is_mark))
+    rows, order = owners(words.offsets)[firsts], np.argsort(hashes, kind="stable")
     repeats_own = np.empty(len(order), bool)
     repeats_own[order] = ~(changes(hashes[order]) | changes(rows[order]))
-    firsts, ends = ((places - offsets[rows]).astype(np.int32) for places in (firsts, ends))
-    spans = pa.record_batch({"span": hashes.view(np.int64), "first": firsts, "end": ends, "repeats_own": repeats_own})
-    return as_lists(spans.to_struct_array(), np.searchsorted(rows, np.arange(len(offsets))))
+    firsts, ends = ((places - words.offsets[rows]).astype(np.int32) for places in (firsts, ends))
+    spans = pa.StructArray.from_arrays(
+        [hashes.view(np.int64), firsts, ends, is_mark, repeats_own], ["span", "first", "end", "is_mark", "repeats_own"]
+    )
+    return as_lists(spans, np.searchsorted(rows, np.arange(len(words.offsets))))
 
 
 def _cut_out(texts: pa.Array, cuts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     words, (data, byte_offsets) = find_words(texts), from_binaries(texts)
-    (bounds, offsets), (cuts, cut_offsets) = _sentences(words), from_lists(cuts)
+    (bounds, sentence_offsets), (cuts, cut_offsets) = _sentences(words), from_lists(cuts)
+    offsets, size = words.offsets, len(words.starts) + 1
     opened, closed = (offsets[owners(cut_offsets)] + places for places in np.divmod(cuts, 2**32))
-    covering = (np.bincount(opened, minlength=len(bounds)) - np.bincount(closed, minlength=len(bounds))).cumsum()
-    removed = covering[:-1] > 0
+    removed = (np.bincount(opened, minlength=size) - np.bincount(closed, minlength=size)).cumsum()[:-1] > 0
 
-    # The pieces are the sentences, and before each text's first one its leading white space.
-    starts = words.starts[bounds[:-1]] - 2 * owners(offsets) - 1
+    # The pieces are the words, and before each text's first one its leading white space.
+    starts = words.starts - 2 * owners(offsets) - 1
     lengths, kept = np.diff(np.insert(starts, offsets, byte_offsets)), np.insert(~removed, offsets[:-1], True)
     kept_offsets = offsets_of(lengths * kept)[offsets + np.arange(len(offsets))]
     remaining = as_binaries(data[np.repeat(kept, lengths)], kept_offsets, pa.string())
-    return remaining, np.diff(offsets), row_sums(removed, offsets, np.int64)
+    shortened = row_sums(removed, bounds, np.int64) > 0
+    return remaining, np.diff(sentence_offsets), row_sums(shortened, sentence_offsets, np.int64)

@@ -53,6 +53,24 @@ def test_a_passage_stays_only_where_it_comes_first(spark):
     assert [result[number]["text"] for number in range(len(clean))] == clean
 
 
+def test_a_long_passage_goes_even_from_inside_long_sentences(spark):
+    draw = random.Random(3)
+
+    def clause(words: int, lang: str = "en") -> str:
+        return prose(draw, words, lang).replace(".", "") + " "
+
+    passages = [clause(50), clause(300), f"{clause(30)}end. {clause(9)}end. {clause(35)}"]
+    cases = []
+    for passage, left in [*((passage, "") for passage in passages), (clause(49),) * 2]:
+        first, before, after = clause(25, "de") + passage + clause(25, "de"), clause(30, "fi"), clause(7, "fi")
+        cases += [(first, first), (before + passage + after, before + left + after)]
+    own = clause(60)
+    cases.append((f"{own}and {own}too", f"{own}and too"))
+    rows = by_id(remove_repeated_spans(documents(spark, enumerate(text for text, _ in cases))))
+    assert [rows[number]["text"] for number in range(len(cases))] == [kept for _, kept in cases]
+    assert [rows[number]["n_removed"] for number in range(len(cases))] == [0, 1, 0, 1, 0, 3, 0, 0, 1]
+
+
 def test_repeated_rows_do_not_count_against_each_other(spark):
     text = prose(random.Random(2), 40)
     result = records(remove_repeated_spans(documents(spark, [(1, text), (1, text), (2, text), (2, text)])))
