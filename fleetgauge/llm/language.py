@@ -3,22 +3,26 @@
 A text is the unit TF-IDF vector of its hashed letter 1-, 2- and 3-grams. Spherical k-means finds
 several centroids for each language, so that its styles or scripts need not share one. A text gets the
 language of the centroid with the largest cosine, and is rejected when even that one is much further
-away than is usual for texts of its length.
+away than is usual for texts of its length. The training texts that those centroids fail are clustered
+again by themselves, so that a script gets a centroid however small its share of a language is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import as_lists, changes, from_lists, row_sums
 from fleetgauge.llm.documents import annotate, sum_over_texts
 from fleetgauge.llm.texts import fold_characters
+from fleetgauge.workspace import materialize_step
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -27,8 +31,13 @@ _FEATURES = 1 << _FEATURE_BITS
 # An odd multiplier: 2**32 divided by the golden ratio.
 _MULTIPLIER = 0x9E3779B1
 _CLUSTERING_ROUNDS = 25
-# A cluster with fewer texts, or a smaller share of its language's sample, is taken for noise or wrong labels.
+# A cluster with fewer texts is taken for noise. One with a smaller share of its language must be tight and distinct.
 _LEAST_CLUSTER_TEXTS, _LEAST_CLUSTER_SHARE = 10, 0.08
+# Two centroids describe the same kind of text from this cosine on.
+_NEAR = 0.8
+_CLUSTERS = pa.schema(
+    {"lang": pa.string(), "centroid": pa.list_(pa.float32()), "documents": pa.float64(), "is_sound": pa.bool_()}
+)
 
 
 class _Vectors(NamedTuple):
@@ -70,37 +79,31 @@ def fit_languages(
     """Learn from the ``text`` and ``lang`` of the rows that have a ``lang``.
 
     Document frequencies and rejection limits cover all those rows; the centroids are fitted to at most
-    ``sample_size`` texts of each language. A text is rejected below ``closeness`` times the cosine that
-    nearly all training texts of its length reach (their mean less two standard deviations). More than
-    ``MAX_LANGUAGES`` languages raise a ``ValueError``, which bounds the model.
+    ``sample_size`` texts of each language, and further ones to as many of its strays: the texts that the
+    first centroids reject or give to another language. A text is rejected below ``closeness`` times the
+    cosine that nearly all training texts of its length reach (their mean less two standard deviations).
+    More than ``MAX_LANGUAGES`` languages raise a ``ValueError``, which bounds the model.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select("doc_id", "text", F.col("lang").cast("string"))
     idf = _inverse_document_frequencies(labelled)
 
-    def vectorize(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        features, weights, offsets = _unit_tf_idf(_count_ngrams(texts)[0], idf)
-        return as_lists(features.astype(np.int32), offsets), as_lists(weights, offsets)
+    def cluster(texts: pa.Table) -> list[tuple]:
+        centroids = _spherical_k_means(_vectors_of(texts), centroids_per_language)
+        return [(centroid, len(texts) / len(centroids), True) for centroid in centroids]
 
-    def cluster(texts: pa.Table) -> pa.Table:
-        texts = texts.sort_by("rank")
-        vectors = _Vectors(from_lists(texts["features"])[0].astype(np.intp), *from_lists(texts["weights"]))
-        centroids = _spherical_k_means(vectors, centroids_per_language)
-        return pa.table({"lang": pa.repeat(texts["lang"][0], len(centroids)), "centroid": list(centroids)})
+    def with_limits(clusters: pa.Table) -> LanguageCentroids:
+        model = LanguageCentroids(idf, clusters["lang"].to_pylist(), _centroids_of(clusters))
+        letters, usual = _usual_cosines(identify_languages(labelled, model))
+        return replace(model, letters=(0.0, *letters), least_cosines=(0.0, *closeness * usual))
 
-    fitted = (
-        annotate(_thin_out(labelled, 2 * sample_size), vectorize, "features array<int>, weights array<float>")
-        .where(F.size("features") > 0)
-        .select("lang", "features", "weights", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .toDF("lang", "features", "weights", "rank")
-        .where(F.col("rank") <= sample_size)
-        .groupBy("lang")
-        .applyInArrow(cluster, "lang string, centroid array<float>")
-        .toArrow()
-        .sort_by("lang")
-    )
-    model = LanguageCentroids(idf, fitted["lang"].to_pylist(), from_lists(fitted["centroid"])[0].reshape(-1, _FEATURES))
-    letters, usual = _usual_cosines(identify_languages(labelled, model))
-    return replace(model, letters=(0.0, *letters), least_cosines=(0.0, *closeness * usual))
+    large = _cluster_samples(labelled, idf, sample_size, cluster)
+    model = with_limits(large)
+    limits = (model.letters, model.least_cosines)
+    strays = identify_languages(labelled, model).where(F.col("n_letters") > 0)
+    strays = materialize_step(strays.where(F.col("rejected") | (F.col("lang_pred") != F.col("lang"))))
+    small = _cluster_samples(strays, idf, sample_size, lambda texts: _cluster_strays(texts, limits))
+    small = _distinct_clusters(small, large)
+    return with_limits(pa.concat_tables([large, small]).sort_by("lang")) if len(small) else model
 
 
 def identify_languages(docs: DataFrame, model: LanguageCentroids) -> DataFrame:
@@ -158,10 +161,102 @@ def _thin_out(labelled: DataFrame, wanted: int) -> DataFrame:
     return sized.withColumn("draw", draw).where(F.col("draw") * F.col("count") < wanted)
 
 
+def _cluster_samples(
+    labelled: DataFrame, idf: np.ndarray, sample_size: int, cluster: Callable[[pa.Table], list[tuple]]
+) -> pa.Table:
+    """The ``_CLUSTERS`` in a sample of each language. ``cluster`` gives their centroids, sizes and soundness."""
+
+    def vectorize(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        features, weights, offsets = _unit_tf_idf(_count_ngrams(texts)[0], idf)
+        return as_lists(features.astype(np.int32), offsets), as_lists(weights, offsets)
+
+    def describe(texts: pa.Table) -> pa.Table:
+        lang, weight = texts["lang"][0].as_py(), texts["count"][0].as_py() / len(texts)
+        rows = ((lang, centroid, size * weight, sound) for centroid, size, sound in cluster(texts.sort_by("rank")))
+        return pa.Table.from_pylist([dict(zip(_CLUSTERS.names, row)) for row in rows], _CLUSTERS)
+
+    return (
+        annotate(_thin_out(labelled, 2 * sample_size), vectorize, "features array<int>, weights array<float>")
+        .where(F.size("features") > 0)
+        .drop("doc_id", "text")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("rank") <= sample_size)
+        .groupBy("lang")
+        .applyInArrow(describe, "lang string, centroid array<float>, documents double, is_sound boolean")
+        .toArrow()
+        .sort_by("lang")
+    )
+
+
+def _vectors_of(texts: pa.Table) -> _Vectors:
+    return _Vectors(from_lists(texts["features"])[0].astype(np.intp), *from_lists(texts["weights"]))
+
+
+def _centroids_of(clusters: pa.Table) -> np.ndarray:
+    return from_lists(clusters["centroid"])[0].reshape(-1, _FEATURES)
+
+
+def _cluster_strays(strays: pa.Table, limits: tuple) -> list[tuple]:
+    """Cluster a language's rejected texts, and apart from them those that each other language took.
+
+    A cluster is sound if enough of its texts, and most, would be accepted by the centroid of the others, and are
+    much nearer to that than to any known one. Wrong labels fail the second test. Copies of a text count once.
+    """
+    takers, found = pc.if_else(strays["rejected"], UNDETERMINED, strays["lang_pred"]), []
+    for taker in takers.unique().to_pylist():
+        texts = strays.filter(pc.equal(takers, taker))
+        vectors, scores = _vectors_of(texts), texts["score"].to_numpy()
+        centroids = _refine(vectors, _around_leaders(vectors), least=1)
+        cosines = vectors.cosines(centroids)
+        needed = np.maximum(np.interp(texts["n_letters"].to_numpy(), *limits), scores / _NEAR)
+        for number, centroid in enumerate(centroids):
+            members = np.flatnonzero(cosines.argmax(axis=1) == number)
+            length = cosines[members, number].sum(dtype=np.float64)
+            own, firsts, copies = np.unique(cosines[members, number], return_index=True, return_counts=True)
+            others = np.sqrt(np.maximum(length**2 - 2 * copies * length * own + copies**2, 1))
+            fitting = np.count_nonzero((length * own - copies) / others >= needed[members[firsts]])
+            is_sound = bool(fitting >= max(_LEAST_CLUSTER_TEXTS, len(own) / 2))
+            if is_sound or taker == UNDETERMINED:
+                found.append((centroid, len(members), is_sound))
+    return found
+
+
+def _distinct_clusters(small: pa.Table, large: pa.Table) -> pa.Table:
+    """The sound clusters whose kind of text has over twice the share in their language as in all others together.
+
+    Junk turns up under every label alike, and so stays without a centroid.
+    """
+    if not len(small):
+        return small
+    langs, centroids = small["lang"].to_numpy(), _centroids_of(small)
+    totals = (langs[:, None] == large["lang"].to_numpy()) @ large["documents"].to_numpy()
+    shares = small["documents"].to_numpy() / totals
+    near, same = centroids @ centroids.T >= _NEAR, langs[:, None] == langs
+    return small.filter(small["is_sound"].to_numpy() & ((near & same) @ shares > 2 * ((near & ~same) @ shares)))
+
+
+def _around_leaders(vectors: _Vectors) -> np.ndarray:
+    """First clusters, as many as it takes: a free text gathers the free ones at least half as near as its nearest."""
+    clusters = np.full(len(vectors.offsets) - 1, -1)
+    while (free := clusters < 0).any():
+        leader, dense = free.argmax(), np.zeros((1, _FEATURES), np.float32)
+        own = slice(*vectors.offsets[leader : leader + 2])
+        dense[0, vectors.features[own]] = vectors.weights[own]
+        cosines = vectors.cosines(dense)[:, 0]
+        clusters[free & (cosines >= cosines[cosines < cosines[leader]].max(initial=0) / 2)] = leader
+    # Groups that are too small start as one.
+    clusters[np.bincount(clusters)[clusters] < _LEAST_CLUSTER_TEXTS] = -1
+    return np.unique(clusters, return_inverse=True)[1]
+
+
 def _spherical_k_means(vectors: _Vectors, most: int) -> np.ndarray:
     texts = len(vectors.offsets) - 1
     least = max(_LEAST_CLUSTER_TEXTS, _LEAST_CLUSTER_SHARE * texts)
-    clusters = np.arange(texts) % max(1, min(most, int(texts // least)))
+    return _refine(vectors, np.arange(texts) % max(1, min(most, int(texts // least))), least)
+
+
+def _refine(vectors: _Vectors, clusters: np.ndarray, least: float) -> np.ndarray:
+    """The centroids that k-means reaches from these ``clusters``, dissolving those of fewer than ``least`` texts."""
     for _ in range(_CLUSTERING_ROUNDS):
         sizes = np.bincount(clusters)
         cells = np.repeat(clusters * _FEATURES, np.diff(vectors.offsets)) + vectors.features

@@ -57,6 +57,24 @@ def test_a_language_in_two_scripts_gets_centroids_for_both(spark):
     assert languages.to_pylist() == ["sr", "sr"] and scores.min() > 0.9
 
 
+@pytest.mark.parametrize("rare, sample_size", [(50, 1000), (15, 100)])
+def test_a_rare_script_is_kept_but_junk_and_wrong_labels_get_no_centroid(spark, rare, sample_size):
+    draw = random.Random(4)
+
+    def junk() -> str:
+        # Keyboard noise, made up for the test.
+        return " ".join("".join(draw.choices("qxzj", k=6)) for _ in range(60))
+
+    scripts = [("fi", "sr")] * (1000 - rare) + [("ru", "sr")] * rare + [("en", "en")] * 1000
+    texts = [(prose(draw, 60, script), lang) for script, lang in [*scripts, *[("en", "sr")] * 15, ("ru", "en")]]
+    texts += [(junk(), lang) for lang in ("sr", "en") * 15]
+    docs = documents(spark, [(number, *text) for number, text in enumerate(texts)])
+    model = fit_languages(docs, sample_size=sample_size)
+    for script, lang in [("ru", "sr"), ("fi", "sr"), ("en", "en")]:
+        assert classify(model, [prose(draw, 60, script) for _ in range(50)]) == ([lang] * 50, [False] * 50)
+    assert classify(model, [junk()])[1] == [True]
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     model = fit_languages(documents(spark, [(1, "some words")]))
     assert classify(model, ["some words", "42"]) == (["und", "und"], [False, True])
