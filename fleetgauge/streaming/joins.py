@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.times import MICROSECOND, epoch_micros
+from fleetgauge.functions.evaluation import all_of, any_of
+from fleetgauge.functions.times import MICROSECOND, epoch_micros, from_epoch
 from fleetgauge.operators.joins import STREAM_SALTS
+from fleetgauge.sinks.results import append_increment, read_stored
+from fleetgauge.sources.files import write_files
+from fleetgauge.streaming.runner import rows_path, start_per_increment
+from fleetgauge.streaming.stragglers import branch, side_by_side
 from fleetgauge.streaming.windows import with_horizon
 
 
@@ -27,11 +34,18 @@ def join_preceding(anchors: TimedStream, events: TimedStream, key: str, lookback
 
     Spark compares a new row with all stored rows of its join key, in one task. So that key also holds
     a period of time and a salt: the many events get one of each, and the few anchors are copied to all.
+    Two tables need no salt, since Spark splits an oversized part of their join by itself.
     """
 
     def period(side: TimedStream) -> Column:
         return F.floor(epoch_micros(F.col(side.time)) / (lookback // MICROSECOND))
 
+    if not (anchors.rows.isStreaming or events.rows.isStreaming):
+        left = anchors.rows.withColumn("_period", F.explode(F.array(period(anchors) - 1, period(anchors))))
+        pairs = left.join(events.rows.withColumn("_period", period(events)), [key, "_period"]).drop("_period")
+        in_lookback = F.col(events.time).between(F.col(anchors.time) - F.lit(lookback), F.col(anchors.time))
+        return pairs.where(in_lookback).dropDuplicates([anchors.row_id, events.row_id, events.time])
+
     left = (
         with_horizon(anchors.rows.dropna(subset=[key, anchors.time]), anchors.time, anchors.delay, "_anchor_time")
         .withColumn("_period", F.explode(F.array(period(anchors) - 1, period(anchors))))
@@ -46,3 +60,56 @@ def join_preceding(anchors: TimedStream, events: TimedStream, key: str, lookback
     pairs = left.join(right, [key, "_period", "_salt"]).where(in_lookback).drop("_period", "_salt", "_anchor_time")
     # Far fewer rows match than arrive, so repeats are cheaper to drop after the join than before it.
     return pairs.dropDuplicates([anchors.row_id, events.row_id, "_event_time"]).drop("_event_time")
+
+
+def start_joining(
+    sides: Mapping[str, TimedStream],
+    pair: Callable[[DataFrame, DataFrame], DataFrame],
+    key: str,
+    lookback: timedelta,
+    output: str,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Append to ``<output>/rows``, exactly once, what ``pair`` finds by :func:`join_preceding` in two streams.
+
+    ``sides`` has the anchors and then the events, each by the name of the table for its stragglers: the
+    rows at or behind the horizon, which is the lesser of the sides' newest times minus their delays.
+
+    Spark's own state would take in every row of an increment before it forgets any. Here an increment is
+    joined as a table, and the state is a table of just the rows that can still match afterwards.
+    Increments write it to two folders in turn, so one that is redone still finds the state before it.
+    """
+    anchors, events = sides.values()
+    times = {name: F.col(name)[side.time] for name, side in sides.items()}
+    keyed_times = [F.when(F.col(name)[key].isNotNull(), time) for name, time in times.items()]
+    is_new = F.col("_is_new")
+
+    def horizon_of(counts: Column) -> Column:
+        ends = [F.max(F.when(counts, time)) - F.lit(side.delay) for time, side in zip(keyed_times, sides.values())]
+        return F.when(all_of(end.isNotNull() for end in ends), F.least(*ends))
+
+    def pairs_in(rows: DataFrame) -> DataFrame:
+        pairs = pair(*(branch(rows, name) for name in sides))
+        return pairs.withColumn("_pair", F.struct(anchors.row_id, events.row_id, events.time))
+
+    def advance(batch: DataFrame, increment: int) -> None:
+        previous, following = (f"{output}/state-{'odd' if step & 1 else 'even'}" for step in (increment - 1, increment))
+        state = read_stored(batch.sparkSession, previous, batch.schema)
+        known = batch.withColumn("_is_new", F.lit(True)).unionByName(state.withColumn("_is_new", F.lit(False)))
+        horizons = [horizon_of(~is_new), horizon_of(F.lit(True))]
+        straggles = [(F.min(F.when(is_new, time)) <= horizons[0]).alias(name) for name, time in times.items()]
+        found = known.agg(*map(epoch_micros, horizons), *straggles).first()
+        before, after = (from_epoch(F.lit(micros).cast("bigint"), MICROSECOND) for micros in found[:2])
+        for name, time in times.items():
+            if found[name]:
+                append_increment(branch(batch.where(time <= before), name), f"{output}/{name}", increment)
+
+        known = known.where(~is_new | before.isNull() | any_of(time > before for time in times.values()))
+        new_pairs = pairs_in(known).join(pairs_in(state), "_pair", "left_anti").drop("_pair")
+        append_increment(new_pairs, rows_path(output), increment)
+
+        oldest = (after, after - F.lit(lookback))
+        can_match = any_of(time >= F.coalesce(limit, time) for time, limit in zip(keyed_times, oldest))
+        write_files(known.where(can_match).drop("_is_new"), following)
+
+    return start_per_increment(side_by_side({name: side.rows for name, side in sides.items()}), advance, output, every)

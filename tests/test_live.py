@@ -183,6 +183,34 @@ def test_the_inspection_join_waits_for_the_slower_stream_and_forgets(spark, tmp_
     assert appended(pairs, output)[1] == copies_of_one_visit + 1
 
 
+@pytest.mark.parametrize("readings_run_ahead", [True, False])
+def test_the_inspection_job_stores_only_what_can_still_match(spark, tmp_path, feed, output, readings_run_ahead):
+    visits = Feed(spark, tmp_path / "inspections", schemas.INSPECTIONS)
+
+    def run():
+        job = tables.start_inspection_join(visits.stream, feed.stream, str(output))
+        job.awaitTermination()
+        assert not job.lastProgress.stateOperators
+        return read_stored(spark, rows_path(str(output)), "inspection_id bigint, reading_id bigint")
+
+    times = [at(0, micros=-1), at(0), at(120), at(120, micros=1), at(8900), at(9000)]
+    readings = [reading(number, 1, time) for number, time in enumerate(times)]
+    steps = [partial(feed.add, *readings, readings[1]), partial(visits.add, (10, 1, at(120), 1), (11, 1, at(9000), 0))]
+    for step in steps if readings_run_ahead else reversed(steps):
+        step()
+        pairs = run()
+    first_pairs = [(10, 1), (10, 2), (11, 4), (11, 5)]
+    assert_same_rows(pairs, first_pairs)
+    assert spark.read.parquet(str(output / "state-odd")).count() == 3
+
+    feed.add(readings[5], reading(6, 1, at(8990)), reading(7, 1, at(20_000)))
+    visits.add((12, 1, at(9020), 0), (13, 2, at(20_000), 0))
+    run()
+    forget_last_commit(output)
+    assert_same_rows(run(), [*first_pairs, (11, 6), (12, 4), (12, 5), (12, 6)])
+    assert spark.read.parquet(str(output / "state-even")).count() == 2
+
+
 def test_running_totals_survive_a_restart_and_a_redone_increment(spark, feed, output):
     def run():
         job = statistics.running_totals(feed.stream), ["sensor_id"], str(output)
