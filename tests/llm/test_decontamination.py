@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from fleetgauge.llm import jobs
-from fleetgauge.llm.decontamination import common_subsequence_lengths, drop_contaminated, find_leaks
+from fleetgauge.llm.decontamination import LeakRules, _Search, common_subsequence_lengths, drop_contaminated, find_leaks
 from fleetgauge.llm.documents import ROW_BYTES
 from fleetgauge.llm.hashing import RangeHasher
 from fleetgauge.llm.latent import FILLER, cut_passages, embed_windows, fit_term_vectors, hash_words
@@ -108,6 +108,21 @@ def test_a_full_block_of_items_loses_no_copy_and_hardly_a_paraphrase(spark):
     assert len(missed & set(short)) == 0 and len(missed) <= 2
 
 
+def test_the_cosine_limit_depends_on_the_ends_of_the_texts_and_not_on_their_partitions(spark):
+    draw = random.Random(4)
+    items = [prose(draw, 40) for _ in range(300)]
+    beginnings = [prose(draw, 600) for _ in range(10)]
+    cut = documents(spark, enumerate(beginnings))
+    whole = documents(spark, enumerate(f"{text} {prose(draw, 50_000, 'de')}" for text in beginnings))
+    block = pa.table({"item_id": range(len(items)), "text": items, "answer": [""] * len(items)})
+    term_vectors = fit_term_vectors(whole, hashed(items), rank=16)
+
+    def limit(docs):
+        return _Search(block, hashed(items), term_vectors, LeakRules(), docs)._threshold
+
+    assert limit(cut) != limit(whole) == limit(whole.repartition(3))
+
+
 def test_quoted_parts_and_reworded_endings_are_leaks_and_scattered_words_are_not(spark):
     draw = random.Random(3)
     short, long = prose(draw, 59).split(), prose(draw, 400).split()
