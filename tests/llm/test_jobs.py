@@ -116,3 +116,18 @@ def test_each_stage_takes_effect_and_tokens_come_in_training_order(spark, tmp_pa
     training_order = [row["doc_id"] for row in records(corpus_pipeline.mix_sources(spark, docs, tables))]
     written = sorted(records(corpus_pipeline.run(spark, tables)), key=lambda row: row["start"])
     assert [row["doc_id"] for row in written] == training_order != sorted(training_order)
+
+
+def test_the_decontamination_stage_takes_no_sample_of_the_corpus(spark, tmp_path, monkeypatch):
+    draw = random.Random(5)
+    docs = documents(spark, enumerate([ITEM, *(prose(draw, 20) for _ in range(1200))]))
+    tables, collected, to_arrow = write_corpus(spark, tmp_path, docs), [], type(docs).toArrow
+
+    def noting_texts(rows):
+        table = to_arrow(rows)
+        collected.extend(table["text"].to_pylist() if "text" in table.column_names else [])
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", noting_texts)
+    assert dict(corpus_pipeline.STAGES)["decontamination"](spark, docs, tables).count() == 1200
+    assert collected == [ITEM]
