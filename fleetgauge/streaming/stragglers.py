@@ -33,7 +33,7 @@ def start_with_stragglers(
         with cached(batch.where(F.col("rows").isNotNull() | any_of(behind))) as kept:
             append_increment(branch(kept, "rows"), rows_path(output), increment)
             for name in watched:
-                if not branch(kept, name).coalesce(1).isEmpty():
+                if branch(kept, name).count():
                     append_increment(branch(kept, name), f"{output}/{name}", increment)
 
     return start_per_increment(side_by_side(streams), store, output, every)
