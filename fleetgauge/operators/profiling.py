@@ -12,13 +12,14 @@ from fleetgauge.functions.numbers import finite, is_finite
 from fleetgauge.operators.cleaning import time_features
 from fleetgauge.operators.reshaping import with_empty_cells
 from fleetgauge.sources.files import FORMAT_OPTIONS
+from fleetgauge.workspace import in_small_tasks
 
 # A value of any column fits one of these slots. Integers have their own, as a double can't hold 64 bits.
 _SLOTS = {"integer": "bigint", "fraction": "double", "time": "timestamp_ntz", "text": "string"}
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, non-finite values, exact distinct values and extremes, from one scan."""
+    """Per column: rows, nulls, non-finite values, exact distinct values and extremes, from a count and one scan."""
     cells = F.array(*(_cell(index, field) for index, field in enumerate(rows.schema)))
     counts = rows.select(F.inline(cells)).groupBy("index", *_SLOTS).count()
     is_null = F.col("integer").isNull() & F.col("fraction").isNull() & F.col("time").isNull() & F.col("text").isNull()
@@ -34,6 +35,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.count_if(~is_null).alias("n_distinct"),
         *(column for kind, value in extremes.items() for column in _extremes(value, kind)),
     )
+    profile = in_small_tasks(profile, rows.count() * len(rows.columns))
     return with_empty_cells(profile, {"column_name": rows.columns}, ["n_rows", "n_null", "n_nonfinite", "n_distinct"])
 
 

@@ -57,3 +57,7 @@ def test_no_single_task_searches_a_whole_increment_for_stragglers(spark, tmp_pat
     job = start_deduplication(feed.stream, str(tmp_path / "output"))
     job.awaitTermination()
     assert min(map(max, tasks_by_stage(spark, str(job.runId)))) > 1
+
+
+def test_a_profile_shares_its_cells_among_tasks(run_in_small_tasks):
+    assert max(run_in_small_tasks("profile_columns")[1]) == TASKS * len(schemas.READINGS)
