@@ -13,10 +13,10 @@ from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import hour_start
 from fleetgauge.plans.feed.history import combined_totals, reading_totals
 from fleetgauge.plans.fleet import Fleet
-from fleetgauge.sinks.results import in_few_files
+from fleetgauge.session import configured, sized_for
 from fleetgauge.sinks.upsert import UpsertTable
 from fleetgauge.sources import schemas
-from fleetgauge.sources.files import FORMAT_OPTIONS, read_files, write_files
+from fleetgauge.sources.files import FORMAT_OPTIONS, TEXT_COMPRESSION, read_files, write_files
 from fleetgauge.workspace import new_folder
 
 RAW_DATES = 3
@@ -56,9 +56,14 @@ def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_export(readings: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
-    """Replace ``<output>/<file_format>`` by all ``readings``, partitioned by date of arrival, and read it back."""
+    """Replace ``<output>/<file_format>`` by all ``readings``, partitioned by date of arrival, and read it back.
+
+    Every task writes the rows that it has read, so nothing is shuffled. JSON and CSV files are gzipped.
+    """
     dated, path = readings.withColumn("received_date", F.to_date("received_ts")), f"{output}/{file_format}"
-    write_files(in_few_files(dated, ["received_date"]), path, file_format, ["received_date"])
+    compression = {} if file_format == "parquet" else TEXT_COMPRESSION
+    with configured(readings.sparkSession, sized_for(readings.sparkSession, readings.count())):
+        write_files(dated, path, file_format, ["received_date"], options=compression)
     return read_files(readings.sparkSession, path, dated.schema, file_format)
 
 

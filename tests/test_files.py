@@ -35,6 +35,13 @@ def test_an_export_loses_nothing_and_a_rerun_replaces_it(spark, tmp_path, file_f
     assert sorted(map(repr, copy.collect())) == sorted(map(repr, source.collect()))
 
 
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_a_text_export_takes_few_bytes_per_reading(spark, tmp_path, file_format):
+    source = frame(spark, [reading(number, number % 7, at(number)) for number in range(2000)], schemas.READINGS)
+    assert run_export(source, str(tmp_path), file_format).count() == 2000
+    assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 30 * 2000
+
+
 def test_fields_are_split_as_a_csv_writer_joined_them(spark):
     random = Random(3)
     records = [["".join(random.choices('ab ,"\\é', k=random.randrange(5))) for _ in range(4)] for _ in range(300)]
