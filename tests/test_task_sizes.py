@@ -61,3 +61,8 @@ def test_no_single_task_searches_a_whole_increment_for_stragglers(spark, tmp_pat
 
 def test_a_profile_shares_its_cells_among_tasks(run_in_small_tasks):
     assert max(run_in_small_tasks("profile_columns")[1]) == TASKS * len(schemas.READINGS)
+
+
+def test_the_state_of_sessions_has_as_many_parts_as_a_period_needs(run_in_small_tasks):
+    output = files_of(run_in_small_tasks("stream_sessions")[0])[0].parents[1]
+    assert len(list(output.glob("checkpoint/state/0/[0-9]*"))) == TASKS // 3
