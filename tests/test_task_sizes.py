@@ -66,3 +66,8 @@ def test_a_profile_shares_its_cells_among_tasks(run_in_small_tasks):
 def test_the_state_of_sessions_has_as_many_parts_as_a_period_needs(run_in_small_tasks):
     output = files_of(run_in_small_tasks("stream_sessions")[0])[0].parents[1]
     assert len(list(output.glob("checkpoint/state/0/[0-9]*"))) == TASKS // 3
+
+
+def test_the_state_of_silences_has_as_many_parts_as_a_period_needs(run_in_small_tasks):
+    output = files_of(run_in_small_tasks("stream_silence_alerts")[0])[0].parents[1]
+    assert len(list(output.glob("checkpoint/state/0/[0-9]*"))) == TASKS // 3
