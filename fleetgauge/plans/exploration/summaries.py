@@ -17,13 +17,14 @@ from fleetgauge.plans.cleaning.repairs import calibrate
 from fleetgauge.plans.cleaning.rows import first_received
 from fleetgauge.plans.fleet import Fleet
 from fleetgauge.sinks.results import store_result
-from fleetgauge.workspace import new_folder
+from fleetgauge.workspace import in_small_tasks, new_folder
 
 
 def sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line of summary statistics per sensor, and one for the readings that name none."""
-    rows = Fleet(spark, data_dir).unique_readings("sensor_id", "event_ts", "temperature", "rainfall")
-    return rows.groupBy("sensor_id").agg(
+    fleet = Fleet(spark, data_dir)
+    rows = fleet.unique_readings("sensor_id", "event_ts", "temperature", "rainfall")
+    summary = rows.groupBy("sensor_id").agg(
         F.count("*").alias("n"),
         F.count(real_temperature()).alias("n_temperature"),
         F.count_distinct(real_temperature()).alias("n_distinct"),
@@ -33,6 +34,7 @@ def sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
     )
+    return in_small_tasks(summary, fleet.readings.count())
 
 
 def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.readings import has_real_temperature, has_sensor_and_time
 from fleetgauge.functions.times import hour_number, known_zone, time_literal
+from fleetgauge.operators.dealing import dealt_by
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.series import Series
 from fleetgauge.sources.files import read_table
@@ -73,7 +74,11 @@ class Fleet:
         Rows with one id are copies, so filtering and pruning can come first and shrink the shuffle.
         """
         rows = self.readings if where is None else self.readings.where(where)
-        return rows.select("reading_id", *columns).distinct()
+        return self.without_repeats(rows.select("reading_id", *columns))
+
+    def without_repeats(self, rows: DataFrame) -> DataFrame:
+        """The distinct ``rows`` of a selection from the archive, in tasks that don't grow with it."""
+        return dealt_by(rows, ["reading_id"], self.readings.count()).distinct()
 
     def timed_temperatures(self, *columns: str) -> DataFrame:
         """The rows with a sensor, a time and a real temperature, repeats still included."""

@@ -71,3 +71,7 @@ def test_the_state_of_sessions_has_as_many_parts_as_a_period_needs(run_in_small_
 def test_the_state_of_silences_has_as_many_parts_as_a_period_needs(run_in_small_tasks):
     output = files_of(run_in_small_tasks("stream_silence_alerts")[0])[0].parents[1]
     assert len(list(output.glob("checkpoint/state/0/[0-9]*"))) == TASKS // 3
+
+
+def test_every_shuffle_of_the_sensor_summary_follows_the_rows(run_in_small_tasks):
+    assert run_in_small_tasks("sensor_summary")[1].count(TASKS) >= 3
