@@ -21,7 +21,7 @@ from fleetgauge.operators.distributions import exact_quantiles
 from fleetgauge.operators.profiling import rule_failures
 from fleetgauge.operators.series import Series, greatest
 from fleetgauge.plans.fleet import Fleet, sensor_series
-from fleetgauge.workspace import materialize
+from fleetgauge.workspace import in_small_tasks, materialize
 
 REPORT_START = datetime(2025, 3, 24)
 REPORT_LENGTH = timedelta(days=10)
@@ -81,7 +81,7 @@ def sensor_health_scorecard(
     slots = F.ceil(length.total_seconds() / nominal_interval())
     return (
         fleet.sensors("interval_s")
-        .join(per_sensor, "sensor_id", "left")
+        .join(in_small_tasks(per_sensor, fleet.readings.count()), "sensor_id", "left")
         .fillna(0, ["n", "filled_slots"])
         .withColumn("availability", F.col("filled_slots") / slots)
         .drop("interval_s", "filled_slots")

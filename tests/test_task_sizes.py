@@ -81,3 +81,7 @@ def test_no_task_routes_a_whole_period(spark, run_in_small_tasks):
     files = files_of(run_in_small_tasks("stream_late_routing")[0])
     sizes = spark.read.parquet(*map(str, files)).groupBy("_metadata.file_path").count()
     assert max(row["count"] for row in sizes.collect()) <= 2 * TASK_ROWS
+
+
+def test_every_shuffle_of_the_scorecard_follows_the_rows(run_in_small_tasks):
+    assert run_in_small_tasks("sensor_health_scorecard")[1].count(TASKS) >= 3
