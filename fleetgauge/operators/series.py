@@ -55,7 +55,7 @@ class Series:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Cuts
+    cuts: Cuts | None
     is_stored: bool = False
 
     @classmethod
@@ -76,12 +76,38 @@ class Series:
         cuts = Cuts(rows if like is None else like, keys, order)
         return cls(cuts.number(rows) if cuts else rows, tuple(keys), tuple(order), cuts, is_stored)
 
+    @classmethod
+    def apart(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        job: Callable[[Series], DataFrame],
+        like: DataFrame | None = None,
+    ) -> DataFrame:
+        """The result of a ``job`` that treats each key by itself, run apart on the oversized keys and the others.
+
+        Slices are shuffled anew for every step. This reads ``rows`` twice, but the keys that need no cuts
+        go through a whole chain of steps in one shuffle.
+        """
+        cuts, keys, order = Cuts(rows if like is None else like, keys, order), tuple(keys), tuple(order)
+        if not cuts:
+            return job(cls(rows, keys, order, None))
+        whole = cls(rows.where(~cuts.is_cut_key()), keys, order, None)
+        sliced = cls(cuts.number(rows.where(cuts.is_cut_key())), keys, order, cuts)
+        return job(whole).unionByName(job(sliced))
+
     def to_frame(self) -> DataFrame:
         return self.rows.drop(SLICE, IS_CUT)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 
+    def keeping(self, *columns: str) -> Series:
+        """Drop all but the keys, the order and ``columns``, so that :meth:`running` stores less."""
+        slicing = [IS_CUT, SLICE] if self.cuts else []
+        return replace(self, rows=self.rows.select(*self.keys, *self.order, *slicing, *columns))
+
     def latest(self, value: Column) -> Fold:
         """The last ``value`` that is not null."""
         last_of_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))

@@ -48,6 +48,9 @@ class Cuts:
     def __len__(self) -> int:
         return len(self._cuts)
 
+    def is_cut_key(self) -> Column:
+        return self._key.isin({key for key, _ in self._cuts})
+
     def number(self, rows: DataFrame) -> DataFrame:
         """Add ``IS_CUT`` and ``SLICE``, which for the rows of cut keys is the number of cuts at or before them.
 
@@ -58,7 +61,7 @@ class Cuts:
         key, cut_keys, cut_firsts = F.col("_key"), cuts["_key"], cuts[self._order[0]]
         strides = [2**power for power in reversed(range(len(self).bit_length()))]
 
-        rows = rows.withColumn("_key", F.when(self._key.isin({cut_key for cut_key, _ in self._cuts}), self._key))
+        rows = rows.withColumn("_key", F.when(self.is_cut_key(), self._key))
         rows = rows.withColumns({IS_CUT: key.isNotNull(), SLICE: F.lit(0)})
         for stride in strides:
             cut_key, cut_first = F.get(cut_keys, passed + stride - 1), F.get(cut_firsts, passed + stride - 1)

@@ -11,11 +11,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.evaluation import let
 from fleetgauge.functions.numbers import Bounds
 from fleetgauge.functions.times import HOUR, MICROSECOND, epoch_micros
-from fleetgauge.operators.series import total
-from fleetgauge.plans.fleet import Fleet, sensor_series
+from fleetgauge.operators.series import Series, total
+from fleetgauge.plans.fleet import TIME_ORDER, Fleet
 
 # What the weather can do: in degrees per hour, in degrees per hour squared away from a straight line, and in all.
 WEATHER_SLOPES = Bounds(-3.0, 3.0)
@@ -39,6 +38,8 @@ DISTURBED_READINGS = 3
 MIN_NOISE_FACTOR = 5.0
 NOISE_FLOOR_DEGREES = 0.02
 
+_SIDES = ("before", "after")
+
 
 def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each sensor's temperatures into segments at the readings where their level or their noise changes.
@@ -47,12 +48,21 @@ def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     Its ``noise`` is the mean distance of a reading from the line between its neighbours. It takes two readings
     on either side to tell a step from a spike, and eight to tell a change of noise from chance.
     """
+    rows = Fleet(spark, data_dir).timed_temperatures()
+    return Series.apart(rows.distinct(), ["sensor_id"], TIME_ORDER, _segments, like=rows)
+
+
+def _segments(series: Series) -> DataFrame:
+    """Spark computes a window function as often as it is mentioned, so each gets a column before it is used."""
     return (
-        sensor_series(Fleet(spark, data_dir).timed_temperatures())
-        .with_columns({"hours": epoch_micros(F.col("event_ts")) / (HOUR // MICROSECOND)})
-        .nearby(_against_neighbours, before=3, after=2)
-        .nearby(_between_sides, before=SIDE_READINGS, after=SIDE_READINGS - 1)
+        series.with_columns({"hours": epoch_micros(F.col("event_ts")) / (HOUR // MICROSECOND)})
+        .nearby(_neighbours, before=3, after=2)
+        .with_columns(_against_neighbours())
+        .nearby(_over_sides, before=SIDE_READINGS, after=SIDE_READINGS - 1)
+        .with_columns({f"noise_{side}": _undisturbed_mean(F.col(f"jitters_{side}")) for side in _SIDES})
+        .with_columns(_between_sides())
         .nearby(_cause, before=SIDE_READINGS, after=SIDE_READINGS)
+        .keeping("temperature", "jitter", "cause")
         .running({"segment_no": total(F.col("cause").isNotNull().cast("int"))})
         .to_frame()
         .groupBy("sensor_id", F.col("segment_no").cast("int").alias("segment_no"))
@@ -67,11 +77,16 @@ def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _against_neighbours(window: WindowSpec) -> dict[str, Column]:
+def _neighbours(window: WindowSpec) -> dict[str, Column]:
+    columns, offsets = ("temperature", "hours"), (-3, -2, -1, 1, 2)
+    return {f"{column}{offset:+}": F.lead(column, offset).over(window) for column in columns for offset in offsets}
+
+
+def _against_neighbours() -> dict[str, Column]:
     """Each reading's ``jitter``, how much of that the weather may have caused (``bend``), and the ``step`` up to it."""
 
     def change(column: str, first: int, last: int) -> Column:
-        earlier, later = (F.lead(column, offset).over(window) if offset else F.col(column) for offset in (first, last))
+        earlier, later = (F.col(f"{column}{offset:+}" if offset else column) for offset in (first, last))
         return later - earlier
 
     rise, hours = ({at: change(column, at - 1, at) for at in range(-2, 3)} for column in ("temperature", "hours"))
@@ -91,12 +106,19 @@ def _against_neighbours(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _between_sides(window: WindowSpec) -> dict[str, Column]:
+def _over_sides(window: WindowSpec) -> dict[str, Column]:
+    sides = dict(zip(_SIDES, _sides(window, SIDE_READINGS)))
+    return {
+        **{f"jitters_{name}": F.sort_array(F.collect_list("jitter").over(side)) for name, side in sides.items()},
+        **{f"bend_{name}": F.avg("bend").over(side) for name, side in sides.items()},
+        "contrast": _contrast(window),
+    }
+
+
+def _between_sides() -> dict[str, Column]:
     """Whether a reading ``is_step``, whether the noise ``differs`` before it and from it on, and their ``contrast``."""
-    sides = _sides(window, SIDE_READINGS)
-    noises = [let(F.sort_array(F.collect_list("jitter").over(side)), _undisturbed_mean) for side in sides]
-    bends = [F.avg("bend").over(side) for side in sides]
-    shorter_side = F.least(*(F.count("jitter").over(side) for side in sides))
+    noises, bends = ([F.col(f"{name}_{side}") for side in _SIDES] for name in ("noise", "bend"))
+    shorter_side = F.least(*(F.size(f"jitters_{side}") for side in _SIDES))
 
     def factor(louder: int, quieter: int) -> Column:
         # Wider spacing alone must not look like more noise.
@@ -108,7 +130,7 @@ def _between_sides(window: WindowSpec) -> dict[str, Column]:
     return {
         "is_step": F.col("step") >= F.greatest(F.lit(MIN_STEP_DEGREES), *least_steps),
         "differs": (shorter_side >= MIN_SIDE_READINGS) & (F.greatest(factor(0, 1), factor(1, 0)) >= least_factor),
-        "contrast": F.when(shorter_side >= MIN_SIDE_READINGS, _contrast(window)).otherwise(0),
+        "contrast": F.when(shorter_side >= MIN_SIDE_READINGS, F.col("contrast")).otherwise(0),
     }
 
 
@@ -126,8 +148,10 @@ def _sides(window: WindowSpec, readings: int) -> tuple[WindowSpec, WindowSpec]:
 
 
 def _undisturbed_mean(rising: Column) -> Column:
+    """The sum is spelled out because Spark compiles no lambda functions."""
     kept = F.greatest(F.size(rising) - DISTURBED_READINGS, F.lit(0))
-    return F.try_divide(F.aggregate(F.slice(rising, 1, kept), F.lit(0.0), lambda so_far, value: so_far + value), kept)
+    values = (F.when(kept > at, F.get(rising, at)).otherwise(0.0) for at in range(SIDE_READINGS - DISTURBED_READINGS))
+    return F.try_divide(sum(values), kept)
 
 
 def _cause(window: WindowSpec) -> dict[str, Column]:

@@ -91,3 +91,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_change_points_compute_each_window_once(spark, awkward_tables, capsys):
+    with configured(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        jobs()["change_point_segments"](spark, awkward_tables).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("collect_list("), plan.count("lead(")) == (2, 8)
