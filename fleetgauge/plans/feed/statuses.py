@@ -84,10 +84,13 @@ def _merge_versions(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
             "valid_to": F.when(status != F.lead(status).over(window), F.lead(start).over(window)),
         }
 
-    marked = Series.of(materialize(pieces), keys, ["valid_from"]).nearby(edges, before=1, after=1)
-    numbered = marked.running({"version_start": marked.latest(F.col("opens_at"))}).to_frame()
-    versions = numbered.groupBy(*keys, status, F.col("version_start").alias("valid_from"))
-    return versions.agg(F.max("valid_to").alias("valid_to"), F.sum("n").alias("n"))
+    def merge(series: Series) -> DataFrame:
+        marked = series.nearby(edges, before=1, after=1)
+        numbered = marked.running({"version_start": marked.latest(F.col("opens_at"))}).to_frame()
+        versions = numbered.groupBy(*keys, status, F.col("version_start").alias("valid_from"))
+        return versions.agg(F.max("valid_to").alias("valid_to"), F.sum("n").alias("n"))
+
+    return Series.apart(materialize(pieces), keys, ["valid_from"], merge)
 
 
 def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:

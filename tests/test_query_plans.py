@@ -98,3 +98,9 @@ def test_change_points_compute_each_window_once(spark, awkward_tables, capsys):
         jobs()["change_point_segments"](spark, awkward_tables).explain()
     plan = capsys.readouterr().out
     assert (plan.count("collect_list("), plan.count("lead(")) == (2, 8)
+
+
+def test_the_status_history_stores_slices_of_oversized_sensors_only(plan_of, as_if_large):
+    with patch("fleetgauge.operators.series.materialize", side_effect=materialize) as stored:
+        plan_of("maintain_status_history")
+    assert stored.called and all(call.args[0].where("NOT _is_cut").isEmpty() for call in stored.call_args_list)
