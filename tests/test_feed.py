@@ -241,3 +241,15 @@ def test_landed_files_are_loaded_once_and_listed_in_the_manifest(spark, tmp_path
     assert_same_rows(loaded, [(1, 2, None), (1, 5, 21.0)])
     rejected = spark.read.parquet(str(output / "quarantine")).select("line_no", "reason")
     assert_same_rows(rejected, [(3, "blank_line"), (4, "bad_sensor_id")])
+
+
+def test_the_consumer_does_not_compress_its_cache(spark, tmp_path):
+    feed, seen = Feed(spark, tmp_path / "topic", schemas.MESSAGES), []
+
+    def note_settings(messages, _increment):
+        seen.append(messages.sparkSession.conf.get("spark.sql.inMemoryColumnarStorage.compressed"))
+
+    feed.add(message(0, payload(1, 1, at())))
+    consumer.start_consumer(feed.stream, note_settings, str(tmp_path / "output")).awaitTermination()
+    assert seen == ["false"]
+    assert spark.conf.get("spark.sql.inMemoryColumnarStorage.compressed") == "true"
