@@ -29,7 +29,8 @@ def valid_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     rows = fleet.readings.select("reading_id", "sensor_id", "event_ts", "temperature", "humidity")
     believable = within_model_limits(rows, fleet, "temperature", "humidity")
-    return believable.select("reading_id", "sensor_id", "event_ts", "model", "temperature", "humidity").distinct()
+    columns = ["reading_id", "sensor_id", "event_ts", "model", "temperature", "humidity"]
+    return fleet.without_repeats(believable.select(*columns))
 
 
 def within_model_limits(rows: DataFrame, fleet: Fleet, *measures: str) -> DataFrame:

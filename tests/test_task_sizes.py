@@ -85,3 +85,7 @@ def test_no_task_routes_a_whole_period(spark, run_in_small_tasks):
 
 def test_every_shuffle_of_the_scorecard_follows_the_rows(run_in_small_tasks):
     assert run_in_small_tasks("sensor_health_scorecard")[1].count(TASKS) >= 3
+
+
+def test_the_range_filter_joins_and_deduplicates_in_small_tasks(as_if_large, run_in_small_tasks):
+    assert run_in_small_tasks("valid_range_filter")[1].count(TASKS) == 2
