@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.plans.catalog import jobs
+from fleetgauge.plans.fleet import Fleet
 from fleetgauge.plans.live.tables import start_deduplication
 from fleetgauge.plans.statements import statement
 from fleetgauge.session import configured
 from fleetgauge.sources import schemas
+from fleetgauge.streaming.replay import replay_appending
+from fleetgauge.streaming.runner import start_appending
 from tests.building import Feed, at, reading, write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 TASK_ROWS, TASKS = 40, 15
 
@@ -89,3 +94,28 @@ def test_every_shuffle_of_the_scorecard_follows_the_rows(run_in_small_tasks):
 
 def test_the_range_filter_joins_and_deduplicates_in_small_tasks(as_if_large, run_in_small_tasks):
     assert run_in_small_tasks("valid_range_filter")[1].count(TASKS) == 2
+
+
+def test_no_task_of_a_replay_sorts_a_whole_row_group(spark, tmp_path):
+    rows = [reading(number, number % 5 or None, at(number % 30)) for number in range(TASK_ROWS * TASKS)]
+    arrivals = Fleet(spark, write_tables(tmp_path, sensor_readings=[*rows, rows[0]])).arrivals("sensor_id", "event_ts")
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    with configured(spark, {"spark.fleetgauge.taskRows": str(TASK_ROWS)}):
+        replayed = replay_appending(lambda stream: stream.withColumn("task", task), arrivals)
+    assert Counter(replayed.drop("task").collect()) == Counter(arrivals.table.collect())
+    assert max(row["count"] for row in replayed.groupBy("task").count().collect()) <= 2 * TASK_ROWS
+
+
+def test_no_task_of_a_stream_holds_a_registry_that_is_small_only_on_disk(spark, tmp_path, capsys):
+    sensors = [{"sensor_id": number, "interval_s": 600} for number in range(20_000)]
+    fleet = Fleet(spark, write_tables(tmp_path, sensors=sensors))
+    feed = Feed(spark, tmp_path / "readings", schemas.READINGS)
+    feed.add(reading(1, 7, at()), reading(2, -1, at()), reading(3, None, at()))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        joined = fleet.with_sensor(feed.stream, "interval_s").select("reading_id", "interval_s")
+        job = start_appending(joined, str(tmp_path / "output"))
+        job.awaitTermination()
+    job.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+    assert_same_rows(spark.read.parquet(str(tmp_path / "output/rows")), [(1, 600), (2, None), (3, None)])
