@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.plans.catalog import jobs
 from fleetgauge.plans.fleet import Fleet
-from fleetgauge.plans.live.tables import start_deduplication
+from fleetgauge.plans.live.tables import start_deduplication, start_late_routing
 from fleetgauge.plans.statements import statement
 from fleetgauge.session import configured
 from fleetgauge.sources import schemas
@@ -119,3 +119,32 @@ def test_no_task_of_a_stream_holds_a_registry_that_is_small_only_on_disk(spark,
     plan = capsys.readouterr().out
     assert "Join" in plan and "Broadcast" not in plan
     assert_same_rows(spark.read.parquet(str(tmp_path / "output/rows")), [(1, 600), (2, None), (3, None)])
+
+
+class ExecutedPlans:
+    """Notes the plan of everything that a session and its streams run."""
+
+    def __init__(self):
+        self.plans = []
+
+    def onSuccess(self, action, execution, nanoseconds):
+        self.plans.append(execution.executedPlan().toString())
+
+    def onFailure(self, action, execution, error):
+        pass
+
+    class Java:
+        implements = ("org.apache.spark.sql.util.QueryExecutionListener",)
+
+
+def test_routing_writes_both_tables_in_one_pass_without_a_sort(spark, tmp_path):
+    session, executed = spark.newSession(), ExecutedPlans()
+    session._jsparkSession.listenerManager().register(executed)
+    feed = Feed(session, tmp_path / "readings", schemas.READINGS)
+    feed.add(*(reading(number, 1, at(), received_ts=at(number % 2 * 11)) for number in range(4)))
+    start_late_routing(feed.stream, str(tmp_path / "output")).awaitTermination()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    (write,) = (plan for plan in executed.plans if "WriteFiles" in plan)
+    assert "Sort " not in write
+    routed = spark.read.parquet(str(tmp_path / "output/rows")).select("reading_id", "route")
+    assert_same_rows(routed, [(0, "main"), (1, "side"), (2, "main"), (3, "side")])
